@@ -14,7 +14,7 @@ from riskfold.sources import deliveries
 from riskfold.sources.census_csv import read_census_csv
 from riskfold.sources.keyed_table import KeyedTable
 from riskfold.sources.outputs import OutputFolder
-from riskfold.sources.tables import read_census, read_table
+from riskfold.sources.tables import read_census
 
 # A record is one course in one town and year. Of its deliveries, the one that is greatest in this order counts.
 RECORD_KEY = ("nu_ano_censo", "co_curso", "co_municipio")
@@ -22,11 +22,6 @@ DELIVERY_ORDER = ("received_at", "file_id", "line_no")
 NO_TOWN = -1
 
 
-def read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered lines, split by their own files' headers."""
-    return deliveries.split_lines(read_table(spark, data_dir, "census_lines"))
-
-
 def import_census_csv(spark: SparkSession, data_dir: str, csv_path: str) -> DataFrame:
     """Create the ``course_census`` table from published census files, giving each record a ``row_id``."""
     records = read_census_csv(spark, csv_path).selectExpr("monotonically_increasing_id() AS row_id", "*")
@@ -40,7 +35,7 @@ def census_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     Publishes ``census_records`` and ``quarantine``. A rerun publishes them anew, so it adds no row twice.
     """
     output = OutputFolder.for_job(spark, "census_file_ingest", output_dir)
-    with cached(read_delivered_lines(spark, data_dir)) as lines:
+    with cached(deliveries.read_delivered_lines(spark, data_dir)) as lines:
         records, _ = concurrently(
             spark,
             partial(output.write_table, "census_records", deliveries.loaded_records(lines).drop("received_at")),
@@ -51,12 +46,12 @@ def census_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def census_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each delivered file whether it is usable, which columns it lacks and how much of it is bad."""
-    return deliveries.file_report(read_delivered_lines(spark, data_dir))
+    return deliveries.file_report(deliveries.read_delivered_lines(spark, data_dir))
 
 
 def census_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every delivered line that cannot be loaded, with the reason, so that its sender can correct it."""
-    return deliveries.quarantined_lines(read_delivered_lines(spark, data_dir)).select("file_id", "line_no", "reason")
+    return deliveries.quarantined_lines(deliveries.read_delivered_lines(spark, data_dir)).select("file_id", "line_no", "reason")
 
 
 def census_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,7 +63,7 @@ def census_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     output = OutputFolder.for_job(spark, "census_upsert", output_dir)
     start = _as_first_version(read_census(spark, data_dir))
     table = KeyedTable(output, "census", start.schema, "nu_ano_censo", _latest_version)
-    with cached(read_delivered_lines(spark, data_dir)) as lines:
+    with cached(deliveries.read_delivered_lines(spark, data_dir)) as lines:
         records = deliveries.loaded_records(lines)
         has_key = "nu_ano_censo IS NOT NULL AND co_curso IS NOT NULL"
         keyless = records.where(f"NOT ({has_key})").selectExpr("*", "'no_year_or_course' AS reason")

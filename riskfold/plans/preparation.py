@@ -13,9 +13,8 @@ from riskfold.operators.cleaning import without_nonfinite
 from riskfold.operators.frames import with_columns
 from riskfold.operators.statistics import approximate_quantiles, column_statistics, gap_profile
 from riskfold.operators.targets import AUDIT_TARGET, MEDIAN_TARGET, TARGETS, THRESHOLD_TARGET, Target, target_named
-from riskfold.plans.ingest import read_delivered_lines
 from riskfold.runtime import concurrently, small_frame
-from riskfold.sources.deliveries import loaded_records
+from riskfold.sources.deliveries import loaded_records, read_delivered_lines
 from riskfold.sources.outputs import OutputFolder
 from riskfold.sources.tables import read_census
 

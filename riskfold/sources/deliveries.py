@@ -1,12 +1,13 @@
 """Delivered census files: semicolon-separated Latin-1 lines under a header that differs from file to file."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.columns import CATEGORIES
 from riskfold.functions import delimited
 from riskfold.functions.sql import aliased, strings
 from riskfold.operators.frames import aggregate, with_costly_columns
 from riskfold.operators.skew import HotGroups
+from riskfold.sources.tables import read_table
 
 COURSE_NAME = "no_curso"
 
@@ -45,6 +46,11 @@ _CELLS = delimited.cells("text", ";")
 _TEXT = "decode(raw_line, 'ISO-8859-1') AS text"
 
 
+def read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines, split by their own files' headers."""
+    return split_lines(read_table(spark, data_dir, "census_lines"))
+
+
 def read_headers(lines: DataFrame) -> DataFrame:
     """Per file with a header: its number of fields, where the required columns stand and which are missing."""
     headers = lines.where("line_no = 1").select("file_id", "raw_line").distinct().selectExpr("file_id", _TEXT)
