@@ -7,14 +7,15 @@ at once, and only those statistics move.
 import itertools
 import math
 import pickle
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.operators.batches import (
@@ -25,11 +26,18 @@ from riskfold.operators.batches import (
     summarise_partitions,
     to_matrix,
 )
+from riskfold.operators.frames import compiled_apart
+from riskfold.operators.sampling import weights_of
 from riskfold.operators.steps import fold_index, with_fold
-from riskfold.runtime import cached, checkpoint
+from riskfold.runtime import SEED, cached
+
+# Rows are counted in four channels: training rows with label 0 and 1, then held-out rows with label 0 and 1.
+CHANNELS = 4
 
 # How much a task buffers before it hands it on.
 _BUFFER_BYTES = 32 << 20
+# Sums with no more values than this, all told, are not worth a shuffle.
+_MAX_COLLECTED_VALUES = 1 << 17
 
 _Vectors = Iterable[tuple[int, np.ndarray]]
 
@@ -42,26 +50,47 @@ class Block(NamedTuple):
     labels: np.ndarray
     held_out: np.ndarray
 
+    @property
+    def channels(self) -> np.ndarray:
+        """The channel that each row is counted in."""
+        return self.labels + 2 * self.held_out
+
+
+@dataclass(frozen=True)
+class FoldOverview:
+    """A fold's row count in each channel, and a random sample of fixed size of its training rows."""
+
+    counts: tuple[int, ...]
+    sample: np.ndarray
+
+    def class_weights(self, class_weight: str) -> np.ndarray:
+        """The weights of labels 0 and 1 among the training rows."""
+        return np.array(weights_of(class_weight, self.counts[:2]))
+
 
 @dataclass(frozen=True)
 class TrainingBlocks:
-    """Blocks in the shared folder, and the two ways to make a pass over them."""
+    """Cached blocks and the ways to make a pass over them. Spark packs a lost partition again from its rows."""
 
     frame: DataFrame
     partitions: int
+    folds: dict[int, FoldOverview]
 
     def summarise(self, measure: Callable[[Iterator[Block]], Partials]) -> dict:
         """Sum by key the small values that ``measure`` yields for each partition's blocks."""
         return summarise_partitions(self.frame, lambda batches: measure(_unpack(batches)), partitions=self.partitions)
 
     def reduce_by_key[T](
-        self, measure: Callable[[Block], _Vectors], finish: Callable[[int, np.ndarray], T], n_keys: int
+        self, measure: Callable[[Block], _Vectors], finish: Callable[[int, np.ndarray], T], shape: tuple[int, int]
     ) -> dict[int, T]:
-        """Sum by key the long vectors that ``measure`` yields for each block, and collect ``finish`` of each sum.
+        """Sum by key the vectors that ``measure`` yields for each block, and collect ``finish`` of each sum.
 
-        The vectors stay on the executors. With many partitions they are first summed under a salt, so that no
-        task has to receive one from each.
+        ``shape`` is the number of keys and the length of a vector. Unless those are small, the sums stay on the
+        executors; with many partitions they are first taken under a salt, so that no task hears from them all.
         """
+        if math.prod(shape) <= _MAX_COLLECTED_VALUES:
+            sums = self.summarise(lambda blocks: itertools.chain.from_iterable(map(measure, blocks)))
+            return {key: finish(key, vector) for key, vector in sums.items()}
 
         def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _encode(_buffered_sums(item for block in _unpack(batches) for item in measure(block)))
@@ -75,49 +104,86 @@ class TrainingBlocks:
             salt = F.expr(f"pmod(xxhash64(vector), {math.isqrt(self.partitions)})")
             salted = vectors.repartition(self.partitions, "key", salt).sortWithinPartitions("key")
             vectors = salted.mapInArrow(lambda batches: _encode(_sorted_sums(batches)), vectors.schema)
-        by_key = vectors.repartitionById(min(n_keys, self.partitions), F.expr("int(key)")).sortWithinPartitions("key")
+        by_key = vectors.repartitionById(min(shape[0], self.partitions), F.expr("int(key)")).sortWithinPartitions("key")
         results = by_key.mapInArrow(finished, "results binary").collect()
         return {key: result for row in results for key, result in pickle.loads(row.results).items()}
 
+    @contextmanager
+    def recoded(self, recode: Callable[[Block], np.ndarray]) -> Iterator["TrainingBlocks"]:
+        """The same blocks with ``recode(block)`` in place of their features."""
+
+        def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_pack(block._replace(x=recode(block))) for block in _unpack(batches))
+
+        with cached(self.frame.mapInArrow(convert, self.frame.schema)) as frame:
+            yield replace(self, frame=frame)
+
 
 @contextmanager
 def training_blocks(
-    rows: DataFrame,
-    columns: Sequence[str],
-    held_out: str = "false",
-    encode: Callable[[Block], np.ndarray] = lambda block: block.x,
+    rows: DataFrame, columns: Sequence[str], held_out: str = "false", sample_size: int = 0, seed: int = SEED
 ) -> Iterator[TrainingBlocks]:
-    """Pack ``columns``, the label and the ``held_out`` condition; ``encode`` may store the features in another form."""
+    """Pack ``columns``, the label and the ``held_out`` condition, and keep them cached while the block runs."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (
             Block(fold, x[mask], batch["label"].to_numpy()[mask], batch["held_out"].to_numpy(False)[mask])
             for batch in batches
             for x in [to_matrix(batch["x"])]
             for fold, mask in fold_masks(batch["fold"])
         )
-        for buffer in _buffers((piece._replace(x=encode(piece)) for piece in pieces), lambda piece: piece.x.nbytes):
+        for buffer in _buffers(pieces, lambda piece: piece.x.nbytes):
             for fold in sorted({piece.fold for piece in buffer}):
                 arrays = zip(*(piece[1:] for piece in buffer if piece.fold == fold), strict=True)
-                yield pa.record_batch({"block": [pickle.dumps((fold, *map(np.concatenate, arrays)))]})
+                yield _pack(Block(fold, *map(np.concatenate, arrays)))
 
     inputs = ("fold", f"{feature_array(columns)} AS x", "tinyint(label) AS label", f"{held_out} AS held_out")
-    packed = checkpoint(with_fold(rows).selectExpr(*inputs).mapInArrow(pack, "block binary"))
-    partitions = packed.rdd.getNumPartitions()
-    with cached(packed):
-        yield TrainingBlocks(packed, partitions)
+    with cached(compiled_apart(with_fold(rows)).selectExpr(*inputs).mapInArrow(gather, "block binary")) as frame:
+        partitions = frame.rdd.getNumPartitions()
+        yield TrainingBlocks(frame, partitions, _overviews(frame, partitions, sample_size, seed))
 
 
-def apply_by_fold(compute: Callable[[int, np.ndarray], np.ndarray], columns: Sequence[str], n_folds: int) -> Column:
-    """A column of ``compute(position of the row's fold, features)``, evaluated a batch at a time."""
+def with_prediction(
+    rows: DataFrame, name: str, predict: Callable[..., np.ndarray], parameters: Sequence[tuple], columns: Sequence[str]
+) -> DataFrame:
+    """Add ``predict(features, *parameters of the row's fold)``, evaluated a batch at a time."""
+    shared = rows.sparkSession.sparkContext.broadcast(parameters)
 
     def apply(folds: pa.Array, vectors: pa.Array) -> pa.Array:
         values, matrix = np.empty(len(folds)), to_matrix(vectors)
         for index, mask in fold_masks(folds):
-            values[mask] = compute(index, matrix[mask])
+            values[mask] = predict(matrix[mask], *shared.value[index])
         return pa.array(values)
 
-    return F.arrow_udf(apply, "double")(F.expr(fold_index(n_folds)), F.expr(feature_array(columns)))
+    inputs = F.expr(fold_index(len(parameters))), F.expr(feature_array(columns))
+    # Declared so that the optimiser evaluates it once, instead of copying it into filters on the prediction.
+    return rows.withColumn(name, F.arrow_udf(apply, "double").asNondeterministic()(*inputs))
+
+
+def _overviews(frame: DataFrame, partitions: int, sample_size: int, seed: int) -> dict[int, FoldOverview]:
+    """Count each fold's rows, and sample those with the lowest random draws."""
+
+    def lowest(counts: np.ndarray, draws: np.ndarray, x: np.ndarray) -> tuple:
+        chosen = np.argsort(draws)[:sample_size]
+        return counts, draws[chosen], x[chosen]
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Partials:
+        for block in _unpack(batches):
+            training = block.x[~block.held_out]
+            draws = np.random.default_rng([seed, zlib.crc32(block.labels)]).random(len(training))
+            yield block.fold, lowest(np.bincount(block.channels, minlength=CHANNELS), draws, training)
+
+    def combine(a: tuple, b: tuple) -> tuple:
+        return lowest(a[0] + b[0], np.concatenate([a[1], b[1]]), np.concatenate([a[2], b[2]]))
+
+    found = summarise_partitions(frame, look, combine, partitions)
+    if not found:
+        raise ValueError("There are no rows to train on")
+    return {fold: FoldOverview(tuple(found[fold][0].tolist()), found[fold][2]) for fold in sorted(found)}
+
+
+def _pack(block: Block) -> pa.RecordBatch:
+    return pa.record_batch({"block": [pickle.dumps(tuple(block))]})
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:

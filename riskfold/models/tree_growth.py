@@ -12,18 +12,15 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import DataFrame
 
-from riskfold.models.blocks import Block, TrainingBlocks, training_blocks
+from riskfold.models.blocks import CHANNELS, Block, TrainingBlocks, training_blocks
 from riskfold.operators.pruning import LEAF_PRICE, MIN_GAIN, MIN_SPLIT
 from riskfold.operators.sampling import weights_of
-from riskfold.operators.statistics import quantile_sketches
-from riskfold.operators.steps import collect_by_fold, with_fold
-from riskfold.runtime import SEED, cached
+from riskfold.runtime import SEED
 
-# Candidate split values per feature are its quantiles.
+# Candidate split values per feature are its quantiles in a sample, as in MLlib. Splits are judged on all rows.
 BINS = 128
 
-# Rows are counted in four channels: training rows with label 0 and 1, then held-out rows with label 0 and 1.
-_CHANNELS = 4
+_SAMPLED_ROWS_PER_BIN = 16
 _REGIONS_PER_PASS = 20_000
 _NO_GAIN = 1e-12
 
@@ -92,18 +89,16 @@ def grow_trees(
     rows: DataFrame, columns: Sequence[str], candidates: Sequence[TreeSettings], held_out: str = "false", seed: int = SEED
 ) -> Growth:
     """Grow one unpruned tree per fold and candidate. Rows that meet ``held_out`` are only counted."""
-    with cached(with_fold(rows).selectExpr("fold", "label", f"{held_out} AS _held_out", *columns)) as source:
-        sketches = quantile_sketches(source.where("NOT _held_out"), columns, np.arange(1, BINS) / BINS, ["fold"], 1 / BINS)
-        split_values = [[np.unique(row.estimates or []) for row in fold] for fold in collect_by_fold(sketches)]
-        with training_blocks(source, columns, "_held_out", lambda block: _cells(block, split_values)) as blocks:
-            counts = blocks.summarise(lambda some: ((b.fold, np.bincount(_channels(b), minlength=_CHANNELS)) for b in some))
-            roots = [Region(fold, (), tuple(counts[fold].tolist()), list(range(len(candidates)))) for fold in sorted(counts)]
-            splitter = _Splitter(list(candidates), {root.fold: root.counts[:2] for root in roots}, len(columns), seed)
+    with training_blocks(rows, columns, held_out, BINS * _SAMPLED_ROWS_PER_BIN, seed) as blocks:
+        split_values = {fold: _quantiles(overview.sample) for fold, overview in blocks.folds.items()}
+        roots = [Region(fold, (), overview.counts, list(range(len(candidates)))) for fold, overview in blocks.folds.items()]
+        splitter = _Splitter(list(candidates), {root.fold: root.counts[:2] for root in roots}, len(columns), seed)
+        with blocks.recoded(lambda block: _cells(block, split_values[block.fold])) as binned:
             pending = list(roots)
             while pending:
                 regions, pending = pending[:_REGIONS_PER_PASS], pending[_REGIONS_PER_PASS:]
-                pending += _split_regions(blocks, splitter, regions)
-    return Growth(roots, split_values)
+                pending += _split_regions(binned, splitter, regions)
+    return Growth(roots, list(split_values.values()))
 
 
 @dataclass(frozen=True)
@@ -140,7 +135,7 @@ class _Splitter:
 
     def choose(self, fold: int, path: _Path, candidates: list[int], histogram: np.ndarray) -> list[tuple]:
         """The distinct splits chosen, as (feature, bin, counts on the left, the candidates that chose it)."""
-        left = histogram.reshape(self.n_features, BINS, _CHANNELS).cumsum(axis=1)
+        left = histogram.reshape(self.n_features, BINS, CHANNELS).cumsum(axis=1)
         right = left[:, -1:] - left
         smaller_side = np.minimum(left[..., 0] + left[..., 1], right[..., 0] + right[..., 1])
         order = np.random.default_rng([self.seed, *(int(n) for step in path for n in step)]).permutation(self.n_features)
@@ -168,7 +163,9 @@ def _split_regions(blocks: TrainingBlocks, splitter: _Splitter, regions: list[Re
         return []
     tasks = [(region.fold, region.path, candidates) for region, candidates in hopeful if candidates]
     splits = blocks.reduce_by_key(
-        lambda block: _histograms(block, tasks), lambda key, histogram: splitter.choose(*tasks[key], histogram), len(tasks)
+        lambda block: _histograms(block, tasks),
+        lambda key, histogram: splitter.choose(*tasks[key], histogram),
+        shape=(len(tasks), splitter.n_features * BINS * CHANNELS),
     )
     children = []
     for key, region in enumerate(regions):
@@ -183,16 +180,16 @@ def _split_regions(blocks: TrainingBlocks, splitter: _Splitter, regions: list[Re
     return children
 
 
-def _channels(block: Block) -> np.ndarray:
-    return block.labels + 2 * block.held_out
+def _quantiles(sample: np.ndarray) -> list[np.ndarray]:
+    quantiles = np.quantile(sample, np.arange(1, BINS) / BINS, axis=0, method="lower")
+    return [np.unique(values) for values in quantiles.T]
 
 
-def _cells(block: Block, split_values: list[list[np.ndarray]]) -> np.ndarray:
+def _cells(block: Block, limits: list[np.ndarray]) -> np.ndarray:
     """Each value as its place in a histogram over feature, bin and channel."""
-    limits = split_values[block.fold - 1]
     bins = np.column_stack([BINS * at + np.searchsorted(limits[at], values) for at, values in enumerate(block.x.T)])
-    cells = bins * _CHANNELS + _channels(block)[:, None]
-    return cells.astype(np.min_scalar_type(len(limits) * BINS * _CHANNELS))
+    cells = bins * CHANNELS + block.channels[:, None]
+    return cells.astype(np.min_scalar_type(len(limits) * BINS * CHANNELS))
 
 
 def _histograms(block: Block, tasks: list[tuple]) -> Iterator[tuple[int, np.ndarray]]:
@@ -204,8 +201,8 @@ def _histograms(block: Block, tasks: list[tuple]) -> Iterator[tuple[int, np.ndar
         while walked[: len(members) - 1] != path[: len(members) - 1]:
             members.pop()
         for feature, last_bin, goes_left in path[len(members) - 1 :]:
-            is_left = block.x[members[-1], feature] < (feature * BINS + last_bin + 1) * _CHANNELS
+            is_left = block.x[members[-1], feature] < (feature * BINS + last_bin + 1) * CHANNELS
             members.append(members[-1][is_left == goes_left])
         walked = path
         if len(members[-1]):
-            yield key, np.bincount(block.x[members[-1]].ravel(), minlength=block.x.shape[1] * BINS * _CHANNELS)
+            yield key, np.bincount(block.x[members[-1]].ravel(), minlength=block.x.shape[1] * BINS * CHANNELS)

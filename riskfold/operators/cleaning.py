@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from riskfold.columns import feature_columns, require_columns
 from riskfold.functions.numeric import finite
 from riskfold.functions.sql import quoted
-from riskfold.operators.frames import with_columns
+from riskfold.operators.frames import with_columns, with_many_columns
 from riskfold.operators.statistics import gap_profile
 from riskfold.operators.steps import FittedStep, Step, by_column, collect_by_fold, per_fold, with_fold
 
@@ -35,7 +35,7 @@ class FillValues(FittedStep):
             value = finite(quoted(name)) if types[name] in ("float", "double") else quoted(name)
             fits_column = all(float(fill).is_integer() for fill in fills)
             filled[name] = f"coalesce({value}, cast({per_fold(fills)} AS {types[name] if fits_column else 'double'}))"
-        return with_columns(rows, filled)
+        return with_many_columns(rows, filled)
 
 
 @dataclass(eq=False)

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from riskfold.columns import CATEGORIES, require_columns
-from riskfold.functions.sql import aliased, numbers, quoted, string, strings
-from riskfold.operators.frames import aggregate, with_columns
+from riskfold.functions.sql import aliased, numbers, quoted, string
+from riskfold.operators.frames import aggregate, with_columns, with_many_columns
 from riskfold.operators.ordering import running_sums
 from riskfold.operators.skew import slice_hot_groups
-from riskfold.operators.steps import FittedStep, Step, fold_index, with_fold
+from riskfold.operators.steps import FittedStep, Step, fold_index, per_fold, with_fold
 from riskfold.runtime import new_shared_path
 
 # The text that stands for a missing value. Values that training did not see share its code.
@@ -19,26 +20,30 @@ MISSING = "-1"
 # Vocabularies with more entries than this, all told, stay in a table and are joined instead of inlined.
 MAX_INLINE_ENTRIES = 5_000
 
+_MAX_BRANCHES = 16
 _INTEGRAL_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
 def position_in(vocabularies: Sequence[Sequence[str]], column: str, column_type: str) -> str:
     """The position of a column's text in the vocabulary of the row's fold, from 0; null if it is not there."""
-    if all(texts == vocabularies[0] for texts in vocabularies):
-        vocabularies = vocabularies[:1] or [[]]
-    if column_type in _INTEGRAL_TYPES:
-        value = f"bigint({quoted(column)})"
-        arrays = [numbers(map(_as_whole_number, texts), "bigint") for texts in vocabularies]
-    else:
-        value = f"string({quoted(column)})"
-        arrays = [f"cast(array({strings(texts)}) AS array<string>)" for texts in vocabularies]
-    known = f"array({', '.join(arrays)})[{fold_index(len(arrays))}]"
-    return f"int(nullif(array_position({known}, {value}), 0) - 1)"
-
-
-def _as_whole_number(text: str) -> int | None:
-    """The number that is written exactly like this, if any: comparing numbers is cheaper than printing them."""
-    return int(text) if text.removeprefix("-").isdecimal() and str(int(text)) == text else None
+    is_integral = column_type in _INTEGRAL_TYPES
+    value = quoted(column) if is_integral else f"string({quoted(column)})"
+    folds = [{text: position for position, text in enumerate(texts)} for texts in vocabularies]
+    texts = [text for text in dict.fromkeys(chain(*vocabularies)) if not is_integral or _is_whole_number(text)]
+    keys = texts if is_integral else list(map(string, texts))
+    positions = [per_fold([fold.get(text) for fold in folds], "int") for text in texts]
+    if not texts:
+        return "int(NULL)"
+    if len(texts) <= _MAX_BRANCHES:
+        return f"CASE {value} {' '.join(map('WHEN {} THEN {}'.format, keys, positions))} END"
+    table = numbers((fold.get(text) for text in texts for fold in folds), "int")
+    entry = f"(array_position(array({', '.join(keys)}), {value}) - 1)"
+    return f"get({table}, int({entry} * {len(folds)} + {fold_index(len(folds))}))"
+
+
+def _is_whole_number(text: str) -> bool:
+    """Whether some number is written exactly like this. Comparing numbers is cheaper than printing them."""
+    return text.removeprefix("-").isdecimal() and str(int(text)) == text
 
 
 @dataclass(eq=False)
@@ -57,8 +62,11 @@ class Vocabulary(FittedStep):
     @classmethod
     def learn(cls, rows: DataFrame, columns: Sequence[str], numeric_order: bool, reserve_missing: bool, **options):
         """Find the distinct non-null values of each column, ordered as numbers or as text."""
-        texts = ", ".join(f"string({quoted(name)})" for name in columns)
-        entries = with_fold(rows).selectExpr("fold", f"posexplode(array({texts})) AS (position, text)").distinct()
+        types = dict(rows.dtypes)
+        shared_type = "bigint" if all(types[name] in _INTEGRAL_TYPES for name in columns) else "string"
+        values = ", ".join(f"{shared_type}({quoted(name)})" for name in columns)
+        cells = with_fold(rows).selectExpr("fold", f"posexplode(array({values})) AS (position, value)")
+        entries = cells.distinct().selectExpr("fold", "position", "string(value) AS text")
         found = entries.limit(MAX_INLINE_ENTRIES + 1).collect()
         if len(found) > MAX_INLINE_ENTRIES:
             return cls(**_stored_entries(entries, columns, numeric_order, reserve_missing), **options)
@@ -68,7 +76,7 @@ class Vocabulary(FittedStep):
         require_columns(rows, self.sizes, "category encoding")
         if self.table is None:
             types = dict(rows.dtypes)
-            return with_columns(rows, {name: position_in(self.texts[name], name, types[name]) for name in self.sizes})
+            return with_many_columns(rows, {name: position_in(self.texts[name], name, types[name]) for name in self.sizes})
         columns, entries = rows.columns, rows.sparkSession.read.parquet(self.table)
         for position, (name, sizes) in enumerate(self.sizes.items()):
             # Both sides reach the join straight from a shuffle, so adaptive execution splits a frequent value.
@@ -135,7 +143,7 @@ class CategoryCodes(Vocabulary):
         codes = {}
         for name, missing_at in self.missing_at.items():
             refusal = f"raise_error({string(f'Category not seen in training in column {name}')})"
-            fallback = "NULL" if self.strict else f"{numbers(missing_at, 'int')}[{fold_index(len(missing_at))}]"
+            fallback = "NULL" if self.strict else per_fold(missing_at, "int")
             needs_refusal = self.strict or None in missing_at
             codes[name] = f"coalesce({quoted(name)}, {fallback}, {refusal if needs_refusal else 'NULL'})"
         if self.count_unseen:
@@ -189,7 +197,7 @@ class OneHotSlots(Vocabulary):
         offset, slots = "0", []
         for name, sizes in self.sizes.items():
             slots.append(f"{quoted(name)} + ({offset})")
-            offset += f" + {numbers(sizes, 'int')}[{fold_index(len(sizes))}]"
+            offset += f" + {per_fold(sizes, 'int')}"
         return {"n_slots": offset, "hot_slots": f"array_compact(array({', '.join(slots)}))"}
 
 

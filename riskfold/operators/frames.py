@@ -1,11 +1,15 @@
 """Shorthands for applying named SQL expressions to a DataFrame."""
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.functions.sql import aliased, quoted
+from riskfold.functions.sql import aliased, names, quoted
+
+_EXPRESSIONS_PER_METHOD = 16
+_TERMS_PER_METHOD = 11
 
 
 def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -14,13 +18,37 @@ def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*aliased({**kept, **expressions}))
 
 
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """The same rows, but what is computed from them next goes into a Java method of its own.
+
+    Spark fuses consecutive projections into one method, and the JVM only ever interprets a method of more than
+    8,000 bytes, which a few steps over a few dozen features exceed. A generator begins a new method.
+    """
+    return rows.selectExpr("*", "stack(1, 0) AS _apart").drop("_apart")
+
+
+def with_many_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """``with_columns`` for one expression per feature, none of which may use another's column."""
+    for some in batched(expressions.items(), _EXPRESSIONS_PER_METHOD):
+        rows = with_columns(compiled_apart(rows), dict(some))
+    return rows
+
+
+def with_long_sum(rows: DataFrame, name: str, terms: Sequence[str]) -> DataFrame:
+    """Add the sum of many terms. As with ``with_costly_columns``, it is computed once however it is used."""
+    rows = rows.selectExpr("*", f"0D AS {name}")
+    for some in batched(terms, _TERMS_PER_METHOD):
+        rows = rows.selectExpr(f"* EXCEPT ({name})", f"stack(1, {' + '.join((name, *some))}) AS {name}")
+    return rows
+
+
 def with_costly_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add columns that must be computed once per row.
 
     The optimiser pushes a filter below a projection by copying the projected expression into it. It cannot do
     that with the output of a generator.
     """
-    return rows.selectExpr("*", f"inline(array(struct({', '.join(aliased(expressions))})))")
+    return rows.selectExpr("*", f"stack(1, {', '.join(expressions.values())}) AS ({names(expressions)})")
 
 
 def aggregate(rows: DataFrame, groups: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:

@@ -1,16 +1,17 @@
 """Synthetic minority oversampling (SMOTE; Chawla et al., 2002), for all folds at once."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from riskfold.columns import feature_columns
 from riskfold.functions.numeric import uniform_draw
-from riskfold.functions.sql import aliased, numbers, quoted
+from riskfold.functions.sql import quoted
 from riskfold.operators.batches import feature_array
+from riskfold.operators.frames import compiled_apart, with_many_columns
 from riskfold.operators.neighbours import NeighbourSearch
-from riskfold.operators.sampling import class_sizes, shuffled_rank
-from riskfold.operators.steps import with_fold
+from riskfold.operators.sampling import Shuffle
+from riskfold.operators.steps import per_fold, with_fold
 from riskfold.runtime import SEED, checkpoint
 
 NEIGHBOURS = 5
@@ -29,11 +30,12 @@ class Minority:
     @classmethod
     def of(cls, rows: DataFrame, seed: int = SEED) -> "Minority":
         """Single out the minority of ``rows``, which have ``row_id``, ``label`` and features."""
-        rows, features = with_fold(rows), feature_columns(rows)
-        classes = class_sizes(rows) or [(0, 0)]
+        features = feature_columns(rows)
+        vectors = compiled_apart(with_fold(rows)).selectExpr("fold", "row_id", "label", f"{feature_array(features)} AS x")
+        shuffle = Shuffle.of(vectors, seed, "oversampling")
+        classes = shuffle.sizes
         label = _of_fold([int(positives <= negatives) for negatives, positives in classes])
-        vectors = rows.where(f"label = {label}").selectExpr("fold", "row_id", "label", f"{feature_array(features)} AS x")
-        numbered = shuffled_rank(vectors, ["fold"], seed, "oversampling")
+        numbered = replace(shuffle, rows=shuffle.rows.where(f"label = {label}")).ranked()
         points = checkpoint(numbered.selectExpr("fold", "rank AS id", "row_id", "label", "x"))
         shortfalls = [max(sizes) - min(sizes) if min(sizes) > 1 else 0 for sizes in classes]
         return cls(points, features, [min(sizes) for sizes in classes], shortfalls, seed)
@@ -70,9 +72,11 @@ class Minority:
             f"get(nearest, int({pick} * size(nearest))).id AS id",
             f"{gap} AS gap",
         )
-        values = {name: f"base[{at}] + gap * (x[{at}] - base[{at}])" for at, name in enumerate(self.features)}
-        return drawn.join(self.points, ["fold", "id"]).selectExpr(
-            "fold", "synthetic_no", "base_row_id", "row_id AS neighbour_row_id", "label", "gap", *aliased(values)
+        values = {
+            name: f"get(base, {at}) + gap * (get(x, {at}) - get(base, {at}))" for at, name in enumerate(self.features)
+        }
+        return with_many_columns(drawn.join(self.points, ["fold", "id"]), values).selectExpr(
+            "fold", "synthetic_no", "base_row_id", "row_id AS neighbour_row_id", "label", "gap", *map(quoted, values)
         )
 
 
@@ -88,4 +92,4 @@ def oversample(rows: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def _of_fold(values: list[int]) -> str:
-    return f"{numbers(values, 'bigint')}[fold - 1]"
+    return per_fold(values, "bigint")

@@ -5,42 +5,108 @@ and a task that is run again decides the same. The hash is uniform, so its leadi
 class into equal slices.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskfold.functions.sql import double
 from riskfold.operators.frames import aggregate
-from riskfold.operators.ordering import running_sums
 from riskfold.operators.skew import MAX_SLICES, SLICE
 from riskfold.operators.steps import per_fold, with_fold
-from riskfold.runtime import SEED, parallelism
+from riskfold.runtime import SEED, parallelism, small_frame
 
 FOLDS = 5
 CALIBRATION_SHARE = 0.2
 FIT, CALIBRATION, VALIDATION = "fit", "calibration", "validation"
 
-_SLICES_PER_TASK = 32
+_SLICES_PER_TASK = 16
+# Shuffled rows are spread over all cores, but so that a task gets a number of rows within these limits.
+_TASK_ROWS = (4_000, 500_000)
 
 ClassSizes = tuple[int, int]
 
 
-def shuffled_rank(rows: DataFrame, strata: Sequence[str], seed: int = SEED, purpose: str = "folds") -> DataFrame:
-    """Add each row's random ``rank`` within its stratum, from 1, and the stratum's size as ``rank_total``.
+@dataclass(frozen=True)
+class Shuffle:
+    """Labelled rows in a random order within each label, and within each ``fold`` if they have one.
 
-    Shuffles for different purposes are independent even under the same seed.
+    ``counts`` holds the rows by fold, label and slice; its size depends on the cluster and not on the data.
     """
-    ranked = running_sums(_with_draw(rows, seed, purpose), strata, "_draw, row_id", {"rank": "1"})
-    return ranked.drop("_draw", SLICE)
+
+    rows: DataFrame
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, seed: int = SEED, purpose: str = "folds") -> "Shuffle":
+        """Count the slices of ``rows``. Shuffles for different purposes are independent even under one seed."""
+        bits = min(_SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_SLICES).bit_length() - 1
+        draw = f"shiftrightunsigned(xxhash64('{purpose}', {seed}L, row_id), 1)"
+        drawn = rows.selectExpr("*", f"{draw} AS _draw", f"int(shiftright({draw}, {63 - bits})) AS {SLICE}")
+        found = with_fold(drawn).groupBy("fold", "label", SLICE).count().collect()
+        counts = np.zeros((max((row.fold for row in found), default=1), 2, 1 << bits), np.int64)
+        for fold, label, number, count in found:
+            counts[fold - 1, label, number] = count
+        return cls(drawn, counts)
+
+    @property
+    def sizes(self) -> list[ClassSizes]:
+        """The rows with label 0 and with label 1, for each fold in order."""
+        return [tuple(sizes) for sizes in self.counts.sum(axis=2).tolist()]
+
+    def ranked(self) -> DataFrame:
+        """The rows with their ``rank`` in their class, from 1, and its size as ``rank_total``."""
+        spark, before = self.rows.sparkSession, self.counts.cumsum(axis=2) - self.counts
+        sizes, strata = self.sizes, [name for name in ("fold", "label") if name in self.rows.columns]
+        slices = [(f + 1, y, s, before[f, y, s], sizes[f][y]) for f, y, s in np.argwhere(self.counts).tolist()]
+        offsets = small_frame(spark, slices, f"fold int, label int, {SLICE} int, _before bigint, rank_total bigint")
+        n_rows, (fewest, most) = int(self.counts.sum()), _TASK_ROWS
+        tasks = max(min(n_rows // fewest, spark.sparkContext.defaultParallelism), math.ceil(n_rows / most), 1)
+        place = f"row_number() OVER (PARTITION BY {SLICE}, {', '.join(strata)} ORDER BY _draw, row_id) AS _place"
+        placed = self.rows.repartitionById(min(tasks, self.counts.shape[2]), SLICE).selectExpr("*", place)
+        joined = placed.join(F.broadcast(offsets.select(*strata, SLICE, "_before", "rank_total")), [*strata, SLICE])
+        return joined.selectExpr(*self._columns, "_before + _place AS rank", "rank_total")
+
+    def first(self, quotas: ClassSizes) -> DataFrame:
+        """The first so many rows of labels 0 and 1.
+
+        Slices that fit into a quota pass a plain filter. Only the one in which it runs out is sorted.
+        """
+        reached = self.counts[0].cumsum(axis=1)
+        last = [min(int(np.searchsorted(reached[y], quotas[y])), reached.shape[1] - 1) for y in (0, 1)]
+        left = [quotas[y] - reached[y, last[y]] + self.counts[0, y, last[y]] for y in (0, 1)]
+        boundary, remainder = (f"IF(label = 0, {pair[0]}, {pair[1]})" for pair in (last, left))
+        place = "row_number() OVER (PARTITION BY label ORDER BY _draw, row_id) AS _place"
+        partial = self.rows.where(f"{SLICE} = {boundary}").selectExpr("*", place).where(f"_place <= {remainder}")
+        return self.rows.where(f"{SLICE} < {boundary}").unionByName(partial.drop("_place")).selectExpr(*self._columns)
+
+    @property
+    def _columns(self) -> list[str]:
+        return self.rows.columns[:-2]
+
+
+def shuffled_rank(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add each row's random ``rank`` within its label, from 1, and the label's size as ``rank_total``."""
+    return Shuffle.of(rows, seed).ranked()
 
 
 def assign_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Deal the rows of each label into ``fold`` 1 to ``folds``; fold sizes differ by at most 1 per label."""
     _check_folds(folds)
-    ranked = shuffled_rank(rows, ["label"], seed)
+    ranked = shuffled_rank(rows, seed)
     return ranked.selectExpr("* EXCEPT (rank, rank_total)", f"int((rank - 1) % {folds} + 1) AS fold")
 
 
+def slice_sizes(class_size: int, fold: int, folds: int, calibration_share: float) -> tuple[int, int, int]:
+    """How many rows of a class ``fold_slices`` puts into a fold's fit, calibration and validation slice."""
+    validation = (class_size + folds - fold) // folds
+    calibration = math.ceil(calibration_share * (class_size - validation) - 0.5)
+    return class_size - validation - calibration, calibration, validation
+
+
 def fold_slices(ranked: DataFrame, folds: int = FOLDS, calibration_share: float = CALIBRATION_SHARE) -> DataFrame:
     """One row per ranked row and ``fold``, with the row's ``split_name`` in that fold. Needs no shuffle.
 
@@ -65,22 +131,16 @@ def hold_out(ranked: DataFrame, share: float, name: str) -> DataFrame:
 
 
 def stratified_sample(rows: DataFrame, quotas: Callable[[ClassSizes], ClassSizes], seed: int = SEED) -> DataFrame:
-    """Draw exactly ``quotas(class sizes)`` rows of labels 0 and 1, without replacement.
+    """Draw exactly ``quotas(class sizes)`` rows of labels 0 and 1, without replacement."""
+    shuffle = Shuffle.of(rows, seed, "sample")
+    return shuffle.first(quotas(shuffle.sizes[0]))
 
-    Slices that fit into the quota pass a plain filter. Only the one in which a quota runs out is sorted.
-    """
-    drawn = _with_draw(rows, seed, "sample")
-    slices = sorted(drawn.groupBy("label", SLICE).count().collect())
-    sizes = tuple(sum(size for label, _, size in slices if label == wanted) for wanted in (0, 1))
-    left, last_slice, from_last = list(quotas(sizes)), [-1, -1], [0, 0]
-    for label, number, size in slices:
-        if left[label] > 0:
-            last_slice[label], from_last[label] = number, left[label]
-            left[label] -= size
-    boundary, remainder = (f"IF(label = 0, {pair[0]}, {pair[1]})" for pair in (last_slice, from_last))
-    place = "row_number() OVER (PARTITION BY label ORDER BY _draw, row_id) AS _place"
-    partial = drawn.where(f"{SLICE} = {boundary}").selectExpr("*", place).where(f"_place <= {remainder}")
-    return drawn.where(f"{SLICE} < {boundary}").unionByName(partial.drop("_place")).drop("_draw", SLICE)
+
+def with_draw_order(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Number the rows from 1 in a random order that mixes the labels."""
+    as_one_class = rows.selectExpr("* EXCEPT (label)", "label AS _label", "0 AS label")
+    ranked = Shuffle.of(as_one_class, seed, "draw order").ranked().drop("label").withColumnRenamed("_label", "label")
+    return ranked.selectExpr(*rows.columns, "rank AS draw_order")
 
 
 def capped_classes(limit: int) -> Callable[[ClassSizes], ClassSizes]:
@@ -129,12 +189,6 @@ def row_weight(class_weight: str, sizes: Sequence[ClassSizes]) -> str:
     return f"IF(label = 1, {positive}, {negative})"
 
 
-def _with_draw(rows: DataFrame, seed: int, purpose: str) -> DataFrame:
-    bits = min(_SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_SLICES).bit_length() - 1
-    draw = f"shiftrightunsigned(xxhash64('{purpose}', {seed}L, row_id), 1)"
-    return rows.selectExpr("*", f"{draw} AS _draw", f"int(shiftright({draw}, {63 - bits})) AS {SLICE}")
-
-
 def _check_folds(folds: int) -> None:
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least 2 folds, not {folds}")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from riskfold.columns import feature_columns, require_columns
 from riskfold.functions.sql import double, quoted
-from riskfold.operators.frames import with_columns
+from riskfold.operators.frames import with_many_columns
 from riskfold.operators.statistics import QUARTILES, approximate_quantiles, column_statistics, exact_quantiles
 from riskfold.operators.steps import FittedStep, Step, by_column, collect_by_fold, per_fold, with_fold
 
@@ -30,7 +30,7 @@ class Scaling(FittedStep):
             name: f"({quoted(name)} - {per_fold(centers)}) / {per_fold(self.spreads[name])}"
             for name, centers in self.centers.items()
         }
-        return with_columns(rows, scaled)
+        return with_many_columns(rows, scaled)
 
 
 @dataclass(eq=False)
@@ -90,4 +90,4 @@ class Binarizer(FittedStep):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         limit = double(self.threshold)
-        return with_columns(rows, {name: f"double({quoted(name)} > {limit})" for name in feature_columns(rows)})
+        return with_many_columns(rows, {name: f"double({quoted(name)} > {limit})" for name in feature_columns(rows)})

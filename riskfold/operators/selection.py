@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from riskfold.columns import feature_columns
 from riskfold.functions.sql import quoted
 from riskfold.operators.correlation import Covariance, covariances
-from riskfold.operators.frames import with_columns
+from riskfold.operators.frames import with_many_columns
 from riskfold.operators.information import binned_information, neighbour_information
 from riskfold.operators.statistics import column_statistics
 from riskfold.operators.steps import FittedStep, Step, by_column, collect_by_fold, with_fold
@@ -40,7 +40,7 @@ class Selection(FittedStep):
                 unused.append(name)
             elif not all(flags):
                 masked[name] = f"IF(fold IN ({', '.join(folds)}), {quoted(name)}, NULL)"
-        return with_columns(rows.drop(*unused), masked)
+        return with_many_columns(rows.drop(*unused), masked)
 
 
 class Selector(Step):

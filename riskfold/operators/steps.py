@@ -58,11 +58,11 @@ def fold_index(n_folds: int) -> str:
     return "0" if n_folds == 1 else "(fold - 1)"
 
 
-def per_fold(values: Sequence[float | None]) -> str:
+def per_fold(values: Sequence[float | None], sql_type: str = "double") -> str:
     """The expression that picks the value of the row's fold."""
-    if len(set(values)) <= 1:
-        return double(values[0] if values else None)
-    return f"{numbers(values)}[fold - 1]"
+    if len(set(values)) > 1:
+        return f"get({numbers([0, *values], sql_type)}, fold)"
+    return f"try_cast('{values[0] if values else None}' AS {sql_type})"
 
 
 def collect_by_fold(statistics: DataFrame) -> list[list[Row]]:

@@ -169,7 +169,7 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scaled(dataset: DataFrame, scaler: Scaler) -> DataFrame:
     scaling = scaler.fit(dataset.where("is_training"))
-    scaled = scaling.transform(dataset)
+    scaled = scaling.transform(dataset.drop("label"))
     return scaled if any(scaling.centers.values()) else scaled.limit(0)
 
 

@@ -19,7 +19,7 @@ def balanced_class_sample(
 ) -> DataFrame:
     """Draw equally many high-risk and low-risk records, as far as each class goes, in a shuffled order."""
     drawn = sampling.stratified_sample(_labels(spark, data_dir), sampling.capped_classes(rows_per_class), seed)
-    return sampling.shuffled_rank(drawn, [], seed, "draw order").selectExpr("row_id", "label", "rank AS draw_order")
+    return sampling.with_draw_order(drawn, seed)
 
 
 def proportional_sample(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
@@ -34,7 +34,7 @@ def stratified_folds(spark: SparkSession, data_dir: str, folds: int = sampling.F
 
 def calibration_split(spark: SparkSession, data_dir: str, folds: int = sampling.FOLDS, seed: int = SEED) -> DataFrame:
     """Tell for every labelled record and fold whether it is fitted on, calibrated on or validated on."""
-    ranked = sampling.shuffled_rank(_labels(spark, data_dir), ["label"], seed)
+    ranked = sampling.shuffled_rank(_labels(spark, data_dir), seed)
     return sampling.fold_slices(ranked, folds).select("row_id", "fold", "label", "split_name")
 
 

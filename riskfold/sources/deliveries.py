@@ -84,10 +84,11 @@ def split_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
 
 def loaded_records(split: DataFrame) -> DataFrame:
     """The typed record of each well-formed line. A cell that is not a whole number is null."""
-    values = {name: delimited.whole_number(f"cells[numbers_at[{at}]]") for at, name in enumerate(_NUMERIC_COLUMNS)}
+    numbers = f"transform(numbers_at, at -> {delimited.whole_number('cells[at]')})"
+    values = {name: f"get(numbers, {at})" for at, name in enumerate(_NUMERIC_COLUMNS)}
     values[COURSE_NAME] = "nullif(cells[name_at], '')"
-    typed = with_costly_columns(split.where(f"outcome = '{LOADED}'"), values)
-    return typed.selectExpr("file_id", "line_no", "received_at", *REQUIRED_COLUMNS)
+    typed = with_costly_columns(split.where(f"outcome = '{LOADED}'"), {"numbers": numbers})
+    return typed.selectExpr("file_id", "line_no", "received_at", *(f"{values[name]} AS {name}" for name in REQUIRED_COLUMNS))
 
 
 def quarantined_lines(split: DataFrame) -> DataFrame:
