@@ -33,13 +33,16 @@ def confusion_metrics(rows: DataFrame, groups: Sequence[str], identity: str | No
     return with_rates(aggregate(decisions, groups, {"n_rows": "count(*)", **CONFUSION}))
 
 
-def evaluate(rows: DataFrame, groups: Sequence[str], identity: str | None = None) -> DataFrame:
+def evaluate(
+    rows: DataFrame, groups: Sequence[str], identity: str | None = None, hot: HotGroups | None = None
+) -> DataFrame:
     """Per group, the confusion metrics of all rows and the exact curve areas of those with a score.
 
     ``roc_auc`` counts ties half, ``pr_auc`` is average precision and ``pr_trapezoid`` joins the same points by
-    straight lines. Where the areas are undefined they are null and ``unavailable`` says why.
+    straight lines. Where the areas are undefined they are null and ``unavailable`` says why. Passing the ``hot``
+    groups saves a look at rows that are costly to compute.
     """
-    sliced = HotGroups.find(rows, groups).slicer(rows, "score")
+    sliced = (HotGroups.find(rows, groups) if hot is None else hot).slicer(rows, "score")
     scored = without_copies(rows, identity, [*groups, "label", "predicted", "score"])
     by_score = sliced(aggregate(scored, [*groups, "score"], CONFUSION))
     # Rows without a score sort last, so they reach no running sum that is used.
@@ -156,9 +159,9 @@ def usable_scores(rows: DataFrame, groups: Sequence[str], identity: str) -> Data
 
     A group that has no probability at all falls back on its ``margin``, stretched over the unit range.
     """
-    extremes = {"has_score": "count(score) > 0", "low": "min(margin)", "high": "max(margin)"}
+    extremes = {"has_score": "bool_or(score IS NOT NULL)", "low": "min(margin)", "high": "max(margin)"}
     values = without_copies(rows, identity, [*groups, "score", "margin"])
-    joined = HotGroups.find(rows, groups).join(values, aggregate(rows, groups, extremes), identity)
+    joined = HotGroups.find(rows, groups).with_aggregates(values, extremes, identity)
     sourced = {
         "score_source": "CASE WHEN has_score THEN 'probability' WHEN high > low THEN 'margin' ELSE 'unavailable' END",
         "usable_score": "CASE WHEN has_score THEN score WHEN high > low THEN (margin - low) / (high - low) END",

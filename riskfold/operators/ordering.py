@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from riskfold.functions.sql import aliased, names
 from riskfold.operators.frames import aggregate
-from riskfold.operators.skew import SLICE
+from riskfold.operators.skew import SLICE, HotGroups
+from riskfold.runtime import checkpoint
+
+_WHOLE_WINDOW = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def running_sums(
@@ -23,7 +26,7 @@ def running_sums(
     added = {}
     for name, term in sums.items():
         added[name] = f"sum({term}) OVER ({window} ROWS UNBOUNDED PRECEDING)"
-        added[f"{name}_total"] = f"sum({term}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        added[f"{name}_total"] = f"sum({term}) OVER ({window} {_WHOLE_WINDOW})"
     if SLICE in columns:
         elsewhere = {}
         for name in sums:
@@ -46,6 +49,29 @@ def with_next(
     return rows.selectExpr(*columns, f"{following} AS {name}")
 
 
+def with_places(rows: DataFrame, groups: Sequence[str], score: str, tie_breaker: str, shared: bool = False) -> DataFrame:
+    """Add each row's ``place`` in its group: from 1 by descending ``score``, nulls last, then by ``tie_breaker``.
+
+    ``tie_breaker`` must be unique within a group. With ``shared``, also adds ``shared_place``, the best place among
+    the rows of equal score.
+    """
+    columns, hot = rows.columns, HotGroups.find(rows, groups)
+    if not hot:
+        window = f"{_partition_by(groups)} ORDER BY {score} DESC NULLS LAST"
+        placed = rows.selectExpr("*", f"row_number() OVER ({window}, {tie_breaker}) AS place")
+        return placed.selectExpr("*", f"rank() OVER ({window}) AS shared_place") if shared else placed
+    # The scores are read several times from here on, and must not change by a rounding in between.
+    keyed = checkpoint(
+        rows.selectExpr("*", f"coalesce(-({score}), double('inf')) AS _lag", f"struct(_lag, {tie_breaker}) AS _order")
+    )
+    counted = running_sums(hot.slicer(keyed, "_order")(keyed), groups, "_order", {"_place": "1"})
+    placed = counted.selectExpr(*columns, "_lag", "int(_place) AS place")
+    if shared:
+        ties = HotGroups.find(keyed, [*groups, "_lag"])
+        placed = ties.with_aggregates(placed, {"shared_place": "min(place)"}, tie_breaker)
+    return placed.drop("_lag")
+
+
 def _join_slices(
     rows: DataFrame, groups: Sequence[str], per_slice: Mapping[str, str], across: Mapping[str, str]
 ) -> DataFrame:

@@ -1,16 +1,13 @@
-"""Ranking the models of each run.
-
-Folds are aggregated before any window, so a window sees one row per model of a run. Scores are compared at
-nine decimals, which keeps the order in which Spark happened to add them from breaking a tie.
-"""
+"""Ranking the models of each run, and setting the rankings side by side."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskfold.functions.metrics import COMPOSITE_SCORE, EQUAL_WEIGHT_SCORE, RATES
-from riskfold.functions.sql import aliased, string
+from riskfold.functions.sql import string
 from riskfold.operators.frames import aggregate, with_columns
+from riskfold.operators.ordering import with_places
 from riskfold.operators.sanity import FOLD_PASSED, IS_BASELINE, MODEL
+from riskfold.operators.skew import HotGroups
 from riskfold.operators.summaries import recalculate_from_counts
 
 MEAN_RATES = {rate: f"avg({rate})" for rate in RATES}
@@ -28,9 +25,9 @@ _TRIAL_SETTINGS = ("alpha", "binarize", "var_smoothing", "norm")
 _TRIAL_FIGURES = ("recall", "f1", "roc_auc", "recall_std")
 
 
-def place_by(score: str) -> str:
-    """The expression for a model's place in its run; ties go by name, so no place is shared."""
-    return f"row_number() OVER (PARTITION BY run_id ORDER BY round({score}, 9) DESC NULLS LAST, model_name)"
+def comparable(score: str) -> str:
+    """A score at nine decimals, so that the order in which Spark happened to add it up cannot break a tie."""
+    return f"round({score}, 9)"
 
 
 def score_models(fold_results: DataFrame) -> DataFrame:
@@ -46,24 +43,30 @@ def score_models(fold_results: DataFrame) -> DataFrame:
 
 def composite_ranking(fold_results: DataFrame) -> DataFrame:
     """Models and baselines with their ``place`` by the recall-heavy composite score."""
-    return score_models(fold_results).selectExpr("*", f"{place_by('score')} AS place")
+    return with_places(score_models(fold_results), ["run_id"], comparable("score"), "model_name")
 
 
 def validated_ranking(fold_results: DataFrame) -> DataFrame:
     """Real models, checked against their confusion counts, with their ``place`` by the equal-weight score."""
     checked = recalculate_from_counts(fold_results.where(f"NOT {IS_BASELINE}"), MODEL)
     scored = checked.selectExpr("*", f"{EQUAL_WEIGHT_SCORE} AS validated_score")
-    return scored.selectExpr("*", f"{place_by('validated_score')} AS place")
+    return with_places(scored, ["run_id"], comparable("validated_score"), "model_name")
+
+
+def self_reported_ranking(self_reported: DataFrame) -> DataFrame:
+    """The models' own reports with their ``place`` by the composite score. Tied reports share a place."""
+    placed = with_places(self_reported, ["run_id"], comparable("score"), "file_id", shared=True)
+    return placed.selectExpr(*self_reported.columns, "shared_place AS place")
 
 
 def leaders(scored_models: DataFrame) -> DataFrame:
     """Per run, the best of the models from ``score_models`` whose folds all passed, if there is one."""
-    first = "min_by({}, (-round(score, 9), model_name)) FILTER (WHERE passed)"
+    order = f"(-{comparable('score')}, model_name)"
     summary = {
         "n_models": "count(*)",
         "n_passing": "count_if(passed)",
-        "leader": first.format("model_name"),
-        "leader_score": first.format("score"),
+        "leader": f"min_by(model_name, {order}) FILTER (WHERE passed)",
+        "leader_score": f"min_by(score, {order}) FILTER (WHERE passed)",
     }
     return aggregate(scored_models, ["run_id"], summary)
 
@@ -71,28 +74,45 @@ def leaders(scored_models: DataFrame) -> DataFrame:
 def rank_each_metric(fold_results: DataFrame) -> DataFrame:
     """Real models ranked on every single rate. Ties share a place, but only the first by name is ``best``."""
     means = aggregate(fold_results.where(f"NOT {IS_BASELINE}"), MODEL, MEAN_RATES)
-    order = "PARTITION BY run_id, metric ORDER BY round(mean_value, 9) DESC"
-    return means.unpivot(list(MODEL), list(RATES), "metric", "mean_value").selectExpr(
-        "*", f"rank() OVER ({order}) AS place", f"row_number() OVER ({order}, model_name) = 1 AS best"
+    long = means.unpivot(list(MODEL), list(RATES), "metric", "mean_value")
+    placed = with_places(long, ["run_id", "metric"], comparable("mean_value"), "model_name", shared=True)
+    return placed.selectExpr(*long.columns, "shared_place AS place", "place = 1 AS best")
+
+
+def place_changes(validated: DataFrame, audited: DataFrame, self_reported: DataFrame) -> DataFrame:
+    """Each model of the validated ranking with its place there, in the composite and in the self-reported ranking.
+
+    Self-reported names are free text, so a model is looked up there by the first word of its name.
+    """
+    first_word = "substring_index(trim(model_name), ' ', 1) AS word"
+    models = validated.selectExpr(*MODEL, "validated_score", "place AS validated_place", first_word)
+    return (
+        models.join(audited.selectExpr(*MODEL, "place AS audited_place"), list(MODEL))
+        .join(_best_place_by_word(self_reported, models), ["run_id", "word"], "left")
+        .drop("word")
     )
 
 
-def place_changes(fold_results: DataFrame, self_reported: DataFrame) -> DataFrame:
-    """Each real model's place in the equal-weight, the composite and the self-reported ranking.
+def _best_place_by_word(self_reported: DataFrame, words: DataFrame) -> DataFrame:
+    """Per run and ``word``, the best place among the reports whose name contains it.
 
-    Self-reported names are free text, so a model is found there by the first word of its name.
+    Names are cut into pieces as long as the run's words. That makes containment an equality, so a run's words are
+    never tried against all of its reports.
     """
-    validated = validated_ranking(fold_results).selectExpr(*MODEL, "validated_score", "place AS validated_place")
-    audited = composite_ranking(fold_results).selectExpr(*MODEL, "place AS audited_place")
-    earlier = self_reported.selectExpr("run_id AS earlier_run", "model_name AS earlier_name", "place AS earlier_place")
-    named_alike = F.expr("run_id = earlier_run AND contains(earlier_name, substring_index(trim(model_name), ' ', 1))")
-    places = validated.join(audited, list(MODEL))
-    return aggregate(places.join(earlier, named_alike, "left"), places.columns, {"pre_audit_place": "min(earlier_place)"})
+    lengths = aggregate(words, ["run_id"], {"lengths": "collect_set(length(word))"})
+    reports = HotGroups.find(self_reported, ["run_id"]).join(self_reported, lengths, "file_id")
+    pieces = (
+        reports.selectExpr("run_id", "place", "lengths", "explode(split(model_name, ' ')) AS token")
+        .selectExpr("*", "explode(filter(lengths, size -> size <= length(token))) AS size")
+        .selectExpr("*", "explode(sequence(1, length(token) - size + 1)) AS start")
+        .selectExpr("run_id", "substr(token, start, size) AS word", "place")
+    )
+    return aggregate(pieces, ["run_id", "word"], {"pre_audit_place": "min(place)"})
 
 
 def stack_sources(fold_results: DataFrame, self_reported: DataFrame) -> DataFrame:
     """One row per model and ``source``, ``pre`` or ``post`` audit. Of equally named reports the best-placed counts."""
-    best_placed = {rate: f"min_by({rate}, (place, file_id))" for rate in RATES}
+    best_placed = {rate: f"min_by({rate}, (-{comparable('score')}, file_id))" for rate in RATES}
     before = aggregate(self_reported, MODEL, best_placed).selectExpr("'pre' AS source", "*")
     return before.unionByName(aggregate(fold_results, MODEL, MEAN_RATES).selectExpr("'post' AS source", "*"))
 

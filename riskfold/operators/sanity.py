@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 
 from riskfold.functions.metrics import CONFUSION
+from riskfold.functions.numeric import safe_ratio
 from riskfold.functions.sql import aliased
 from riskfold.operators.frames import aggregate
+from riskfold.operators.skew import HotGroups
 
 MODEL = ("run_id", "model_name")
 TRIVIAL = "trivial"
@@ -31,6 +33,11 @@ _RAISED = ", ".join(f"IF({condition}, '{flag}', NULL)" for flag, condition in CH
 FLAGS = f"IF({IS_BASELINE}, '{BASELINE_FLAG}', concat_ws(';', {_RAISED}))"
 FOLD_PASSED = f"{FLAGS} = ''"
 
+# The leads over always guessing 1 that count as a win. That guess has the prevalence as accuracy and precision.
+_BEATS_ALWAYS_POSITIVE = """accuracy > prevalence + 0.01D
+    OR (f1 > always_positive_f1 + 0.02D AND recall < 0.98D)
+    OR (prec > prevalence + 0.05D AND recall < 0.95D)"""
+
 # Readings of a model's mean confusion matrix, made for validation folds of 3,000 rows per class.
 _CONFUSION_READINGS = {
     "misses_positives": "fn_mean > tp_mean",
@@ -41,12 +48,24 @@ _CONFUSION_READINGS = {
 
 def check_folds(fold_results: DataFrame) -> DataFrame:
     """Add each fold's ``flags``, whether it and its whole model passed, and whether its ROC area backs it up."""
-    return fold_results.selectExpr("*", f"{FLAGS} AS flags").selectExpr(
+    checked = fold_results.selectExpr(
         "*",
+        f"{FLAGS} AS flags",
         "flags = '' AS passed",
-        "bool_and(flags = '') OVER (PARTITION BY run_id, model_name) AS model_passed",
         f"coalesce(roc_auc >= {SUPPORTING_ROC_AUC}D, false) AS auc_supports",
     )
+    return HotGroups.find(fold_results, MODEL).with_aggregates(checked, {"model_passed": "bool_and(passed)"}, "fold")
+
+
+def compare_with_guessing(fold_results: DataFrame) -> DataFrame:
+    """Per fold of a real model, what guessing would score on its class counts, and whether the model does better."""
+    guessing = {
+        "prevalence": safe_ratio("n_positive", "n_rows"),
+        "always_positive_f1": safe_ratio("2 * n_positive", "n_rows + n_positive"),
+        "majority_accuracy": safe_ratio("greatest(n_positive, n_rows - n_positive)", "n_rows"),
+        "beats_always_positive": _BEATS_ALWAYS_POSITIVE,
+    }
+    return fold_results.where(f"NOT {IS_BASELINE}").selectExpr(*MODEL, "fold", *aliased(guessing))
 
 
 def implied_counts(fold_results: DataFrame) -> DataFrame:

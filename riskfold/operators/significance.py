@@ -1,53 +1,85 @@
 """The paired signed-rank test of Wilcoxon (1945), exact also under ties."""
 
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskfold.functions.metrics import COMPOSITE_SCORE
 from riskfold.operators.frames import aggregate
-from riskfold.operators.ranking import MEAN_RATES, place_by
+from riskfold.operators.ordering import running_sums
+from riskfold.operators.ranking import MEAN_RATES, comparable
 from riskfold.operators.sanity import IS_BASELINE, MODEL
+from riskfold.operators.skew import HotGroups
 
 SIGNIFICANCE_LEVEL = 0.05
 
+# The exact law takes time cubic in the pairs. Beyond this many, the normal law that it tends to stands in.
+MAX_EXACT_PAIRS = 1_000
+
 
-def signed_rank_test(samples: DataFrame) -> DataFrame:
-    """Replace an array of paired ``differences`` by the pair counts, the statistic and its two-sided p-value.
+def signed_rank_test(pairs: DataFrame, hot: HotGroups, max_exact_pairs: int = MAX_EXACT_PAIRS) -> DataFrame:
+    """Per group of paired ``difference`` values: the pair counts, the statistic and its two-sided p-value.
 
-    Ranks are doubled, which makes the mean ranks of ties whole. The chance of each rank sum is then built up
-    one rank at a time, instead of trying every way to sign them.
+    Zero differences are not used. Ranks are doubled throughout, which makes the mean ranks of ties whole.
     """
-    doubled_rank = """size(filter(used, other -> abs(other) < abs(this)))
-        + size(filter(used, other -> abs(other) <= abs(this))) + 1"""
-    positive_sum = "aggregate(zip_with(used, ranks, (this, rank) -> IF(this > 0, rank, 0)), 0, (a, b) -> a + b)"
-    chances = """aggregate(
-        ranks,
-        transform(sequence(0, smaller_sum), rank_sum -> double(rank_sum = 0)),
-        (chances, rank) -> transform(chances, (chance, at) -> (chance + coalesce(get(chances, at - rank), 0D)) / 2))"""
-    return (
-        samples.selectExpr("*", "filter(differences, this -> this != 0) AS used")
-        .selectExpr("*", f"transform(used, this -> {doubled_rank}) AS ranks")
-        .selectExpr("*", f"{positive_sum} AS positive_sum")
-        .selectExpr("*", "least(positive_sum, size(used) * (size(used) + 1) - positive_sum) AS smaller_sum")
-        .selectExpr(
-            *(name for name in samples.columns if name != "differences"),
-            "size(differences) AS n_pairs",
-            "size(used) AS n_used",
-            "CASE WHEN size(used) > 0 THEN smaller_sum / 2 END AS statistic",
-            f"CASE WHEN size(used) > 0 THEN least(2 * aggregate({chances}, 0D, (a, b) -> a + b), 1D) END AS p_value",
-        )
-        .selectExpr("*", f"coalesce(p_value < {SIGNIFICANCE_LEVEL}D, false) AS significant")
+    groups = list(hot.groups)
+    sizes = pairs.selectExpr("*", "abs(difference) AS size")
+    counts = {"n": "count(*)", "used": "count_if(difference != 0)", "positive": "count_if(difference > 0)"}
+    by_size = hot.slicer(sizes, "size")(aggregate(sizes, [*groups, "size"], counts))
+    ranked = running_sums(by_size, groups, "size", {"seen": "used"}).selectExpr("*", "2 * seen - used + 1 AS rank")
+    totals = {
+        "n_pairs": "int(sum(n))",
+        "n_used": "int(sum(used))",
+        "smaller_sum": "least(sum(double(rank) * positive), sum(double(rank) * (used - positive)))",
+        "z_score": "try_divide(sum(double(rank) * (2 * positive - used)), sqrt(sum(double(rank) * rank * used)))",
+        "ranks": f"flatten(collect_list(IF(seen_total <= {max_exact_pairs}, array_repeat(rank, int(used)), NULL)))",
+    }
+    p_value = F.arrow_udf(_p_values, "double")("ranks", "smaller_sum", "z_score")
+    tested = aggregate(ranked, groups, totals).withColumn("p_value", p_value)
+    return tested.selectExpr(
+        *groups,
+        "n_pairs",
+        "n_used",
+        "CASE WHEN n_used > 0 THEN smaller_sum / 2 END AS statistic",
+        "p_value",
+        f"coalesce(p_value < {SIGNIFICANCE_LEVEL}D, false) AS significant",
     )
 
 
 def compare_top_two(fold_results: DataFrame) -> DataFrame:
     """Test whether the two best real models of each run differ in recall over the folds that both have."""
-    recalls = {"recalls": "map_from_entries(collect_list((fold, recall)))"}
-    models = aggregate(fold_results.where(f"NOT {IS_BASELINE}"), MODEL, {**MEAN_RATES, **recalls})
-    top_two = models.selectExpr("*", f"{place_by(COMPOSITE_SCORE)} AS place").where("place <= 2")
-    paired = "map_zip_with(min_by(recalls, place), max_by(recalls, place), (fold, a, b) -> round(a - b, 9))"
-    pair = {
-        "model_a": "min_by(model_name, place)",
-        "model_b": "max_by(model_name, place)",
-        "differences": f"array_compact(map_values({paired}))",
-    }
-    return signed_rank_test(aggregate(top_two, ["run_id"], pair).where("model_a != model_b"))
+    real = fold_results.where(f"NOT {IS_BASELINE}")
+    hot = HotGroups.find(real, ["run_id"])
+    # Spark applies the limit of two before the shuffle as well, so no run sends all its models to one task.
+    place = f"row_number() OVER (PARTITION BY run_id ORDER BY {comparable(COMPOSITE_SCORE)} DESC, model_name)"
+    top_two = aggregate(real, MODEL, MEAN_RATES).selectExpr(*MODEL, f"{place} AS place").where("place <= 2")
+
+    def of_model(number: int, column: str) -> str:
+        return f"max(IF(place = {number}, {column}, NULL))"
+
+    recalls = hot.join(real.select(*MODEL, "fold", "recall"), top_two, "fold", also_on=["model_name"])
+    difference = comparable(f"{of_model(1, 'recall')} - {of_model(2, 'recall')}")
+    pairs = aggregate(recalls, ["run_id", "fold"], {"difference": difference}).where("difference IS NOT NULL")
+    rivals = aggregate(top_two, ["run_id"], {"model_a": of_model(1, "model_name"), "model_b": of_model(2, "model_name")})
+    tested = rivals.where("model_b IS NOT NULL").join(signed_rank_test(pairs, hot), "run_id", "left")
+    return tested.fillna({"n_pairs": 0, "n_used": 0, "significant": False})
+
+
+def _p_values(ranks: pa.Array, smaller_sums: pa.Array, z_scores: pa.Array) -> pa.Array:
+    return pa.array(map(_p_value, ranks.to_pylist(), smaller_sums.to_pylist(), z_scores.to_pylist()), pa.float64())
+
+
+def _p_value(ranks: Sequence[int], smaller_sum: float, z_score: float | None) -> float | None:
+    """The chance of each rank sum is built up one rank at a time, instead of trying every way to sign them."""
+    if not ranks:
+        return None if z_score is None else math.erfc(abs(z_score) / math.sqrt(2))
+    chances = np.zeros(int(smaller_sum) + 1)
+    chances[0] = 1.0
+    for rank in ranks:
+        chances[rank:] += chances[:-rank]
+        chances /= 2
+    return min(2 * float(chances.sum()), 1.0)

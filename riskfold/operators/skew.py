@@ -1,49 +1,59 @@
 """Finding the groups that are too large for one task, and splitting them.
 
-Nearly all groups are small and are best left alone. One counting pass over the group columns finds the few
-that are not; only those are salted or sliced, and nothing is ever dropped.
+Nearly all groups are small and are best left alone. A count of a thin sample of the group columns finds the few
+that are not. Only those are split, and no row is ever dropped, so what is found changes the plan but never the
+result. There are two ways to split:
+
+* *salting* deals a group's rows out at random, which suits joins;
+* *slicing* cuts them into consecutive ranges of a value, which suits ranks and running sums (see ``ordering``).
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.functions.numeric import count_at_most
-from riskfold.functions.sql import names
+from riskfold.functions.sql import aliased, double, names
 from riskfold.operators.frames import aggregate
 from riskfold.runtime import SEED, small_frame
 
-SLICE = "_slice"
+SLICE, SALT = "_slice", "_salt"
 SLICE_ROWS_SETTING = "spark.riskfold.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 
 # Bounds everything that is collected or broadcast here. Beyond it, slices grow instead of multiplying.
 MAX_SLICES = 100_000
-_SAMPLES_PER_SLICE = 16
+
+# Rows sampled per slice. With the first, the chance to overlook a group of two slices is below 1e-14.
+_SAMPLES_TO_COUNT = 100
+_SAMPLES_TO_CUT = 16
 
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The large groups of a table. ``table`` maps each one's hash to the number of slices it needs."""
+    """The large groups of a table; false if there are none. ``table`` maps each one's hash to its number of slices."""
 
     groups: tuple[str, ...]
     slice_rows: int
     table: DataFrame | None
 
     @classmethod
-    def find(cls, rows: DataFrame, groups: Sequence[str]) -> "HotGroups":
-        """Count the groups of ``rows``. Every group that is not found hot has at most ``slice_rows`` rows."""
+    def find(cls, rows: DataFrame, groups: Sequence[str], min_slices: int = 1) -> "HotGroups":
+        """Find the groups of ``rows`` that fill more than ``min_slices`` slices."""
         spark = rows.sparkSession
         slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        sizes = rows.selectExpr(_group_hash(groups)).groupBy("_group").count()
-        largest = sizes.where(f"count > {slice_rows}").orderBy(F.desc("count")).limit(MAX_SLICES).collect()
+        share = min(_SAMPLES_TO_COUNT / slice_rows, 1.0)
+        sample = rows.select(*groups).sample(share, SEED).selectExpr(_group_hash(groups))
+        sizes = aggregate(sample, ["_group"], {"size": f"count(*) / {double(share)}"})
+        largest = sizes.where(f"size > {min_slices * slice_rows}").orderBy(F.desc("size")).limit(MAX_SLICES).collect()
+        if not largest:
+            return cls(tuple(groups), slice_rows, None)
         slice_rows = max(slice_rows, math.ceil(sum(size for _, size in largest) / MAX_SLICES))
         needs = [(group, math.ceil(size / slice_rows)) for group, size in largest]
-        table = F.broadcast(small_frame(spark, needs, "_group bigint, _slices int")) if needs else None
-        return cls(tuple(groups), slice_rows, table)
+        return cls(tuple(groups), slice_rows, F.broadcast(small_frame(spark, needs, "_group bigint, _slices int")))
 
     def __bool__(self) -> bool:
         return self.table is not None
@@ -56,27 +66,41 @@ class HotGroups:
         """The rows that belong to small groups."""
         return self._look_up(rows, self.table, "anti") if self else rows
 
-    def join(self, rows: DataFrame, per_group: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """Join a table with one row per group onto ``rows``, salting hot groups by ``spread_by``."""
+    def salted(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Add a salt that deals out the rows of each hot group by the hash of ``spread_by``. Other rows get 0."""
+        return self._with_salt(rows, f"int(pmod(xxhash64({spread_by}), coalesce(_slices, 1)))")
+
+    def repeated(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row once for every salt of its group."""
+        return self._with_salt(rows, "explode(sequence(0, coalesce(_slices, 1) - 1))")
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join a table with few rows per group onto ``rows``, salting hot groups by ``spread_by``."""
+        keys = [*self.groups, *also_on]
         if not self:
-            return rows.join(per_group, list(self.groups), how)
-        salted = self._look_up(rows, self.table, "left").selectExpr(
-            "* EXCEPT (_slices)", f"int(pmod(xxhash64({spread_by}), coalesce(_slices, 1))) AS _salt"
-        )
-        repeated = self._look_up(per_group, self.table, "left").selectExpr(
-            "* EXCEPT (_slices)", "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _salt"
-        )
-        return salted.join(repeated, [*self.groups, "_salt"], how).drop("_salt")
+            return rows.join(lookup, keys, how)
+        return self.salted(rows, spread_by).join(self.repeated(lookup), [*keys, SALT], how).drop(SALT)
+
+    def with_aggregates(self, rows: DataFrame, aggregates: Mapping[str, str], spread_by: str) -> DataFrame:
+        """Add aggregates of its group to each row: by a window if all groups are small, else by a salted join."""
+        if self:
+            joined = self.join(rows, aggregate(rows, self.groups, aggregates), spread_by)
+            return joined.select(*rows.columns, *aggregates)
+        windows = {name: f"{call} OVER (PARTITION BY {names(self.groups)})" for name, call in aggregates.items()}
+        return rows.selectExpr("*", *aliased(windows))
 
     def slicer(self, rows: DataFrame, value: str) -> Callable[[DataFrame], DataFrame]:
         """A transform that numbers consecutive ranges of ``value`` within each hot group.
 
         The range limits are sampled from ``rows`` once and then fixed, so a task that is run again puts each
-        row into the same slice. The slice number is null in small groups, and absent if no group is hot.
+        row into the same slice. Equal values share a slice: count them first, and slice the counts.
+        The slice number is null in small groups, and absent if no group is hot.
         """
         if not self:
             return lambda frame: frame
-        stride = min(_SAMPLES_PER_SLICE, self.slice_rows)
+        stride = min(_SAMPLES_TO_CUT, self.slice_rows)
         sample = self.hot_rows(rows.select(*self.groups, value).sample(stride / self.slice_rows, SEED))
         numbered = sample.selectExpr(_group_hash(self.groups), value).selectExpr(
             "*", f"row_number() OVER (PARTITION BY _group ORDER BY {value}) AS _number"
@@ -90,6 +114,11 @@ class HotGroups:
             "* EXCEPT (_limits)", f"CASE WHEN _limits IS NOT NULL THEN {number} END AS {SLICE}"
         )
 
+    def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
+        if not self:
+            return rows.selectExpr("*", f"0 AS {SALT}")
+        return self._look_up(rows, self.table, "left").selectExpr("* EXCEPT (_slices)", f"{salt} AS {SALT}")
+
     def _look_up(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         return rows.selectExpr("*", _group_hash(self.groups)).join(table, "_group", how).drop("_group")
 

@@ -1,4 +1,7 @@
-"""Auditing, comparing and ranking the models of archived runs from their per-fold figures and search logs."""
+"""Auditing, comparing and ranking the models of archived runs from their per-fold figures and search logs.
+
+A fold that was reported twice counts once. "Real" models are all but the guessing baselines.
+"""
 
 from functools import partial
 
@@ -11,7 +14,7 @@ from riskfold.operators.sanity import MODEL
 from riskfold.operators.significance import compare_top_two
 from riskfold.runtime import checkpoint, concurrently
 from riskfold.sources.outputs import OutputFolder
-from riskfold.sources.tables import read_fold_results, read_table
+from riskfold.sources.tables import read_fold_results, read_table, tidy_fold_results
 
 _VERDICT_COLUMNS = (*MODEL, "fold", "flags", "passed", "model_passed", "auc_supports")
 SANITY_REPORT_COLUMNS = (
@@ -25,44 +28,68 @@ SANITY_REPORT_COLUMNS = (
 def model_comparison_table(
     spark: SparkSession, data_dir: str, deviation_of: str = "f1", output_dir: str | None = None
 ) -> DataFrame:
-    """Summarise each model's folds by the mean and deviation of every metric.
+    """Summarise each model's folds by the mean and population deviation of every metric.
 
-    Publishes the short ``comparison``, which shows the deviation of one chosen metric.
+    Returns one row per run and model. An area that a fold lacks is skipped, not read as 0. Publishes the short
+    ``comparison``, which shows the deviation of the one metric ``deviation_of``.
     """
-    summary = summaries.summarise_folds(read_fold_results(spark, data_dir), MODEL)
+    summary = checkpoint(summaries.summarise_folds(read_fold_results(spark, data_dir), MODEL))
     output = OutputFolder.for_job(spark, "model_comparison_table", output_dir)
     output.write_csv("comparison", summaries.short_comparison(summary, MODEL, deviation_of))
     return summary
 
 
 def fold_box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the box-plot figures of each metric, and of the threshold, across a model's folds."""
+    """Give the box-plot figures of each metric, and of the threshold, across a model's folds.
+
+    Returns one row per run, model and metric, with exact quartiles, the whiskers and the number of outlying folds.
+    """
     return summaries.box_statistics(read_fold_results(spark, data_dir), MODEL)
 
 
 def sanity_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flag folds with implausible counts, always-positive behaviour, extreme thresholds or inflated metrics.
 
-    Publishes the verdicts, with each check and the confusion counts as fields, as the JSON lines ``sanity``.
+    Returns one row per fold. A model passes only if none of its folds is flagged. Publishes the verdicts, with each
+    check and the confusion counts as fields, as the JSON lines ``sanity``.
     """
     checked = checkpoint(sanity.check_folds(read_fold_results(spark, data_dir)).selectExpr(*SANITY_REPORT_COLUMNS))
     OutputFolder.for_job(spark, "sanity_checks", output_dir).write_json_lines("sanity", checked)
     return checked.selectExpr(*_VERDICT_COLUMNS)
 
 
+def guessing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each archived fold what guessing would have scored, and whether the model clearly did better.
+
+    Returns one row per fold of a real model. It needs only class counts, so it serves runs that kept no predictions.
+    """
+    return sanity.compare_with_guessing(read_fold_results(spark, data_dir))
+
+
 def implied_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the confusion counts of the folds that published only rates."""
-    implied = sanity.implied_counts(read_fold_results(spark, data_dir).where(f"NOT ({sanity.HAS_COUNTS})"))
+    """Recover the confusion counts of the folds that published only rates.
+
+    Returns one row per such fold. An ``implied_accuracy`` far from the published one shows rates that cannot all hold.
+    """
+    uncounted = read_table(spark, data_dir, "fold_results").where(f"NOT ({sanity.HAS_COUNTS})")
+    implied = sanity.implied_counts(tidy_fold_results(uncounted))
     return implied.selectExpr(*MODEL, "fold", *(f"implied_{name}" for name in (*CONFUSION, "accuracy")))
 
 
 def mean_confusion_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each model's mean confusion matrix and flag missed cases and false alarms."""
+    """Give each model's mean confusion matrix and flag missed cases and false alarms.
+
+    Returns one row per run and real model, over those of its folds that published all four counts.
+    """
     return sanity.review_mean_confusion(read_fold_results(spark, data_dir))
 
 
 def audited_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rank each run's models and baselines by the composite score, and publish ``comparison`` and ``ranking``."""
+    """Rank each run's models and baselines by the recall-heavy composite score.
+
+    Returns one row per run and model, with how steady its threshold was and whether it passed the sanity checks.
+    Publishes ``comparison`` and ``ranking``.
+    """
     ranked = checkpoint(ranking.composite_ranking(read_fold_results(spark, data_dir)))
     publish_ranking(OutputFolder.for_job(spark, "audited_ranking", output_dir), ranked)
     return ranked
@@ -71,7 +98,8 @@ def audited_ranking(spark: SparkSession, data_dir: str, output_dir: str | None =
 def final_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute each model's rates from its confusion counts, flag contradictions and rank by equal weights.
 
-    Publishes ``validated_metrics``, ``validated_ranking`` and a ``manifest`` that says where they are.
+    Returns one row per run and real model. Publishes ``validated_metrics``, ``validated_ranking`` and a ``manifest``
+    that says where they are.
     """
     output = OutputFolder.for_job(spark, "final_validation", output_dir)
     ranked = checkpoint(ranking.validated_ranking(read_fold_results(spark, data_dir)))
@@ -87,17 +115,26 @@ def final_validation(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def wilcoxon_top_two(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether each run's two best models differ in recall, by the paired signed-rank test over folds."""
+    """Test whether each run's two best models differ in recall, by the paired signed-rank test over folds.
+
+    Returns one row per run that has two real models. Unless it is ``significant``, the winner may be a matter of luck.
+    """
     return compare_top_two(read_fold_results(spark, data_dir))
 
 
 def metric_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each run's models on every single rate and name the best."""
+    """Rank each run's models on every single rate and name the best.
+
+    Returns one row per run, real model and rate, for readers who weigh the rates otherwise than the composite does.
+    """
     return ranking.rank_each_metric(read_fold_results(spark, data_dir))
 
 
 def best_trial_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each Naive Bayes variant's best setting, and the overall winner, from every run's search log."""
+    """Pick each Naive Bayes variant's best setting, and the overall winner, from every run's search log.
+
+    Returns one row per run and variant of which at least one trial succeeded.
+    """
     return ranking.best_trials(read_table(spark, data_dir, "search_trials"))
 
 

@@ -1,4 +1,8 @@
-"""What the models reported about themselves before the audit, and how that held up."""
+"""What the models reported about themselves before the audit, and how that held up.
+
+Each model of a run wrote its results to small CSV files of its own design. These jobs read them all and set them
+against the audited fold results.
+"""
 
 import logging
 from functools import partial
@@ -16,13 +20,15 @@ logger = logging.getLogger(__name__)
 
 
 def metric_file_parsing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract the four rates from result files of differing layouts and metric names.
+    """Extract accuracy, precision, recall and F1 from result files of differing layouts and metric names.
 
-    A file that cannot be read stops nothing; it is listed in the published ``unreadable_files``.
+    Returns one row per CSV file that states at least three of the four. A file that cannot be read stops nothing;
+    it is listed in the published ``unreadable_files``.
     """
     parsed = checkpoint(metric_files.parse_metric_files(read_table(spark, data_dir, "metric_files")))
-    unreadable = parsed.where("problem IN ('unreadable', 'unparsable')").select("file_id", "run_id", "file_path", "problem")
-    _report(OutputFolder.for_job(spark, "metric_file_parsing", output_dir), "unreadable_files", unreadable)
+    unreadable = parsed.where("problem IN ('unreadable', 'unparsable')")
+    output = OutputFolder.for_job(spark, "metric_file_parsing", output_dir)
+    _report(output, "unreadable_files", unreadable.select("file_id", "run_id", "file_path", "problem"))
     return parsed.where("problem IS NULL").drop("file_path", "problem")
 
 
@@ -31,34 +37,56 @@ def compare_metric_files(
 ) -> DataFrame:
     """Find each model's summary among a run's result files, consolidate the metrics and rank the models.
 
-    With ``models_dir``, the files are read from that folder tree instead of the ``metric_files`` table.
-    Publishes ``comparison``, ``ranking`` and the ``folders_without_metrics``.
+    Returns one row per run and model folder. With ``models_dir``, the files are read from that folder tree instead
+    of the ``metric_files`` table. Publishes ``comparison``, ``ranking`` and the ``folders_without_metrics``.
     """
-    files = metric_files.read_metric_folder(spark, models_dir) if models_dir else read_table(spark, data_dir, "metric_files")
-    ranked = checkpoint(metric_files.consolidate(files))
-    if ranked.isEmpty():
+    if models_dir:
+        files = metric_files.read_metric_folder(spark, models_dir)
+    else:
+        files = read_table(spark, data_dir, "metric_files")
+    reports = checkpoint(metric_files.consolidate(files))
+    if reports.isEmpty():
         raise RuntimeError(f"No model folder in {models_dir or data_dir} has a summary with all four metrics")
+    ranked = checkpoint(ranking.self_reported_ranking(reports))
     output = OutputFolder.for_job(spark, "compare_metric_files", output_dir)
     concurrently(
         spark,
-        partial(_report, output, "folders_without_metrics", metric_files.folders_left_out(files, ranked)),
+        lambda: _report(output, "folders_without_metrics", checkpoint(metric_files.folders_left_out(files, reports))),
         partial(publish_ranking, output, ranked),
     )
     return ranked
 
 
 def model_family_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each model family among a run's freely named models and describe how it operates."""
+    """Find each model family among a run's freely named models and describe how it operates.
+
+    Returns one row per run and family: its member with the highest recall, whether that one is built to detect,
+    to compromise or to be conservative, and whether its alerts are mostly right.
+    """
     return ranking.family_profiles(_self_reported(spark, data_dir))
 
 
 def ranking_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each model's place moves from the self-reported to the audited and the equal-weight ranking."""
-    return ranking.place_changes(read_fold_results(spark, data_dir), _self_reported(spark, data_dir))
+    """Show how each model's place moves from the self-reported to the audited and the equal-weight ranking.
+
+    Returns one row per run and real model. A model that drops far had flattered itself, usually through its threshold.
+    """
+    folds = read_fold_results(spark, data_dir)
+    validated, audited, self_reported = concurrently(
+        spark,
+        partial(ranking.validated_ranking, folds),
+        partial(ranking.composite_ranking, folds),
+        lambda: ranking.self_reported_ranking(checkpoint(_self_reported(spark, data_dir))),
+    )
+    return ranking.place_changes(validated, audited, self_reported)
 
 
 def audit_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set each model's self-reported rates against its audited ones. Publishes both as ``metrics_by_source``."""
+    """Set each model's self-reported rates against its audited ones.
+
+    Returns one row per run and model name on either side, with each rate before and after and their difference.
+    Publishes both sides, one under the other, as ``metrics_by_source``.
+    """
     stacked = checkpoint(ranking.stack_sources(read_fold_results(spark, data_dir), _self_reported(spark, data_dir)))
     OutputFolder.for_job(spark, "audit_reconciliation", output_dir).write_csv("metrics_by_source", stacked)
     return ranking.reconcile(stacked)
@@ -69,7 +97,6 @@ def _self_reported(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(output: OutputFolder, name: str, problems: DataFrame) -> None:
-    problems = checkpoint(problems)
     path = output.write_csv(name, problems)
     if not problems.isEmpty():
         logger.warning("There are %s; they are listed in %s", name.replace("_", " "), path)

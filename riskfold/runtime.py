@@ -76,6 +76,15 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle a scan by a unique ``key`` if it has too few partitions to keep the cores busy; else leave it alone.
+
+    Spark sizes a scan by its bytes, which is too coarse when each row is costly to work on.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
@@ -91,6 +100,11 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def held_locally(rows: DataFrame, limit: int, what: str) -> DataFrame:
+    """Compute a table that has to be small once, for several later uses."""
+    return small_frame(rows.sparkSession, collect_at_most(rows, limit, what), rows.schema).coalesce(1)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few local rows, such as fitted parameters, that no Python worker has to serve."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -7,6 +7,7 @@ from riskfold.functions.metrics import COMPOSITE_SCORE, RATES
 from riskfold.functions.numeric import finite
 from riskfold.functions.sql import aliased, string, strings
 from riskfold.operators.frames import aggregate, with_costly_columns
+from riskfold.runtime import spread_over_cores
 
 # The names under which each metric is reported, once normalised.
 METRIC_NAMES = {
@@ -50,6 +51,11 @@ _MIN_METRICS = 3
 _FOLDER = "split_part(file_path, '/', 2) AS folder"
 _FILE_NAME = "lower(substring_index(file_path, '/', -1))"
 
+# Points for the signs that a file is its model's summary.
+_RELEVANCE = f"""3 * int({_FILE_NAME} RLIKE '5fold|summary|resultados')
+    + 5 * int(contains({_FILE_NAME}, 'metrics_summary'))
+    + 1 * int(contains(lower(file_path), 'artifacts'))"""
+
 
 def read_metric_folder(spark: SparkSession, path: str, run_id: int = 0) -> DataFrame:
     """The CSV files under one run's folder of model folders, in the form of the ``metric_files`` table."""
@@ -67,55 +73,33 @@ def read_metric_folder(spark: SparkSession, path: str, run_id: int = 0) -> DataF
 def parse_metric_files(files: DataFrame) -> DataFrame:
     """One row per CSV file: its ``layout``, model name and metrics, or else the ``problem`` with it.
 
-    The long layout has one record per metric; the wide one has one column per metric in its first record.
+    The long layout has one record per metric; the wide one has one column per metric in its first record. Where a
+    metric is given twice, the later number counts.
     """
-    table = f"transform({delimited.records('file_text', ',')}, record -> {delimited.cells('record', ',')})"
-    tables = with_costly_columns(files.where("endswith(file_path, '.csv')"), {"records": table})
-    shaped = with_costly_columns(
-        tables,
-        {
-            "header": f"transform(get(records, 0), name -> {_normalised('name')})",
-            "body": "filter(records, (record, at) -> at > 0)",
-            "well_formed": "forall(records, record -> size(record) <= size(records[0]))",
-        },
-    )
-    name_at, value_at = _last_header_in(NAME_HEADERS), _last_header_in(VALUE_HEADERS)
-    entries = {
-        "long": f"transform(body, record -> {_entry(_normalised(f'get(record, {name_at})'), f'get(record, {value_at})')})",
-        "wide": f"zip_with(header, get(body, 0), (name, cell) -> {_entry('name', 'cell')})",
-    }
-    usable = {layout: f"filter({found}, e -> e.metric IS NOT NULL AND e.value IS NOT NULL)" for layout, found in entries.items()}
     layouts = " ".join(
-        f"WHEN well_formed AND size(array_distinct({layout}.metric)) >= {_MIN_METRICS} THEN '{layout}'" for layout in entries
+        f"WHEN well_formed AND size(array_distinct({layout}.metric)) >= {_MIN_METRICS} THEN '{layout}'"
+        for layout in ("long", "wide")
     )
     chosen = "CASE layout WHEN 'long' THEN long WHEN 'wide' THEN wide END"
-    metrics = {rate: f"try_element_at(filter({chosen}, e -> e.metric = '{rate}'), -1).value" for rate in METRIC_NAMES}
-    problem = """CASE WHEN file_text IS NULL THEN 'unreadable' WHEN well_formed IS NOT TRUE THEN 'unparsable'
-        WHEN layout IS NULL THEN 'no_metrics' END"""
-    return (
-        with_costly_columns(shaped, usable)
-        .selectExpr("*", f"CASE {layouts} END AS layout")
-        .selectExpr(
-            "file_id",
-            "run_id",
-            "file_path",
-            "layout",
-            "nullif(get(get(body, 0), int(array_position(get(records, 0), 'modelo')) - 1), '') AS modelo",
-            *aliased({**metrics, "problem": problem}),
-        )
-    )
+    findings = {
+        "modelo": "nullif(get(get(body, 0), int(array_position(get(records, 0), 'modelo')) - 1), '')",
+        **{rate: f"try_element_at(filter({chosen}, e -> e.metric = '{rate}'), -1).value" for rate in METRIC_NAMES},
+        "problem": """CASE WHEN file_text IS NULL THEN 'unreadable' WHEN well_formed IS NOT TRUE THEN 'unparsable'
+            WHEN layout IS NULL THEN 'no_metrics' END""",
+    }
+    tables = _with_records(spread_over_cores(files.where("endswith(file_path, '.csv')"), "file_id"))
+    laid_out = _with_entries(tables).selectExpr("*", f"CASE {layouts} END AS layout")
+    return laid_out.selectExpr("file_id", "run_id", "file_path", "layout", *aliased(findings))
 
 
 def consolidate(files: DataFrame) -> DataFrame:
-    """Per run and model folder, the metrics of its most relevant summary, with composite score and ``place``.
+    """Per run and model folder, the metrics of its most relevant summary and their composite ``score``.
 
-    A folder whose most relevant summary lacks a metric is left out. Tied models share a place.
+    A folder whose most relevant summary lacks a metric is left out.
     """
     candidates = files.where(f"{_FILE_NAME} NOT RLIKE {string('|'.join(NOT_SUMMARIES))}")
     summaries = parse_metric_files(candidates).where("layout IS NOT NULL").selectExpr("*", _FOLDER)
-    relevance = f"""3 * int({_FILE_NAME} RLIKE '5fold|summary|resultados')
-        + 5 * int(contains({_FILE_NAME}, 'metrics_summary')) + int(contains(lower(file_path), 'artifacts'))"""
-    best = f"min_by((file_id, modelo, {', '.join(RATES)}), (-({relevance}), file_id))"
+    best = f"min_by((file_id, modelo, {', '.join(RATES)}), (-({_RELEVANCE}), file_id))"
     known = f"map({strings(text for pair in FOLDER_NAMES.items() for text in pair)})[lower(folder)]"
     words = f"split(replace(folder, '_', ' '), {string(r'(?<=\P{L})')})"
     model_name = f"coalesce(modelo, {known}, array_join(transform({words}, word -> initcap(word)), ''))"
@@ -124,7 +108,6 @@ def consolidate(files: DataFrame) -> DataFrame:
         .selectExpr("run_id", "folder", "best.*")
         .selectExpr("run_id", "folder", "file_id", f"{model_name} AS model_name", *RATES, f"{COMPOSITE_SCORE} AS score")
         .where("score IS NOT NULL")
-        .selectExpr("*", "rank() OVER (PARTITION BY run_id ORDER BY round(score, 9) DESC) AS place")
     )
 
 
@@ -133,6 +116,28 @@ def folders_left_out(files: DataFrame, consolidated: DataFrame) -> DataFrame:
     return files.selectExpr("run_id", _FOLDER).distinct().join(consolidated, ["run_id", "folder"], "anti")
 
 
+def _with_records(files: DataFrame) -> DataFrame:
+    """Add the cells of each file as ``records``, and the same as a normalised ``header`` and a ``body``."""
+    records = f"transform({delimited.records('file_text', ',')}, record -> {delimited.cells('record', ',')})"
+    parts = {
+        "header": f"transform(get(records, 0), name -> {_normalised('name')})",
+        "body": "filter(records, (record, at) -> at > 0)",
+        "well_formed": "forall(records, record -> size(record) <= size(records[0]))",
+    }
+    return with_costly_columns(with_costly_columns(files, {"records": records}), parts)
+
+
+def _with_entries(tables: DataFrame) -> DataFrame:
+    """Add the (metric, value) entries that a file yields when it is read as ``long`` and as ``wide``."""
+    name, value = (f"get(record, {_last_header_in(headers)})" for headers in (NAME_HEADERS, VALUE_HEADERS))
+    entries = {
+        "long": f"transform(body, record -> {_entry(_normalised(name), value)})",
+        "wide": f"zip_with(header, get(body, 0), (name, cell) -> {_entry('name', 'cell')})",
+    }
+    usable = "e -> e.metric IS NOT NULL AND e.value IS NOT NULL"
+    return with_costly_columns(tables, {layout: f"filter({found}, {usable})" for layout, found in entries.items()})
+
+
 def _normalised(name: str) -> str:
     return f"regexp_replace(translate(lower(trim({name})), '- óãçé', '__oace'), '_+', '_')"
 

@@ -49,8 +49,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """An input table as a stream of the files that arrive in it. As in a batch, a missing table is an error."""
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the plain path of a single file, but takes a pattern that matches file or folder.
@@ -79,14 +79,16 @@ def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tidy_fold_results(fold_results: DataFrame) -> DataFrame:
-    """Stored fold results with null for an area that was not available."""
-    return fold_results.selectExpr(
+    """Stored fold results without their copies, and with null for an area that was not available."""
+    figures = fold_results.selectExpr(
         "* EXCEPT (roc_auc, pr_auc, finished_at)",
         "nanvl(roc_auc, NULL) AS roc_auc",
         "nanvl(pr_auc, NULL) AS pr_auc",
     )
+    # The criterion follows from the rest of the key. Naming it leaves only numbers to keep, which needs no sort.
+    return figures.dropDuplicates(["run_id", "model_name", "fold", "threshold_criterion"])
 
 
 def read_fold_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold figures of archived runs, without copies."""
-    return tidy_fold_results(read_table(spark, data_dir, "fold_results")).distinct()
+    return tidy_fold_results(read_table(spark, data_dir, "fold_results"))

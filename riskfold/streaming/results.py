@@ -42,7 +42,7 @@ def audit_ranking_stream(
     """Keep each run's best trustworthy model current in the table ``leaderboard``. A late failing fold unseats it."""
     output, by_run = OutputFolder.for_job(spark, "audit_ranking_stream", output_dir), "run_id div 10000"
     folds = tidy_fold_results(stream_table(spark, data_dir, "fold_results", files_per_batch))
-    scored = score_models(folds.dropDuplicates([*MODEL, "fold"])).select(*MODEL, "passed", "score")
+    scored = score_models(folds).select(*MODEL, "passed", "score")
     models = KeyedTable(output, "model_scores", _numbered(scored, 0).schema, by_run, keep_latest(MODEL, ["batch_no"]))
     leaderboard = KeyedTable(output, "leaderboard", leaders(scored).schema, by_run)
 
