@@ -43,6 +43,10 @@ COMMON_INPUTS = tuple(dict.fromkeys((*CATEGORIES, *RAW_COUNTS, *(ratio[0] for ra
 # Columns that say which record a row is and how it is used. Models never see them.
 BOOKKEEPING = ("row_id", "file_id", "line_no", "nu_ano_censo", "is_training", "label", "fold", "split_name")
 
+# In a table of tree nodes, the child number of a leaf, and the condition for a node that has both its children.
+LEAF = -1
+IS_INNER = f"left_no != {LEAF} AND right_no != {LEAF}"
+
 
 def bookkeeping_columns(rows: DataFrame) -> list[str]:
     """The bookkeeping columns that ``rows`` has, in its column order."""

@@ -1,18 +1,17 @@
-"""The pruned decision tree, and the routing of rows through any tree that is given as a node table."""
+"""The pruned decision tree. Rows are only ever read on the executors; what is held here is the fitted tree."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from riskfold.columns import feature_columns
-from riskfold.functions.sql import numbers, quoted
+from riskfold.columns import LEAF, feature_columns
+from riskfold.models.routing import Router
 from riskfold.models.tree_growth import Region, TreeSettings, grow_trees, impurity
-from riskfold.operators.frames import with_costly_columns
-from riskfold.operators.pruning import LEAF, Forest
+from riskfold.operators.pruning import Forest
 from riskfold.operators.sampling import weights_of
-from riskfold.operators.steps import FittedStep, Step, fold_index
+from riskfold.operators.steps import FittedStep, Step
 from riskfold.runtime import SEED, small_frame
 
 # What a leaf holds in place of a split.
@@ -33,38 +32,6 @@ NODE_COLUMNS = {
 }
 
 
-def leaf_of(trees: Sequence[Sequence[Mapping]], which_tree: str, value_of: Callable[[str], str] = quoted) -> str:
-    """The expression for the (``leaf_no``, ``score``) at which a row ends in tree number ``which_tree``.
-
-    The nodes go into array literals that a loop steps through, so the expression is the same size for any tree.
-    A node whose split is incomplete ends the path like a leaf.
-    """
-    nodes, onward, roots, depth = [], [], [], 0
-    for tree in trees:
-        unvisited = {node["node_no"]: node for node in tree}
-        roots.append(len(nodes))
-        nodes.append((unvisited.pop(0), 0))
-        while len(onward) < len(nodes):
-            node, level = nodes[len(onward)]
-            children = {node["left_no"], node["right_no"]} & unvisited.keys()
-            if len(children) == 2 and node["feature"] and node["split_value"] is not None:
-                onward.append((node["feature"], node["split_value"], len(nodes), len(nodes) + 1))
-                nodes += [(unvisited.pop(node[side]), level + 1) for side in ("left_no", "right_no")]
-            else:
-                onward.append((None, 0.0, len(onward), len(onward)))
-            depth = max(depth, level)
-    features, limits, lefts, rights = zip(*onward, strict=True)
-    slots = {feature: slot for slot, feature in enumerate(dict.fromkeys((None, *features)))}
-    values = ", ".join("0D" if feature is None else f"double({value_of(feature)})" for feature in slots)
-    goes_left = f"x[{numbers(map(slots.get, features), 'int')}[at]] <= {numbers(limits)}[at]"
-    step = f"IF({goes_left}, {numbers(lefts, 'int')}[at], {numbers(rights, 'int')}[at])"
-    leaf_no = numbers((node["node_no"] for node, _ in nodes), "int")
-    score = numbers(node["weight_1"] / (node["weight_0"] + node["weight_1"] or 1) for node, _ in nodes)
-    walk = f"""aggregate(array_repeat(0, {depth}), {numbers(roots, "int")}[{which_tree}], (at, level) -> {step},
-        at -> struct({leaf_no}[at] AS leaf_no, {score}[at] AS score))"""
-    return f"transform(array(array({values})), x -> {walk})[0]"
-
-
 @dataclass(eq=False)
 class TreeModel(FittedStep):
     """One node table per fold. Adds ``leaf_no`` and ``score``, the leaf's weighted share of label 1."""
@@ -73,13 +40,19 @@ class TreeModel(FittedStep):
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         """The trees in the form of the ``tree_nodes`` table, each under its fold's number."""
-        rows = [(at, 0, at, *map(node.get, NODE_COLUMNS)) for at, tree in enumerate(self.trees, 1) for node in tree]
+        rows = [
+            (fold, 0, fold, *(node[name] for name in NODE_COLUMNS))
+            for fold, tree in enumerate(self.trees, start=1)
+            for node in tree
+        ]
         columns = ", ".join(f"{name} {kind}" for name, kind in NODE_COLUMNS.items())
-        return small_frame(spark, rows, f"tree_id bigint, run_id bigint, fold int, {columns}")
+        return small_frame(spark, rows, f"tree_id bigint, run_id bigint, fold int, {columns}").coalesce(1)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        routed = with_costly_columns(rows, {"_leaf": leaf_of(self.trees, fold_index(len(self.trees)))})
-        return routed.selectExpr("* EXCEPT (_leaf)", "_leaf.*")
+        router = Router.of(self.trees)
+        return router.route(rows, {"_address": router.root_of_fold}).selectExpr(
+            "* EXCEPT (_address)", f"{router.leaf_no('_address')} AS leaf_no", f"{router.score('_address')} AS score"
+        )
 
 
 @dataclass(eq=False)
@@ -94,7 +67,7 @@ class DecisionTree(Step):
         columns = feature_columns(rows)
         growth = grow_trees(rows, columns, [self.settings], self.held_out, self.seed)
         folds = zip(growth.roots, growth.split_values, strict=True)
-        return TreeModel([self._pruned(self._node_table(root, columns, values)) for root, values in folds])
+        return TreeModel([pruned(self._node_table(root, columns, values), self.settings) for root, values in folds])
 
     def _node_table(self, root: Region, columns: Sequence[str], split_values: Sequence) -> list[dict]:
         regions = root.nodes(0)
@@ -119,8 +92,10 @@ class DecisionTree(Step):
             nodes.append({"node_no": number, **split, **weights, "impurity": purity, **held})
         return nodes
 
-    def _pruned(self, nodes: list[dict]) -> list[dict]:
-        forest = Forest(pa.Table.from_pylist([{"tree_id": 0, **node} for node in nodes]))
-        splits = forest.surviving_splits(self.settings.min_split, self.settings.min_gain, self.settings.leaf_price)
-        remaining = zip(nodes, splits, forest.depths(splits), strict=True)
-        return [node if is_split else node | NO_SPLIT for node, is_split, depth in remaining if depth >= 0]
+
+def pruned(nodes: list[dict], settings: TreeSettings) -> list[dict]:
+    """What remains of one fitted tree under the stopping rules and the price per leaf of ``settings``."""
+    forest = Forest(pa.Table.from_pylist([{"tree_id": 0, **node} for node in nodes]))
+    splits = forest.surviving_splits(settings.min_split, settings.min_gain, settings.leaf_price)
+    remaining = zip(nodes, splits, forest.depths(splits), strict=True)
+    return [node if is_split else node | NO_SPLIT for node, is_split, depth in remaining if depth >= 0]

@@ -48,7 +48,8 @@ class TreeSettings:
     def features_per_split(self, n_features: int) -> int:
         """How many randomly chosen features a split may consider."""
         rules = {"all": n_features, "sqrt": math.sqrt(n_features), "log2": math.log2(n_features)}
-        return max(int(rules[self.max_features] if self.max_features in rules else float(self.max_features) * n_features), 1)
+        wanted = rules[self.max_features] if self.max_features in rules else float(self.max_features) * n_features
+        return max(int(wanted), 1)
 
 
 @dataclass
@@ -86,12 +87,17 @@ def impurity(criterion: str, weight_0: np.ndarray | float, weight_1: np.ndarray
 
 
 def grow_trees(
-    rows: DataFrame, columns: Sequence[str], candidates: Sequence[TreeSettings], held_out: str = "false", seed: int = SEED
+    rows: DataFrame,
+    columns: Sequence[str],
+    candidates: Sequence[TreeSettings],
+    held_out: str = "false",
+    seed: int = SEED,
 ) -> Growth:
     """Grow one unpruned tree per fold and candidate. Rows that meet ``held_out`` are only counted."""
     with training_blocks(rows, columns, held_out, BINS * _SAMPLED_ROWS_PER_BIN, seed) as blocks:
         split_values = {fold: _quantiles(overview.sample) for fold, overview in blocks.folds.items()}
-        roots = [Region(fold, (), overview.counts, list(range(len(candidates)))) for fold, overview in blocks.folds.items()]
+        everyone = list(range(len(candidates)))
+        roots = [Region(fold, (), overview.counts, everyone) for fold, overview in blocks.folds.items()]
         splitter = _Splitter(list(candidates), {root.fold: root.counts[:2] for root in roots}, len(columns), seed)
         with blocks.recoded(lambda block: _cells(block, split_values[block.fold])) as binned:
             pending = list(roots)
@@ -135,24 +141,30 @@ class _Splitter:
 
     def choose(self, fold: int, path: _Path, candidates: list[int], histogram: np.ndarray) -> list[tuple]:
         """The distinct splits chosen, as (feature, bin, counts on the left, the candidates that chose it)."""
-        left = histogram.reshape(self.n_features, BINS, CHANNELS).cumsum(axis=1)
-        right = left[:, -1:] - left
-        smaller_side = np.minimum(left[..., 0] + left[..., 1], right[..., 0] + right[..., 1])
-        order = np.random.default_rng([self.seed, *(int(n) for step in path for n in step)]).permutation(self.n_features)
-        order = order[smaller_side.any(axis=1)[order]]
+        counts = histogram.reshape(self.n_features, BINS, CHANNELS)
+        # Only a bin that holds a training row can end the left side of a new split.
+        features, bins = np.nonzero(counts[..., 0] + counts[..., 1])
+        whole, left = counts[0].sum(axis=0), counts.cumsum(axis=1)[features, bins]
+        n_0, n_1 = (np.array([left[:, label], whole[label] - left[:, label]]) for label in (0, 1))
+        smaller_side = (n_0 + n_1).min(axis=0)
+        turns = self._turns(path, features[smaller_side > 0])[features]
         gains, chosen = {}, {}
-        for candidate in candidates if len(order) else ():
+        for candidate in candidates:
             settings = self.candidates[candidate]
             measure = settings.criterion, settings.class_weight
             if measure not in gains:
-                costs = [self.cost(fold, settings, side[..., 0], side[..., 1]) for side in (left, right)]
-                gains[measure] = costs[0][0, -1] - costs[0] - costs[1]
-            tried = np.sort(order[: settings.features_per_split(self.n_features)])
-            allowed = np.where(smaller_side[tried] >= settings.min_leaf, gains[measure][tried], -1)
-            row, last_bin = divmod(int(allowed.argmax()), BINS)
-            if allowed[row, last_bin] >= max(settings.min_gain, _NO_GAIN):
-                chosen.setdefault((int(tried[row]), last_bin), []).append(candidate)
-        return [(*split, tuple(left[split].tolist()), choosers) for split, choosers in chosen.items()]
+                gains[measure] = self.cost(fold, settings, *whole[:2]) - self.cost(fold, settings, n_0, n_1).sum(axis=0)
+            allowed = (smaller_side >= settings.min_leaf) & (turns < settings.features_per_split(self.n_features))
+            best = int(np.where(allowed, gains[measure], -1).argmax())
+            if allowed[best] and gains[measure][best] >= max(settings.min_gain, _NO_GAIN):
+                chosen.setdefault(best, []).append(candidate)
+        return [(int(features[at]), int(bins[at]), tuple(left[at].tolist()), choosers) for at, choosers in chosen.items()]
+
+    def _turns(self, path: _Path, splittable: np.ndarray) -> np.ndarray:
+        """Each feature's position in the region's random order, in which those that cannot split it come last."""
+        draws = np.random.default_rng([self.seed, *(int(n) for step in path for n in step)]).random(self.n_features)
+        draws[splittable] -= 1
+        return draws.argsort().argsort()
 
 
 def _split_regions(blocks: TrainingBlocks, splitter: _Splitter, regions: list[Region]) -> list[Region]:

@@ -17,7 +17,7 @@ from riskfold.operators.frames import aggregate, with_columns, without_copies
 from riskfold.operators.ordering import running_sums, with_next
 from riskfold.operators.skew import HotGroups
 
-ALWAYS_POSITIVE, ALWAYS_MAJORITY = "sempre_positivo", "sempre_majoritario"
+ALWAYS_POSITIVE, ALWAYS_MAJORITY = BASELINES = "sempre_positivo", "sempre_majoritario"
 
 _CLASS_COUNTS = {"positives": "count_if(label = 1)", "negatives": "count_if(label = 0)"}
 

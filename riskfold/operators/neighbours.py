@@ -10,6 +10,7 @@ because the nearer one lay in a cell that was not searched.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.functions.numeric import uniform_draw
-from riskfold.functions.sql import double
+from riskfold.functions.sql import aliased, double
 from riskfold.operators.batches import fold_masks, to_matrix
-from riskfold.operators.frames import aggregate
+from riskfold.operators.frames import with_columns
+from riskfold.operators.skew import SALT, HotGroups
 from riskfold.runtime import SEED, checkpoint
 
 _FOUND = pa.schema(
@@ -58,7 +60,7 @@ class NeighbourSearch:
             shares.append(shares[-1] / self.cell_size)
         routed = self._route_by_broadcast(points, shares.pop(), probes)
         for share in reversed(shares):
-            found = self._search_cells(checkpoint(routed), share, probes)
+            found = self._search_cells(routed, share, probes)
             routed = points.join(found.selectExpr("fold", "id", "nearest.id AS cells"), ["fold", "id"])
         return self._search_cells(routed, 1.0, k)
 
@@ -67,8 +69,9 @@ class NeighbourSearch:
         place = "row_number() OVER (PARTITION BY fold ORDER BY draw) AS place"
         sample = points.where(f"draw < {double(share)}").selectExpr("fold", "id", "x", place)
         table = sample.where(f"place <= {self.max_broadcast_pivots}").toArrow().sort_by("id")
+        by_fold = {fold: table.filter(mask) for fold, mask in fold_masks(table["fold"])}
         pivots = points.sparkSession.sparkContext.broadcast(
-            {fold: (table["id"].to_numpy()[mask], to_matrix(table["x"])[mask]) for fold, mask in fold_masks(table["fold"])}
+            {fold: (own["id"].to_numpy(), to_matrix(own["x"])) for fold, own in by_fold.items()}
         )
 
         def cells(folds: pa.Array, ids: pa.Array, vectors: pa.Array) -> pa.Array:
@@ -85,25 +88,18 @@ class NeighbourSearch:
     def _search_cells(self, routed: DataFrame, share: float, count: int) -> DataFrame:
         """Each point's nearest among the ``share`` of points with the lowest draws, searched cell by cell."""
         among_pivots = share < 1
-        if among_pivots:
-            # A cell of pivots has far more visitors than members: spread those, and repeat these.
-            salts = math.ceil(1 / (4 * share))
-            point = ("fold", "id", "x")
-            visitors = routed.selectExpr(
-                *point, "explode(cells) AS cell", f"pmod(xxhash64(id), {salts}) AS salt", "true AS asks", "false AS member"
-            )
-            members = routed.where(f"draw < {double(share)}").selectExpr(
-                *point, "cells[0] AS cell", f"explode(sequence(0L, {salts - 1})) AS salt", "false AS asks", "true AS member"
-            )
-            cells = visitors.unionByName(members).groupBy("fold", "cell", "salt")
-        else:
-            visits = routed.selectExpr("*", "posexplode(IF(wanted, cells, slice(cells, 1, 1))) AS (probe, cell)")
-            cells = visits.selectExpr("fold", "id", "x", "cell", "wanted AS asks", "probe = 0 AS member").groupBy(
-                "fold", "cell"
-            )
-        found = cells.applyInArrow(lambda cell: _search_cell(cell, count, among_pivots), _FOUND_DDL)
-        best = f"slice(sort_array(flatten(collect_list(nearest))), 1, {count})"
-        return aggregate(found.repartition("fold", "id"), ["fold", "id"], {"nearest": best})
+        roles = {"asks": f"wanted OR {among_pivots}", "member": f"probe = 0 AND draw < {double(share)}"}
+        probes = checkpoint(routed).selectExpr("*", "posexplode(cells) AS (probe, cell)")
+        visits = probes.selectExpr("fold", "cell", "id", "x", *aliased(roles)).where("asks OR member")
+        cell, crowded = ["fold", "cell"], HotGroups.find(visits, ["fold", "cell"])
+        if crowded:
+            # A cell has few members but may have any number of visitors: deal out those, and repeat these.
+            visitors = crowded.salted(with_columns(visits.where("asks"), {"member": "false"}), "id")
+            members = crowded.repeated(with_columns(visits.where("member"), {"asks": "false"}))
+            cell, visits = [*cell, SALT], visitors.unionByName(members)
+        found = visits.groupBy(*cell).applyInArrow(lambda rows: _search_cell(rows, count, among_pivots), _FOUND_DDL)
+        by_point = found.repartition("fold", "id").sortWithinPartitions("id", "fold", F.expr("get(nearest, 0).id"))
+        return by_point.mapInArrow(lambda batches: _merge_finds(batches, count), _FOUND_DDL)
 
 
 def _search_cell(cell: pa.Table, count: int, among_pivots: bool) -> pa.Table:
@@ -120,9 +116,42 @@ def _search_cell(cell: pa.Table, count: int, among_pivots: bool) -> pa.Table:
         found = ids[members][positions]
         others = found != ids[asking, None]
         keep = others & (others.cumsum(axis=1) <= count)
-    pairs = pa.StructArray.from_arrays([distances[keep], found[keep]], ["distance", "id"])
-    nearest = pa.ListArray.from_arrays(np.concatenate([[0], keep.sum(axis=1).cumsum()]), pairs)
-    return pa.table([cell["fold"].take(asking), ids[asking], nearest], schema=_FOUND)
+    return _found(cell["fold"].take(asking), ids[asking], keep.sum(axis=1), distances[keep], found[keep])
+
+
+def _merge_finds(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """Reduce the consecutive rows of each point, one per cell that it searched, to its ``count`` nearest."""
+    unfinished = _FOUND.empty_table()
+    for batch in batches:
+        finds = pa.concat_tables([unfinished, pa.table(batch).cast(_FOUND)])
+        last_point = _first_rows(finds)[-1]
+        yield from _nearest_of(finds[:last_point], count).to_batches()
+        unfinished = finds[last_point:]
+    yield from _nearest_of(unfinished, count).to_batches()
+
+
+def _first_rows(finds: pa.Table) -> np.ndarray:
+    folds, ids = finds["fold"].to_numpy(), finds["id"].to_numpy()
+    return np.flatnonzero(np.append(True, (folds[1:] != folds[:-1]) | (ids[1:] != ids[:-1])))
+
+
+def _nearest_of(finds: pa.Table, count: int) -> pa.Table:
+    if not len(finds):
+        return finds
+    firsts, lists = _first_rows(finds), finds["nearest"].combine_chunks()
+    distances, neighbours = (column.to_numpy() for column in lists.flatten().flatten())
+    sizes = np.add.reduceat(lists.value_lengths().to_numpy(), firsts)
+    padded = np.full((len(sizes), sizes.max()), np.inf)
+    padded[np.arange(sizes.max()) < sizes[:, None]] = distances
+    order = padded.argsort(axis=1, kind="stable")[:, :count]
+    chosen = (order + (sizes.cumsum() - sizes)[:, None])[order < sizes[:, None]]
+    points = finds.take(firsts)
+    return _found(points["fold"], points["id"], np.minimum(sizes, count), distances[chosen], neighbours[chosen])
+
+
+def _found(folds: pa.Array, ids: pa.Array, sizes: np.ndarray, distances: np.ndarray, others: np.ndarray) -> pa.Table:
+    pairs = pa.StructArray.from_arrays([distances, others], ["distance", "id"])
+    return pa.table([folds, ids, pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), pairs)], schema=_FOUND)
 
 
 def _nearest_pivots(
@@ -130,13 +159,13 @@ def _nearest_pivots(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Ids of, and distances to, each point's nearest distinct pivots.
 
-    A crowd of identical points yields many identical pivots. Points are dealt out among those by their id, which
-    splits the crowd into cells of the usual size.
+    A crowd of identical points yields many identical pivots. Points are dealt out among half of those by their id,
+    which splits the crowd into cells of about the usual size, but not the cell of a chance pair of twins.
     """
     distinct, which, copies = np.unique(pivots, axis=0, return_inverse=True, return_counts=True)
     positions, distances = _closest(points, distinct, count)
     scrambled = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64)
-    dealt = (copies.cumsum() - copies)[positions] + scrambled[:, None] % copies[positions]
+    dealt = (copies.cumsum() - copies)[positions] + scrambled[:, None] % np.maximum(copies // 2, 1)[positions]
     return pivot_ids[np.argsort(which, kind="stable")][dealt], distances
 
 

@@ -1,7 +1,7 @@
 """Depth and cost-complexity pruning (Breiman et al., 1984) of trees that are stored as node tables.
 
-Nodes are shuffled once, by tree. A tree is a fitted model, bounded by its depth limit and not by the data, so
-a task can hold it; each task then handles its thousands of trees together, one level at a time.
+Nodes are shuffled once, by tree, and each task then handles its thousands of trees together, one level at a time.
+A tree of more than a million nodes or so is never gathered like that: ``large_trees`` works on it by joins.
 """
 
 import heapq
@@ -11,17 +11,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from riskfold.columns import LEAF
+from riskfold.operators import large_trees
 from riskfold.operators.frames import aggregate
-
-LEAF = -1
+from riskfold.operators.skew import HotGroups
 
 # The stopping rules and the price per leaf with which risk trees are fitted.
 MIN_SPLIT = 46
 MIN_GAIN = 0.0012123525181736484
 LEAF_PRICE = 0.0043528172066691975
 
-_EQUAL_STRENGTH = 1e-10
+# Links whose strengths agree to this many decimals are equally weak, and a strength below the second figure is none.
+_STRENGTH_DECIMALS = 10
 _NO_STRENGTH = 1e-9
+
+_MAX_SLICES_PER_TREE = 10
+_LINK_COLUMNS = ("node_no", "left_no", "right_no")
 _COST_COLUMNS = ("n_rows", "weight_0", "weight_1", "impurity")
 
 
@@ -95,7 +100,10 @@ def prune_trees(
         return {name: values[depths >= 0] for name, values in {**columns, "depth": depths, "is_leaf": ~splits}.items()}
 
     schema = "tree_id bigint, node_no int, weight_0 double, weight_1 double, depth int, is_leaf boolean"
-    return _map_forests(nodes, _COST_COLUMNS, prune, schema).selectExpr(
+    ordinary, large = _by_size(nodes)
+    if large is not None:
+        ordinary = ordinary.unionByName(large_trees.tops(large, max(min_gain, leaf_price)))
+    return _map_forests(ordinary, _COST_COLUMNS, prune, schema).selectExpr(
         "* EXCEPT (weight_0, weight_1)", "try_divide(weight_1, weight_0 + weight_1) AS score"
     )
 
@@ -107,20 +115,27 @@ def tree_depths(nodes: DataFrame) -> DataFrame:
         starts = np.flatnonzero(np.diff(forest.tree, prepend=-1))
         return {"tree_id": forest["tree_id"][starts], "depth": np.maximum.reduceat(forest.depths(forest.inner), starts)}
 
-    return _map_forests(nodes, (), measure, "tree_id bigint, depth int")
+    ordinary, large = _by_size(nodes)
+    depths = _map_forests(ordinary, (), measure, "tree_id bigint, depth int")
+    return depths if large is None else depths.unionByName(large_trees.depths(large))
 
 
 def pruning_paths(nodes: DataFrame) -> DataFrame:
     """For every tree, the ever smaller subtrees that cutting its weakest links gives, down to the root."""
-    kinds = {"tree_id": np.int64, "step_no": np.int32, "alpha": float, "n_leaves": np.int32, "leaf_cost": float}
+    kinds = {"tree_id": np.int64, "step_no": np.int32, "strength": float, "n_leaves": np.int32, "leaf_cost": float}
 
     def trace(forest: Forest) -> dict:
         links, ids = _WeakestLinks(forest), forest["tree_id"].tolist()
         steps = [(ids[root], no, *step) for root in forest.roots.tolist() for no, step in enumerate(links.path(root))]
         return {name: np.array([step[at] for step in steps], kind) for at, (name, kind) in enumerate(kinds.items())}
 
-    schema = "tree_id bigint, step_no int, alpha double, n_leaves int, leaf_cost double"
-    return _map_forests(nodes, _COST_COLUMNS, trace, schema)
+    schema = "tree_id bigint, step_no int, strength double, n_leaves int, leaf_cost double"
+    ordinary, large = _by_size(nodes)
+    paths = _map_forests(ordinary, _COST_COLUMNS, trace, schema)
+    if large is not None:
+        paths = paths.unionByName(large_trees.pruning_paths(large, _STRENGTH_DECIMALS))
+    alpha = f"IF(strength >= {_NO_STRENGTH}D, strength, 0D) AS alpha"
+    return paths.selectExpr("tree_id", "step_no", alpha, "n_leaves", "leaf_cost")
 
 
 class _WeakestLinks:
@@ -139,7 +154,7 @@ class _WeakestLinks:
         self.parents, self.children = parents.tolist(), np.column_stack([forest.left, forest.right]).tolist()
 
     def path(self, root: int) -> Iterator[tuple[float, int, float]]:
-        """(alpha, leaves, their cost) before any cut and after each.
+        """(strength, leaves, their cost) before any cut and after each.
 
         A cut only strengthens the links above it, so a queued strength is a lower bound and is brought up to
         date when it comes to the front.
@@ -148,7 +163,7 @@ class _WeakestLinks:
         yield 0.0, self.leaves[root], self.leaf_costs[root]
         while self.leaves[root] > 1:
             least, weakest = np.inf, []
-            while queue and queue[0][0] <= least + _EQUAL_STRENGTH:
+            while queue and queue[0][0] <= least + 10.0**-_STRENGTH_DECIMALS:
                 queued, node = heapq.heappop(queue)
                 if self.leaves[node] == 1:
                     continue
@@ -159,7 +174,7 @@ class _WeakestLinks:
                     weakest.append(node)
             for node in weakest or [root]:
                 self._cut(node)
-            yield (least if least >= _NO_STRENGTH else 0.0), self.leaves[root], self.leaf_costs[root]
+            yield least, self.leaves[root], self.leaf_costs[root]
 
     def _strength(self, node: int) -> float:
         return (self.costs[node] - self.leaf_costs[node]) / (self.leaves[node] - 1)
@@ -182,6 +197,13 @@ class _WeakestLinks:
             self.leaf_costs[node] += added_cost
 
 
+def _by_size(nodes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The nodes of the trees that fit a task, and those of the others if there are any."""
+    nodes = nodes.select("tree_id", *_LINK_COLUMNS, *_COST_COLUMNS)
+    large = HotGroups.find(nodes, ["tree_id"], _MAX_SLICES_PER_TREE)
+    return large.other_rows(nodes), large.hot_rows(nodes) if large else None
+
+
 def _map_forests(nodes: DataFrame, columns: Sequence[str], compute: Callable[[Forest], dict], schema: str) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,6 +211,6 @@ def _map_forests(nodes: DataFrame, columns: Sequence[str], compute: Callable[[Fo
             table = pa.Table.from_struct_array(batch["nodes"].flatten()).append_column("tree_id", tree_ids)
             yield pa.record_batch(compute(Forest(table)))
 
-    fields = ", ".join(("node_no", "left_no", "right_no", *columns))
+    fields = ", ".join((*_LINK_COLUMNS, *columns))
     trees = aggregate(nodes.repartition("tree_id"), ["tree_id"], {"nodes": f"collect_list(({fields}))"})
     return trees.mapInArrow(apply, schema)

@@ -12,13 +12,12 @@ from riskfold.operators.targets import THRESHOLD_TARGET
 from riskfold.runtime import cached, concurrently
 from riskfold.sources import deliveries
 from riskfold.sources.census_csv import read_census_csv
+from riskfold.sources.deliveries import DELIVERY_ORDER, RECORD_KEY, RECORD_SHARD
 from riskfold.sources.keyed_table import KeyedTable
 from riskfold.sources.outputs import OutputFolder
 from riskfold.sources.tables import read_census
 
-# A record is one course in one town and year. Of its deliveries, the one that is greatest in this order counts.
-RECORD_KEY = ("nu_ano_censo", "co_curso", "co_municipio")
-DELIVERY_ORDER = ("received_at", "file_id", "line_no")
+# The town code under which the stored census keeps records that name no town.
 NO_TOWN = -1
 
 
@@ -32,7 +31,9 @@ def import_census_csv(spark: SparkSession, data_dir: str, csv_path: str) -> Data
 def census_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered files into a typed table by header name, and quarantine the lines that cannot be loaded.
 
-    Publishes ``census_records`` and ``quarantine``. A rerun publishes them anew, so it adds no row twice.
+    Returns one row per well-formed data line; a cell that is not a whole number is null. A file that lacks its
+    header or a required column is set aside whole. Publishes ``census_records`` and ``quarantine``. A rerun
+    publishes them anew, so it adds no row twice.
     """
     output = OutputFolder.for_job(spark, "census_file_ingest", output_dir)
     with cached(deliveries.read_delivered_lines(spark, data_dir)) as lines:
@@ -45,24 +46,29 @@ def census_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def census_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each delivered file whether it is usable, which columns it lacks and how much of it is bad."""
+    """Tell for each delivered file whether it is usable, which columns it lacks and how much of it is bad.
+
+    Returns one row per file, with its ``status`` and its counts of loaded lines, malformed lines and bad cells.
+    """
     return deliveries.file_report(deliveries.read_delivered_lines(spark, data_dir))
 
 
 def census_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every delivered line that cannot be loaded, with the reason, so that its sender can correct it."""
-    return deliveries.quarantined_lines(deliveries.read_delivered_lines(spark, data_dir)).select("file_id", "line_no", "reason")
+    set_aside = deliveries.quarantined_lines(deliveries.read_delivered_lines(spark, data_dir))
+    return set_aside.select("file_id", "line_no", "reason")
 
 
 def census_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge delivered files, new years and corrections alike, into the stored census and relabel its records.
 
-    Each stored record remembers the delivery that it came from, so an older file never overwrites a newer one
-    and files can be merged again or in any order. Only the years that a delivery touches are rewritten.
+    Returns the stored table, one row per year, course and town, and whether it was inserted, updated or kept. Each
+    record remembers the delivery that it came from, so an older file never overwrites a newer one and files can be
+    merged again or in any order. Only the shards that the deliveries touch are rewritten.
     """
     output = OutputFolder.for_job(spark, "census_upsert", output_dir)
     start = _as_first_version(read_census(spark, data_dir))
-    table = KeyedTable(output, "census", start.schema, "nu_ano_censo", _latest_version)
+    table = KeyedTable(output, "census", start.schema, RECORD_SHARD, _latest_version)
     with cached(deliveries.read_delivered_lines(spark, data_dir)) as lines:
         records = deliveries.loaded_records(lines)
         has_key = "nu_ano_censo IS NOT NULL AND co_curso IS NOT NULL"
@@ -76,9 +82,8 @@ def census_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
         concurrently(spark, *writes)
         table.upsert(with_columns(records.where(has_key), {"in_census": "false"}).fillna({"co_municipio": NO_TOWN}))
     outcome = "CASE WHEN NOT in_census THEN 'inserted' WHEN received_at IS NULL THEN 'kept' ELSE 'updated' END"
-    return table.read().selectExpr(
-        *RECORD_KEY, f"{outcome} AS outcome", "co_ies", "qt_ing", "qt_mat", *LEAVERS, f"{THRESHOLD_TARGET.label} AS label"
-    )
+    figures = ("co_ies", "qt_ing", "qt_mat", *LEAVERS, f"{THRESHOLD_TARGET.label} AS label")
+    return table.read().selectExpr(*RECORD_KEY, f"{outcome} AS outcome", *figures)
 
 
 def _as_first_version(census: DataFrame) -> DataFrame:

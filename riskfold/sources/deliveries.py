@@ -36,6 +36,14 @@ REQUIRED_COLUMNS = (
 )
 LINE_COLUMNS = ("file_id", "line_no", "received_at", "raw_line")
 
+# A record is one course in one town and year. Of its deliveries, the one that is greatest in this order counts.
+RECORD_KEY = ("nu_ano_censo", "co_curso", "co_municipio")
+DELIVERY_ORDER = ("received_at", "file_id", "line_no")
+
+# Records are stored by year and block of course numbers, so that a delivery rewrites a small part of them.
+COURSE_BLOCK = "co_curso div 100000"
+RECORD_SHARD = ("nu_ano_censo", COURSE_BLOCK)
+
 # What becomes of a line.
 LOADED, NOT_DATA = "loaded", "not_data"
 NO_HEADER, MISSING_COLUMNS = "no_header", "missing_columns"
@@ -79,7 +87,8 @@ def split_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
         WHEN cells IS NULL THEN '{OPEN_QUOTE}'
         WHEN size(cells) != n_fields THEN '{FIELD_COUNT}'
         ELSE '{LOADED}' END"""
-    return with_costly_columns(joined.selectExpr("*", _TEXT), {"cells": _CELLS}).selectExpr("*", f"{outcome} AS outcome")
+    split = with_costly_columns(joined.selectExpr("*", _TEXT), {"cells": _CELLS})
+    return split.selectExpr("* EXCEPT (text)", f"{outcome} AS outcome")
 
 
 def loaded_records(split: DataFrame) -> DataFrame:
@@ -88,7 +97,8 @@ def loaded_records(split: DataFrame) -> DataFrame:
     values = {name: f"get(numbers, {at})" for at, name in enumerate(_NUMERIC_COLUMNS)}
     values[COURSE_NAME] = "nullif(cells[name_at], '')"
     typed = with_costly_columns(split.where(f"outcome = '{LOADED}'"), {"numbers": numbers})
-    return typed.selectExpr("file_id", "line_no", "received_at", *(f"{values[name]} AS {name}" for name in REQUIRED_COLUMNS))
+    columns = {name: values[name] for name in REQUIRED_COLUMNS}
+    return typed.selectExpr("file_id", "line_no", "received_at", *aliased(columns))
 
 
 def quarantined_lines(split: DataFrame) -> DataFrame:

@@ -1,7 +1,12 @@
-"""A stored table with one row per key that changes are merged into."""
+"""A stored table with one row per key that changes are merged into.
+
+This is the usual way to upsert into plain Parquet: read the partitions that the changes touch, merge, and write
+those partitions again. The new files go beside the old ones, and a small manifest says which are current, so a
+failed merge leaves the table as it was. It assumes one writer at a time.
+"""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,57 +26,60 @@ _MANIFEST = "_shards.json"
 class KeyedTable:
     """Parquet in shards, of which a change rewrites only those that it touches.
 
-    ``shard`` is a whole-number expression of the key; keys that change together should share it. ``resolve``
-    reduces stored and new rows to one per key. If it gives the same for any order and repetition of its input,
-    so does the table, and a batch can safely be applied again after a failure.
+    ``shard_by`` lists expressions of the key; keys that change together should agree in them. ``resolve`` reduces
+    stored and new rows to one per key. If it gives the same for any order and repetition of its input, so does
+    the table, and a batch can safely be applied again after a failure.
     """
 
     output: OutputFolder
     name: str
     schema: StructType
-    shard: str
-    resolve: Callable[[DataFrame], DataFrame] = DataFrame.distinct
-
-    def read(self) -> DataFrame:
-        """The current rows; none if nothing was written yet."""
-        return self._read(self._manifest().values())
+    shard_by: Sequence[str]
+    resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct()
+
+    def shards_of(self, rows: DataFrame) -> set[str]:
+        """The shards that ``rows`` fall into."""
+        return {f"{_SHARD}={row[_SHARD]}" for row in rows.selectExpr(self._shard_column).distinct().collect()}
+
+    def read(self, shards: Collection[str] | None = None) -> DataFrame:
+        """The current rows of the table, or of some of its shards; none if nothing was written yet."""
+        spark, folders = self.output.spark, self._manifest()
+        wanted = (folder for shard, folder in folders.items() if shards is None or shard in shards)
+        paths = [f"{self.output.path}/{self.name}/{folder}" for folder in wanted]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else small_frame(spark, [], self.schema)
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Merge ``changes`` in, and return all rows of the shards that they touched."""
-        manifest = self._manifest()
-        if not manifest:
+        if not self._manifest():
             return self.replace_shards(self.resolve(changes))
         with cached(changes):
-            touched = changes.selectExpr(self._shard_column).distinct().collect()
-            folders = (manifest.get(f"{_SHARD}={row[_SHARD]}") for row in touched)
-            return self.replace_shards(self.resolve(self._read(filter(None, folders)).unionByName(changes)))
+            return self.replace_shards(self.resolve(self.read(self.shards_of(changes)).unionByName(changes)))
 
-    def replace_shards(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of the shards that they fall into, and return them as read back."""
-        written = {}
+    def replace_shards(self, rows: DataFrame, cleared: Collection[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole content of the ``cleared`` shards and of their own, and return them as read back."""
+        folders = {shard: folder for shard, folder in self._manifest().items() if shard not in cleared}
+        written = []
 
         def write(path: str) -> None:
-            rows.selectExpr(*self.schema.names, self._shard_column).write.parquet(path, partitionBy=_SHARD)
-            version = path.rsplit("/", 1)[1]
-            written.update({name: f"{version}/{name}" for name in self.output.children(path) if name.startswith(_SHARD)})
-            self.output.write_text(f"{path}/{_MANIFEST}", json.dumps(self._manifest() | written))
+            # Rebalancing gives a small shard one file, and spreads a large one over as many tasks as it needs.
+            sharded = rows.selectExpr(*self.schema.names, self._shard_column).hint("rebalance", _SHARD)
+            sharded.write.parquet(path, partitionBy=_SHARD)
+            written.extend(name for name in self.output.children(path) if name.startswith(_SHARD))
+            folders.update({shard: f"{path.rsplit('/', 1)[1]}/{shard}" for shard in written})
+            self.output.write_text(f"{path}/{_MANIFEST}", json.dumps(folders))
 
         self.output.publish(self.name, write)
-        return self._read(written.values())
+        return self.read(written)
 
     @property
     def _shard_column(self) -> str:
-        return f"pmod({self.shard}, {MAX_SHARDS}) AS {_SHARD}"
+        return f"pmod(xxhash64({', '.join(f'bigint({part})' for part in self.shard_by)}), {MAX_SHARDS}) AS {_SHARD}"
 
     def _manifest(self) -> dict[str, str]:
         """The folder that holds each shard's current rows."""
         latest = self.output.latest(self.name)
         return json.loads(self.output.read_text(f"{latest}/{_MANIFEST}")) if latest else {}
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        spark, paths = self.output.spark, [f"{self.output.path}/{self.name}/{folder}" for folder in folders]
-        return spark.read.schema(self.schema).parquet(*paths) if paths else small_frame(spark, [], self.schema)
-
 
 def keep_latest(keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A ``resolve`` that keeps, for each key, the row that is greatest in ``order``."""

@@ -1,6 +1,7 @@
-"""Streams over census records and delivered lines."""
+"""Streams over census records and delivered lines.
 
-from functools import partial
+Neither the order of arrival nor batch sizes nor restarts change a result.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,37 +9,39 @@ from riskfold.columns import RATIOS, RAW_COUNTS
 from riskfold.functions.sql import aliased
 from riskfold.models.service import ServiceModels
 from riskfold.operators.features import unfilled_feature
-from riskfold.operators.frames import aggregate, with_costly_columns
+from riskfold.operators.frames import aggregate
 from riskfold.operators.statistics import column_name, column_statistics
 from riskfold.operators.targets import THRESHOLD_TARGET
-from riskfold.plans.ingest import DELIVERY_ORDER, RECORD_KEY
-from riskfold.runtime import cached, concurrently, small_frame
+from riskfold.runtime import cached, small_frame
 from riskfold.sources import deliveries
+from riskfold.sources.deliveries import COURSE_BLOCK, DELIVERY_ORDER, RECORD_KEY, RECORD_SHARD
 from riskfold.sources.keyed_table import KeyedTable, keep_latest
 from riskfold.sources.outputs import OutputFolder
 from riskfold.sources.tables import SCHEMAS, stream_table
 from riskfold.streaming.runner import catch_up
 
+_INSTITUTION = ("nu_ano_censo", "co_ies")
+_INSTITUTION_COUNTS = {
+    "n_records": "count(*)",
+    "n_labelled": f"count({THRESHOLD_TARGET.label})",
+    "n_high_risk": f"count_if({THRESHOLD_TARGET.label} = 1)",
+    "entrants": "sum(coalesce(qt_ing, 0))",
+}
+_NEARBY_FILES = ["file_id div 10000"]
+
 
 def scoring_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Score arriving census records with all models in service, and append one alert per record at risk.
 
-    The stream has no state and no shuffle; Spark's file sink writes each alert to ``alerts`` exactly once.
+    Returns the table ``alerts``: each record that some model flags, how many do, and its highest score. The stream
+    has no state and no shuffle; Spark's file sink writes each alert exactly once.
     """
     output = OutputFolder.for_job(spark, "scoring_stream", output_dir)
     records = stream_table(spark, data_dir, "course_census", files_per_batch)
-    judged = with_costly_columns(records, {"verdicts": ServiceModels.load(spark, data_dir).verdicts(records)})
-    alerts = judged.selectExpr(
-        "row_id",
-        "nu_ano_censo",
-        "co_ies",
-        "co_curso",
-        "size(filter(verdicts, verdict -> verdict.outcome.score >= verdict.threshold)) AS n_models_flagging",
-        "array_max(verdicts.outcome.score) AS max_score",
-    ).where("n_models_flagging > 0")
-    path = f"{output.path}/alerts"
+    votes = ServiceModels.load(spark, data_dir).vote(records, ["row_id", "nu_ano_censo", "co_ies", "co_curso"])
+    alerts, path = votes.where("n_models_flagging > 0"), f"{output.path}/alerts"
     catch_up(alerts.writeStream.format("parquet").option("path", path), output)
     return spark.read.schema(alerts.schema).parquet(path)
 
@@ -48,16 +51,22 @@ def class_statistics_stream(
 ) -> DataFrame:
     """Keep the per-class moments of the numeric features current, as scalers and Gaussian Naive Bayes need them.
 
-    The state is one row per label and feature, and is stored as ``class_statistics`` after each batch.
+    Returns one row per label and feature. That is also the whole state, which is stored as ``class_statistics``
+    after each batch.
     """
     output = OutputFolder.for_job(spark, "class_statistics_stream", output_dir)
     features = {name: unfilled_feature(name) for name in (*RAW_COUNTS, *RATIOS)}
     labelled = THRESHOLD_TARGET.labelled(stream_table(spark, data_dir, "course_census", files_per_batch))
     moments = column_statistics(labelled.selectExpr("label", *aliased(features)), list(features), ["label"])
     named = moments.selectExpr("label", f"{column_name(list(features))} AS feature", "* EXCEPT (label, position)")
-    table = KeyedTable(output, "class_statistics", named.schema, "label")
-    catch_up(named.writeStream.outputMode("complete").foreachBatch(lambda batch, _: table.replace_shards(batch)), output)
-    return table.read()
+
+    def store(statistics: DataFrame, _: int) -> None:
+        output.write_table("class_statistics", statistics.repartition(1))
+
+    catch_up(named.writeStream.outputMode("complete").foreachBatch(store), output)
+    if output.latest("class_statistics") is None:
+        return small_frame(spark, [], named.schema)
+    return output.read_table("class_statistics")
 
 
 def census_ingest_stream(
@@ -65,53 +74,47 @@ def census_ingest_stream(
 ) -> DataFrame:
     """Ingest census lines as they arrive and keep each institution's count of high-risk records current.
 
-    Lines may come in any order. Those whose header has not come yet wait in a table, not in stream state.
+    Returns one row per year and institution, over the latest delivery of each record, which is kept in ``records``.
+    Lines may come in any order. Those whose header has not come yet wait in ``quarantine``, not in stream state.
     """
     output = OutputFolder.for_job(spark, "census_ingest_stream", output_dir)
-    ingest = _LineIngest(output)
-    catch_up(stream_table(spark, data_dir, "census_lines", files_per_batch).writeStream.foreachBatch(ingest.apply), output)
-    return ingest.counts.read()
+    ingest, lines = _LineIngest(output), stream_table(spark, data_dir, "census_lines", files_per_batch)
+    catch_up(lines.writeStream.foreachBatch(ingest.apply), output)
+    return aggregate(ingest.counts.read(), _INSTITUTION, {name: f"sum({name})" for name in _INSTITUTION_COUNTS})
 
 
 class _LineIngest:
-    """The tables behind ``census_ingest_stream``. Every write is idempotent, so a batch may be applied twice."""
+    """The tables behind ``census_ingest_stream``.
+
+    A batch reads and rewrites only the shards that it touches. Every write is idempotent, so a batch may be applied
+    twice. Counts are kept per shard of the records, so a correction is taken back by counting that shard again.
+    """
 
     def __init__(self, output: OutputFolder):
         lines = small_frame(output.spark, [], SCHEMAS["census_lines"])
         split = deliveries.split_lines(lines)
-        records, by_file = deliveries.loaded_records(split), "file_id div 1000"
-        self.output = output
-        self.headers = KeyedTable(output, "headers", deliveries.read_headers(lines).schema, by_file)
-        self.quarantine = KeyedTable(output, "quarantine", deliveries.quarantined_lines(split).schema, by_file)
-        self.records = KeyedTable(output, "records", records.schema, "nu_ano_censo", keep_latest(RECORD_KEY, DELIVERY_ORDER))
-        self.counts = KeyedTable(output, "institution_counts", _institution_counts(records).schema, "nu_ano_censo")
+        records = deliveries.loaded_records(split)
+        latest = keep_latest(RECORD_KEY, DELIVERY_ORDER)
+        self.headers = KeyedTable(output, "headers", deliveries.read_headers(lines).schema, _NEARBY_FILES)
+        self.quarantine = KeyedTable(output, "quarantine", deliveries.quarantined_lines(split).schema, _NEARBY_FILES)
+        self.records = KeyedTable(output, "records", records.schema, RECORD_SHARD, latest)
+        self.counts = KeyedTable(output, "counts", _counts_by_shard(records).schema, ["nu_ano_censo", "course_block"])
 
     def apply(self, batch: DataFrame, _: int) -> None:
-        """Load a batch of lines, together with the waiting lines whose header it brings."""
-        lines = batch.selectExpr(*deliveries.LINE_COLUMNS)
-        self.headers.upsert(deliveries.read_headers(lines))
-        if self.output.latest("waiting_lines"):
-            lines = lines.unionByName(self.output.read_table("waiting_lines"))
-        with cached(deliveries.split_lines(lines, self.headers.read())) as split:
-            set_aside, waits = deliveries.quarantined_lines(split), f"reason = '{deliveries.NO_HEADER}'"
-            concurrently(
-                batch.sparkSession,
-                partial(self._load, deliveries.loaded_records(split)),
-                partial(self.quarantine.upsert, set_aside.where(f"NOT {waits}")),
-            )
-            # This comes last: a line may stop waiting only once it is stored elsewhere.
-            self.output.write_table("waiting_lines", set_aside.where(waits).drop("reason"))
-
-    def _load(self, records: DataFrame) -> None:
-        identified = records.where("nu_ano_censo IS NOT NULL AND co_ies IS NOT NULL AND co_curso IS NOT NULL")
-        self.counts.replace_shards(_institution_counts(self.records.upsert(identified)))
-
-
-def _institution_counts(records: DataFrame) -> DataFrame:
-    counts = {
-        "n_records": "count(*)",
-        "n_labelled": f"count({THRESHOLD_TARGET.label})",
-        "n_high_risk": f"count_if({THRESHOLD_TARGET.label} = 1)",
-        "entrants": "sum(coalesce(qt_ing, 0))",
-    }
-    return aggregate(records, ["nu_ano_censo", "co_ies"], counts)
+        """Load a batch of lines, together with the waiting lines whose header it may bring."""
+        arrived, waits = batch.select(*deliveries.LINE_COLUMNS), f"reason = '{deliveries.NO_HEADER}'"
+        self.headers.upsert(deliveries.read_headers(arrived))
+        shards = self.quarantine.shards_of(arrived)
+        set_aside = self.quarantine.read(shards)
+        lines = arrived.unionByName(set_aside.where(waits).drop("reason"))
+        with cached(deliveries.split_lines(lines, self.headers.read(shards))) as split:
+            identified = deliveries.loaded_records(split).dropna(subset=["nu_ano_censo", "co_ies", "co_curso"])
+            self.counts.replace_shards(_counts_by_shard(self.records.upsert(identified)))
+            # This comes last: a line may stop waiting only once its record is stored.
+            still_aside = set_aside.where(f"NOT {waits}").unionByName(deliveries.quarantined_lines(split))
+            self.quarantine.replace_shards(still_aside.distinct(), cleared=shards)
+
+
+def _counts_by_shard(records: DataFrame) -> DataFrame:
+    blocked = records.selectExpr("*", f"{COURSE_BLOCK} AS course_block")
+    return aggregate(blocked, [*_INSTITUTION, "course_block"], _INSTITUTION_COUNTS)

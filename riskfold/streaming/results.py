@@ -1,9 +1,12 @@
 """Streams over predictions and fold results.
 
-No row is ever too late, so these set no watermark: the state keeps each key that it has seen in order to drop
-its copies. Only the rows that a batch changed are passed on to the stored tables.
+No row is ever too late, so these set no watermark: the state keeps each key that it has seen, on disk, in order to
+drop its copies. Only the rows that a batch changed are passed on to the stored tables. Neither the order of arrival
+nor batch sizes nor restarts change a result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.operators.evaluation import confusion_metrics
@@ -13,45 +16,62 @@ from riskfold.operators.sanity import MODEL
 from riskfold.sources.keyed_table import KeyedTable, keep_latest
 from riskfold.sources.outputs import OutputFolder
 from riskfold.sources.tables import stream_table, tidy_fold_results, tidy_predictions
-from riskfold.streaming.runner import catch_up
+from riskfold.streaming.runner import STATE_ON_DISK, catch_up
 
 _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(scored_at) / 86400)))"
+_NEARBY_DAYS = ["unix_date(scored_day) div 32"]
+_NEARBY_RUNS = ["run_id div 100000"]
 
 
 def confusion_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each model's confusion counts and rates per UTC day current, in the table ``daily_confusion``."""
+    """Keep each model's confusion counts and rates per UTC day current as validation rows arrive.
+
+    Returns the stored table ``daily_confusion``, one row per day and model name. A late row updates its own day.
+    """
     output, key = OutputFolder.for_job(spark, "confusion_stream", output_dir), ["scored_day", "model_name"]
     predictions = tidy_predictions(stream_table(spark, data_dir, "predictions", files_per_batch))
     decisions = predictions.where(f"split_name = '{VALIDATION}'").selectExpr(
         "prediction_id", f"{_UTC_DAY} AS scored_day", "model_name", "label", "predicted"
     )
     daily = confusion_metrics(decisions.dropDuplicates(["prediction_id"]), key)
-    table = KeyedTable(
-        output, "daily_confusion", _numbered(daily, 0).schema, "unix_date(scored_day) div 32", keep_latest(key, ["batch_no"])
-    )
-    writer = daily.writeStream.outputMode("update")
-    catch_up(writer.foreachBatch(lambda changed, batch_no: table.upsert(_numbered(changed, batch_no))), output)
+    table = _table_of_updates(output, "daily_confusion", daily, key, _NEARBY_DAYS)
+
+    def apply(changed: DataFrame, batch_no: int) -> None:
+        table.upsert(_numbered(changed, batch_no))
+
+    catch_up(daily.writeStream.outputMode("update").foreachBatch(apply), output, STATE_ON_DISK)
     return table.read().drop("batch_no")
 
 
 def audit_ranking_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each run's best trustworthy model current in the table ``leaderboard``. A late failing fold unseats it."""
-    output, by_run = OutputFolder.for_job(spark, "audit_ranking_stream", output_dir), "run_id div 10000"
+    """Keep each run's best trustworthy model current as fold results arrive.
+
+    Returns the stored table ``leaderboard``, one row per run. The leader has the best composite score among the
+    models whose folds all passed the sanity checks, so a late failing fold unseats it.
+    """
+    output = OutputFolder.for_job(spark, "audit_ranking_stream", output_dir)
     folds = tidy_fold_results(stream_table(spark, data_dir, "fold_results", files_per_batch))
     scored = score_models(folds).select(*MODEL, "passed", "score")
-    models = KeyedTable(output, "model_scores", _numbered(scored, 0).schema, by_run, keep_latest(MODEL, ["batch_no"]))
-    leaderboard = KeyedTable(output, "leaderboard", leaders(scored).schema, by_run)
+    models = _table_of_updates(output, "model_scores", scored, MODEL, _NEARBY_RUNS)
+    leaderboard = KeyedTable(output, "leaderboard", leaders(scored).schema, _NEARBY_RUNS)
 
     def apply(changed: DataFrame, batch_no: int) -> None:
         leaderboard.replace_shards(leaders(models.upsert(_numbered(changed, batch_no))))
 
-    catch_up(scored.writeStream.outputMode("update").foreachBatch(apply), output)
+    catch_up(scored.writeStream.outputMode("update").foreachBatch(apply), output, STATE_ON_DISK)
     return leaderboard.read()
 
 
+def _table_of_updates(
+    output: OutputFolder, name: str, stream: DataFrame, key: Sequence[str], shard_by: Sequence[str]
+) -> KeyedTable:
+    """A table that holds, for each key of an aggregating stream, the row from the latest batch that changed it."""
+    return KeyedTable(output, name, _numbered(stream, 0).schema, shard_by, keep_latest(key, ["batch_no"]))
+
+
 def _numbered(rows: DataFrame, batch_no: int) -> DataFrame:
     return rows.selectExpr("*", f"{batch_no}L AS batch_no")

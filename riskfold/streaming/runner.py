@@ -4,13 +4,31 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskfold.sources.outputs import OutputFolder
 
+# A stream that remembers every key that it has seen needs more room for its state than a heap has.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def catch_up(writer: DataStreamWriter, output: OutputFolder) -> None:
+
+def catch_up(writer: DataStreamWriter, output: OutputFolder, settings: dict[str, str] | None = None) -> None:
     """Process all input that is there now, then stop.
 
     Progress and state are kept in the output folder, so a later call with the same folder goes on from there.
+    ``settings`` apply to this stream alone, and only where the session has made no choice of its own.
     """
-    query = writer.option("checkpointLocation", f"{output.path}/progress").trigger(availableNow=True).start()
+    session = output.spark.conf
+    unset = {key: value for key, value in (settings or {}).items() if session.get(key, None) is None}
+    for key, value in unset.items():
+        session.set(key, value)
+    try:
+        query = writer.option("checkpointLocation", f"{output.path}/progress").trigger(availableNow=True).start()
+    finally:
+        for key in unset:
+            session.unset(key)
     try:
         query.awaitTermination()
     finally:

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from riskfold.operators.skew import SLICE_ROWS_SETTING
 from riskfold.runtime import build_session
+from tests.awkward_tables import write_awkward_copy
 
 
 @pytest.fixture(scope="session")
@@ -37,9 +38,15 @@ def small_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark: SparkSession, tiny_data: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The tiny tables with more gaps and copies, and with groups that hold a third of all rows."""
+    return write_awkward_copy(tiny_data, tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def hot_groups(spark: SparkSession) -> Iterator[None]:
-    """Make groups of a dozen rows count as too large for one task, so that small data takes the paths of huge data."""
+    """Make a dozen rows too many for one task, so that small data takes the paths of huge data."""
     spark.conf.set(SLICE_ROWS_SETTING, "12")
     yield
     spark.conf.unset(SLICE_ROWS_SETTING)

@@ -30,32 +30,44 @@ def defined_result(name: str, data_dir: str | Path) -> pa.Table:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any row order; doubles may differ by rounding."""
     assert actual.column_names == expected.column_names
-    assert [_plain_type(field.type) for field in actual.schema] == [_plain_type(field.type) for field in expected.schema]
-    assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
-    got, wanted = (sorted(t.to_pylist(), key=lambda row: [str(row[name]) for name in exact]) for t in (actual, expected))
-    for got_row, wanted_row in zip(got, wanted, strict=True):
-        differing = {name: (value, wanted_row[name]) for name, value in got_row.items() if not _same(value, wanted_row[name])}
-        assert not differing, f"(actual, expected) = {differing} in {got_row}"
-
-
-def write_table(data_dir: Path, name: str, rows: Iterable[Mapping] | pa.Table, part: int = 0) -> str:
-    """Add a file of rows to an input table; columns that a row does not name are null. Returns the data folder."""
-    if not isinstance(rows, pa.Table):
-        rows = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+    assert list(map(_plain_type, actual.schema.types)) == list(map(_plain_type, expected.schema.types))
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
+        differing = {name: (value, wanted[name]) for name, value in got.items() if not _same(value, wanted[name])}
+        assert not differing, f"(actual, expected) = {differing} in {got}"
+
+
+def table_of(name: str, rows: Iterable[Mapping]) -> pa.Table:
+    """Rows under the schema of an input table; columns that a row does not name are null."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+
+
+def stored_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of an input table."""
+    return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
+
+
+def write_table(data_dir: Path, name: str, rows: Iterable[Mapping]) -> str:
+    """Add a file of rows to an input table, and return the data folder."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"part-{part}.parquet")
+    pq.write_table(table_of(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
     return str(data_dir)
 
 
 def frame_of(spark: SparkSession, **columns: Iterable) -> DataFrame:
     """A DataFrame of equally long columns, with a ``row_id`` from 0. ``label`` and ``fold`` are made integers."""
-    arrays = {name: pa.array(values, pa.int32() if name in ("label", "fold") else None) for name, values in columns.items()}
+    types = {"label": pa.int32(), "fold": pa.int32()}
+    arrays = {name: pa.array(values, types.get(name)) for name, values in columns.items()}
     size = len(next(iter(arrays.values())))
     return spark.createDataFrame(pa.table({"row_id": np.arange(size), **arrays}))
 
 
+def feature_frame(spark: SparkSession, x: np.ndarray, **columns: Iterable) -> DataFrame:
+    """``frame_of`` with the columns of a matrix as features ``x0``, ``x1`` and so on."""
+    return frame_of(spark, **columns, **{f"x{at}": values for at, values in enumerate(x.T)})
+
+
 def as_pandas(rows: DataFrame, *order: str) -> pd.DataFrame:
     """Collected rows, sorted by some columns."""
     return rows.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
@@ -66,6 +78,11 @@ def as_tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def column_of(rows: DataFrame, name: str) -> list:
+    """One column in the order of ``row_id``."""
+    return [value for _, value in sorted(rows.select("row_id", name).collect(), key=lambda row: row.row_id)]
+
+
 def published(output_dir: Path, name: str) -> pd.DataFrame | dict:
     """The newest version of a published result, whatever its format."""
     version = max((output_dir / name).glob("v*"))
@@ -86,6 +103,11 @@ def _plain_type(kind: pa.DataType) -> str:
     return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
 
 
+def _sorted_rows(table: pa.Table) -> list[dict]:
+    exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
+    return sorted(table.to_pylist(), key=lambda row: [str(row[name]) for name in exact])
+
+
 def _same(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-9)
