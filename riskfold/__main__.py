@@ -20,7 +20,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0].replace("%", "%%"),
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--result-dir", help="publish the whole result here instead of showing its first rows")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:

@@ -24,8 +24,8 @@ def aliased(expressions: Mapping[str, str]) -> list[str]:
 
 
 def string(value: str) -> str:
-    """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\$") + "'"
+    """A string literal. A dollar sign goes by its code, or Spark would substitute ``${...}`` before parsing."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def strings(values: Iterable[str]) -> str:

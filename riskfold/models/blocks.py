@@ -37,7 +37,7 @@ CHANNELS = 4
 # How much a task buffers before it hands it on.
 _BUFFER_BYTES = 32 << 20
 # Sums with no more values than this, all told, are not worth a shuffle.
-_MAX_COLLECTED_VALUES = 1 << 17
+MAX_COLLECTED_VALUES = 1 << 17
 
 _Vectors = Iterable[tuple[int, np.ndarray]]
 
@@ -88,7 +88,7 @@ class TrainingBlocks:
         ``shape`` is the number of keys and the length of a vector. Unless those are small, the sums stay on the
         executors; with many partitions they are first taken under a salt, so that no task hears from them all.
         """
-        if math.prod(shape) <= _MAX_COLLECTED_VALUES:
+        if math.prod(shape) <= MAX_COLLECTED_VALUES:
             sums = self.summarise(lambda blocks: itertools.chain.from_iterable(map(measure, blocks)))
             return {key: finish(key, vector) for key, vector in sums.items()}
 

@@ -33,6 +33,13 @@ def confusion_metrics(rows: DataFrame, groups: Sequence[str], identity: str | No
     return with_rates(aggregate(decisions, groups, {"n_rows": "count(*)", **CONFUSION}))
 
 
+def rates_by_class(rows: DataFrame, groups: Sequence[str], identity: str | None = None) -> DataFrame:
+    """Per group and ``label``, its number of rows as ``support``, and the rates with that label as the positive one."""
+    counts = confusion_metrics(rows, groups, identity)
+    sides = counts.selectExpr(*groups, "stack(2, 0, tn, fn, fp, tp, 1, tp, fp, fn, tn) AS (label, tp, fp, fn, tn)")
+    return with_rates(sides).selectExpr(*groups, "label", "tp + fn AS support", "prec", "recall", "f1")
+
+
 def evaluate(
     rows: DataFrame, groups: Sequence[str], identity: str | None = None, hot: HotGroups | None = None
 ) -> DataFrame:

@@ -21,6 +21,7 @@ from riskfold.runtime import SEED, parallelism, small_frame
 
 FOLDS = 5
 CALIBRATION_SHARE = 0.2
+HOLDOUT_SHARE = 0.2
 FIT, CALIBRATION, VALIDATION = "fit", "calibration", "validation"
 
 _SLICES_PER_TASK = 16

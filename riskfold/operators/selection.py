@@ -56,6 +56,8 @@ class Selector(Step):
 
 
 class CorrelationVerdict(NamedTuple):
+    """How strongly a feature follows the label."""
+
     feature: str
     abs_corr: float
     selected: bool
@@ -70,10 +72,12 @@ class LabelCorrelationSelector(Selector):
     def verdicts(self, rows: DataFrame) -> list[list[CorrelationVerdict]]:
         columns = feature_columns(rows)
         statistics = column_statistics(with_fold(rows), columns, ["fold"], label="label")
-        folds = collect_by_fold(statistics.selectExpr("fold", "position", "coalesce(abs(correlation), 0D) AS strength"))
-        return [self._judge(columns, [row.strength for row in fold]) for fold in folds]
+        folds = collect_by_fold(statistics.select("fold", "position", "correlation"))
+        return [self.judge(columns, [row.correlation for row in fold]) for fold in folds]
 
-    def _judge(self, columns: Sequence[str], strengths: list[float]) -> list[CorrelationVerdict]:
+    def judge(self, columns: Sequence[str], correlations: Sequence[float | None]) -> list[CorrelationVerdict]:
+        """The verdicts that follow from one fold's correlations. An undefined one counts as 0."""
+        strengths = [abs(correlation or 0.0) for correlation in correlations]
         best = columns[strengths.index(max(strengths))]
         return [
             CorrelationVerdict(name, strength, strength >= self.min_correlation or name == best)
@@ -82,6 +86,8 @@ class LabelCorrelationSelector(Selector):
 
 
 class RedundancyVerdict(NamedTuple):
+    """How much a feature varies, and how closely it follows any earlier one."""
+
     feature: str
     variance: float
     max_abs_corr: float | None
@@ -119,6 +125,8 @@ class RedundancyFilter(Selector):
 
 
 class InformationVerdict(NamedTuple):
+    """How much a feature tells about the label, and its place by that."""
+
     feature: str
     n_bins: int | None
     mutual_info: float
@@ -143,8 +151,8 @@ class InformationSelector(Selector):
 
     def _judge(self, columns: Sequence[str], estimates: list) -> list[InformationVerdict]:
         ranking = sorted(estimates, key=lambda row: (-round(row.mutual_info, 12), row.position))
-        places = {row.position: place for place, row in enumerate(ranking, start=1)}
+        places = [ranking.index(row) + 1 for row in estimates]
         return [
-            InformationVerdict(name, row.n_bins, row.mutual_info, places[row.position], places[row.position] <= self.keep)
-            for name, row in zip(columns, estimates, strict=True)
+            InformationVerdict(name, row.n_bins, row.mutual_info, place, place <= self.keep)
+            for name, row, place in zip(columns, estimates, places, strict=True)
         ]

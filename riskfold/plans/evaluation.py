@@ -6,8 +6,10 @@ from riskfold.functions.metrics import AREAS, CONFUSION, RATES
 from riskfold.operators import evaluation, thresholds
 from riskfold.operators.calibration import calibrate_margins
 from riskfold.operators.coverage import check_coverage
+from riskfold.operators.frames import without_copies
 from riskfold.operators.sampling import CALIBRATION, VALIDATION
 from riskfold.operators.sanity import MODEL
+from riskfold.operators.skew import HotGroups
 from riskfold.runtime import checkpoint
 from riskfold.sources.outputs import OutputFolder
 from riskfold.sources.tables import read_predictions, read_table
@@ -18,25 +20,47 @@ _CURVES = "roc_curves"
 
 
 def fold_confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the confusion matrix, accuracy, precision, recall and F1 of every run, model and fold."""
+    """Compute the confusion matrix, accuracy, precision, recall and F1 of every run, model and fold.
+
+    Counts the run's own decisions on its validation rows. A rate whose denominator is 0 is 0.
+    """
     return evaluation.confusion_metrics(_slice(spark, data_dir, VALIDATION), _FOLD, _IDENTITY)
 
 
+def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give precision, recall and F1 of each model for the low-risk class as well as for the high-risk one.
+
+    Returns two rows per run and model, over its pooled validation rows. A model that flags everything looks good on
+    the high-risk class alone.
+    """
+    return evaluation.rates_by_class(_slice(spark, data_dir, VALIDATION), MODEL, _IDENTITY)
+
+
 def fold_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each fold's exact ROC and precision-recall areas, with the reason where they are undefined."""
+    """Compute each fold's exact ROC and precision-recall areas, with the reason where they are undefined.
+
+    Returns one row per run, model and fold, over its validation rows with a finite score. The areas judge how a
+    model orders the records, whatever its threshold.
+    """
     metrics = evaluation.evaluate(_slice(spark, data_dir, VALIDATION), _FOLD, _IDENTITY)
     return metrics.selectExpr(*_FOLD, "n_scored", *AREAS, "pr_trapezoid", "unavailable")
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each model's whole precision-recall curve over its pooled folds, with the prevalence as baseline."""
+    """Give each model's whole precision-recall curve over its pooled folds, with the prevalence as baseline.
+
+    Returns one row per run, model and distinct score, numbered from the highest down, after a starting point 0.
+    """
     return evaluation.precision_recall_points(_slice(spark, data_dir, VALIDATION), MODEL, _IDENTITY)
 
 
-def roc_curve_cache(spark: SparkSession, data_dir: str, output_dir: str | None = None, rebuild: bool = True) -> DataFrame:
+def roc_curve_cache(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rebuild: bool = True
+) -> DataFrame:
     """Serve each model's pooled ROC curve from a store, first adding the curves that the store lacks.
 
-    A stored curve is never recomputed. With ``rebuild`` off nothing is added, and an absent store is an error.
+    Returns one row per run, model and point, from the origin. A stored curve is never recomputed. With ``rebuild``
+    off nothing is added, and an absent store is an error.
     """
     output = OutputFolder.for_job(spark, "roc_curve_cache", output_dir)
     stored = list(output.published(_CURVES))
@@ -48,59 +72,93 @@ def roc_curve_cache(spark: SparkSession, data_dir: str, output_dir: str | None =
     if not stored:
         return output.write_table(_CURVES, evaluation.roc_curve(predictions, MODEL, _IDENTITY))
     curves = spark.read.parquet(*stored)
-    unseen = predictions.join(curves.where("point_no = 0"), list(MODEL), "anti")
+    with_curve = curves.where("point_no = 0").select(*MODEL)
+    unseen = HotGroups.find(predictions, MODEL).join(predictions, with_curve, _IDENTITY, "anti")
     return curves.unionByName(output.write_table(_CURVES, evaluation.roc_curve(unseen, MODEL, _IDENTITY)))
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str, max_error: float = 0.005) -> DataFrame:
-    """Estimate each model's pooled ROC area within ``max_error``, from sketches instead of a sort."""
+    """Estimate each model's pooled ROC area within ``max_error``, from sketches instead of a sort.
+
+    Returns one row per run and model that has scores for both labels, with its exact class counts.
+    """
     return evaluation.approximate_roc_auc(_slice(spark, data_dir, VALIDATION), MODEL, _IDENTITY, max_error)
 
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how well each model works for each institution, over all recent runs."""
+    """Show how well each model works for each institution, over all recent runs.
+
+    Returns one row per model name and institution. A model that does well overall may still fail some of them.
+    """
     institutions = read_table(spark, data_dir, "course_census").select("row_id", "co_ies")
-    groups, columns = ["model_name", "co_ies"], ["label", "predicted", "score"]
-    placed = _slice(spark, data_dir, VALIDATION).join(institutions, "row_id").select(_IDENTITY, *groups, *columns)
-    metrics = evaluation.evaluate(checkpoint(placed.distinct().drop(_IDENTITY)), groups)
+    groups, outcome = ["model_name", "co_ies"], ["label", "predicted", "score"]
+    predictions = _slice(spark, data_dir, VALIDATION)
+    distinct = without_copies(predictions, _IDENTITY, ["row_id", "model_name", *outcome])
+    placed = HotGroups.find(predictions, ["row_id"]).join(distinct, institutions, _IDENTITY)
+    metrics = evaluation.evaluate(checkpoint(placed.select(*groups, *outcome)), groups)
     return metrics.selectExpr(*groups, "n_rows", *CONFUSION, *RATES, "roc_auc")
 
 
 def trivial_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute what always guessing "at risk", or the majority, would score on each model's folds."""
+    """Compute what always guessing "at risk", or the majority, would score on each model's folds.
+
+    Returns two rows per run, model and fold. A model that does not beat them has learned nothing.
+    """
     return evaluation.baseline_metrics(_slice(spark, data_dir, VALIDATION), _FOLD, _IDENTITY)
 
 
 def threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each fold's threshold by Youden's J, refusing any that flags far more records than are at risk."""
+    """Choose each fold's threshold by Youden's J, refusing any that flags far more records than are at risk.
+
+    Returns one row per run, model and fold with scored calibration rows. Of 81 candidates from 0.2 to 0.8, those
+    that flag more than one and a half times the share at risk are out. If all are, the threshold falls back to 0.5.
+    """
     return thresholds.tune_thresholds(_slice(spark, data_dir, CALIBRATION), _FOLD, _IDENTITY)
 
 
 def unguarded_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the threshold that blindly maximises each fold's F1, and show where it would flag too many records."""
+    """Find the threshold that blindly maximises each fold's F1, and show where it would flag too many records.
+
+    Returns one row per run, model and fold with scored calibration rows. F1 often peaks where nearly everything is
+    flagged, which is why ``threshold_tuning`` has its guard.
+    """
     return thresholds.best_f1_thresholds(_slice(spark, data_dir, CALIBRATION), _FOLD, _IDENTITY)
 
 
 def calibrated_fold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide each fold's validation records at the threshold tuned on its calibration records, and measure that."""
+    """Decide each fold's validation records at the threshold tuned on its calibration records, and measure that.
+
+    Returns one row per run, model and fold. ``n_changed`` counts the records that the run itself decided otherwise.
+    """
     calibration, validation = (_slice(spark, data_dir, name) for name in (CALIBRATION, VALIDATION))
     return thresholds.evaluate_at_tuned_thresholds(calibration, validation, _FOLD, _IDENTITY)
 
 
 def margin_rescaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the predictions of models without probabilities a score, by stretching their margins over [0, 1]."""
+    """Give the predictions of models without probabilities a score, by stretching their margins over [0, 1].
+
+    Returns one row per prediction. Each calibration or validation slice is stretched by its own least and greatest
+    margin, and ``score_source`` tells which kind of score a row got.
+    """
     rescaled = evaluation.usable_scores(read_predictions(spark, data_dir), (*_FOLD, "split_name"), _IDENTITY)
     return rescaled.select(_IDENTITY, "score_source", "usable_score")
 
 
 def margin_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a sigmoid per fold that turns margins into probabilities, and measure its log loss on held-out rows."""
+    """Fit a sigmoid per fold that turns margins into probabilities, and measure its log loss on held-out rows.
+
+    Returns one row per run, model and fold whose calibration rows have both labels and two different margins.
+    """
     calibration, validation = (_slice(spark, data_dir, name) for name in (CALIBRATION, VALIDATION))
     return calibrate_margins(calibration, validation, _FOLD, _IDENTITY).withColumnRenamed("n_rows", "n_calibration")
 
 
 def out_of_fold_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verify that each model scored every record once out of fold, and never calibrated on what it validated."""
+    """Verify that each model scored every record once out of fold, and never calibrated on what it validated.
+
+    Returns one row per run and model, with the records validated twice, never or after calibrating on them. The
+    figures of a model that is not ``clean`` are too good or incomplete.
+    """
     return check_coverage(read_predictions(spark, data_dir))
 
 

@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.columns import CATEGORIES, COMMON_FEATURES, feature_columns
-from riskfold.functions.sql import aliased, numbers
+from riskfold.functions.sql import aliased
 from riskfold.operators.cleaning import GapFiller
 from riskfold.operators.correlation import covariances, principal_components
 from riskfold.operators.datasets import (
@@ -26,7 +26,7 @@ from riskfold.operators.features import RATIO_FEATURES, TREE_FEATURES, TreeFeatu
 from riskfold.operators.scaling import Binarizer, MinMaxScaler, RobustScaler, Scaler, StandardScaler
 from riskfold.operators.selection import InformationSelector, LabelCorrelationSelector, RedundancyFilter, Selector
 from riskfold.operators.statistics import QUARTILES, approximate_quantiles, column_name, column_statistics
-from riskfold.operators.steps import collect_by_fold
+from riskfold.operators.steps import per_fold
 from riskfold.runtime import collect_at_most, concurrently, small_frame
 from riskfold.sources.tables import read_census
 
@@ -42,7 +42,11 @@ def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def common_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the 20% label and the 21 features that tree, regression, SVM and network share."""
+    """Build the 20% label and the 21 features that tree, regression, SVM and network share.
+
+    Returns one row per labelled record: eight category codes, four counts and nine ratios, all from mode-filled
+    columns, so that none is null.
+    """
     return coded_common_dataset(read_census(spark, data_dir))
 
 
@@ -52,14 +56,20 @@ def tree_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_encoding(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Code the categories by the values of earlier years and count those unseen; if ``strict``, fail on one."""
+    """Code the categories by the values of earlier years and count those unseen; if ``strict``, fail on one.
+
+    Returns one row per record. Missing and unseen values share one reserved code, so a new year never shifts a code.
+    """
     categories = with_training_flag(read_census(spark, data_dir)).selectExpr(*_FLAGGED, *CATEGORIES)
     codes = CategoryCoder(strict=strict, count_unseen=True).fit(categories.where("is_training"))
     return codes.transform(categories).drop("is_training")
 
 
 def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the categories into the slots of a sparse indicator vector, by the values and modes of earlier years."""
+    """Turn the categories into the slots of a sparse indicator vector, by the values and modes of earlier years.
+
+    Returns one row per record: the vector's length ``n_slots`` and its ``hot_slots``. An unseen value sets none.
+    """
     categories = with_training_flag(read_census(spark, data_dir)).selectExpr(*_FLAGGED, *CATEGORIES)
     training = categories.where("is_training")
     modes, slots = concurrently(spark, partial(GapFiller("mode").fit, training), partial(OneHotCoder().fit, training))
@@ -95,7 +105,11 @@ def robust_scaler_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_fold_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out each year in turn, fit the audit's preparation on the others and show how far that year shifts."""
+    """Hold out each year in turn, fit the audit's preparation on the others and show how far that year shifts.
+
+    Returns one row per year and feature with what was learned for it. ``held_out_mean`` is in training deviations,
+    so it stays near 0 unless that year differs from the rest.
+    """
     schema = """held_out_year int, feature string, fill_value double, center double, spread double,
         abs_corr double, selected boolean, held_out_mean double"""
     dataset = audit_dataset(read_census(spark, data_dir), ["nu_ano_censo"])
@@ -103,21 +117,20 @@ def audit_fold_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     years = sorted(row.nu_ano_censo for row in found)
     if len(years) < 2:
         return small_frame(spark, [], schema)
-    folds = dataset.selectExpr("*", f"explode(sequence(1, {len(years)})) AS fold")
-    is_held_out = f"nu_ano_censo = {numbers(years, 'int')}[fold - 1]"
-    coding = Pipeline(stages=[GapFiller("mode"), CategoryCoder()]).fit(folds.where(f"NOT {is_held_out}"))
-    training, held_out = (coding.transform(folds.where(part)) for part in (f"NOT {is_held_out}", is_held_out))
-    verdicts, scaling, held_out_statistics = concurrently(
-        spark,
-        partial(LabelCorrelationSelector().verdicts, training),
-        partial(StandardScaler().fit, training),
-        partial(collect_by_fold, column_statistics(held_out, COMMON_FEATURES, ["fold"])),
+    folds = dataset.selectExpr("*", f"explode(sequence(1, {len(years)})) AS fold").selectExpr(
+        "*", f"nu_ano_censo != {per_fold(years, 'int')} AS is_training"
     )
+    coding = Pipeline(stages=[GapFiller("mode"), CategoryCoder()]).fit(folds.where("is_training"))
+    measured = column_statistics(coding.transform(folds), COMMON_FEATURES, ["fold", "is_training"], label="label")
+    statistics = {(row.fold, row.is_training, COMMON_FEATURES[row.position]): row for row in measured.collect()}
     report = []
-    for at, year in enumerate(years):
-        for (feature, *selection), statistics in zip(verdicts[at], held_out_statistics[at], strict=True):
-            fill, center, spread = (by[feature][at] for by in (coding.stages[0].fills, scaling.centers, scaling.spreads))
-            report.append((year, feature, fill, center, spread, *selection, (statistics.mean_value - center) / spread))
+    for fold, year in enumerate(years, start=1):
+        correlations = [statistics[fold, True, feature].correlation for feature in COMMON_FEATURES]
+        for feature, strength, selected in LabelCorrelationSelector().judge(COMMON_FEATURES, correlations):
+            training, held_out = statistics[fold, True, feature], statistics[fold, False, feature]
+            center, spread = training.mean_value, math.sqrt(training.variance) or 1.0
+            fill, shift = coding.stages[0].fills[feature][fold - 1], (held_out.mean_value - center) / spread
+            report.append((year, feature, fill, center, spread, strength, selected, shift))
     return small_frame(spark, report, schema)
 
 
@@ -139,25 +152,37 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redundant_feature_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide which Naive Bayes features hardly vary or repeat an earlier one."""
+    """Decide which Naive Bayes features hardly vary or repeat an earlier one.
+
+    Returns one row per feature. Naive Bayes takes features to be independent, so a near copy would count twice.
+    """
     schema = "feature string, variance double, max_abs_corr double, decision string"
     return _verdicts(RedundancyFilter(), median_dataset(read_census(spark, data_dir)), schema)
 
 
 def target_correlation_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the SVM's features by their correlation with the label."""
+    """Select the SVM's features by their correlation with the label.
+
+    Returns one row per feature. If none is strong enough the strongest is selected, so there always is one.
+    """
     schema = "feature string, abs_corr double, selected boolean"
     return _verdicts(LabelCorrelationSelector(), common_features(spark, data_dir), schema)
 
 
 def mutual_information_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the tree's 21 best of 30 features by the nearest-neighbour estimate of mutual information."""
+    """Choose the tree's 21 best of 30 features by the nearest-neighbour estimate of mutual information.
+
+    Returns one row per feature. Unlike correlation, this also sees a link that is not monotonic.
+    """
     candidates = TreeFeatures().transform(common_features(spark, data_dir))
     return _verdicts(InformationSelector(), candidates, _INFORMATION_COLUMNS).drop("n_bins")
 
 
 def mutual_information_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the tree's 30 candidate features by mutual information over 32 equal-frequency bins."""
+    """Rank the tree's 30 candidate features by mutual information over 32 equal-frequency bins.
+
+    Returns one row per feature. Equal values share a bin, so the figures are exact and need no noise to break ties.
+    """
     candidates = TreeFeatures().transform(common_features(spark, data_dir))
     return _verdicts(InformationSelector(binned=True), candidates, _INFORMATION_COLUMNS)
 

@@ -1,7 +1,6 @@
 """Labelling the census and preparing training sets from it."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from riskfold.operators.cleaning import without_nonfinite
 from riskfold.operators.frames import with_columns
 from riskfold.operators.statistics import approximate_quantiles, column_statistics, gap_profile
 from riskfold.operators.targets import AUDIT_TARGET, MEDIAN_TARGET, TARGETS, THRESHOLD_TARGET, Target, target_named
-from riskfold.runtime import concurrently, small_frame
+from riskfold.runtime import small_frame
 from riskfold.sources.deliveries import loaded_records, read_delivered_lines
 from riskfold.sources.outputs import OutputFolder
 from riskfold.sources.tables import read_census
@@ -47,28 +46,37 @@ def prepare_dataset(
 
 
 def prepare_median_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the Naive Bayes training set: median target, every leaking column removed, gaps filled with 0."""
+    """Build the Naive Bayes training set: median target, every leaking column removed, gaps filled with 0.
+
+    Of the courses with at least ten entrants, those whose share of withdrawals reaches the exact median are at risk.
+    """
     return prepare_dataset(spark, data_dir, MEDIAN_TARGET.name, "zero", drop_enrolment=True, output_dir=output_dir)
 
 
 def prepare_threshold_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the other models' training set: 20% target, enrolment counts kept, gaps filled with modes."""
+    """Build the other models' training set: 20% target, enrolment counts kept, gaps filled with modes.
+
+    A course is at risk if its withdrawn and suspended students together reach a fifth of its entrants.
+    """
     return prepare_dataset(spark, data_dir, THRESHOLD_TARGET.name, "mode", drop_enrolment=False, output_dir=output_dir)
 
 
 def prepare_audit_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn delivered files into the audit's label and 21 features, reading unusable counts as 0."""
+    """Turn delivered files into the audit's label and 21 features, reading unusable counts as 0.
+
+    Returns one row per loaded line that has entrants. The leaver counts make the label and are no feature.
+    """
     return datasets.audit_dataset(loaded_records(read_delivered_lines(spark, data_dir)), ("file_id", "line_no"))
 
 
 def preparation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether the median training set could replace the 20% one: same rows, features and classes?"""
+    """Check whether the median training set could replace the 20% one: same rows, features and classes?
+
+    Returns a single row. How gaps are filled changes none of the three, so no modes are computed.
+    """
     census = read_census(spark, data_dir)
-    old, new = concurrently(
-        spark,
-        partial(datasets.prepare, census, THRESHOLD_TARGET, "mode", drop_enrolment=False),
-        partial(datasets.prepare, census, MEDIAN_TARGET, "zero", drop_enrolment=True),
-    )
+    old = datasets.prepare(census, THRESHOLD_TARGET, "zero", drop_enrolment=False)
+    new = datasets.prepare(census, MEDIAN_TARGET, "zero", drop_enrolment=True)
     return datasets.compare_datasets(old.rows, new.rows)
 
 
@@ -101,7 +109,11 @@ def median_cutoff_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List why each census column is removed or kept, next to how strongly it follows the 20% label."""
+    """List why each census column is removed or kept, next to how strongly it follows the 20% label.
+
+    Returns one row per column. ``kept_strict`` is for Naive Bayes, ``kept_lenient`` for the other models. A kept
+    column that follows the label closely may be a leak that no rule catches yet.
+    """
     census = without_nonfinite(read_census(spark, data_dir).drop("row_id"))
     columns, numeric = census.columns, numeric_columns(census)
     presence = {name: f"IF({quoted(name)} IS NULL, NULL, 0)" for name in columns if name not in numeric}
@@ -117,7 +129,10 @@ def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the gaps in each numeric census column and find the mode that would fill them."""
+    """Count the gaps in each numeric census column and find the mode that would fill them.
+
+    Returns one row per column. All counts are exact, that of the distinct values too.
+    """
     census = read_census(spark, data_dir).drop("row_id", "co_ies", "co_curso")
     columns = numeric_columns(census)
     names = small_frame(spark, enumerate(columns), "position int, column_name string")

@@ -1,4 +1,7 @@
-"""Samples, folds and class balancing of the records that have a 20% label."""
+"""Samples, folds and class balancing of the records that have a 20% label.
+
+Class counts are exact. Which records are drawn depends on the seed alone, not on row order or partitioning.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +20,10 @@ SAMPLE_SIZE = 30_000
 def balanced_class_sample(
     spark: SparkSession, data_dir: str, rows_per_class: int = SAMPLE_SIZE // 2, seed: int = SEED
 ) -> DataFrame:
-    """Draw equally many high-risk and low-risk records, as far as each class goes, in a shuffled order."""
+    """Draw equally many high-risk and low-risk records, as far as each class goes.
+
+    Returns one row per drawn record. ``draw_order`` numbers them in a random order that mixes the labels.
+    """
     drawn = sampling.stratified_sample(_labels(spark, data_dir), sampling.capped_classes(rows_per_class), seed)
     return sampling.with_draw_order(drawn, seed)
 
@@ -28,18 +34,32 @@ def proportional_sample(spark: SparkSession, data_dir: str, size: int = SAMPLE_S
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, folds: int = sampling.FOLDS, seed: int = SEED) -> DataFrame:
-    """Assign every labelled record to one of the shuffled folds, all with the same class balance."""
+    """Assign every labelled record to one of the shuffled folds, whose sizes differ by at most 1 within a label."""
     return sampling.assign_folds(_labels(spark, data_dir), folds, seed)
 
 
 def calibration_split(spark: SparkSession, data_dir: str, folds: int = sampling.FOLDS, seed: int = SEED) -> DataFrame:
-    """Tell for every labelled record and fold whether it is fitted on, calibrated on or validated on."""
+    """Tell for every labelled record and fold whether it is fitted on, calibrated on or validated on.
+
+    A record is validated in exactly one fold. Each fold sets a fifth of its other records of each label aside to
+    tune the threshold, so that neither the model's own rows nor the validation rows choose it.
+    """
     ranked = sampling.shuffled_rank(_labels(spark, data_dir), seed)
     return sampling.fold_slices(ranked, folds).select("row_id", "fold", "label", "split_name")
 
 
+def holdout_split(
+    spark: SparkSession, data_dir: str, share: float = sampling.HOLDOUT_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Set a ``share`` of each label aside for validation, for when a single model is fitted instead of one per fold."""
+    return sampling.hold_out(sampling.shuffled_rank(_labels(spark, data_dir), seed), share, sampling.VALIDATION)
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each labelled record its class-balancing weight and the tree's fixed weight."""
+    """Give each labelled record its class-balancing weight and the tree's fixed weight.
+
+    Under the first, both classes carry the same total. Under the second, a record at risk counts double.
+    """
     labels = _labels(spark, data_dir)
     sizes = sampling.class_sizes(labels)
     return labels.selectExpr(
@@ -50,14 +70,19 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minority_neighbours(spark: SparkSession, data_dir: str, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Find the most similar minority records of each minority record, with all features scaled to [0, 1]."""
+    """Find the most similar minority records of each minority record, with all features scaled to [0, 1].
+
+    Returns one row per record and ``place``, nearest first. Distances are exact; a few per cent of the neighbours
+    are not the very nearest, which is the price of not comparing all pairs.
+    """
     return Minority.of(_unit_features(spark, data_dir)).neighbours(neighbours).drop("fold")
 
 
 def smote_oversample(spark: SparkSession, data_dir: str, seed: int = SEED, output_dir: str | None = None) -> DataFrame:
     """Make the synthetic records that raise the minority to the majority's size.
 
-    Publishes them as ``synthetic_rows`` and, together with the unchanged originals, as ``balanced_set``.
+    Each lies a random ``gap`` of the way from a minority record to one of its neighbours, in features scaled to
+    [0, 1]. Publishes them as ``synthetic_rows`` and, together with the unchanged originals, as ``balanced_set``.
     """
     output = OutputFolder.for_job(spark, "smote_oversample", output_dir)
     originals = _unit_features(spark, data_dir)

@@ -11,27 +11,45 @@ TREE_MODEL_NAME = "Árvore de Decisão"
 
 
 def tree_pruning(spark: SparkSession, data_dir: str, leaf_price: float = pruning.LEAF_PRICE) -> DataFrame:
-    """Apply the stopping rules and cost-complexity pruning to every stored tree."""
+    """Apply the stopping rules and cost-complexity pruning to every stored tree.
+
+    Returns the nodes that remain, under their old numbers. A split stays only if it has enough rows and gain, and if
+    what lies under it lowers the tree's impurity by more than ``leaf_price`` for each leaf that it adds.
+    """
     return pruning.prune_trees(_nodes(spark, data_dir), leaf_price=leaf_price)
 
 
 def tree_pruning_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for every stored tree the ever smaller subtrees among which a pruning strength chooses."""
+    """List for every stored tree the ever smaller subtrees among which a pruning strength chooses.
+
+    Returns one row per tree and step, from the whole tree down to its root. ``alpha`` is the price per leaf from
+    which that step pays.
+    """
     return pruning.pruning_paths(_nodes(spark, data_dir))
 
 
 def tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the depth, size and leaf purity of every stored tree."""
+    """Measure the depth, size and leaf purity of every stored tree.
+
+    Returns one row per tree, as it was stored. Many pure leaves are the mark of a tree that has memorised its rows.
+    """
     return trees.tree_shapes(_nodes(spark, data_dir))
 
 
 def tree_rules(spark: SparkSession, data_dir: str, max_depth: int = trees.RULE_DEPTH) -> DataFrame:
-    """Export the top levels of every stored tree as readable rules with their support and risk."""
+    """Export the top levels of every stored tree as readable rules with their support and risk.
+
+    Returns one row per path. A path that goes on below the splits of ``max_depth`` is marked ``truncated``.
+    """
     return trees.export_rules(_nodes(spark, data_dir), max_depth)
 
 
 def tree_importance(spark: SparkSession, data_dir: str, limit: int = trees.TOP_FEATURES) -> DataFrame:
-    """List the most important features of every stored tree."""
+    """List the most important features of every stored tree.
+
+    Returns up to ``limit`` rows per tree. A feature's importance is its splits' share of all the impurity that the
+    tree removes.
+    """
     return trees.top_features(_nodes(spark, data_dir), limit)
 
 
@@ -42,7 +60,10 @@ def best_fold_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def importance_across_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how important and how stable each feature is across a run's fold trees."""
+    """Show how important and how stable each feature is across a run's fold trees.
+
+    Returns one row per run and feature that any of its trees gains from. A tree that does not use it counts as 0.
+    """
     return trees.importance_stability(_nodes(spark, data_dir))
 
 

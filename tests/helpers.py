@@ -89,7 +89,7 @@ def published(output_dir: Path, name: str) -> pd.DataFrame | dict:
     if (version / "document.json").exists():
         return json.loads((version / "document.json").read_text(encoding="utf-8"))
     readers = {".csv": pd.read_csv, ".parquet": pd.read_parquet, ".json": lambda path: pd.read_json(path, lines=True)}
-    parts = [readers[path.suffix](path) for path in sorted(version.glob("part-*"))]
+    parts = [readers[path.suffix](path) for path in sorted(version.rglob("part-*"))]
     return pd.concat([part for part in parts if len(part)] or parts[:1], ignore_index=True)
 
 
