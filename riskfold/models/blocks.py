@@ -1,12 +1,14 @@
-"""Training rows packed into NumPy blocks, for the models that MLlib cannot fit.
+"""Training rows packed into NumPy blocks, for the models that MLlib cannot fit, or not for many folds at once.
 
-Such a model is fitted in passes. In each, tasks compute statistics of their blocks for every fold and candidate
-at once, and only those statistics move.
+Such a model is fitted in passes. The rows are packed once into a cached DataFrame with one row per block, so that a
+pass pays for no conversion. In each pass, tasks compute statistics of their blocks for every fold and candidate,
+and only those statistics move.
 """
 
 import itertools
 import math
 import pickle
+import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -39,6 +41,9 @@ _BUFFER_BYTES = 32 << 20
 # Sums with no more values than this, all told, are not worth a shuffle.
 MAX_COLLECTED_VALUES = 1 << 17
 
+_BLOCK = "block binary"
+_SPARSE_VECTOR = "key bigint, size bigint, positions binary, values binary"
+
 _Vectors = Iterable[tuple[int, np.ndarray]]
 
 
@@ -99,11 +104,11 @@ class TrainingBlocks:
             results = {key: finish(key, vector) for key, vector in _sorted_sums(batches)}
             yield pa.record_batch({"results": [pickle.dumps(results)]})
 
-        vectors = self.frame.mapInArrow(mapped, "key bigint, vector binary")
+        vectors = self.frame.mapInArrow(mapped, _SPARSE_VECTOR)
         if self.partitions > MAX_FAN_IN:
-            salt = F.expr(f"pmod(xxhash64(vector), {math.isqrt(self.partitions)})")
+            salt = F.expr(f"pmod(xxhash64(values), {math.isqrt(self.partitions)})")
             salted = vectors.repartition(self.partitions, "key", salt).sortWithinPartitions("key")
-            vectors = salted.mapInArrow(lambda batches: _encode(_sorted_sums(batches)), vectors.schema)
+            vectors = salted.mapInArrow(lambda batches: _encode(_sorted_sums(batches)), _SPARSE_VECTOR)
         by_key = vectors.repartitionById(min(shape[0], self.partitions), F.expr("int(key)")).sortWithinPartitions("key")
         results = by_key.mapInArrow(finished, "results binary").collect()
         return {key: result for row in results for key, result in pickle.loads(row.results).items()}
@@ -115,7 +120,7 @@ class TrainingBlocks:
         def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_pack(block._replace(x=recode(block))) for block in _unpack(batches))
 
-        with cached(self.frame.mapInArrow(convert, self.frame.schema)) as frame:
+        with cached(self.frame.mapInArrow(convert, _BLOCK)) as frame:
             yield replace(self, frame=frame)
 
 
@@ -138,7 +143,9 @@ def training_blocks(
                 yield _pack(Block(fold, *map(np.concatenate, arrays)))
 
     inputs = ("fold", f"{feature_array(columns)} AS x", "tinyint(label) AS label", f"{held_out} AS held_out")
-    with cached(compiled_apart(with_fold(rows)).selectExpr(*inputs).mapInArrow(gather, "block binary")) as frame:
+    packed = compiled_apart(with_fold(rows)).selectExpr(*inputs).mapInArrow(gather, _BLOCK)
+    # Spark shares the cache of equal plans. The tag keeps one fit from releasing the blocks of another.
+    with cached(packed.withColumn("tag", F.lit(uuid.uuid4().hex))) as frame:
         partitions = frame.rdd.getNumPartitions()
         yield TrainingBlocks(frame, partitions, _overviews(frame, partitions, sample_size, seed))
 
@@ -213,22 +220,22 @@ def _buffered_sums(vectors: _Vectors) -> _Vectors:
 
 
 def _encode(vectors: _Vectors) -> Iterator[pa.RecordBatch]:
-    """Only non-zero entries travel: the histogram of a small tree node has few."""
+    """Rows of ``_SPARSE_VECTOR``. Only non-zero entries travel: the histogram of a small tree node has few."""
 
-    def sparse(vector: np.ndarray) -> bytes:
-        present = vector != 0
-        return pickle.dumps((len(vector), np.packbits(present), vector[present]))
+    def sparse(key: int, vector: np.ndarray) -> dict:
+        positions = np.flatnonzero(vector != 0)
+        values = vector[positions].astype(np.float64).tobytes()
+        return {"key": key, "size": len(vector), "positions": positions.astype(np.int32).tobytes(), "values": values}
 
-    for buffer in _buffers(((key, sparse(vector)) for key, vector in vectors), lambda item: len(item[1])):
-        yield pa.record_batch(dict(zip(("key", "vector"), map(list, zip(*buffer, strict=True)), strict=True)))
+    rows = itertools.starmap(sparse, vectors)
+    return map(pa.RecordBatch.from_pylist, _buffers(rows, lambda row: len(row["values"])))
 
 
 def _sorted_sums(batches: Iterator[pa.RecordBatch]) -> _Vectors:
-    rows = (row for batch in batches for row in zip(batch["key"].to_pylist(), batch["vector"].to_pylist(), strict=True))
-    for key, parts in itertools.groupby(rows, lambda row: row[0]):
-        total = None
-        for _, part in parts:
-            size, present, values = pickle.loads(part)
-            total = np.zeros(size, values.dtype) if total is None else total
-            total[np.unpackbits(present, count=size).view(bool)] += values
+    """Sum the consecutive rows of ``_SPARSE_VECTOR`` that share a key."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (key, size), parts in itertools.groupby(rows, lambda row: (row["key"], row["size"])):
+        total = np.zeros(size)
+        for part in parts:
+            np.add.at(total, np.frombuffer(part["positions"], np.int32), np.frombuffer(part["values"]))
         yield key, total

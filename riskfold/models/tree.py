@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.columns import LEAF, feature_columns
 from riskfold.models.routing import Router
-from riskfold.models.tree_growth import Region, TreeSettings, grow_trees, impurity
+from riskfold.models.tree_growth import Bins, Region, TreeSettings, grow_trees, impurity
 from riskfold.operators.pruning import Forest
 from riskfold.operators.sampling import weights_of
 from riskfold.operators.steps import FittedStep, Step
@@ -66,10 +66,10 @@ class DecisionTree(Step):
     def _fit(self, rows: DataFrame) -> TreeModel:
         columns = feature_columns(rows)
         growth = grow_trees(rows, columns, [self.settings], self.held_out, self.seed)
-        folds = zip(growth.roots, growth.split_values, strict=True)
-        return TreeModel([pruned(self._node_table(root, columns, values), self.settings) for root, values in folds])
+        folds = zip(growth.roots, growth.bins, strict=True)
+        return TreeModel([pruned(self._node_table(root, columns, bins), self.settings) for root, bins in folds])
 
-    def _node_table(self, root: Region, columns: Sequence[str], split_values: Sequence) -> list[dict]:
+    def _node_table(self, root: Region, columns: Sequence[str], bins: Bins) -> list[dict]:
         regions = root.nodes(0)
         number_of = {region.path: number for number, region in enumerate(regions)}
         w_0, w_1 = weights_of(self.settings.class_weight, root.counts[:2])
@@ -84,7 +84,7 @@ class DecisionTree(Step):
                     "left_no": number_of[left.path],
                     "right_no": number_of[right.path],
                     "feature": columns[feature],
-                    "split_value": float(split_values[feature][last_bin]),
+                    "split_value": float(bins.limits[last_bin]),
                 }
             weights = {"n_rows": n_0 + n_1, "weight_0": w_0 * n_0, "weight_1": w_1 * n_1}
             purity = float(impurity(self.settings.criterion, w_0 * n_0, w_1 * n_1))

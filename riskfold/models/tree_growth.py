@@ -1,20 +1,27 @@
 """Growing decision trees level by level from histograms, for many folds and settings in the same passes.
 
 MLlib grows one tree per series of passes, to depth 30 at most, and stops neither on a node's row count nor on
-its share of the whole tree's impurity. Here one pass serves a level of every tree. Trees with different settings
-mostly begin with the same splits, so a region of the feature space is counted once for all that contain it.
+its share of the whole tree's impurity. Here one pass serves a level of every tree:
+
+1. each task counts its rows into a histogram for every open node;
+2. Spark shuffles the histograms by node, and the task that sums a node's also chooses its split;
+3. only the chosen splits are collected, and their children become the open nodes.
+
+Trees with different settings mostly begin with the same splits, so a region of the feature space is counted once
+for all that contain it.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from riskfold.models.blocks import CHANNELS, Block, TrainingBlocks, training_blocks
 from riskfold.operators.pruning import LEAF_PRICE, MIN_GAIN, MIN_SPLIT
-from riskfold.operators.sampling import weights_of
+from riskfold.operators.sampling import ClassSizes, weights_of
 from riskfold.runtime import SEED
 
 # Candidate split values per feature are its quantiles in a sample, as in MLlib. Splits are judged on all rows.
@@ -22,9 +29,10 @@ BINS = 128
 
 _SAMPLED_ROWS_PER_BIN = 16
 _REGIONS_PER_PASS = 20_000
+_FEATURE_ORDERS = 1_000
 _NO_GAIN = 1e-12
 
-# A split is (feature, bin); a step adds whether it went left.
+# The steps from a root to a node, each as (feature, last bin on the left, whether it went left).
 _Path = tuple[tuple[int, int, bool], ...]
 
 
@@ -54,13 +62,17 @@ class TreeSettings:
 
 @dataclass
 class Region:
-    """The rows of a fold that a path of splits selects: a node of each of the ``candidates``' trees."""
+    """The rows of a fold that a path of splits selects, with their ``counts`` by channel.
+
+    It may be a node of many candidates' trees. ``hopeful`` lists those that could still split it, and ``children``
+    holds the two halves for each that did.
+    """
 
     fold: int
     path: _Path
     counts: tuple[int, ...]
-    candidates: list[int]
-    children: dict[int, tuple["Region", "Region"]] = field(default_factory=dict)
+    hopeful: list[int]
+    children: dict[int, tuple["Region", ...]] = field(default_factory=dict)
 
     def nodes(self, candidate: int) -> list["Region"]:
         """This region and those below it in one candidate's tree, breadth first."""
@@ -70,12 +82,37 @@ class Region:
         return nodes
 
 
-@dataclass(frozen=True)
-class Growth:
-    """Each fold's root region, and the split value that each of its features' bins ends with."""
+class Bins(NamedTuple):
+    """A fold's bins, numbered through all features: each one's feature, and the greatest value that it takes."""
+
+    features: np.ndarray
+    limits: np.ndarray
+
+    @classmethod
+    def of(cls, sample: np.ndarray) -> "Bins":
+        """A bin for each value of a feature that has few, and bins of equal frequency for the others."""
+        limits = []
+        for values in sample.T:
+            if len(np.unique(values)) >= BINS:
+                values = np.quantile(values, np.arange(1, BINS) / BINS, method="lower")
+            limits.append(np.append(np.unique(values), np.inf))
+        return cls(np.arange(len(limits)).repeat(list(map(len, limits))), np.concatenate(limits))
+
+    def cells(self, block: Block) -> np.ndarray:
+        """Each value of the block as its place in a histogram over bin and channel."""
+        bins = [
+            np.searchsorted(self.features, feature) + np.searchsorted(self.limits[self.features == feature], values)
+            for feature, values in enumerate(block.x.T)
+        ]
+        cells = np.column_stack(bins) * CHANNELS + block.channels[:, None]
+        return cells.astype(np.min_scalar_type(len(self.limits) * CHANNELS))
+
+
+class Growth(NamedTuple):
+    """Each fold's root region and bins."""
 
     roots: list[Region]
-    split_values: list[list[np.ndarray]]
+    bins: list[Bins]
 
 
 def impurity(criterion: str, weight_0: np.ndarray | float, weight_1: np.ndarray | float) -> np.ndarray:
@@ -95,126 +132,120 @@ def grow_trees(
 ) -> Growth:
     """Grow one unpruned tree per fold and candidate. Rows that meet ``held_out`` are only counted."""
     with training_blocks(rows, columns, held_out, BINS * _SAMPLED_ROWS_PER_BIN, seed) as blocks:
-        split_values = {fold: _quantiles(overview.sample) for fold, overview in blocks.folds.items()}
-        everyone = list(range(len(candidates)))
-        roots = [Region(fold, (), overview.counts, everyone) for fold, overview in blocks.folds.items()]
-        splitter = _Splitter(list(candidates), {root.fold: root.counts[:2] for root in roots}, len(columns), seed)
-        with blocks.recoded(lambda block: _cells(block, split_values[block.fold])) as binned:
-            pending = list(roots)
+        splitter = _Splitter(
+            candidates=list(candidates),
+            class_sizes={fold: overview.counts[:2] for fold, overview in blocks.folds.items()},
+            bins={fold: Bins.of(overview.sample) for fold, overview in blocks.folds.items()},
+            orders=np.random.default_rng(seed).random((_FEATURE_ORDERS, len(columns))).argsort().astype(np.int16),
+        )
+        roots = [
+            Region(fold, (), overview.counts, splitter.hopeful(fold, 0, overview.counts, range(len(candidates))))
+            for fold, overview in blocks.folds.items()
+        ]
+        with blocks.recoded(lambda block: splitter.bins[block.fold].cells(block)) as binned:
+            pending = [root for root in roots if root.hopeful]
             while pending:
                 regions, pending = pending[:_REGIONS_PER_PASS], pending[_REGIONS_PER_PASS:]
-                pending += _split_regions(binned, splitter, regions)
-    return Growth(roots, list(split_values.values()))
+                pending += [child for child in _split_regions(binned, splitter, regions) if child.hopeful]
+    return Growth(roots, list(splitter.bins.values()))
 
 
 @dataclass(frozen=True)
 class _Splitter:
-    """Decides the splits of a region for all its candidates. It runs where the region's histogram is summed."""
+    """What tasks need to count the rows of regions and to split them. ``orders`` are random orders of the features."""
 
     candidates: list[TreeSettings]
-    class_sizes: dict[int, tuple[int, int]]
-    n_features: int
-    seed: int
+    class_sizes: dict[int, ClassSizes]
+    bins: dict[int, Bins]
+    orders: np.ndarray
+
+    def histograms(self, block: Block, regions: Sequence[Region]) -> Iterator[tuple[int, np.ndarray]]:
+        """Count a binned block into each region. Paths come sorted, so the rows of a shared beginning are reused."""
+        walked, members, size = (), [np.arange(len(block.x))], len(self.bins[block.fold].limits) * CHANNELS
+        for key, region in enumerate(regions):
+            if region.fold != block.fold:
+                continue
+            while walked[: len(members) - 1] != region.path[: len(members) - 1]:
+                members.pop()
+            for feature, last_bin, goes_left in region.path[len(members) - 1 :]:
+                is_left = block.x[members[-1], feature] < (last_bin + 1) * CHANNELS
+                members.append(members[-1][is_left == goes_left])
+            walked = region.path
+            if len(members[-1]):
+                tried = self._turns(region) < max(map(self._n_tried, region.hopeful))
+                yield key, np.bincount(block.x.take(members[-1], axis=0)[:, tried].ravel("K"), minlength=size)
+
+    def choose(self, region: Region, histogram: np.ndarray) -> list[tuple[list[int], list[tuple]]]:
+        """Each distinct split that is chosen: the candidates that chose it, and the fields of its two regions."""
+        counts, whole = histogram.reshape(-1, CHANNELS).astype(np.int64), np.array(region.counts)
+        # Only a bin that holds a training row can end the left side of a new split.
+        bins = np.flatnonzero(counts[:, 0] + counts[:, 1])
+        features = self.bins[region.fold].features[bins]
+        # Every counted feature holds all of the region's rows once, which the running sum has to shed again.
+        earlier_features = np.cumsum(np.diff(features, prepend=features[0]) > 0)
+        left = counts.cumsum(axis=0)[bins] - earlier_features[:, None] * whole
+        sides = np.array([left, whole - left])
+        smaller_side, turns = (sides[..., 0] + sides[..., 1]).min(axis=0), self._turns(region)[features]
+        gains, choosers = {}, {}
+        for candidate in region.hopeful:
+            settings = self.candidates[candidate]
+            measure = settings.criterion, settings.class_weight
+            if measure not in gains:
+                costs = self._cost(region.fold, settings, sides).sum(axis=0)
+                gains[measure] = self._cost(region.fold, settings, whole) - costs
+            allowed = (smaller_side >= settings.min_leaf) & (turns < self._n_tried(candidate))
+            best = int(np.where(allowed, gains[measure], -1).argmax())
+            if allowed[best] and gains[measure][best] >= max(settings.min_gain, _NO_GAIN):
+                choosers.setdefault(best, []).append(candidate)
 
-    def cost(self, fold: int, settings: TreeSettings, n_0: np.ndarray | int, n_1: np.ndarray | int) -> np.ndarray:
-        """Impurity times share of the fold's weight, for nodes with these class counts."""
-        sizes = self.class_sizes[fold]
-        w_0, w_1 = weights_of(settings.class_weight, sizes)
-        share = (w_0 * n_0 + w_1 * n_1) / (w_0 * sizes[0] + w_1 * sizes[1])
-        return impurity(settings.criterion, w_0 * n_0, w_1 * n_1) * share
+        def half(at: int, side: int) -> tuple:
+            path, own = (*region.path, (int(features[at]), int(bins[at]), side == 0)), tuple(sides[side, at].tolist())
+            return region.fold, path, own, self.hopeful(region.fold, len(path), own, choosers[at])
+
+        return [(candidates, [half(at, 0), half(at, 1)]) for at, candidates in choosers.items()]
 
-    def hopeful(self, region: Region) -> list[int]:
-        """The candidates that could split the region. No split or subtree gains more than its cost."""
-        costs, hopeful, n_rows = {}, [], sum(region.counts[:2])
-        for candidate in region.candidates:
+    def hopeful(self, fold: int, depth: int, counts: tuple[int, ...], candidates: Sequence[int]) -> list[int]:
+        """Those of the candidates that could split such a node. No split or subtree gains more than it costs."""
+        costs, hopeful = {}, []
+        for candidate in candidates:
             settings = self.candidates[candidate]
+            if depth == settings.max_depth or sum(counts[:2]) < max(settings.min_split, 2 * settings.min_leaf):
+                continue
             measure = settings.criterion, settings.class_weight
             if measure not in costs:
-                costs[measure] = self.cost(region.fold, settings, *region.counts[:2])
-            if (
-                len(region.path) != settings.max_depth
-                and n_rows >= max(settings.min_split, 2 * settings.min_leaf)
-                and costs[measure] >= max(settings.min_gain, settings.leaf_price, _NO_GAIN)
-            ):
+                costs[measure] = self._cost(fold, settings, np.array(counts))
+            if costs[measure] >= max(settings.min_gain, settings.leaf_price, _NO_GAIN):
                 hopeful.append(candidate)
         return hopeful
 
-    def choose(self, fold: int, path: _Path, candidates: list[int], histogram: np.ndarray) -> list[tuple]:
-        """The distinct splits chosen, as (feature, bin, counts on the left, the candidates that chose it)."""
-        counts = histogram.reshape(self.n_features, BINS, CHANNELS)
-        # Only a bin that holds a training row can end the left side of a new split.
-        features, bins = np.nonzero(counts[..., 0] + counts[..., 1])
-        whole, left = counts[0].sum(axis=0), counts.cumsum(axis=1)[features, bins]
-        n_0, n_1 = (np.array([left[:, label], whole[label] - left[:, label]]) for label in (0, 1))
-        smaller_side = (n_0 + n_1).min(axis=0)
-        turns = self._turns(path, features[smaller_side > 0])[features]
-        gains, chosen = {}, {}
-        for candidate in candidates:
-            settings = self.candidates[candidate]
-            measure = settings.criterion, settings.class_weight
-            if measure not in gains:
-                gains[measure] = self.cost(fold, settings, *whole[:2]) - self.cost(fold, settings, n_0, n_1).sum(axis=0)
-            allowed = (smaller_side >= settings.min_leaf) & (turns < settings.features_per_split(self.n_features))
-            best = int(np.where(allowed, gains[measure], -1).argmax())
-            if allowed[best] and gains[measure][best] >= max(settings.min_gain, _NO_GAIN):
-                chosen.setdefault(best, []).append(candidate)
-        return [(int(features[at]), int(bins[at]), tuple(left[at].tolist()), choosers) for at, choosers in chosen.items()]
+    def _cost(self, fold: int, settings: TreeSettings, counts: np.ndarray) -> np.ndarray:
+        """Impurity times share of the fold's weight, for nodes whose channel counts run along the last axis."""
+        sizes = self.class_sizes[fold]
+        w_0, w_1 = weights_of(settings.class_weight, sizes)
+        weight_0, weight_1 = w_0 * counts[..., 0], w_1 * counts[..., 1]
+        share = (weight_0 + weight_1) / (w_0 * sizes[0] + w_1 * sizes[1])
+        return impurity(settings.criterion, weight_0, weight_1) * share
 
-    def _turns(self, path: _Path, splittable: np.ndarray) -> np.ndarray:
-        """Each feature's position in the region's random order, in which those that cannot split it come last."""
-        draws = np.random.default_rng([self.seed, *(int(n) for step in path for n in step)]).random(self.n_features)
-        draws[splittable] -= 1
-        return draws.argsort().argsort()
+    def _turns(self, region: Region) -> np.ndarray:
+        """Each feature's position in the region's random order, which is the same for all tasks and candidates."""
+        return self.orders[hash(region.path) % len(self.orders)]
+
+    def _n_tried(self, candidate: int) -> int:
+        return self.candidates[candidate].features_per_split(self.orders.shape[1])
 
 
 def _split_regions(blocks: TrainingBlocks, splitter: _Splitter, regions: list[Region]) -> list[Region]:
     """Make one pass that splits the regions, and return their children."""
-    hopeful = [(region, splitter.hopeful(region)) for region in sorted(regions, key=lambda region: region.path)]
-    regions = [region for region, candidates in hopeful if candidates]
-    if not regions:
-        return []
-    tasks = [(region.fold, region.path, candidates) for region, candidates in hopeful if candidates]
+    regions = sorted(regions, key=lambda region: region.path)
     splits = blocks.reduce_by_key(
-        lambda block: _histograms(block, tasks),
-        lambda key, histogram: splitter.choose(*tasks[key], histogram),
-        shape=(len(tasks), splitter.n_features * BINS * CHANNELS),
+        lambda block: splitter.histograms(block, regions),
+        lambda key, histogram: splitter.choose(regions[key], histogram),
+        shape=(len(regions), max(len(bins.limits) for bins in splitter.bins.values()) * CHANNELS),
     )
     children = []
     for key, region in enumerate(regions):
-        for feature, last_bin, left, candidates in splits[key]:
-            right = tuple(whole - part for whole, part in zip(region.counts, left, strict=True))
-            pair = tuple(
-                Region(region.fold, (*region.path, (feature, last_bin, goes_left)), counts, candidates)
-                for goes_left, counts in ((True, left), (False, right))
-            )
+        for candidates, halves in splits[key]:
+            pair = tuple(Region(*fields) for fields in halves)
             region.children.update(dict.fromkeys(candidates, pair))
             children += pair
     return children
-
-
-def _quantiles(sample: np.ndarray) -> list[np.ndarray]:
-    quantiles = np.quantile(sample, np.arange(1, BINS) / BINS, axis=0, method="lower")
-    return [np.unique(values) for values in quantiles.T]
-
-
-def _cells(block: Block, limits: list[np.ndarray]) -> np.ndarray:
-    """Each value as its place in a histogram over feature, bin and channel."""
-    bins = np.column_stack([BINS * at + np.searchsorted(limits[at], values) for at, values in enumerate(block.x.T)])
-    cells = bins * CHANNELS + block.channels[:, None]
-    return cells.astype(np.min_scalar_type(len(limits) * BINS * CHANNELS))
-
-
-def _histograms(block: Block, tasks: list[tuple]) -> Iterator[tuple[int, np.ndarray]]:
-    """Count the block's rows into each region. Paths come sorted, so the rows of a shared beginning are reused."""
-    walked, members = (), [np.arange(len(block.x))]
-    for key, (fold, path, _) in enumerate(tasks):
-        if fold != block.fold:
-            continue
-        while walked[: len(members) - 1] != path[: len(members) - 1]:
-            members.pop()
-        for feature, last_bin, goes_left in path[len(members) - 1 :]:
-            is_left = block.x[members[-1], feature] < (feature * BINS + last_bin + 1) * CHANNELS
-            members.append(members[-1][is_left == goes_left])
-        walked = path
-        if len(members[-1]):
-            yield key, np.bincount(block.x[members[-1]].ravel(), minlength=block.x.shape[1] * BINS * CHANNELS)

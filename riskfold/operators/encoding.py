@@ -76,7 +76,8 @@ class Vocabulary(FittedStep):
         require_columns(rows, self.sizes, "category encoding")
         if self.table is None:
             types = dict(rows.dtypes)
-            return with_many_columns(rows, {name: position_in(self.texts[name], name, types[name]) for name in self.sizes})
+            positions = {name: position_in(texts, name, types[name]) for name, texts in self.texts.items()}
+            return with_many_columns(rows, positions)
         columns, entries = rows.columns, rows.sparkSession.read.parquet(self.table)
         for position, (name, sizes) in enumerate(self.sizes.items()):
             # Both sides reach the join straight from a shuffle, so adaptive execution splits a frequent value.

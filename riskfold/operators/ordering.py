@@ -49,7 +49,9 @@ def with_next(
     return rows.selectExpr(*columns, f"{following} AS {name}")
 
 
-def with_places(rows: DataFrame, groups: Sequence[str], score: str, tie_breaker: str, shared: bool = False) -> DataFrame:
+def with_places(
+    rows: DataFrame, groups: Sequence[str], score: str, tie_breaker: str, shared: bool = False
+) -> DataFrame:
     """Add each row's ``place`` in its group: from 1 by descending ``score``, nulls last, then by ``tie_breaker``.
 
     ``tie_breaker`` must be unique within a group. With ``shared``, also adds ``shared_place``, the best place among

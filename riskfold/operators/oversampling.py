@@ -31,7 +31,8 @@ class Minority:
     def of(cls, rows: DataFrame, seed: int = SEED) -> "Minority":
         """Single out the minority of ``rows``, which have ``row_id``, ``label`` and features."""
         features = feature_columns(rows)
-        vectors = compiled_apart(with_fold(rows)).selectExpr("fold", "row_id", "label", f"{feature_array(features)} AS x")
+        point = ("fold", "row_id", "label", f"{feature_array(features)} AS x")
+        vectors = compiled_apart(with_fold(rows)).selectExpr(*point)
         shuffle = Shuffle.of(vectors, seed, "oversampling")
         classes = shuffle.sizes
         label = _of_fold([int(positives <= negatives) for negatives, positives in classes])

@@ -64,8 +64,9 @@ def compare_top_two(fold_results: DataFrame) -> DataFrame:
     recalls = hot.join(real.select(*MODEL, "fold", "recall"), top_two, "fold", also_on=["model_name"])
     difference = comparable(f"{of_model(1, 'recall')} - {of_model(2, 'recall')}")
     pairs = aggregate(recalls, ["run_id", "fold"], {"difference": difference}).where("difference IS NOT NULL")
-    rivals = aggregate(top_two, ["run_id"], {"model_a": of_model(1, "model_name"), "model_b": of_model(2, "model_name")})
-    tested = rivals.where("model_b IS NOT NULL").join(signed_rank_test(pairs, hot), "run_id", "left")
+    model_names = {"model_a": of_model(1, "model_name"), "model_b": of_model(2, "model_name")}
+    rivals = aggregate(top_two, ["run_id"], model_names).where("model_b IS NOT NULL")
+    tested = rivals.join(signed_rank_test(pairs, hot), "run_id", "left")
     return tested.fillna({"n_pairs": 0, "n_used": 0, "significant": False})
 
 

@@ -4,7 +4,7 @@ Columns are turned into (position, value) pairs and aggregated by position. The
 however wide the table is, and partial aggregation leaves little to shuffle.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -98,15 +98,6 @@ def exact_quantiles(
     return aggregate(ranked.where(" OR ".join(wanted)), keys, quantiles)
 
 
-def quantile_sketches(
-    rows: DataFrame, columns: Sequence[str], probabilities: Iterable[float], groups: Sequence[str], rank_error: float
-) -> DataFrame:
-    """Per column, the exact count and an array of quantile ``estimates`` whose rank is off by at most ``rank_error``."""
-    estimates = f"percentile_approx(value, {numbers(probabilities)}, {round(2 / rank_error)})"
-    cells = cell_values(rows, columns, groups)
-    return aggregate(cells, [*groups, "position"], {"n_rows": "count(value)", "estimates": estimates})
-
-
 def approximate_quantiles(
     rows: DataFrame,
     columns: Sequence[str],
@@ -114,7 +105,12 @@ def approximate_quantiles(
     groups: Sequence[str] = (),
     rank_error: float = RANK_ERROR,
 ) -> DataFrame:
-    """Like ``exact_quantiles``, but in one pass, from mergeable sketches of a fixed size."""
-    sketches = quantile_sketches(rows, columns, probabilities.values(), groups, rank_error)
+    """Per column, the exact ``n_rows`` and quantiles whose rank is off by at most the share ``rank_error``.
+
+    This takes one pass, and only mergeable sketches of a fixed size are shuffled.
+    """
+    sketch = f"percentile_approx(value, {numbers(probabilities.values())}, {round(2 / rank_error)})"
+    cells = cell_values(rows, columns, groups)
+    sketches = aggregate(cells, [*groups, "position"], {"n_rows": "count(value)", "estimates": sketch})
     estimates = {name: f"estimates[{index}]" for index, name in enumerate(probabilities)}
     return sketches.selectExpr("* EXCEPT (estimates)", *aliased(estimates))

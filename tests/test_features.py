@@ -69,7 +69,8 @@ def test_an_unseen_value_can_fail_the_job(spark, option):
 
 def test_one_hot_slots_run_through_the_columns_in_numeric_order(spark, any_vocabulary_size):
     training, later = frame_of(spark, a=[10, 2], b=[7, 7]), frame_of(spark, a=[2, 10, 3], b=[7, 8, None])
-    assert as_tuples(OneHotCoder(["a", "b"]).fit(training).transform(later)) == [(0, 3, [0, 2]), (1, 3, [1]), (2, 3, [])]
+    sparse = OneHotCoder(["a", "b"]).fit(training).transform(later)
+    assert as_tuples(sparse) == [(0, 3, [0, 2]), (1, 3, [1]), (2, 3, [])]
     dense = OneHotCoder(["a", "b"], dense=True).fit(training).transform(later)
     assert as_tuples(dense) == [(0, 1, 0, 1), (1, 0, 1, 0), (2, 0, 0, 0)]
 

@@ -72,15 +72,15 @@ def test_windows_over_sliced_groups_agree_with_pandas(spark, any_group_size):
 @pytest.mark.parametrize(
     ("name", "pushed", "columns"),
     [
-        ("class_weights", "GreaterThan(qt_ing,0)", "row_id qt_ing qt_sit_trancada qt_sit_desvinculado"),
-        ("trivial_baselines", "EqualTo(split_name,validation)", "prediction_id run_id model_name fold split_name y_true"),
-        ("census_file_validation", "EqualTo(line_no,1)", "file_id line_no received_at raw_line"),
+        ("class_weights", "(qt_ing,0)", "row_id qt_ing qt_sit_trancada qt_sit_desvinculado"),
+        ("trivial_baselines", "(split_name,validation)", "prediction_id run_id model_name fold split_name y_true"),
+        ("census_file_validation", "(line_no,1)", "file_id line_no received_at raw_line"),
     ],
 )
 def test_filters_and_column_choices_reach_the_scan(spark, tiny_data, name, pushed, columns):
     plan = plan_of(JOBS[name](spark, tiny_data))
     schemas = " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan))
-    assert pushed in plan
+    assert pushed in " ".join(re.findall("PushedFilters: .*", plan))
     assert set(re.findall(r"(\w+):", schemas)) == set(columns.split())
 
 
