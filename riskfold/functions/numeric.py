@@ -33,13 +33,6 @@ def total(terms: Sequence[str]) -> str:
     return f"({' + '.join(terms)})" if terms else "0D"
 
 
-def count_at_most(sorted_values: str, value: str, max_size: int) -> str:
-    """How many entries of an ascending array are at most ``value``, found by bisection."""
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(max(max_size, 1).bit_length())))
-    advance = f"IF(get({sorted_values}, seen + stride - 1) <= {value}, seen + stride, seen)"
-    return f"aggregate(array({strides}), 0, (seen, stride) -> {advance})"
-
-
 def quantile_of(sorted_values: str, probability: float) -> str:
     """The linearly interpolated quantile of a non-empty ascending array."""
     position = f"({probability}D * (size({sorted_values}) - 1))"

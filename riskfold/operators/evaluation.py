@@ -4,7 +4,7 @@ Rows have a 0/1 ``label``, a 0/1 ``predicted`` and a ``score`` that is null wher
 a value of the ``identity`` column, if one is named, are copies and count once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +15,25 @@ from riskfold.functions.metrics import CONFUSION, RATES
 from riskfold.functions.sql import aliased, numbers
 from riskfold.operators.frames import aggregate, with_columns, without_copies
 from riskfold.operators.ordering import running_sums, with_next
-from riskfold.operators.skew import HotGroups
+from riskfold.operators.skew import SLICE, HotGroups
 
 ALWAYS_POSITIVE, ALWAYS_MAJORITY = BASELINES = "sempre_positivo", "sempre_majoritario"
 
 _CLASS_COUNTS = {"positives": "count_if(label = 1)", "negatives": "count_if(label = 0)"}
 
+# Sums over a group's distinct scores, given the confusion counts at each and the running ``hits`` and ``flagged`` down
+# to it. Rows without a score sort last, so they reach no running sum that is used.
+_POSITIVES, _NEGATIVES = "IF(score IS NULL, 0, tp + fn)", "IF(score IS NULL, 0, fp + tn)"
+_PRECISION_BEFORE = "coalesce(try_divide(hits - tp - fn, flagged - tp - fp - fn - tn), 1D)"
+_CURVE_TOTALS = {
+    **{cell: f"sum({cell})" for cell in CONFUSION},
+    "positives": f"sum({_POSITIVES})",
+    "negatives": f"sum({_NEGATIVES})",
+    "pairs_won": f"sum({_NEGATIVES} * (hits - (tp + fn) / 2))",
+    "steps": f"sum({_POSITIVES} * (hits / flagged))",
+    "trapezoids": f"sum({_POSITIVES} * (hits / flagged + {_PRECISION_BEFORE}) / 2)",
+}
+
 
 def with_rates(counts: DataFrame) -> DataFrame:
     """Add accuracy, precision, recall and F1 to rows of confusion counts."""
@@ -49,26 +62,16 @@ def evaluate(
     straight lines. Where the areas are undefined they are null and ``unavailable`` says why. Passing the ``hot``
     groups saves a look at rows that are costly to compute.
     """
-    sliced = (HotGroups.find(rows, groups) if hot is None else hot).slicer(rows, "score")
-    scored = without_copies(rows, identity, [*groups, "label", "predicted", "score"])
-    by_score = sliced(aggregate(scored, [*groups, "score"], CONFUSION))
-    # Rows without a score sort last, so they reach no running sum that is used.
-    positives, negatives = "IF(score IS NULL, 0, tp + fn)", "IF(score IS NULL, 0, fp + tn)"
-    points = running_sums(by_score, groups, "score", {"hits": "tp + fn", "flagged": "tp + fp + fn + tn"}, True)
-    precision = "hits / flagged"
-    previous_precision = "coalesce(try_divide(hits - tp - fn, flagged - tp - fp - fn - tn), 1D)"
-    totals = aggregate(
-        points,
-        groups,
-        {
-            **{cell: f"sum({cell})" for cell in CONFUSION},
-            "positives": f"sum({positives})",
-            "negatives": f"sum({negatives})",
-            "pairs_won": f"sum({negatives} * (hits - (tp + fn) / 2))",
-            "steps": f"sum({positives} * ({precision}))",
-            "trapezoids": f"sum({positives} * ({precision} + {previous_precision}) / 2)",
-        },
-    )
+
+    def count(part: DataFrame) -> DataFrame:
+        scored = without_copies(part, identity, [*groups, "label", "predicted", "score"])
+        return aggregate(scored, [*groups, "score"], CONFUSION)
+
+    def add_up(by_score: DataFrame) -> DataFrame:
+        points = running_sums(by_score, groups, "score", {"hits": "tp + fn", "flagged": "tp + fp + fn + tn"}, True)
+        return aggregate(points, groups, _CURVE_TOTALS)
+
+    totals = (HotGroups.find(rows, groups) if hot is None else hot).in_order(rows, "score", count, add_up)
     defined = "positives > 0 AND negatives > 0"
     areas = {
         "n_scored": "positives + negatives",
@@ -80,40 +83,53 @@ def evaluate(
     return totals.selectExpr(*groups, "tp + fp + fn + tn AS n_rows", *CONFUSION, *aliased({**RATES, **areas}))
 
 
-def _curve_points(rows: DataFrame, groups: Sequence[str], identity: str | None) -> DataFrame:
-    """One row per distinct score, with the rows at it and the running ``tp``, ``fp`` and ``point_no`` down to it."""
-    rows = rows.where("score IS NOT NULL")
-    sliced = HotGroups.find(rows, groups).slicer(rows, "score")
-    counts = aggregate(without_copies(rows, identity, [*groups, "label", "score"]), [*groups, "score"], _CLASS_COUNTS)
-    return running_sums(sliced(counts), groups, "score", {"tp": "positives", "fp": "negatives", "point_no": "1"}, True)
-
-
 def roc_curve(rows: DataFrame, groups: Sequence[str], identity: str | None = None) -> DataFrame:
     """The ROC curve of each group that has both labels, from the origin, without redundant points.
 
     A point is redundant if the curve leaves it by the very step by which it arrived.
     """
-    step = "struct(positives, negatives)"
-    points = with_next(_curve_points(rows, groups, identity), groups, "score", "next_step", step, True)
-    corners = points.where(f"tp_total > 0 AND fp_total > 0 AND (point_no = 1 OR NOT ({step} <=> next_step))")
-    numbered = running_sums(corners, groups, "score", {"corner_no": "1"}, True)
+
+    def number_corners(points: DataFrame) -> DataFrame:
+        step = "struct(positives, negatives)"
+        stepped = with_next(points, groups, "score", "next_step", step, descending=True)
+        corners = stepped.where(f"tp_total > 0 AND fp_total > 0 AND (point_no = 1 OR NOT ({step} <=> next_step))")
+        return running_sums(corners, groups, "score", {"corner_no": "1"}, descending=True)
+
     origin = "named_struct('point_no', 0L, 'threshold', double(NULL), 'tp', 0L, 'fp', 0L)"
     point = "struct(corner_no AS point_no, score AS threshold, tp, fp)"
     with_origin = f"inline(IF(corner_no = 1, array({origin}, {point}), array({point})))"
-    return numbered.selectExpr(*groups, with_origin, "tp_total", "fp_total").selectExpr(
-        "* EXCEPT (tp_total, fp_total)", "tp / tp_total AS tpr", "fp / fp_total AS fpr"
+    return (
+        _curve_points(rows, groups, identity, number_corners)
+        .selectExpr(*groups, with_origin, "tp_total", "fp_total")
+        .selectExpr("* EXCEPT (tp_total, fp_total)", "tp / tp_total AS tpr", "fp / fp_total AS fpr")
     )
 
 
 def precision_recall_points(rows: DataFrame, groups: Sequence[str], identity: str | None = None) -> DataFrame:
     """The whole precision-recall curve of each group that has a positive row, from precision 1 and recall 0."""
-    points = _curve_points(rows, groups, identity).where("tp_total > 0")
+    points = _curve_points(rows, groups, identity, lambda points: points.where("tp_total > 0"))
     start = "named_struct('point_no', 0L, 'threshold', double(NULL), 'prec', 1D, 'recall', 0D)"
     point = "struct(point_no, score AS threshold, tp / (tp + fp) AS prec, tp / tp_total AS recall)"
     with_start = f"inline(IF(point_no = 1, array({start}, {point}), array({point})))"
     return points.selectExpr(*groups, with_start, "tp_total / (tp_total + fp_total) AS prevalence")
 
 
+def _curve_points(
+    rows: DataFrame, groups: Sequence[str], identity: str | None, choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``choose`` keeps of the distinct scores, each with its rows and the running ``tp``, ``fp``, ``point_no``."""
+
+    def count(part: DataFrame) -> DataFrame:
+        return aggregate(without_copies(part, identity, [*groups, "label", "score"]), [*groups, "score"], _CLASS_COUNTS)
+
+    def accumulate(by_score: DataFrame) -> DataFrame:
+        sums = {"tp": "positives", "fp": "negatives", "point_no": "1"}
+        return choose(running_sums(by_score, groups, "score", sums, descending=True)).drop(SLICE)
+
+    scored = rows.where("score IS NOT NULL")
+    return HotGroups.find(scored, groups).in_order(scored, "score", count, accumulate)
+
+
 def approximate_roc_auc(
     rows: DataFrame, groups: Sequence[str], identity: str | None = None, max_error: float = 0.005
 ) -> DataFrame:

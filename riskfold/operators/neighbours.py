@@ -1,17 +1,22 @@
 """A nearest-neighbour self-join whose work grows linearly with the rows.
 
-A random sample of the points serves as pivots. Every point is a member of its nearest pivot's cell and looks
-for neighbours in the cells of its few nearest pivots. As pivots follow the density of the data, cells hold
-about the same number of points wherever the data crowds. While the pivots are few they are broadcast; when
-they are too many, finding a point's nearest pivots is the same problem one level up.
+1. A random sample of the points serves as pivots, and every point belongs to the cell of its nearest pivot. As
+   pivots follow the density of the data, cells hold about the same number of points wherever the data crowds.
+2. Each point searches its own cell. The distance to its k-th neighbour there is its *reach*.
+3. It then visits those of the next few cells whose pivot is less than that reach farther off than its own. Most
+   points lie deep enough in their cell to visit one or two.
 
-Distances are exact and every point gets all its neighbours. A few per cent of them are not the very nearest,
+While the pivots are few they are broadcast; when they are too many, finding a point's nearest pivots is the same
+problem one level up.
+
+Distances are exact and every point gets all its neighbours. About one in a hundred is not among the very nearest,
 because the nearer one lay in a cell that was not searched.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,27 +24,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.functions.numeric import uniform_draw
-from riskfold.functions.sql import aliased, double
+from riskfold.functions.sql import double
 from riskfold.operators.batches import fold_masks, to_matrix
-from riskfold.operators.frames import with_columns
 from riskfold.operators.skew import SALT, HotGroups
 from riskfold.runtime import SEED, checkpoint
 
-_FOUND = pa.schema(
-    [
-        ("fold", pa.int32()),
-        ("id", pa.int64()),
-        ("nearest", pa.list_(pa.struct([("distance", pa.float64()), ("id", pa.int64())]))),
-    ]
-)
-_FOUND_DDL = "fold int, id bigint, nearest array<struct<distance: double, id: bigint>>"
+_POINT, _CELL = ["fold", "id"], ["fold", "cell"]
+_NEAREST = "array<struct<distance: double, id: bigint>>"
 # Distances held at a time: few enough to stay in the processor's cache.
 _DISTANCES_PER_CHUNK = 1 << 16
 
+# For each visitor, the distances to and ids of its nearest members. An infinite distance marks an unused place.
+_Finder = Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class NeighbourSearch:
-    """Trades time for recall. A point searches ``probes_per_doubling`` more cells whenever their number doubles."""
+    """Trades time for recall. A point may visit ``probes_per_doubling`` more cells whenever their number doubles."""
 
     cell_size: int = 400
     probes_per_doubling: float = 1.2
@@ -54,123 +55,124 @@ class NeighbourSearch:
         """
         # Every cell holds its own pivot, so k + 1 cells hold at least k other points.
         probes = max(k + 1, round(self.probes_per_doubling * math.log2(1 + n_points / self.cell_size)))
-        points = points.selectExpr("*", f"{uniform_draw('pivots', self.seed, 'fold', 'id')} AS draw")
         shares = [1 / self.cell_size]
         while n_points * shares[-1] > self.max_broadcast_pivots:
             shares.append(shares[-1] / self.cell_size)
         routed = self._route_by_broadcast(points, shares.pop(), probes)
         for share in reversed(shares):
-            found = self._search_cells(routed, share, probes)
-            routed = points.join(found.selectExpr("fold", "id", "nearest.id AS cells"), ["fold", "id"])
-        return self._search_cells(routed, 1.0, k)
+            routed = points.join(self._route_by_search(routed, share, probes), _POINT)
+        find = partial(_nearest_others, count=k)
+        residents = _at_home(routed, reach="IF(wanted, double('inf'), 0D)")
+        at_home = residents.groupBy(*_CELL).applyInArrow(
+            lambda cell: _with_nearest(cell, cell, find), _with_no_nearest(residents).schema
+        )
+        return _look_further(at_home, "true", find, k)
+
+    def _is_pivot(self, share: float) -> str:
+        return f"{uniform_draw('pivots', self.seed, *_POINT)} < {double(share)}"
 
     def _route_by_broadcast(self, points: DataFrame, share: float, probes: int) -> DataFrame:
-        """Add ``cells``: the nearest of the pivots that make up ``share`` of the points."""
-        place = "row_number() OVER (PARTITION BY fold ORDER BY draw) AS place"
-        sample = points.where(f"draw < {double(share)}").selectExpr("fold", "id", "x", place)
-        table = sample.where(f"place <= {self.max_broadcast_pivots}").toArrow().sort_by("id")
+        """Add ``cells``: the nearest of the pivots that make up ``share`` of the points, which are few."""
+        place = "row_number() OVER (PARTITION BY fold ORDER BY xxhash64(id)) AS place"
+        sample = points.where(self._is_pivot(share)).selectExpr(*_POINT, "x", place)
+        table = sample.where(f"place <= {self.max_broadcast_pivots}").toArrow()
         by_fold = {fold: table.filter(mask) for fold, mask in fold_masks(table["fold"])}
-        pivots = points.sparkSession.sparkContext.broadcast(
-            {fold: (own["id"].to_numpy(), to_matrix(own["x"])) for fold, own in by_fold.items()}
-        )
+        pivots = points.sparkSession.sparkContext.broadcast(by_fold)
 
         def cells(folds: pa.Array, ids: pa.Array, vectors: pa.Array) -> pa.Array:
+            distances, found = np.full((len(ids), probes), np.inf), np.zeros((len(ids), probes), np.int64)
             # A fold too small to have drawn a pivot is one cell.
-            chosen, matrix = np.zeros((len(ids), probes), np.int64), to_matrix(vectors)
+            distances[:, 0] = 0
             for fold, mask in fold_masks(folds):
                 if fold in pivots.value:
-                    found, _ = _nearest_pivots(ids.to_numpy()[mask], matrix[mask], *pivots.value[fold], probes)
-                    chosen[mask] = np.pad(found, ((0, 0), (0, probes - found.shape[1])), "edge")
-            return _as_lists(pa.array(chosen.ravel()), len(ids))
-
-        return points.withColumn("cells", F.array_distinct(F.arrow_udf(cells, "array<bigint>")("fold", "id", "x")))
-
-    def _search_cells(self, routed: DataFrame, share: float, count: int) -> DataFrame:
-        """Each point's nearest among the ``share`` of points with the lowest draws, searched cell by cell."""
-        among_pivots = share < 1
-        roles = {"asks": f"wanted OR {among_pivots}", "member": f"probe = 0 AND draw < {double(share)}"}
-        probes = checkpoint(routed).selectExpr("*", "posexplode(cells) AS (probe, cell)")
-        visits = probes.selectExpr("fold", "cell", "id", "x", *aliased(roles)).where("asks OR member")
-        cell, crowded = ["fold", "cell"], HotGroups.find(visits, ["fold", "cell"])
-        if crowded:
-            # A cell has few members but may have any number of visitors: deal out those, and repeat these.
-            visitors = crowded.salted(with_columns(visits.where("asks"), {"member": "false"}), "id")
-            members = crowded.repeated(with_columns(visits.where("member"), {"asks": "false"}))
-            cell, visits = [*cell, SALT], visitors.unionByName(members)
-        found = visits.groupBy(*cell).applyInArrow(lambda rows: _search_cell(rows, count, among_pivots), _FOUND_DDL)
-        by_point = found.repartition("fold", "id").sortWithinPartitions("id", "fold", F.expr("get(nearest, 0).id"))
-        return by_point.mapInArrow(lambda batches: _merge_finds(batches, count), _FOUND_DDL)
-
-
-def _search_cell(cell: pa.Table, count: int, among_pivots: bool) -> pa.Table:
-    ids, matrix = cell["id"].to_numpy(), to_matrix(cell["x"])
-    asking, members = (np.flatnonzero(cell[name].to_numpy()) for name in ("asks", "member"))
-    if not len(asking) or not len(members):
-        return _FOUND.empty_table()
-    members = members[np.argsort(ids[members])]
-    if among_pivots:
-        found, distances = _nearest_pivots(ids[asking], matrix[asking], ids[members], matrix[members], count)
-        keep = np.ones(found.shape, bool)
-    else:
-        positions, distances = _closest(matrix[asking], matrix[members], count + 1)
-        found = ids[members][positions]
-        others = found != ids[asking, None]
-        keep = others & (others.cumsum(axis=1) <= count)
-    return _found(cell["fold"].take(asking), ids[asking], keep.sum(axis=1), distances[keep], found[keep])
+                    own = pa.table({"id": ids, "x": vectors}).filter(mask)
+                    near, pivot_ids = _nearest_pivots(own, pivots.value[fold], probes)
+                    distances[mask, : near.shape[1]], found[mask, : near.shape[1]] = near, pivot_ids
+            return _as_nearest(distances, found, np.isfinite(distances))
 
+        # Declared so that the optimiser evaluates it once, instead of copying it into every use of the cells.
+        return points.withColumn("cells", F.arrow_udf(cells, _NEAREST).asNondeterministic()(*_POINT, "x"))
 
-def _merge_finds(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    """Reduce the consecutive rows of each point, one per cell that it searched, to its ``count`` nearest."""
-    unfinished = _FOUND.empty_table()
-    for batch in batches:
-        finds = pa.concat_tables([unfinished, pa.table(batch).cast(_FOUND)])
-        last_point = _first_rows(finds)[-1]
-        yield from _nearest_of(finds[:last_point], count).to_batches()
-        unfinished = finds[last_point:]
-    yield from _nearest_of(unfinished, count).to_batches()
+    def _route_by_search(self, routed: DataFrame, share: float, probes: int) -> DataFrame:
+        """Each point's ``cells`` among more pivots than can be broadcast, found through its cells one level up."""
+        find, is_pivot = partial(_nearest_pivots, count=probes), self._is_pivot(share)
+        residents = checkpoint(_at_home(routed, reach="double('inf')"))
+        at_home = _visit(residents, residents.where(is_pivot), find, residents.columns)
+        return _look_further(at_home, is_pivot, find, probes).withColumnRenamed("nearest", "cells")
 
 
-def _first_rows(finds: pa.Table) -> np.ndarray:
-    folds, ids = finds["fold"].to_numpy(), finds["id"].to_numpy()
-    return np.flatnonzero(np.append(True, (folds[1:] != folds[:-1]) | (ids[1:] != ids[:-1])))
+def _at_home(routed: DataFrame, reach: str) -> DataFrame:
+    return routed.selectExpr(*_POINT, "x", "cells", "cells[0].id AS cell", f"{reach} AS reach")
 
 
-def _nearest_of(finds: pa.Table, count: int) -> pa.Table:
-    if not len(finds):
-        return finds
-    firsts, lists = _first_rows(finds), finds["nearest"].combine_chunks()
-    distances, neighbours = (column.to_numpy() for column in lists.flatten().flatten())
-    sizes = np.add.reduceat(lists.value_lengths().to_numpy(), firsts)
-    padded = np.full((len(sizes), sizes.max()), np.inf)
-    padded[np.arange(sizes.max()) < sizes[:, None]] = distances
-    order = padded.argsort(axis=1, kind="stable")[:, :count]
-    chosen = (order + (sizes.cumsum() - sizes)[:, None])[order < sizes[:, None]]
-    points = finds.take(firsts)
-    return _found(points["fold"], points["id"], np.minimum(sizes, count), distances[chosen], neighbours[chosen])
+def _with_no_nearest(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"cast(NULL AS {_NEAREST}) AS nearest")
 
 
-def _found(folds: pa.Array, ids: pa.Array, sizes: np.ndarray, distances: np.ndarray, others: np.ndarray) -> pa.Table:
-    pairs = pa.StructArray.from_arrays([distances, others], ["distance", "id"])
-    return pa.table([folds, ids, pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), pairs)], schema=_FOUND)
+def _look_further(at_home: DataFrame, is_member: str, find: _Finder, count: int) -> DataFrame:
+    """Send points that have searched their own cell to the others within their reach, and merge what they find."""
+    at_home = checkpoint(at_home)
+    reach = f"IF(size(nearest) < {count}, reach, array_max(nearest.distance)) AS reach"
+    visitors = (
+        at_home.selectExpr(*_POINT, "x", reach, "cells[0] AS home", "explode(cells) AS other")
+        .where("other.id != home.id AND other.distance - home.distance < reach")
+        .selectExpr(*_POINT, "x", "reach", "other.id AS cell")
+    )
+    abroad = _visit(visitors, at_home.where(is_member), find, _POINT)
+    finds = at_home.select(*abroad.columns).unionByName(abroad).where("size(nearest) > 0")
+    by_point = finds.repartition(*_POINT).sortWithinPartitions("id", "fold", F.expr("nearest[0].id"))
+    return by_point.mapInArrow(lambda batches: _merge_finds(batches, count), abroad.schema)
 
 
-def _nearest_pivots(
-    ids: np.ndarray, points: np.ndarray, pivot_ids: np.ndarray, pivots: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of, and distances to, each point's nearest distinct pivots.
+def _visit(visitors: DataFrame, members: DataFrame, find: _Finder, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns of each visitor, and the ``nearest`` members of its cell that lie within its reach.
 
-    A crowd of identical points yields many identical pivots. Points are dealt out among half of those by their id,
-    which splits the crowd into cells of about the usual size, but not the cell of a chance pair of twins.
+    A cell has few members but may have any number of visitors: those are dealt out, and these repeated.
+    """
+    crowded = HotGroups.find(visitors, _CELL)
+    guests = crowded.salted(visitors, "id").groupBy(*_CELL, SALT)
+    hosts = crowded.repeated(members.select(*_CELL, "id", "x")).groupBy(*_CELL, SALT)
+    return guests.cogroup(hosts).applyInArrow(
+        lambda visiting, resident: _with_nearest(visiting, resident, find).select([*keep, "nearest"]),
+        _with_no_nearest(visitors.select(*keep)).schema,
+    )
+
+
+def _with_nearest(visitors: pa.Table, members: pa.Table, find: _Finder) -> pa.Table:
+    reach = visitors["reach"].to_numpy()
+    searching = reach > 0
+    distances, found = np.empty((len(visitors), 0)), np.empty((len(visitors), 0), np.int64)
+    if searching.any() and len(members):
+        near, ids = find(visitors.filter(searching), members.sort_by("id"))
+        shape = len(visitors), near.shape[1]
+        distances, found = np.full(shape, np.inf), np.zeros(shape, np.int64)
+        distances[searching], found[searching] = near, ids
+    return visitors.append_column("nearest", _as_nearest(distances, found, distances < reach[:, None]))
+
+
+def _nearest_others(points: pa.Table, members: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
+    distances, positions = _closest(to_matrix(points["x"]), to_matrix(members["x"]), count + 1)
+    found = members["id"].to_numpy()[positions]
+    others = found != points["id"].to_numpy()[:, None]
+    return np.where(others & (others.cumsum(axis=1) <= count), distances, np.inf), found
+
+
+def _nearest_pivots(points: pa.Table, pivots: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """A crowd of identical points yields many identical pivots, of which a point gets only one.
+
+    Points are dealt out among half of those by their id, which splits the crowd into cells of about the usual size,
+    but not the cell of a chance pair of twins.
     """
-    distinct, which, copies = np.unique(pivots, axis=0, return_inverse=True, return_counts=True)
-    positions, distances = _closest(points, distinct, count)
-    scrambled = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64)
-    dealt = (copies.cumsum() - copies)[positions] + scrambled[:, None] % np.maximum(copies // 2, 1)[positions]
-    return pivot_ids[np.argsort(which, kind="stable")][dealt], distances
+    distinct, which, copies = np.unique(to_matrix(pivots["x"]), axis=0, return_inverse=True, return_counts=True)
+    distances, positions = _closest(to_matrix(points["x"]), distinct, count)
+    scrambled = points["id"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    turns = scrambled.astype(np.int64)[:, None] % np.maximum(copies // 2, 1)[positions]
+    ids_by_vector = pivots["id"].to_numpy()[np.argsort(which, kind="stable")]
+    return distances, ids_by_vector[(copies.cumsum() - copies)[positions] + turns]
 
 
 def _closest(points: np.ndarray, members: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of, and exact distances to, each point's ``count`` closest members, closest first."""
+    """Exact distances to, and positions of, each point's ``count`` closest members, closest first."""
     count, center = min(count, len(members)), members.mean(axis=0)
     centered = members - center
     # Squared distance less the point's own squared length, which orders the members just the same.
@@ -183,9 +185,37 @@ def _closest(points: np.ndarray, members: np.ndarray, count: int) -> tuple[np.nd
         for place in range(count):
             positions[start : start + chunk, place] = best = order.argmin(axis=1)
             order[np.arange(len(order)), best] = np.inf
-    distances = np.column_stack([np.linalg.norm(points - members[column], axis=1) for column in positions.T])
-    return positions, distances
+    return np.column_stack([np.linalg.norm(points - members[column], axis=1) for column in positions.T]), positions
+
+
+def _merge_finds(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """Reduce the consecutive rows of each point, one per cell in which it found any, to its ``count`` nearest."""
+    unfinished = []
+    for batch in batches:
+        finds = pa.concat_batches([*unfinished, batch])
+        last_point = _first_rows(finds)[-1]
+        if last_point:
+            yield _nearest_of(finds[:last_point], count)
+        unfinished = [finds[last_point:]]
+    yield from (_nearest_of(finds, count) for finds in unfinished)
+
+
+def _first_rows(finds: pa.RecordBatch) -> np.ndarray:
+    folds, ids = finds["fold"].to_numpy(), finds["id"].to_numpy()
+    return np.flatnonzero(np.append(True, (folds[1:] != folds[:-1]) | (ids[1:] != ids[:-1])))
+
+
+def _nearest_of(finds: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    firsts = _first_rows(finds)
+    sizes = np.add.reduceat(finds["nearest"].value_lengths().to_numpy(), firsts)
+    filled = np.arange(sizes.max()) < sizes[:, None]
+    distances, found = np.full(filled.shape, np.inf), np.zeros(filled.shape, np.int64)
+    distances[filled], found[filled] = (column.to_numpy() for column in finds["nearest"].flatten().flatten())
+    order = distances.argsort(axis=1, kind="stable")[:, :count]
+    nearest = _as_nearest(*(np.take_along_axis(table, order, axis=1) for table in (distances, found, filled)))
+    return finds.select(_POINT).take(firsts).append_column("nearest", nearest)
 
 
-def _as_lists(values: pa.Array, n_lists: int) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(n_lists + 1) * (len(values) // n_lists), values)
+def _as_nearest(distances: np.ndarray, ids: np.ndarray, keep: np.ndarray) -> pa.Array:
+    pairs = pa.StructArray.from_arrays([distances[keep], ids[keep]], ["distance", "id"])
+    return pa.ListArray.from_arrays(np.append(0, keep.sum(axis=1).cumsum()), pairs)

@@ -15,10 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.functions.numeric import count_at_most
 from riskfold.functions.sql import aliased, double, names
-from riskfold.operators.frames import aggregate
-from riskfold.runtime import SEED, small_frame
+from riskfold.operators.frames import aggregate, with_costly_columns
+from riskfold.runtime import SEED, checkpoint, small_frame
 
 SLICE, SALT = "_slice", "_salt"
 SLICE_ROWS_SETTING = "spark.riskfold.sliceRows"
@@ -109,10 +108,26 @@ class HotGroups:
         sampled = aggregate(picked, ["_group"], {"_limits": f"sort_array(collect_set({value}))"})
         fixed = sampled.collect()
         limits = F.broadcast(small_frame(rows.sparkSession, fixed, sampled.schema))
-        number = count_at_most("_limits", value, max((len(row._limits) for row in fixed), default=0))
-        return lambda frame: self._look_up(frame, limits, "left").selectExpr(
-            "* EXCEPT (_limits)", f"CASE WHEN _limits IS NOT NULL THEN {number} END AS {SLICE}"
-        )
+        most = max((len(row._limits) for row in fixed), default=0)
+        return lambda frame: _with_slice(self._look_up(frame, limits, "left"), value, most)
+
+    def in_order(
+        self,
+        rows: DataFrame,
+        value: str,
+        count: Callable[[DataFrame], DataFrame],
+        finish: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """``count`` the rows by group and ``value``, then ``finish`` each group by going through its counts in order.
+
+        Small groups are shuffled once, and all the rest happens where they land. Hot groups are counted on the map
+        side and then sliced.
+        """
+        of_small_groups = finish(count(self.other_rows(rows).repartition(*self.groups)))
+        if not self:
+            return of_small_groups
+        counts = checkpoint(count(self.hot_rows(rows)))
+        return of_small_groups.unionByName(finish(self.slicer(counts, value)(counts)))
 
     def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
         if not self:
@@ -128,5 +143,18 @@ def slice_hot_groups(rows: DataFrame, groups: Sequence[str], value: str) -> Data
     return HotGroups.find(rows, groups).slicer(rows, value)(rows)
 
 
+def _with_slice(rows: DataFrame, value: str, max_limits: int) -> DataFrame:
+    """Replace the ascending ``_limits`` by how many of them are at most ``value``.
+
+    This is a bisection with one projection per step. Generated code reads the limits where they were broadcast to,
+    while a higher-order function would have them copied into every row.
+    """
+    rows = rows.selectExpr("*", "IF(_limits IS NULL, NULL, 0) AS _below")
+    for stride in (1 << bit for bit in reversed(range(max_limits.bit_length()))):
+        step = f"IF(get(_limits, _below + {stride - 1}) <= {value}, {stride}, 0)"
+        rows = rows.selectExpr("* EXCEPT (_below)", f"_below + {step} AS _below")
+    return with_costly_columns(rows.drop("_limits"), {SLICE: "_below"}).drop("_below")
+
+
 def _group_hash(groups: Sequence[str]) -> str:
     return f"xxhash64({names(groups)}) AS _group"

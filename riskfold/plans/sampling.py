@@ -72,8 +72,8 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def minority_neighbours(spark: SparkSession, data_dir: str, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Find the most similar minority records of each minority record, with all features scaled to [0, 1].
 
-    Returns one row per record and ``place``, nearest first. Distances are exact; a few per cent of the neighbours
-    are not the very nearest, which is the price of not comparing all pairs.
+    Returns one row per record and ``place``, nearest first. Distances are exact; about one neighbour in a
+    hundred is not among the very nearest, which is the price of not comparing all pairs.
     """
     return Minority.of(_unit_features(spark, data_dir)).neighbours(neighbours).drop("fold")
 

@@ -20,11 +20,16 @@ from riskfold.sql_definitions import sql_definition
 
 def defined_result(name: str, data_dir: str | Path) -> pa.Table:
     """What a job's SQL definition gives on the tables in a folder."""
+    return sql_result(sql_definition(name), data_dir)
+
+
+def sql_result(query: str, data_dir: str | Path) -> pa.Table:
+    """What DuckDB makes of a query over the tables in a folder."""
     with duckdb.connect() as connection:
         for path in (Path(data_dir) / f"{table}.parquet" for table in SCHEMAS):
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-        return pa.table(connection.sql(sql_definition(name)))
+        return pa.table(connection.sql(query))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -110,5 +115,5 @@ def _sorted_rows(table: pa.Table) -> list[dict]:
 
 def _same(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-9)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-9) or (math.isnan(a) and math.isnan(b))
     return a == b
