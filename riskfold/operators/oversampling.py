@@ -16,6 +16,8 @@ from riskfold.runtime import SEED, checkpoint
 
 NEIGHBOURS = 5
 
+_POINT = ["fold", "id"]
+
 
 @dataclass(frozen=True)
 class Minority:
@@ -52,31 +54,33 @@ class Minority:
     def synthetic_rows(self, k: int = NEIGHBOURS) -> DataFrame:
         """The rows that would make the classes equal, each somewhere between a minority row and a neighbour of it.
 
-        Minority rows take turns as the base, in their random order; only those that get a turn are searched for.
+        Base, neighbour and gap are drawn from the row's number. Only the rows drawn as a base are searched for.
         """
-        shortfall = _of_fold(self.shortfalls)
-        points = self.points.selectExpr("fold", "id", "x", f"id <= {shortfall} AS wanted")
-        found = NeighbourSearch(seed=self.seed).nearest(points, max(self.sizes), k)
-        turns = (
+        base, neighbour, gap = (
+            uniform_draw(purpose, self.seed, "fold", "synthetic_no") for purpose in ("base", "neighbour", "gap")
+        )
+        orders = (
             self.points.sparkSession.range(1, max(self.shortfalls) + 1)
             .selectExpr("id AS synthetic_no", f"explode(sequence(1, {len(self.sizes)})) AS fold")
-            .where(f"synthetic_no <= {shortfall}")
-            .selectExpr("*", f"(synthetic_no - 1) % greatest({_of_fold(self.sizes)}, 1) + 1 AS id")
+            .where(f"synthetic_no <= {_of_fold(self.shortfalls)}")
+            .selectExpr("*", f"floor({base} * {_of_fold(self.sizes)}) + 1 AS id")
         )
-        pick, gap = (uniform_draw(purpose, self.seed, "fold", "synthetic_no") for purpose in ("neighbour", "gap"))
-        based = turns.join(found, ["fold", "id"]).join(self.points, ["fold", "id"])
+        bases = orders.select(*_POINT).distinct().selectExpr("*", "true AS drawn")
+        points = self.points.join(bases, _POINT, "left").selectExpr(*_POINT, "x", "drawn IS NOT NULL AS wanted")
+        found = NeighbourSearch(seed=self.seed).nearest(points, max(self.sizes), k)
+        based = orders.join(found, _POINT).join(self.points, _POINT)
         drawn = based.selectExpr(
             "fold",
             "synthetic_no",
             "row_id AS base_row_id",
             "x AS base",
-            f"get(nearest, int({pick} * size(nearest))).id AS id",
+            f"get(nearest, int({neighbour} * size(nearest))).id AS id",
             f"{gap} AS gap",
         )
         values = {
             name: f"get(base, {at}) + gap * (get(x, {at}) - get(base, {at}))" for at, name in enumerate(self.features)
         }
-        return with_many_columns(drawn.join(self.points, ["fold", "id"]), values).selectExpr(
+        return with_many_columns(drawn.join(self.points, _POINT), values).selectExpr(
             "fold", "synthetic_no", "base_row_id", "row_id AS neighbour_row_id", "label", "gap", *map(quoted, values)
         )
 

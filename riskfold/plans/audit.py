@@ -40,7 +40,7 @@ def model_comparison_table(
 
 
 def fold_box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the box-plot figures of each metric, and of the threshold, across a model's folds.
+    """Show how widely each metric, and the threshold, scatter over a model's folds.
 
     Returns one row per run, model and metric, with exact quartiles, the whiskers and the number of outlying folds.
     """
@@ -48,7 +48,7 @@ def fold_box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sanity_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flag folds with implausible counts, always-positive behaviour, extreme thresholds or inflated metrics.
+    """Catch fold results that contradict themselves or only look good because nearly everything was flagged.
 
     Returns one row per fold. A model passes only if none of its folds is flagged. Publishes the verdicts, with each
     check and the confusion counts as fields, as the JSON lines ``sanity``.
@@ -67,7 +67,7 @@ def guessing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def implied_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the confusion counts of the folds that published only rates.
+    """Work back from recall and precision to the counts, where a fold did not report those.
 
     Returns one row per such fold. An ``implied_accuracy`` far from the published one shows rates that cannot all hold.
     """
@@ -77,7 +77,7 @@ def implied_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_confusion_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each model's mean confusion matrix and flag missed cases and false alarms.
+    """Describe the errors of a model's typical fold: does it miss cases, raise false alarms, or neither?
 
     Returns one row per run and real model, over those of its folds that published all four counts.
     """
@@ -85,7 +85,7 @@ def mean_confusion_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audited_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rank each run's models and baselines by the recall-heavy composite score.
+    """Order everything that a run tried, guessing included, by a score in which recall counts most.
 
     Returns one row per run and model, with how steady its threshold was and whether it passed the sanity checks.
     Publishes ``comparison`` and ``ranking``.
@@ -96,7 +96,7 @@ def audited_ranking(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def final_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Recompute each model's rates from its confusion counts, flag contradictions and rank by equal weights.
+    """Hold each model's published rates against its own confusion counts, then rank with all metrics alike.
 
     Returns one row per run and real model. Publishes ``validated_metrics``, ``validated_ranking`` and a ``manifest``
     that says where they are.
@@ -115,15 +115,16 @@ def final_validation(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def wilcoxon_top_two(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether each run's two best models differ in recall, by the paired signed-rank test over folds.
+    """Ask whether the winner of a run really has another recall than the runner-up, fold against fold.
 
-    Returns one row per run that has two real models. Unless it is ``significant``, the winner may be a matter of luck.
+    Returns Wilcoxon's signed-rank test for each run that has two real models. Unless it is ``significant``, the
+    winner may be a matter of luck.
     """
     return compare_top_two(read_fold_results(spark, data_dir))
 
 
 def metric_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each run's models on every single rate and name the best.
+    """Place a run's models on accuracy, precision, recall and F1 separately.
 
     Returns one row per run, real model and rate, for readers who weigh the rates otherwise than the composite does.
     """
@@ -131,7 +132,7 @@ def metric_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_trial_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each Naive Bayes variant's best setting, and the overall winner, from every run's search log.
+    """Go through the logs of past Naive Bayes searches for the settings that should have won.
 
     Returns one row per run and variant of which at least one trial succeeded.
     """

@@ -20,7 +20,7 @@ _CURVES = "roc_curves"
 
 
 def fold_confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the confusion matrix, accuracy, precision, recall and F1 of every run, model and fold.
+    """Count each fold's hits, misses and false alarms, and derive the four rates from them.
 
     Counts the run's own decisions on its validation rows. A rate whose denominator is 0 is 0.
     """
@@ -37,7 +37,7 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each fold's exact ROC and precision-recall areas, with the reason where they are undefined.
+    """Measure the exact areas under each fold's ROC and precision-recall curves, or say why there are none.
 
     Returns one row per run, model and fold, over its validation rows with a finite score. The areas judge how a
     model orders the records, whatever its threshold.
@@ -47,7 +47,7 @@ def fold_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each model's whole precision-recall curve over its pooled folds, with the prevalence as baseline.
+    """Trace what each gain in a model's recall costs in precision, over all its folds together.
 
     Returns one row per run, model and distinct score, numbered from the highest down, after a starting point 0.
     """
@@ -86,7 +86,7 @@ def roc_auc_approx(spark: SparkSession, data_dir: str, max_error: float = 0.005)
 
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how well each model works for each institution, over all recent runs.
+    """Break the models' validation results down by institution.
 
     Returns one row per model name and institution. A model that does well overall may still fail some of them.
     """
@@ -100,7 +100,7 @@ def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trivial_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute what always guessing "at risk", or the majority, would score on each model's folds.
+    """Set the bar for each fold: the figures of always guessing "at risk", and of guessing the majority.
 
     Returns two rows per run, model and fold. A model that does not beat them has learned nothing.
     """
@@ -108,7 +108,7 @@ def trivial_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each fold's threshold by Youden's J, refusing any that flags far more records than are at risk.
+    """Set the score from which a fold raises an alert: best by Youden's J, but without flooding anyone.
 
     Returns one row per run, model and fold with scored calibration rows. Of 81 candidates from 0.2 to 0.8, those
     that flag more than one and a half times the share at risk are out. If all are, the threshold falls back to 0.5.
@@ -117,7 +117,7 @@ def threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unguarded_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the threshold that blindly maximises each fold's F1, and show where it would flag too many records.
+    """Show what tuning thresholds for F1 alone would do.
 
     Returns one row per run, model and fold with scored calibration rows. F1 often peaks where nearly everything is
     flagged, which is why ``threshold_tuning`` has its guard.
@@ -126,7 +126,7 @@ def unguarded_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrated_fold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide each fold's validation records at the threshold tuned on its calibration records, and measure that.
+    """Measure how past runs would have done on their validation rows with properly tuned thresholds.
 
     Returns one row per run, model and fold. ``n_changed`` counts the records that the run itself decided otherwise.
     """
@@ -154,7 +154,7 @@ def margin_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_fold_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verify that each model scored every record once out of fold, and never calibrated on what it validated.
+    """Look for flaws in how past runs split their records.
 
     Returns one row per run and model, with the records validated twice, never or after calibrating on them. The
     figures of a model that is not ``clean`` are too good or incomplete.

@@ -42,7 +42,7 @@ def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def common_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the 20% label and the 21 features that tree, regression, SVM and network share.
+    """Reduce each labelled record to the 21 inputs that every model but Naive Bayes starts from.
 
     Returns one row per labelled record: eight category codes, four counts and nine ratios, all from mode-filled
     columns, so that none is null.
@@ -51,7 +51,7 @@ def common_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the decision tree's nine extra flags, size classes and composite ratios."""
+    """Compute nine more inputs that hand a tree a useful cut in a single split."""
     return TreeFeatures().transform(common_dataset(read_census(spark, data_dir))).selectExpr("row_id", *TREE_FEATURES)
 
 
@@ -82,12 +82,12 @@ def standard_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def robust_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale the common features by the exact medians and interquartile ranges of earlier years."""
+    """Centre the common features on earlier years' exact quartiles, which a few huge courses cannot move."""
     return _scaled(coded_common_dataset(with_training_flag(read_census(spark, data_dir)), _FLAGGED), RobustScaler())
 
 
 def minmax_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale the Naive Bayes features to the range seen in earlier years."""
+    """Map each Naive Bayes feature so that earlier years span 0 to 1; the latest year may fall outside."""
     return _scaled(median_dataset(with_training_flag(read_census(spark, data_dir)), _FLAGGED), MinMaxScaler())
 
 
@@ -161,7 +161,7 @@ def redundant_feature_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_correlation_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the SVM's features by their correlation with the label.
+    """Tell which common features follow the label closely enough to be given to the SVM.
 
     Returns one row per feature. If none is strong enough the strongest is selected, so there always is one.
     """
@@ -170,16 +170,17 @@ def target_correlation_selection(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def mutual_information_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the tree's 21 best of 30 features by the nearest-neighbour estimate of mutual information.
+    """Narrow the tree's 30 candidate inputs to the 21 that tell most about the label.
 
-    Returns one row per feature. Unlike correlation, this also sees a link that is not monotonic.
+    Returns one row per feature, with its mutual information as estimated from nearest neighbours. Unlike
+    correlation, that also sees a link that is not monotonic.
     """
     candidates = TreeFeatures().transform(common_features(spark, data_dir))
     return _verdicts(InformationSelector(), candidates, _INFORMATION_COLUMNS).drop("n_bins")
 
 
 def mutual_information_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the tree's 30 candidate features by mutual information over 32 equal-frequency bins.
+    """Measure what each of the tree's candidate inputs tells about the label, from 32 equally full bins.
 
     Returns one row per feature. Equal values share a bin, so the figures are exact and need no noise to break ties.
     """
@@ -188,7 +189,7 @@ def mutual_information_binned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project every labelled record onto the first two principal components of the common features."""
+    """Place the labelled records in the plane along which the common features vary most, ready to be plotted."""
     return principal_components(common_features(spark, data_dir))
 
 

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.columns import LEAVERS
 from riskfold.functions.numeric import finite
-from riskfold.functions.sql import names
-from riskfold.operators.frames import aggregate, with_columns
+from riskfold.operators.frames import with_columns
 from riskfold.operators.targets import THRESHOLD_TARGET
 from riskfold.runtime import cached, concurrently
 from riskfold.sources import deliveries
 from riskfold.sources.census_csv import read_census_csv
 from riskfold.sources.deliveries import DELIVERY_ORDER, RECORD_KEY, RECORD_SHARD
-from riskfold.sources.keyed_table import KeyedTable
+from riskfold.sources.keyed_table import KeyedTable, keep_latest
 from riskfold.sources.outputs import OutputFolder
 from riskfold.sources.tables import read_census
 
@@ -29,7 +28,7 @@ def import_census_csv(spark: SparkSession, data_dir: str, csv_path: str) -> Data
 
 
 def census_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load delivered files into a typed table by header name, and quarantine the lines that cannot be loaded.
+    """Turn the raw lines that institutions send into typed records, and quarantine what cannot be read.
 
     Returns one row per well-formed data line; a cell that is not a whole number is null. A file that lacks its
     header or a required column is set aside whole. Publishes ``census_records`` and ``quarantine``. A rerun
@@ -46,7 +45,7 @@ def census_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def census_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each delivered file whether it is usable, which columns it lacks and how much of it is bad.
+    """Check each delivery before it is loaded, so that a broken one can go back to its sender.
 
     Returns one row per file, with its ``status`` and its counts of loaded lines, malformed lines and bad cells.
     """
@@ -60,7 +59,7 @@ def census_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def census_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge delivered files, new years and corrections alike, into the stored census and relabel its records.
+    """Bring the stored census up to date with the deliveries, and label its records afresh.
 
     Returns the stored table, one row per year, course and town, and whether it was inserted, updated or kept. Each
     record remembers the delivery that it came from, so an older file never overwrites a newer one and files can be
@@ -68,7 +67,8 @@ def census_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     output = OutputFolder.for_job(spark, "census_upsert", output_dir)
     start = _as_first_version(read_census(spark, data_dir))
-    table = KeyedTable(output, "census", start.schema, RECORD_SHARD, _latest_version)
+    latest = keep_latest(RECORD_KEY, DELIVERY_ORDER, in_census="bool_or(in_census)")
+    table = KeyedTable(output, "census", start.schema, RECORD_SHARD, latest)
     with cached(deliveries.read_delivered_lines(spark, data_dir)) as lines:
         records = deliveries.loaded_records(lines)
         has_key = "nu_ano_censo IS NOT NULL AND co_curso IS NOT NULL"
@@ -94,9 +94,3 @@ def _as_first_version(census: DataFrame) -> DataFrame:
     ]
     origin = ("timestamp(NULL) AS received_at", "bigint(NULL) AS file_id", "row_id AS line_no", "true AS in_census")
     return census.selectExpr(*values, *origin).fillna({"co_municipio": NO_TOWN})
-
-
-def _latest_version(versions: DataFrame) -> DataFrame:
-    values = names(name for name in versions.columns if name not in (*RECORD_KEY, "in_census"))
-    merged = {"latest": f"max_by(struct({values}), struct({names(DELIVERY_ORDER)}))", "in_census": "bool_or(in_census)"}
-    return aggregate(versions, RECORD_KEY, merged).selectExpr(*RECORD_KEY, "latest.*", "in_census")

@@ -23,13 +23,15 @@ logger = logging.getLogger(__name__)
 def prepare_dataset(
     spark: SparkSession,
     data_dir: str,
-    target_strategy: str = MEDIAN_TARGET.name,
+    target_strategy: str,
     fill_strategy: str = "zero",
     drop_enrolment: bool = True,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Label the census by any target, remove the leaking columns, fill the gaps and publish the training set.
 
+    ``target_strategy`` is ``threshold_20pct``, ``audit`` or ``median_split``; ``fill_strategy`` is ``zero`` or
+    ``mode``. ``drop_enrolment`` also removes the counts of those who stayed, which mirror those who left.
     Publishes ``dataset`` and a ``report`` of row counts, cut-off, class balance and the columns removed.
     """
     census = without_nonfinite(read_census(spark, data_dir))
@@ -46,7 +48,7 @@ def prepare_dataset(
 
 
 def prepare_median_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the Naive Bayes training set: median target, every leaking column removed, gaps filled with 0.
+    """Publish the table that Naive Bayes learns from: strictly free of leaks, with 0 in its gaps.
 
     Of the courses with at least ten entrants, those whose share of withdrawals reaches the exact median are at risk.
     """
@@ -54,7 +56,7 @@ def prepare_median_dataset(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def prepare_threshold_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the other models' training set: 20% target, enrolment counts kept, gaps filled with modes.
+    """Publish the table that the other models learn from: enrolment counts kept, modes in its gaps.
 
     A course is at risk if its withdrawn and suspended students together reach a fifth of its entrants.
     """
@@ -62,7 +64,7 @@ def prepare_threshold_dataset(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def prepare_audit_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn delivered files into the audit's label and 21 features, reading unusable counts as 0.
+    """Derive the audit's label and features straight from the deliveries; an unreadable count is 0.
 
     Returns one row per loaded line that has entrants. The leaver counts make the label and are no feature.
     """
@@ -94,7 +96,7 @@ def risk_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the cut-off, the rows kept and the class balance of each target."""
+    """Compare the three targets by how many records each one labels and how many of those it calls at risk."""
     census = read_census(spark, data_dir)
     return _class_balance(census, [target.resolved(census) for target in TARGETS.values()])
 
@@ -129,7 +131,7 @@ def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the gaps in each numeric census column and find the mode that would fill them.
+    """Show how incomplete each numeric column is, and what mode filling would put into its gaps.
 
     Returns one row per column. All counts are exact, that of the distinct values too.
     """

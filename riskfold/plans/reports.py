@@ -20,7 +20,7 @@ logger = logging.getLogger(__name__)
 
 
 def metric_file_parsing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract accuracy, precision, recall and F1 from result files of differing layouts and metric names.
+    """Read the four rates out of every result file, however its author laid it out and named them.
 
     Returns one row per CSV file that states at least three of the four. A file that cannot be read stops nothing;
     it is listed in the published ``unreadable_files``.
@@ -35,7 +35,7 @@ def metric_file_parsing(spark: SparkSession, data_dir: str, output_dir: str | No
 def compare_metric_files(
     spark: SparkSession, data_dir: str, models_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Find each model's summary among a run's result files, consolidate the metrics and rank the models.
+    """Rank a run's models by what their own summary files claim.
 
     Returns one row per run and model folder. With ``models_dir``, the files are read from that folder tree instead
     of the ``metric_files`` table. Publishes ``comparison``, ``ranking`` and the ``folders_without_metrics``.
@@ -58,7 +58,7 @@ def compare_metric_files(
 
 
 def model_family_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each model family among a run's freely named models and describe how it operates.
+    """Sort a run's models into the five families by their names, and say what each family is good for.
 
     Returns one row per run and family: its member with the highest recall, whether that one is built to detect,
     to compromise or to be conservative, and whether its alerts are mostly right.
@@ -67,7 +67,7 @@ def model_family_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each model's place moves from the self-reported to the audited and the equal-weight ranking.
+    """Put a model's three places side by side: self-reported, audited, and with all metrics weighed alike.
 
     Returns one row per run and real model. A model that drops far had flattered itself, usually through its threshold.
     """
@@ -82,7 +82,7 @@ def ranking_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set each model's self-reported rates against its audited ones.
+    """Show by how much the audit changed the figures that each model had claimed.
 
     Returns one row per run and model name on either side, with each rate before and after and their difference.
     Publishes both sides, one under the other, as ``metrics_by_source``.

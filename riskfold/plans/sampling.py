@@ -56,9 +56,10 @@ def holdout_split(
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each labelled record its class-balancing weight and the tree's fixed weight.
+    """Weigh the labelled records so that training does not neglect the rarer class.
 
-    Under the first, both classes carry the same total. Under the second, a record at risk counts double.
+    Under ``balanced_weight`` both classes carry the same total. Under the tree's ``fixed_weight``, a record at risk
+    counts double.
     """
     labels = _labels(spark, data_dir)
     sizes = sampling.class_sizes(labels)

@@ -11,7 +11,7 @@ TREE_MODEL_NAME = "Árvore de Decisão"
 
 
 def tree_pruning(spark: SparkSession, data_dir: str, leaf_price: float = pruning.LEAF_PRICE) -> DataFrame:
-    """Apply the stopping rules and cost-complexity pruning to every stored tree.
+    """Cut every stored tree back to the splits that earn their keep.
 
     Returns the nodes that remain, under their old numbers. A split stays only if it has enough rows and gain, and if
     what lies under it lowers the tree's impurity by more than ``leaf_price`` for each leaf that it adds.
@@ -29,7 +29,7 @@ def tree_pruning_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the depth, size and leaf purity of every stored tree.
+    """Tell how large, how deep and how pure each stored tree is.
 
     Returns one row per tree, as it was stored. Many pure leaves are the mark of a tree that has memorised its rows.
     """
@@ -37,7 +37,7 @@ def tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_rules(spark: SparkSession, data_dir: str, max_depth: int = trees.RULE_DEPTH) -> DataFrame:
-    """Export the top levels of every stored tree as readable rules with their support and risk.
+    """Spell out the first splits of each stored tree as conditions that a person can check.
 
     Returns one row per path. A path that goes on below the splits of ``max_depth`` is marked ``truncated``.
     """
@@ -45,7 +45,7 @@ def tree_rules(spark: SparkSession, data_dir: str, max_depth: int = trees.RULE_D
 
 
 def tree_importance(spark: SparkSession, data_dir: str, limit: int = trees.TOP_FEATURES) -> DataFrame:
-    """List the most important features of every stored tree.
+    """Tell which features each stored tree leans on most.
 
     Returns up to ``limit`` rows per tree. A feature's importance is its splits' share of all the impurity that the
     tree removes.
@@ -54,13 +54,13 @@ def tree_importance(spark: SparkSession, data_dir: str, limit: int = trees.TOP_F
 
 
 def best_fold_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the feature importances of the tree from each run's fold with the highest F1."""
+    """Give ``tree_importance`` for one tree per run: that of the fold with the best F1."""
     tree_folds = read_fold_results(spark, data_dir).where(f"model_name = {string(TREE_MODEL_NAME)}")
     return trees.best_fold_features(_nodes(spark, data_dir), tree_folds)
 
 
 def importance_across_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how important and how stable each feature is across a run's fold trees.
+    """Tell whether the trees of a run's folds agree on which features matter.
 
     Returns one row per run and feature that any of its trees gains from. A tree that does not use it counts as 0.
     """

@@ -64,9 +64,9 @@ class KeyedTable:
             # Rebalancing gives a small shard one file, and spreads a large one over as many tasks as it needs.
             sharded = rows.selectExpr(*self.schema.names, self._shard_column).hint("rebalance", _SHARD)
             sharded.write.parquet(path, partitionBy=_SHARD)
-            written.extend(name for name in self.output.children(path) if name.startswith(_SHARD))
+            written.extend(name for name in self.output.files.children(path) if name.startswith(_SHARD))
             folders.update({shard: f"{path.rsplit('/', 1)[1]}/{shard}" for shard in written})
-            self.output.write_text(f"{path}/{_MANIFEST}", json.dumps(folders))
+            self.output.files.write_text(f"{path}/{_MANIFEST}", json.dumps(folders))
 
         self.output.publish(self.name, write)
         return self.read(written)
@@ -78,15 +78,18 @@ class KeyedTable:
     def _manifest(self) -> dict[str, str]:
         """The folder that holds each shard's current rows."""
         latest = self.output.latest(self.name)
-        return json.loads(self.output.read_text(f"{latest}/{_MANIFEST}")) if latest else {}
+        return json.loads(self.output.files.read_text(f"{latest}/{_MANIFEST}")) if latest else {}
 
 
-def keep_latest(keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A ``resolve`` that keeps, for each key, the row that is greatest in ``order``."""
+def keep_latest(keys: Sequence[str], order: Sequence[str], **merged: str) -> Callable[[DataFrame], DataFrame]:
+    """A ``resolve`` that keeps, for each key, the row that is greatest in ``order``.
+
+    A column named in ``merged`` is instead the given aggregate over all rows of the key.
+    """
 
     def resolve(rows: DataFrame) -> DataFrame:
-        values = names(name for name in rows.columns if name not in keys)
-        latest = aggregate(rows, keys, {"latest": f"max_by(struct({values}), struct({names(order)}))"})
-        return latest.selectExpr(*keys, "latest.*")
+        values = names(name for name in rows.columns if name not in (*keys, *merged))
+        latest = aggregate(rows, keys, {"latest": f"max_by(struct({values}), struct({names(order)}))", **merged})
+        return latest.selectExpr(*keys, "latest.*", *merged)
 
     return resolve

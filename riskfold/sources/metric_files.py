@@ -8,6 +8,7 @@ from riskfold.functions.numeric import finite
 from riskfold.functions.sql import aliased, string, strings
 from riskfold.operators.frames import aggregate, with_costly_columns
 from riskfold.runtime import spread_over_cores
+from riskfold.sources.files import Files
 
 # The names under which each metric is reported, once normalised.
 METRIC_NAMES = {
@@ -59,8 +60,7 @@ _RELEVANCE = f"""3 * int({_FILE_NAME} RLIKE '5fold|summary|resultados')
 
 def read_metric_folder(spark: SparkSession, path: str, run_id: int = 0) -> DataFrame:
     """The CSV files under one run's folder of model folders, in the form of the ``metric_files`` table."""
-    root = spark._jvm.org.apache.hadoop.fs.Path(path)
-    prefix = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    prefix = Files(spark, path).qualified(path)
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
     return files.selectExpr(
         f"concat('models', substr(path, {len(prefix) + 1})) AS file_path",

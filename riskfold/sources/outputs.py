@@ -1,12 +1,15 @@
 """Where jobs publish their results."""
 
 import json
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.runtime import new_shared_path
+from riskfold.sources.files import Files
 
+_VERSION = re.compile("v[0-9]+")
 _COMPLETE = "_PUBLISHED"
 _DOCUMENT = "document.json"
 _CSV_OPTIONS = {
@@ -28,25 +31,17 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.files = Files(spark, self.path)
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, output_dir: str | None) -> "OutputFolder":
         """The folder that the caller asked for, or else a new one in the session's shared folder."""
         return cls(spark, output_dir or new_shared_path(spark, job))
 
-    def children(self, path: str) -> list[str]:
-        """The sorted names in a folder; none if it does not exist."""
-        folder = self._to_path(path)
-        if not self._files.exists(folder):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(folder))
-
     def published(self, name: str) -> Iterator[str]:
         """The paths of a result's complete versions, newest first."""
         paths = (f"{self.path}/{name}/{version}" for version in reversed(self._versions(name)))
-        return (path for path in paths if self._files.exists(self._to_path(f"{path}/{_COMPLETE}")))
+        return (path for path in paths if self.files.exists(f"{path}/{_COMPLETE}"))
 
     def latest(self, name: str) -> str | None:
         """The path of the newest complete version of a result, if it has one."""
@@ -57,7 +52,7 @@ class OutputFolder:
         number = max((int(version[1:]) for version in self._versions(name)), default=0) + 1
         path = f"{self.path}/{name}/v{number:08d}"
         write(path)
-        self.write_text(f"{path}/{_COMPLETE}", "")
+        self.files.write_text(f"{path}/{_COMPLETE}", "")
         return path
 
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -76,7 +71,7 @@ class OutputFolder:
     def write_document(self, name: str, content: dict) -> str:
         """Publish a small JSON document, such as settings or a manifest."""
         text = json.dumps(content, ensure_ascii=False, indent=1)
-        return self.publish(name, lambda path: self.write_text(f"{path}/{_DOCUMENT}", text))
+        return self.publish(name, lambda path: self.files.write_text(f"{path}/{_DOCUMENT}", text))
 
     def read_table(self, name: str) -> DataFrame:
         """The current version of a Parquet result."""
@@ -84,26 +79,10 @@ class OutputFolder:
 
     def read_document(self, name: str) -> dict:
         """The current version of a JSON document."""
-        return json.loads(self.read_text(f"{self._current(name)}/{_DOCUMENT}"))
-
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small UTF-8 file; fails if it exists."""
-        stream = self._files.create(self._to_path(path), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
-    def read_text(self, path: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._files.open(self._to_path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        return json.loads(self.files.read_text(f"{self._current(name)}/{_DOCUMENT}"))
 
     def _versions(self, name: str) -> list[str]:
-        return [child for child in self.children(f"{self.path}/{name}") if child[0] == "v" and child[1:].isdigit()]
+        return [child for child in self.files.children(f"{self.path}/{name}") if _VERSION.fullmatch(child)]
 
     def _current(self, name: str) -> str:
         path = self.latest(name)

@@ -33,7 +33,7 @@ _NEARBY_FILES = ["file_id div 10000"]
 def scoring_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Score arriving census records with all models in service, and append one alert per record at risk.
+    """Raise an alert for each new census record that any model in service finds at risk.
 
     Returns the table ``alerts``: each record that some model flags, how many do, and its highest score. The stream
     has no state and no shuffle; Spark's file sink writes each alert exactly once.
@@ -72,7 +72,7 @@ def class_statistics_stream(
 def census_ingest_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Ingest census lines as they arrive and keep each institution's count of high-risk records current.
+    """Load deliveries line by line, with a running count of each institution's courses at risk.
 
     Returns one row per year and institution, over the latest delivery of each record, which is kept in ``records``.
     Lines may come in any order. Those whose header has not come yet wait in ``quarantine``, not in stream state.

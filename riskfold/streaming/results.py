@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskfold.operators.batches import with_fewer_copies
 from riskfold.operators.evaluation import confusion_metrics
 from riskfold.operators.ranking import leaders, score_models
 from riskfold.operators.sampling import VALIDATION
@@ -35,7 +36,7 @@ def confusion_stream(
     decisions = predictions.where(f"split_name = '{VALIDATION}'").selectExpr(
         "prediction_id", f"{_UTC_DAY} AS scored_day", "model_name", "label", "predicted"
     )
-    daily = confusion_metrics(decisions.dropDuplicates(["prediction_id"]), key)
+    daily = confusion_metrics(with_fewer_copies(decisions, ["prediction_id"]).dropDuplicates(["prediction_id"]), key)
     table = _table_of_updates(output, "daily_confusion", daily, key, _NEARBY_DAYS)
 
     def apply(changed: DataFrame, batch_no: int) -> None:
@@ -48,13 +49,14 @@ def confusion_stream(
 def audit_ranking_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each run's best trustworthy model current as fold results arrive.
+    """Maintain a leaderboard of the runs while their folds are still being reported.
 
     Returns the stored table ``leaderboard``, one row per run. The leader has the best composite score among the
     models whose folds all passed the sanity checks, so a late failing fold unseats it.
     """
     output = OutputFolder.for_job(spark, "audit_ranking_stream", output_dir)
-    folds = tidy_fold_results(stream_table(spark, data_dir, "fold_results", files_per_batch))
+    reported = stream_table(spark, data_dir, "fold_results", files_per_batch)
+    folds = tidy_fold_results(with_fewer_copies(reported, [*MODEL, "fold"]))
     scored = score_models(folds).select(*MODEL, "passed", "score")
     models = _table_of_updates(output, "model_scores", scored, MODEL, _NEARBY_RUNS)
     leaderboard = KeyedTable(output, "leaderboard", leaders(scored).schema, _NEARBY_RUNS)

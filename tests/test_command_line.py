@@ -1,5 +1,7 @@
 """Running jobs from the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from riskfold.__main__ import build_parser, main
@@ -14,6 +16,11 @@ def test_every_job_explains_itself(capsys):
         assert job.__doc__.splitlines()[0] in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_options_take_the_types_of_the_parameters():
     parse = build_parser().parse_args
     options = parse(["audit_models", "data", "--models", "svm", "rede_neural", "--rows-per-class", "50"])

@@ -15,7 +15,7 @@ from riskfold.models.routing import Router
 from riskfold.models.svm import KernelSVM
 from riskfold.models.tree import NO_SPLIT, DecisionTree, TreeModel
 from riskfold.models.tree_growth import TreeSettings, grow_trees, impurity
-from riskfold.operators import batches
+from riskfold.operators import batches, encoding
 from riskfold.operators.sampling import class_sizes, row_weight
 from riskfold.operators.scaling import MinMaxScaler
 from riskfold.sources.outputs import OutputFolder
@@ -164,6 +164,15 @@ def test_a_reloaded_bundle_scores_exactly_as_before(spark, tmp_path, classifier)
     assert list(after.predicted) == list((after.score >= 0.4).astype(int))
 
 
+def test_a_bundle_takes_along_a_vocabulary_that_is_kept_in_a_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_INLINE_ENTRIES", 1)
+    rows, output = frame_of(spark, label=[0, 0, 1, 1], kind=[1, 2, 3, 4]), OutputFolder(spark, str(tmp_path))
+    Bundle({}, Recipe((encoding.CategoryCoder(["kind"]),), GaussianNB()).fit(rows), [0.5]).save(output)
+    reloaded = Bundle.load(output)
+    assert reloaded.model.stages[0].table.startswith(str(tmp_path))
+    assert column_of(reloaded.score(rows), "predicted") == [0, 0, 1, 1]
+
+
 def test_the_hidden_layer_has_half_as_many_units_as_there_are_features():
     assert [hidden_layer_size(n_features) for n_features in (1, 20, 21)] == [1, 10, 11]
 

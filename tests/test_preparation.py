@@ -99,10 +99,10 @@ def test_preparation_publishes_its_table_and_a_report(spark, tiny_data, tmp_path
     assert len(published(tmp_path, "dataset")) == len(rows)
 
 
-@pytest.mark.parametrize("option", ["target_strategy", "fill_strategy"])
-def test_unknown_strategies_are_refused(spark, tiny_data, option):
+@pytest.mark.parametrize("strategies", [("guess", "zero"), ("audit", "guess")], ids=["target", "fill"])
+def test_unknown_strategies_are_refused(spark, tiny_data, strategies):
     with pytest.raises(ValueError, match="Unknown .* strategy 'guess'"):
-        preparation.prepare_dataset(spark, tiny_data, **{option: "guess"})
+        preparation.prepare_dataset(spark, tiny_data, *strategies)
 
 
 @pytest.mark.parametrize("job", [preparation.prepare_median_dataset, preparation.prepare_threshold_dataset])

@@ -15,6 +15,7 @@ from riskfold.models import linear
 from riskfold.models.linear import LogisticRegression
 from riskfold.models.service import ServiceModels
 from riskfold.operators import skew
+from riskfold.operators.batches import with_fewer_copies
 from riskfold.operators.ordering import running_sums, with_next, with_places
 from riskfold.operators.skew import SALT, SLICE, SLICE_ROWS_SETTING, HotGroups, slice_hot_groups
 from riskfold.sources.tables import read_census
@@ -47,6 +48,12 @@ def test_a_group_with_a_third_of_the_rows_is_cut_into_small_parts(lopsided):
     assert largest_part(hot.slicer(lopsided, "value")(lopsided), "key", SLICE) < 12_000
 
 
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(lopsided):
+    thinned = with_fewer_copies(lopsided, ["key"])
+    assert thinned.select("key").distinct().count() == 1000
+    assert largest_part(thinned, "key") < 200
+
+
 def test_slices_grow_rather_than_multiply_beyond_their_limit(lopsided, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SLICES", 4)
     assert HotGroups.find(lopsided, ["key"]).salted(lopsided, "id").select(SALT).distinct().count() == 4
