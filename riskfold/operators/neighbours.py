@@ -130,8 +130,9 @@ def _visit(visitors: DataFrame, members: DataFrame, find: _Finder, keep: list[st
     A cell has few members but may have any number of visitors: those are dealt out, and these repeated.
     """
     crowded = HotGroups.find(visitors, _CELL)
-    guests = crowded.salted(visitors, "id").groupBy(*_CELL, SALT)
-    hosts = crowded.repeated(members.select(*_CELL, "id", "x")).groupBy(*_CELL, SALT)
+    sides = crowded.salted(visitors, "id"), crowded.repeated(members.select(*_CELL, "id", "x"))
+    # Both sides stem from one DataFrame. Naming their columns anew lets Spark tell them apart.
+    guests, hosts = (side.toDF(*side.columns).groupBy(*_CELL, SALT) for side in sides)
     return guests.cogroup(hosts).applyInArrow(
         lambda visiting, resident: _with_nearest(visiting, resident, find).select([*keep, "nearest"]),
         _with_no_nearest(visitors.select(*keep)).schema,

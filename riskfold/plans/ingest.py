@@ -12,9 +12,10 @@ from riskfold.runtime import cached, concurrently
 from riskfold.sources import deliveries
 from riskfold.sources.census_csv import read_census_csv
 from riskfold.sources.deliveries import DELIVERY_ORDER, RECORD_KEY, RECORD_SHARD
+from riskfold.sources.files import Files
 from riskfold.sources.keyed_table import KeyedTable, keep_latest
 from riskfold.sources.outputs import OutputFolder
-from riskfold.sources.tables import read_census
+from riskfold.sources.tables import read_census, read_table
 
 # The town code under which the stored census keeps records that name no town.
 NO_TOWN = -1
@@ -27,6 +28,18 @@ def import_census_csv(spark: SparkSession, data_dir: str, csv_path: str) -> Data
     return read_census(spark, data_dir)
 
 
+def receive_deliveries(spark: SparkSession, data_dir: str, inbox_dir: str) -> DataFrame:
+    """Add the files in an inbox to the ``census_lines`` table, where the other jobs and the stream find them.
+
+    Returns the table. A file is added once, however often the job runs; one that was changed since is a new delivery.
+    """
+    lines, path = deliveries.read_delivered_files(spark, inbox_dir), f"{data_dir}/census_lines.parquet"
+    if Files(spark, path).exists(path):
+        lines = lines.join(read_table(spark, data_dir, "census_lines"), ["file_id", "line_no"], "anti")
+    lines.write.parquet(path, mode="append")
+    return read_table(spark, data_dir, "census_lines")
+
+
 def census_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the raw lines that institutions send into typed records, and quarantine what cannot be read.
 

@@ -7,6 +7,7 @@ from riskfold.functions import delimited
 from riskfold.functions.sql import aliased, strings
 from riskfold.operators.frames import aggregate, with_costly_columns
 from riskfold.operators.skew import HotGroups
+from riskfold.runtime import checkpoint
 from riskfold.sources.tables import read_table
 
 COURSE_NAME = "no_curso"
@@ -54,6 +55,29 @@ _CELLS = delimited.cells("text", ";")
 _TEXT = "decode(raw_line, 'ISO-8859-1') AS text"
 
 
+def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files under a folder as rows of the ``census_lines`` table, byte for byte.
+
+    A large file is read by many tasks. Each numbers the lines of its own block, and the line counts of the blocks
+    before it turn those numbers into ``line_no``.
+    """
+    numbered = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS file_id",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS number",
+        "_metadata.file_name",
+        "_metadata.file_modification_time AS received_at",
+        "binary(value) AS raw_line",
+    )
+    lines, block = checkpoint(numbered), ["file_id", "block"]
+    offsets = aggregate(lines, block, {"n_lines": "count(*)", "last": "max(number)"}).selectExpr(
+        *block, "sum(n_lines) OVER (PARTITION BY file_id ORDER BY block) - last AS offset"
+    )
+    return lines.join(offsets, block).selectExpr(
+        "file_id", "number + offset AS line_no", "file_name", "received_at", "raw_line"
+    )
+
+
 def read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines, split by their own files' headers."""
     return split_lines(read_table(spark, data_dir, "census_lines"))

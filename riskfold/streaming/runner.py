@@ -1,6 +1,9 @@
 """Running a stream over whatever has arrived since it last ran."""
 
-from pyspark.sql.streaming import DataStreamWriter
+import threading
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskfold.sources.outputs import OutputFolder
 
@@ -13,6 +16,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 def catch_up(writer: DataStreamWriter, output: OutputFolder, settings: dict[str, str] | None = None) -> None:
     """Process all input that is there now, then stop.
@@ -20,16 +25,22 @@ def catch_up(writer: DataStreamWriter, output: OutputFolder, settings: dict[str,
     Progress and state are kept in the output folder, so a later call with the same folder goes on from there.
     ``settings`` apply to this stream alone, and only where the session has made no choice of its own.
     """
-    session = output.spark.conf
-    unset = {key: value for key, value in (settings or {}).items() if session.get(key, None) is None}
-    for key, value in unset.items():
-        session.set(key, value)
-    try:
-        query = writer.option("checkpointLocation", f"{output.path}/progress").trigger(availableNow=True).start()
-    finally:
-        for key in unset:
-            session.unset(key)
+    writer = writer.option("checkpointLocation", f"{output.path}/progress").trigger(availableNow=True)
+    query = _start(writer, output.spark, settings or {})
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession, settings: dict[str, str]) -> StreamingQuery:
+    """A stream copies the session's settings as it starts, so they need to hold only for that moment."""
+    with _STARTING:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

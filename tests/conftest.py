@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from riskfold.operators.skew import SLICE_ROWS_SETTING
 from riskfold.runtime import build_session
 from tests.awkward_tables import write_awkward_copy
+from tests.helpers import session_setting
 
 
 @pytest.fixture(scope="session")
@@ -49,9 +50,8 @@ def awkward_data(spark: SparkSession, tiny_data: str, tmp_path_factory: pytest.T
 @pytest.fixture
 def hot_groups(spark: SparkSession) -> Iterator[None]:
     """Make a dozen rows too many for one task, so that small data takes the paths of huge data."""
-    spark.conf.set(SLICE_ROWS_SETTING, "12")
-    yield
-    spark.conf.unset(SLICE_ROWS_SETTING)
+    with session_setting(spark, SLICE_ROWS_SETTING, 12):
+        yield
 
 
 @pytest.fixture(params=["whole groups", "split groups"])

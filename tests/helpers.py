@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -18,6 +19,20 @@ from riskfold.sources.tables import SCHEMAS
 from riskfold.sql_definitions import sql_definition
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    """Change a setting of the session while the block runs."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def defined_result(name: str, data_dir: str | Path) -> pa.Table:
     """What a job's SQL definition gives on the tables in a folder."""
     return sql_result(sql_definition(name), data_dir)

@@ -1,19 +1,48 @@
-"""Every job that has an SQL definition returns exactly what that definition gives."""
+"""Every job that has an SQL definition returns exactly what that definition gives.
+
+The jobs are small and many, so those that were selected run side by side before the first of them is compared.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from riskfold.jobs import JOBS
+from riskfold.operators.skew import SLICE_ROWS_SETTING
 from riskfold.sql_definitions import sql_definitions
-from tests.helpers import assert_same_table, defined_result
+from tests.helpers import assert_same_table, defined_result, session_setting
+
+NAMES = list(sql_definitions())
+
+
+def run_selected_jobs(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> dict[str, Future]:
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name])
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+
+
+@pytest.fixture(scope="module")
+def plain_results(request, spark, tiny_data):
+    return run_selected_jobs(request, spark, tiny_data)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_data):
+    with session_setting(spark, SLICE_ROWS_SETTING, 12):
+        return run_selected_jobs(request, spark, awkward_data)
 
 
-@pytest.mark.parametrize("name", sql_definitions())
-def test_job_matches_its_definition(spark, tiny_data, name):
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_its_definition(plain_results, tiny_data, name):
     expected = defined_result(name, tiny_data)
     assert expected.num_rows > 0
-    assert_same_table(JOBS[name](spark, tiny_data).toArrow(), expected)
+    assert_same_table(plain_results[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", sql_definitions())
-def test_job_matches_its_definition_when_awkward_groups_are_split(spark, awkward_data, hot_groups, name):
-    assert_same_table(JOBS[name](spark, awkward_data).toArrow(), defined_result(name, awkward_data))
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_its_definition_when_awkward_groups_are_split(awkward_results, awkward_data, name):
+    assert_same_table(awkward_results[name].result(), defined_result(name, awkward_data))

@@ -123,7 +123,7 @@ def test_training_all_models_reports_what_the_stored_scores_give(spark, small_da
     assert published(tmp_path, "failures") == {}
 
 
-def test_a_failing_model_stops_no_other(spark, awkward_data, tmp_path, monkeypatch):
+def test_a_failing_model_stops_no_other(spark, awkward_data, hot_groups, tmp_path, monkeypatch):
     monkeypatch.setattr(recipes, "svm_recipe", lambda seed: recipes.Recipe((StandardScaler(["absent"]),), GaussianNB()))
     comparison = experiments.train_all_models(spark, awkward_data, folds=2, output_dir=str(tmp_path))
     assert {row.model_name for row in comparison.collect()} == set(recipes.MODEL_NAMES) - {recipes.SVM}

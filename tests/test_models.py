@@ -45,7 +45,7 @@ def noisy_linear(size: int = 600) -> tuple[np.ndarray, np.ndarray]:
 def ring(spark, seed: int):
     """Points that are labelled by whether they lie outside a circle, which no straight line can tell."""
     x = np.random.default_rng(seed).normal(size=(2000, 2))
-    return feature_frame(spark, x, label=(np.linalg.norm(x, axis=1) > 1.4).astype(int))
+    return feature_frame(spark, x, label=(np.linalg.norm(x, axis=1) > 1.4).astype(int)).coalesce(2)
 
 
 @pytest.mark.parametrize(("c", "penalty"), [(10.0, "l1"), (0.02, "l1"), (0.1, "l2")])

@@ -10,7 +10,7 @@ from riskfold.operators.oversampling import Minority, oversample
 from riskfold.operators.skew import SLICE_ROWS_SETTING
 from riskfold.plans.features import common_features
 from riskfold.plans.sampling import minority_neighbours, smote_oversample
-from tests.helpers import as_pandas, as_tuples, feature_frame, frame_of, published
+from tests.helpers import as_pandas, as_tuples, feature_frame, frame_of, published, session_setting
 
 FEATURES = list(COMMON_FEATURES)
 
@@ -50,19 +50,17 @@ def test_minority_neighbours_are_nearly_all_the_true_ones(spark, small_data, sca
 
 
 @pytest.mark.parametrize("max_pivots", [4096, 40], ids=["broadcast pivots", "pivots of pivots"])
-def test_a_search_through_many_cells_finds_most_true_neighbours(spark, max_pivots):
+def test_a_search_through_many_cells_finds_most_true_neighbours(spark, any_group_size, max_pivots):
     x = np.random.default_rng(0).normal(size=(4000, 4))
-    assert share_of_true_neighbours(spark, x, NeighbourSearch(cell_size=15, max_broadcast_pivots=max_pivots)) >= 0.95
+    search = NeighbourSearch(cell_size=15, max_broadcast_pivots=max_pivots)
+    assert share_of_true_neighbours(spark, x, search) >= 0.95
 
 
 def test_a_third_of_the_points_may_be_copies_of_one(spark):
     x = np.random.default_rng(0).normal(size=(3000, 4))
     x[::3] = x[0]
-    spark.conf.set(SLICE_ROWS_SETTING, 400)
-    try:
+    with session_setting(spark, SLICE_ROWS_SETTING, 40):
         assert share_of_true_neighbours(spark, x, NeighbourSearch(cell_size=30)) >= 0.95
-    finally:
-        spark.conf.unset(SLICE_ROWS_SETTING)
 
 
 def test_a_tiny_minority_has_all_its_other_rows_as_neighbours(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskfold.operators import sampling
 from riskfold.plans import sampling as jobs
-from tests.helpers import as_pandas, as_tuples, frame_of
+from tests.helpers import as_pandas, as_tuples, frame_of, session_setting
 
 SPLITS = [sampling.FIT, sampling.CALIBRATION, sampling.VALIDATION]
 
@@ -90,12 +90,8 @@ def test_a_holdout_takes_its_share_of_each_label(spark, awkward_data, labels):
 )
 def test_draws_depend_on_the_seed_but_not_on_the_layout(spark, labelled, draw):
     expected = as_tuples(draw(labelled, 42))
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", 37)
-    try:
+    with session_setting(spark, "spark.sql.shuffle.partitions", 37):
         assert as_tuples(draw(labelled.repartition(3).sortWithinPartitions(F.desc("row_id")), 42)) == expected
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert as_tuples(draw(labelled, 43)) != expected
 
 

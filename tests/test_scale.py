@@ -19,7 +19,7 @@ from riskfold.operators.batches import with_fewer_copies
 from riskfold.operators.ordering import running_sums, with_next, with_places
 from riskfold.operators.skew import SALT, SLICE, SLICE_ROWS_SETTING, HotGroups, slice_hot_groups
 from riskfold.sources.tables import read_census
-from tests.helpers import as_pandas, as_tuples, frame_of
+from tests.helpers import as_pandas, as_tuples, frame_of, session_setting
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
@@ -35,9 +35,9 @@ def largest_part(rows: DataFrame, *keys: str) -> int:
 @pytest.fixture
 def lopsided(spark):
     """300,000 rows, a third of them in group 0, where a task is meant to take 5,000."""
-    spark.conf.set(SLICE_ROWS_SETTING, 5_000)
-    yield spark.range(300_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 1000) AS key", "exp(id % 9973 / 100) AS value")
-    spark.conf.unset(SLICE_ROWS_SETTING)
+    columns = ("id", "IF(id % 3 = 0, 0, id % 1000) AS key", "exp(id % 9973 / 100) AS value")
+    with session_setting(spark, SLICE_ROWS_SETTING, 5_000):
+        yield spark.range(300_000).selectExpr(*columns)
 
 
 def test_a_group_with_a_third_of_the_rows_is_cut_into_small_parts(lopsided):
