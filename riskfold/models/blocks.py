@@ -31,7 +31,7 @@ from riskfold.operators.batches import (
 from riskfold.operators.frames import compiled_apart
 from riskfold.operators.sampling import weights_of
 from riskfold.operators.steps import fold_index, with_fold
-from riskfold.runtime import SEED, cached
+from riskfold.runtime import SEED, cached, checkpoint, tasks_for
 
 # Rows are counted in four channels: training rows with label 0 and 1, then held-out rows with label 0 and 1.
 CHANNELS = 4
@@ -115,12 +115,12 @@ class TrainingBlocks:
 
     @contextmanager
     def recoded(self, recode: Callable[[Block], np.ndarray]) -> Iterator["TrainingBlocks"]:
-        """The same blocks with ``recode(block)`` in place of their features."""
+        """The same blocks with ``recode(block)`` in place of their features, and no lineage for passes to carry."""
 
         def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_pack(block._replace(x=recode(block))) for block in _unpack(batches))
 
-        with cached(self.frame.mapInArrow(convert, _BLOCK)) as frame:
+        with cached(checkpoint(self.frame.mapInArrow(convert, _BLOCK))) as frame:
             yield replace(self, frame=frame)
 
 
@@ -147,7 +147,10 @@ def training_blocks(
     # Spark shares the cache of equal plans. The tag keeps one fit from releasing the blocks of another.
     with cached(packed.withColumn("tag", F.lit(uuid.uuid4().hex))) as frame:
         partitions = frame.rdd.getNumPartitions()
-        yield TrainingBlocks(frame, partitions, _overviews(frame, partitions, sample_size, seed))
+        folds = _overviews(frame, partitions, sample_size, seed)
+        # Each task of each pass sends its own statistics, so small partitions are worked on together.
+        tasks = min(partitions, tasks_for(rows.sparkSession, sum(sum(fold.counts) for fold in folds.values())))
+        yield TrainingBlocks(frame.coalesce(tasks), tasks, folds)
 
 
 def with_prediction(

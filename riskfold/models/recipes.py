@@ -1,11 +1,11 @@
 """Each classifier with the preparation and class balancing that go with it."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 
+from riskfold.choices import require_known
 from riskfold.columns import CATEGORIES
 from riskfold.models.linear import LogisticRegression
 from riskfold.models.naive_bayes import BernoulliNB, ComplementNB, GaussianNB
@@ -77,7 +77,7 @@ def network_recipe(seed: int = SEED, scale_inputs: bool = True) -> Recipe:
 
 def naive_bayes_recipe(variant: str = "complement", seed: int = SEED) -> Recipe:
     """A Naive Bayes variant on oversampled rows, with the preparation that its assumptions call for."""
-    require_known([variant], NAIVE_BAYES_VARIANTS, "Naive Bayes variant")
+    require_known("Naive Bayes variant", NAIVE_BAYES_VARIANTS, variant)
     preparation, classifier = {
         "gaussian": ((RedundancyFilter(), StandardScaler()), GaussianNB()),
         "bernoulli": ((RedundancyFilter(),), BernoulliNB()),
@@ -101,10 +101,3 @@ def audit_recipes(seed: int = SEED) -> dict[str, Recipe]:
         NETWORK: Recipe(standardised, NeuralNetwork(AUDIT_HIDDEN_UNITS, seed=seed)),
         NAIVE_BAYES: Recipe(audit_preparation(MinMaxScaler()), ComplementNB(), True, seed),
     }
-
-
-def require_known(chosen: Iterable[str], known: Iterable[str], what: str) -> None:
-    """Raise ``ValueError`` if any of the ``chosen`` names is not ``known``."""
-    unknown = [name for name in chosen if name not in known]
-    if unknown:
-        raise ValueError(f"Unknown {what} {', '.join(map(repr, unknown))}; choose from {', '.join(known)}")

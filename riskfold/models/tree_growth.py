@@ -19,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
+from riskfold.choices import require_known
 from riskfold.models.blocks import CHANNELS, Block, TrainingBlocks, training_blocks
 from riskfold.operators.pruning import LEAF_PRICE, MIN_GAIN, MIN_SPLIT
 from riskfold.operators.sampling import ClassSizes, weights_of
@@ -50,8 +51,7 @@ class TreeSettings:
     leaf_price: float = LEAF_PRICE
 
     def __post_init__(self) -> None:
-        if self.criterion not in ("entropy", "gini"):
-            raise ValueError(f"Unknown criterion {self.criterion!r}; choose entropy or gini")
+        require_known("criterion", ("entropy", "gini"), self.criterion)
 
     def features_per_split(self, n_features: int) -> int:
         """How many randomly chosen features a split may consider."""

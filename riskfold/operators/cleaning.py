@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from riskfold.choices import require_known
 from riskfold.columns import feature_columns, require_columns
 from riskfold.functions.numeric import finite
 from riskfold.functions.sql import quoted
@@ -47,8 +48,7 @@ class GapFiller(Step):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        if self.strategy not in FILL_STRATEGIES:
-            raise ValueError(f"Unknown fill strategy {self.strategy!r}; choose from {', '.join(FILL_STRATEGIES)}")
+        require_known("fill strategy", FILL_STRATEGIES, self.strategy)
 
     def _fit(self, rows: DataFrame) -> FillValues:
         columns = self.columns or feature_columns(rows)

@@ -17,7 +17,7 @@ from riskfold.functions.sql import double
 from riskfold.operators.frames import aggregate
 from riskfold.operators.skew import MAX_SLICES, SLICE
 from riskfold.operators.steps import per_fold, with_fold
-from riskfold.runtime import SEED, parallelism, small_frame
+from riskfold.runtime import SEED, parallelism, small_frame, tasks_for
 
 FOLDS = 5
 CALIBRATION_SHARE = 0.2
@@ -25,8 +25,6 @@ HOLDOUT_SHARE = 0.2
 FIT, CALIBRATION, VALIDATION = "fit", "calibration", "validation"
 
 _SLICES_PER_TASK = 16
-# Shuffled rows are spread over all cores, but so that a task gets a number of rows within these limits.
-_TASK_ROWS = (4_000, 500_000)
 
 ClassSizes = tuple[int, int]
 
@@ -64,10 +62,9 @@ class Shuffle:
         sizes, strata = self.sizes, [name for name in ("fold", "label") if name in self.rows.columns]
         slices = [(f + 1, y, s, before[f, y, s], sizes[f][y]) for f, y, s in np.argwhere(self.counts).tolist()]
         offsets = small_frame(spark, slices, f"fold int, label int, {SLICE} int, _before bigint, rank_total bigint")
-        n_rows, (fewest, most) = int(self.counts.sum()), _TASK_ROWS
-        tasks = max(min(n_rows // fewest, spark.sparkContext.defaultParallelism), math.ceil(n_rows / most), 1)
+        tasks = min(tasks_for(spark, int(self.counts.sum())), self.counts.shape[2])
         place = f"row_number() OVER (PARTITION BY {SLICE}, {', '.join(strata)} ORDER BY _draw, row_id) AS _place"
-        placed = self.rows.repartitionById(min(tasks, self.counts.shape[2]), SLICE).selectExpr("*", place)
+        placed = self.rows.repartitionById(tasks, SLICE).selectExpr("*", place)
         joined = placed.join(F.broadcast(offsets.select(*strata, SLICE, "_before", "rank_total")), [*strata, SLICE])
         return joined.selectExpr(*self._columns, "_before + _place AS rank", "rank_total")
 

@@ -12,6 +12,7 @@ from typing import ClassVar
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, Row
 
+from riskfold.choices import require_known
 from riskfold.functions.sql import numbers
 
 
@@ -43,8 +44,7 @@ class FittedStep(Model):
         """The step that ``to_document`` described."""
         parameters = dict(document)
         kind = parameters.pop("kind")
-        if kind not in FittedStep._kinds:
-            raise ValueError(f"Unknown kind of fitted step: {kind!r}")
+        require_known("kind of fitted step", FittedStep._kinds, kind)
         return FittedStep._kinds[kind](**parameters)
 
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from riskfold.choices import require_known
 from riskfold.columns import LEAVERS, require_columns
 from riskfold.functions.sql import double
 from riskfold.operators.statistics import exact_quantiles
@@ -82,6 +83,5 @@ TARGETS = {target.name: target for target in (THRESHOLD_TARGET, AUDIT_TARGET, ME
 
 def target_named(name: str) -> Target:
     """Look a target up by its strategy name."""
-    if name not in TARGETS:
-        raise ValueError(f"Unknown target strategy {name!r}; choose from {', '.join(TARGETS)}")
+    require_known("target strategy", TARGETS, name)
     return TARGETS[name]

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.functions.metrics import CONFUSION
+from riskfold.choices import require_known
+from riskfold.functions.metrics import CONFUSION, METRICS
 from riskfold.operators import ranking, sanity, summaries
 from riskfold.operators.sanity import MODEL
 from riskfold.operators.significance import compare_top_two
@@ -33,6 +34,7 @@ def model_comparison_table(
     Returns one row per run and model. An area that a fold lacks is skipped, not read as 0. Publishes the short
     ``comparison``, which shows the deviation of the one metric ``deviation_of``.
     """
+    require_known("metric", METRICS, deviation_of)
     summary = checkpoint(summaries.summarise_folds(read_fold_results(spark, data_dir), MODEL))
     output = OutputFolder.for_job(spark, "model_comparison_table", output_dir)
     output.write_csv("comparison", summaries.short_comparison(summary, MODEL, deviation_of))

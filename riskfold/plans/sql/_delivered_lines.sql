@@ -1,7 +1,9 @@
 -- Each distinct line with its cells (null if a quote stays open) and its file's header.
 WITH decoded AS (
     SELECT DISTINCT file_id, line_no, received_at,
-           coalesce(array_to_string([chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(raw_line), '..')], ''), '') AS text
+           coalesce(array_to_string([
+               chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(raw_line), '..')
+           ], ''), '') AS text
     FROM census_lines
 ), split AS (
     SELECT *, CASE WHEN regexp_full_match(text || ';', '(("([^"]|"")*"|[^";][^;]*|);)*') THEN [

@@ -7,5 +7,6 @@ WITH variances AS (
     GROUP BY feature_b
 )
 SELECT feature, variance, max_abs_corr,
-       CASE WHEN variance <= 0.01 THEN 'low_variance' WHEN max_abs_corr > 0.9 THEN 'correlated' ELSE 'kept' END AS decision
+       CASE WHEN variance <= 0.01 THEN 'low_variance' WHEN max_abs_corr > 0.9 THEN 'correlated'
+           ELSE 'kept' END AS decision
 FROM variances LEFT JOIN closest ON feature = feature_b AND variance > 0.01

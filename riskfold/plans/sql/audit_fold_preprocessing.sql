@@ -5,15 +5,18 @@ WITH records AS (
     FROM course_census WHERE qt_ing > 0
 ), features AS (
     SELECT unnest(list(DISTINCT nu_ano_censo) OVER ()) AS held_out_year, nu_ano_censo, label,
-           COLUMNS('^(tp_[^n]|in_gratuito|co_cine_area|qt_(ing|mat|vg_total|inscrito_total)$|taxa|razao|proporcao|indice)')::DOUBLE
+           COLUMNS('^(tp_[^n]|in_gratuito|co_cine_area|qt_(ing|mat|vg_total|inscrito_total)$)')::DOUBLE,
+           COLUMNS('^(taxa|razao|proporcao|indice)')::DOUBLE
     FROM {{_with_ratios}}
 ), cells AS (
     SELECT *, nu_ano_censo != held_out_year AS is_training
     FROM features UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (held_out_year, nu_ano_censo, label))))
 ), learned AS (
-    SELECT held_out_year, feature, coalesce(first(value ORDER BY n DESC, value) FILTER (value IS NOT NULL), 0) AS fill_value,
+    SELECT held_out_year, feature,
+           coalesce(first(value ORDER BY n DESC, value) FILTER (value IS NOT NULL), 0) AS fill_value,
            CASE WHEN regexp_matches(feature, '^(tp|in|co)_')
-                THEN list_sort(list_distinct(list(value::BIGINT::VARCHAR) || ['-1', fill_value::BIGINT::VARCHAR])) END AS known
+                THEN list_sort(list_distinct(list(value::BIGINT::VARCHAR) || ['-1', fill_value::BIGINT::VARCHAR]))
+           END AS known
     FROM (SELECT held_out_year, feature, value, count(*) AS n FROM cells WHERE is_training GROUP BY ALL)
     GROUP BY held_out_year, feature
 ), coded AS (

@@ -1,5 +1,6 @@
 WITH pre AS (
-    FROM {{compare_metric_files}} QUALIFY row_number() OVER (PARTITION BY run_id, model_name ORDER BY place, file_id) = 1
+    FROM {{compare_metric_files}}
+    QUALIFY row_number() OVER (PARTITION BY run_id, model_name ORDER BY place, file_id) = 1
 )
 SELECT run_id, model_name,
        CASE WHEN pre.place IS NULL THEN 'post_only' WHEN post.place IS NULL THEN 'pre_only' ELSE 'both' END AS found_in,

@@ -5,4 +5,5 @@ WITH scored AS (
     WHERE split_name = 'validation' AND isfinite(score)
 )
 SELECT g.*, * EXCLUDE (g, n_rows)
-FROM (FROM {{_confusion}} JOIN (SELECT g, count(*) FILTER (predicted != stored) AS n_changed FROM scored GROUP BY g) USING (g))
+FROM (FROM {{_confusion}}
+      JOIN (SELECT g, count(*) FILTER (predicted != stored) AS n_changed FROM scored GROUP BY g) USING (g))

@@ -7,7 +7,8 @@ SELECT file_id,
        count(*) FILTER (is_data AND file_is_usable AND NOT is_loaded) AS malformed_lines,
        coalesce(sum(len([
            name FOR name IN required
-           IF name != 'no_curso' AND NOT regexp_full_match(cells[list_position(header, name)], ' *(-?[0-9]{1,18}(\.0)?)? *')
+           IF name != 'no_curso'
+              AND NOT regexp_full_match(cells[list_position(header, name)], ' *(-?[0-9]{1,18}(\.0)?)? *')
        ])) FILTER (is_loaded), 0)::BIGINT AS bad_cells
 FROM {{_delivered_lines}}
 GROUP BY file_id, header, absent

@@ -14,7 +14,8 @@ SELECT run_id, folder, file_id,
            WHEN lower(folder) IN ('arvore_de_decisao', 'decision_tree') THEN 'Árvore de Decisão'
            WHEN lower(folder) = 'svm' THEN 'SVM'
            WHEN lower(folder) IN ('redes_neurais', 'neural_network') THEN 'Rede Neural'
-           ELSE array_to_string([upper(word[1]) || lower(word[2:]) FOR word IN split(folder, '_')], ' ') END) AS model_name,
+           ELSE array_to_string([upper(word[1]) || lower(word[2:]) FOR word IN split(folder, '_')], ' ') END)
+               AS model_name,
        accuracy, prec, recall, f1, 0.45 * recall + 0.30 * f1 + 0.15 * prec + 0.10 * accuracy AS score,
        (rank() OVER (PARTITION BY run_id ORDER BY round(score, 9) DESC))::INT AS place
 FROM chosen

@@ -2,7 +2,8 @@ WITH cells AS (
     SELECT * FROM (UNPIVOT {{minmax_scaling}} ON COLUMNS(* EXCLUDE (row_id, is_training)))
     JOIN (SELECT row_id, label_median AS label FROM {{risk_targets}}) USING (row_id)
 ), logs AS (
-    SELECT name, 1 - 2 * label AS side, sum(value) + 0.16121212121212125 AS s, ln(s / sum(s) OVER (PARTITION BY side)) AS w
+    SELECT name, 1 - 2 * label AS side, sum(value) + 0.16121212121212125 AS s,
+           ln(s / sum(s) OVER (PARTITION BY side)) AS w
     FROM cells WHERE is_training GROUP BY name, label
 ), weights AS (
     SELECT name, side, w / sum(w) OVER (PARTITION BY side) AS weight FROM logs

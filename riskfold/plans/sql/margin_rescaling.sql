@@ -1,5 +1,6 @@
 WITH usable AS (
-    SELECT prediction_id, g, split_name, CASE WHEN isfinite(score) THEN score END AS p, CASE WHEN isfinite(margin) THEN margin END AS m
+    SELECT prediction_id, g, split_name, CASE WHEN isfinite(score) THEN score END AS p,
+           CASE WHEN isfinite(margin) THEN margin END AS m
     FROM {{_predictions}}
 )
 SELECT prediction_id,

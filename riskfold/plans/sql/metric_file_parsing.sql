@@ -12,7 +12,8 @@ WITH lines AS (
            regexp_replace(regexp_replace(regexp_replace(name, '_mean$', ''), '_media$', ''), '_score$', '') AS stem,
            CASE WHEN stem IN ('accuracy', 'acuracia', 'acurácia') THEN 'accuracy'
                 WHEN stem IN ('precision', 'precisao') THEN 'prec'
-                WHEN stem IN ('recall', 'revocacao', 'sensibilidade') THEN 'recall' WHEN stem = 'f1' THEN 'f1' END AS metric
+                WHEN stem IN ('recall', 'revocacao', 'sensibilidade') THEN 'recall'
+                WHEN stem = 'f1' THEN 'f1' END AS metric
     FROM (SELECT *, generate_subscripts(cells, 1) AS position, unnest(cells) AS raw FROM records)
 ), headers AS (
     SELECT file_id, max(position) FILTER (name IN ('metric', 'metrica', 'metricas')) AS name_at,
@@ -28,7 +29,8 @@ WITH lines AS (
         OR n.record_no > 1 AND v.record_no = n.record_no AND n.position = name_at AND v.position = value_at)
     GROUP BY ALL
 ), names AS (
-    SELECT file_id, nullif(text, '') AS modelo FROM cells JOIN headers USING (file_id) WHERE record_no = 2 AND position = modelo_at
+    SELECT file_id, nullif(text, '') AS modelo FROM cells JOIN headers USING (file_id)
+    WHERE record_no = 2 AND position = modelo_at
 )
 SELECT file_id, run_id, layout, modelo,
        max(value) FILTER (metric = 'accuracy') AS accuracy, max(value) FILTER (metric = 'prec') AS prec,

@@ -5,7 +5,8 @@ WITH old_set AS {{prepare_threshold_dataset}}, new_set AS {{prepare_median_datas
 )
 SELECT len(old_labels) AS rows_old, len(new_labels) AS rows_new,
        len(old_names) AS features_old, len(new_names) AS features_new,
-       rows_old - list_sum(old_labels)::BIGINT AS negatives_old, rows_new - list_sum(new_labels)::BIGINT AS negatives_new,
+       rows_old - list_sum(old_labels)::BIGINT AS negatives_old,
+       rows_new - list_sum(new_labels)::BIGINT AS negatives_new,
        rows_old - negatives_old AS positives_old, rows_new - negatives_new AS positives_new,
        positives_old / rows_old AS positive_rate_old, positives_new / rows_new AS positive_rate_new,
        coalesce(array_to_string(list_sort([n FOR n IN old_names IF n NOT IN new_names]), ','), '') AS only_in_old,

@@ -7,6 +7,7 @@ WITH rates AS (
 )
 SELECT row_id, rate_pct, rate_share, (rate_pct >= 20)::INT AS label_threshold,
        CASE WHEN qt_ing > 0
-            THEN (5 * (coalesce(qt_sit_desvinculado, 0) + coalesce(qt_sit_trancada, 0)) >= qt_ing)::INT END AS label_audit,
+            THEN (5 * (coalesce(qt_sit_desvinculado, 0) + coalesce(qt_sit_trancada, 0)) >= qt_ing)::INT END
+                AS label_audit,
        (rate_share >= (SELECT median(rate_share) FROM rates))::INT AS label_median
 FROM rates

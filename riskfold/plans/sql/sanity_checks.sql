@@ -11,5 +11,6 @@ WITH flagged AS (
     FROM {{_folds}}
 )
 SELECT run_id, model_name, fold, flags, flags = '' AS passed,
-       bool_and(passed) OVER (PARTITION BY run_id, model_name) AS model_passed, coalesce(roc_auc >= 0.75, false) AS auc_supports
+       bool_and(passed) OVER (PARTITION BY run_id, model_name) AS model_passed,
+       coalesce(roc_auc >= 0.75, false) AS auc_supports
 FROM flagged

@@ -5,7 +5,8 @@ WITH inputs AS (
     WHERE kind = 'linear'
 )
 SELECT model_id, row_id,
-       1 / (1 + exp(-intercept - sum(weight * (x - center) / coalesce(nullif(spread, 0), 1) ORDER BY feature))) AS score,
+       1 / (1 + exp(-intercept - sum(weight * (x - center) / coalesce(nullif(spread, 0), 1) ORDER BY feature)))
+           AS score,
        (score >= threshold)::INT AS predicted
 FROM inputs
 GROUP BY model_id, row_id, intercept, threshold

@@ -7,6 +7,7 @@ WITH RECURSIVE feature_values AS MATERIALIZED {{_raw_feature_values}}, walk AS (
     FROM walk JOIN model_nodes USING (model_id, node_no) JOIN feature_values USING (row_id, feature)
     WHERE left_no != -1 AND right_no != -1 AND split_value IS NOT NULL
 )
-SELECT model_id, row_id, node_no AS leaf_no, weight_1 / (weight_0 + weight_1) AS score, (score >= threshold)::INT AS predicted
+SELECT model_id, row_id, node_no AS leaf_no, weight_1 / (weight_0 + weight_1) AS score,
+       (score >= threshold)::INT AS predicted
 FROM (SELECT model_id, row_id, arg_max(node_no, depth) AS node_no FROM walk GROUP BY ALL)
 JOIN model_nodes USING (model_id, node_no) JOIN saved_models USING (model_id)

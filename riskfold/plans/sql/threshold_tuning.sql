@@ -1,9 +1,11 @@
 WITH sweep AS (
     WITH candidates AS (
-        SELECT CASE WHEN i = 80 THEN 0.8::DOUBLE ELSE 0.2::DOUBLE + i * ((0.8::DOUBLE - 0.2::DOUBLE) / 80) END AS threshold
+        SELECT CASE WHEN i = 80 THEN 0.8::DOUBLE
+               ELSE 0.2::DOUBLE + i * ((0.8::DOUBLE - 0.2::DOUBLE) / 80) END AS threshold
         FROM range(81) AS steps(i)
     )
-    SELECT *, bool_or(rejected) OVER (PARTITION BY run_id, model_name, fold) AS rejected_extreme FROM {{_threshold_sweep}}
+    SELECT *, bool_or(rejected) OVER (PARTITION BY run_id, model_name, fold) AS rejected_extreme
+    FROM {{_threshold_sweep}}
 ), options AS (
     SELECT *, 'youden_j_constrained' AS criterion FROM sweep WHERE NOT rejected
     UNION ALL

@@ -1,5 +1,6 @@
 WITH candidates AS (
-    SELECT CASE WHEN i = 99 THEN 0.99::DOUBLE ELSE 0.01::DOUBLE + i * ((0.99::DOUBLE - 0.01::DOUBLE) / 99) END AS threshold
+    SELECT CASE WHEN i = 99 THEN 0.99::DOUBLE
+           ELSE 0.01::DOUBLE + i * ((0.99::DOUBLE - 0.01::DOUBLE) / 99) END AS threshold
     FROM range(100) AS steps(i)
 )
 SELECT run_id, model_name, fold, threshold, f1, prec, recall, positive_rate, (tp + fn) / n_rows AS prevalence,

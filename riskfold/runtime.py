@@ -1,5 +1,6 @@
 """The Spark session, the shared scratch folder and helpers for running jobs in them."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 SEED = 42
 MAX_CONCURRENT_JOBS = 8
+MIN_TASK_ROWS, MAX_TASK_ROWS = 4_000, 500_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -73,6 +75,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks to give a known number of rows: one per core, unless that makes them tiny or huge."""
+    worthwhile = min(n_rows // MIN_TASK_ROWS, spark.sparkContext.defaultParallelism)
+    return max(worthwhile, math.ceil(n_rows / MAX_TASK_ROWS), 1)
+
+
 def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
     """Shuffle a scan by a unique ``key`` if it has too few partitions to keep the cores busy; else leave it alone.
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml import classification
 from pyspark.ml.feature import VectorAssembler
 
+from riskfold import runtime
 from riskfold.models import blocks, recipes
 from riskfold.models.bundle import Bundle
 from riskfold.models.linear import LogisticRegression
@@ -80,6 +81,7 @@ def test_sums_that_are_merged_on_the_executors_give_the_same_model(spark, monkey
     x, labels = noisy_linear()
     rows = feature_frame(spark, x, label=labels).repartition(6, "row_id")
     expected = LogisticRegression().fit(rows).objectives
+    monkeypatch.setattr(runtime, "MAX_TASK_ROWS", 100)
     monkeypatch.setattr(batches, "MAX_FAN_IN", 2)
     monkeypatch.setattr(blocks, "MAX_FAN_IN", 2)
     monkeypatch.setattr(blocks, "MAX_COLLECTED_VALUES", 0)
