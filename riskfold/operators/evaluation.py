@@ -59,8 +59,8 @@ def evaluate(
     """Per group, the confusion metrics of all rows and the exact curve areas of those with a score.
 
     ``roc_auc`` counts ties half, ``pr_auc`` is average precision and ``pr_trapezoid`` joins the same points by
-    straight lines. Where the areas are undefined they are null and ``unavailable`` says why. Passing the ``hot``
-    groups saves a look at rows that are costly to compute.
+    straight lines. Where the areas are undefined they are null and ``unavailable`` says why. If the ``hot``
+    groups are passed in, ``rows`` are computed only once, which suits rows that are costly to score.
     """
 
     def count(part: DataFrame) -> DataFrame:
@@ -71,7 +71,10 @@ def evaluate(
         points = running_sums(by_score, groups, "score", {"hits": "tp + fn", "flagged": "tp + fp + fn + tn"}, True)
         return aggregate(points, groups, _CURVE_TOTALS)
 
-    totals = (HotGroups.find(rows, groups) if hot is None else hot).in_order(rows, "score", count, add_up)
+    if hot is None:
+        totals = HotGroups.find(rows, groups).in_order(rows, "score", count, add_up)
+    else:
+        totals = hot.in_order(rows, "score", count, add_up, read_once=True)
     defined = "positives > 0 AND negatives > 0"
     areas = {
         "n_scored": "positives + negatives",

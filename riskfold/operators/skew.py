@@ -117,17 +117,26 @@ class HotGroups:
         value: str,
         count: Callable[[DataFrame], DataFrame],
         finish: Callable[[DataFrame], DataFrame],
+        read_once: bool = False,
     ) -> DataFrame:
         """``count`` the rows by group and ``value``, then ``finish`` each group by going through its counts in order.
 
         Small groups are shuffled once, and all the rest happens where they land. Hot groups are counted on the map
-        side and then sliced.
+        side and then sliced. With ``read_once``, small groups go along with the hot ones instead of being read apart.
         """
-        of_small_groups = finish(count(self.other_rows(rows).repartition(*self.groups)))
+
+        def where_they_land(part: DataFrame) -> DataFrame:
+            return finish(count(part.repartition(*self.groups)))
+
+        def in_slices(part: DataFrame) -> DataFrame:
+            counts = checkpoint(count(part))
+            return finish(self.slicer(counts, value)(counts))
+
         if not self:
-            return of_small_groups
-        counts = checkpoint(count(self.hot_rows(rows)))
-        return of_small_groups.unionByName(finish(self.slicer(counts, value)(counts)))
+            return where_they_land(rows)
+        if read_once:
+            return in_slices(rows)
+        return where_they_land(self.other_rows(rows)).unionByName(in_slices(self.hot_rows(rows)))
 
     def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
         if not self:

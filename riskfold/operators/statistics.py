@@ -18,6 +18,10 @@ from riskfold.runtime import checkpoint
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 RANK_ERROR = 0.001
 
+_IS_VALID = f"{finite('value')} IS NOT NULL"
+# The aggregate over distinct values and their counts ``n`` that gives the mode: the smallest on ties, 0 if none.
+MODE_OF_COUNTS = f"coalesce(min_by(value, (-n, value)) FILTER (WHERE {_IS_VALID}), 0D)"
+
 
 def cell_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the ``keep`` columns, the column's ``position`` and its ``value`` as a double."""
@@ -36,20 +40,16 @@ def value_counts(rows: DataFrame, columns: Sequence[str], groups: Sequence[str]
 
 
 def gap_profile(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """Per column, its gaps, its distinct finite values and their mode: the smallest on ties, 0 if there is none."""
-    valid = f"{finite('value')} IS NOT NULL"
-    return aggregate(
-        value_counts(rows, columns, groups),
-        [*groups, "position"],
-        {
-            "n_null": "sum(IF(value IS NULL, n, 0))",
-            "n_nonfinite": f"sum(IF(value IS NULL OR {valid}, 0, n))",
-            "n_valid": f"sum(IF({valid}, n, 0))",
-            "n_distinct": f"count_if({valid})",
-            "mode_value": f"coalesce(min_by(value, (-n, value)) FILTER (WHERE {valid}), 0D)",
-            "mode_count": f"max(IF({valid}, n, 0))",
-        },
-    )
+    """Per column, its gaps, its distinct finite values and their mode."""
+    profile = {
+        "n_null": "sum(IF(value IS NULL, n, 0))",
+        "n_nonfinite": f"sum(IF(value IS NULL OR {_IS_VALID}, 0, n))",
+        "n_valid": f"sum(IF({_IS_VALID}, n, 0))",
+        "n_distinct": f"count_if({_IS_VALID})",
+        "mode_value": MODE_OF_COUNTS,
+        "mode_count": f"max(IF({_IS_VALID}, n, 0))",
+    }
+    return aggregate(value_counts(rows, columns, groups), [*groups, "position"], profile)
 
 
 def column_statistics(
@@ -109,8 +109,11 @@ def approximate_quantiles(
 
     This takes one pass, and only mergeable sketches of a fixed size are shuffled.
     """
-    sketch = f"percentile_approx(value, {numbers(probabilities.values())}, {round(2 / rank_error)})"
-    cells = cell_values(rows, columns, groups)
-    sketches = aggregate(cells, [*groups, "position"], {"n_rows": "count(value)", "estimates": sketch})
+    settings = f"{numbers(probabilities.values())}, {round(2 / rank_error)}"
+    sketches = ", ".join(
+        f"({position} AS position, count({name}) AS n_rows, percentile_approx(double({name}), {settings}) AS estimates)"
+        for position, name in enumerate(map(quoted, columns))
+    )
+    by_column = aggregate(rows, groups, {"sketches": f"array({sketches})"}).selectExpr(*groups, "inline(sketches)")
     estimates = {name: f"estimates[{index}]" for index, name in enumerate(probabilities)}
-    return sketches.selectExpr("* EXCEPT (estimates)", *aliased(estimates))
+    return by_column.selectExpr("* EXCEPT (estimates)", *aliased(estimates))

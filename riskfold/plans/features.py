@@ -7,7 +7,6 @@ import itertools
 import math
 from functools import partial
 
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.columns import CATEGORIES, COMMON_FEATURES, feature_columns
@@ -21,17 +20,15 @@ from riskfold.operators.datasets import (
     median_dataset,
     with_training_flag,
 )
+from riskfold.operators.drift import drift_by_year
 from riskfold.operators.encoding import CategoryCoder, OneHotCoder
 from riskfold.operators.features import RATIO_FEATURES, TREE_FEATURES, TreeFeatures
 from riskfold.operators.scaling import Binarizer, MinMaxScaler, RobustScaler, Scaler, StandardScaler
 from riskfold.operators.selection import InformationSelector, LabelCorrelationSelector, RedundancyFilter, Selector
-from riskfold.operators.statistics import QUARTILES, approximate_quantiles, column_name, column_statistics
-from riskfold.operators.steps import per_fold
-from riskfold.runtime import collect_at_most, concurrently, small_frame
+from riskfold.operators.statistics import QUARTILES, approximate_quantiles, column_name
+from riskfold.runtime import concurrently, small_frame
 from riskfold.sources.tables import read_census
 
-MAX_CENSUS_YEARS = 1_000
-
 _FLAGGED = ("row_id", "is_training")
 _INFORMATION_COLUMNS = "feature string, n_bins int, mutual_info double, place int, selected boolean"
 
@@ -110,28 +107,7 @@ def audit_fold_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per year and feature with what was learned for it. ``held_out_mean`` is in training deviations,
     so it stays near 0 unless that year differs from the rest.
     """
-    schema = """held_out_year int, feature string, fill_value double, center double, spread double,
-        abs_corr double, selected boolean, held_out_mean double"""
-    dataset = audit_dataset(read_census(spark, data_dir), ["nu_ano_censo"])
-    found = collect_at_most(dataset.select("nu_ano_censo").distinct(), MAX_CENSUS_YEARS, "census years")
-    years = sorted(row.nu_ano_censo for row in found)
-    if len(years) < 2:
-        return small_frame(spark, [], schema)
-    folds = dataset.selectExpr("*", f"explode(sequence(1, {len(years)})) AS fold").selectExpr(
-        "*", f"nu_ano_censo != {per_fold(years, 'int')} AS is_training"
-    )
-    coding = Pipeline(stages=[GapFiller("mode"), CategoryCoder()]).fit(folds.where("is_training"))
-    measured = column_statistics(coding.transform(folds), COMMON_FEATURES, ["fold", "is_training"], label="label")
-    statistics = {(row.fold, row.is_training, COMMON_FEATURES[row.position]): row for row in measured.collect()}
-    report = []
-    for fold, year in enumerate(years, start=1):
-        correlations = [statistics[fold, True, feature].correlation for feature in COMMON_FEATURES]
-        for feature, strength, selected in LabelCorrelationSelector().judge(COMMON_FEATURES, correlations):
-            training, held_out = statistics[fold, True, feature], statistics[fold, False, feature]
-            center, spread = training.mean_value, math.sqrt(training.variance) or 1.0
-            fill, shift = coding.stages[0].fills[feature][fold - 1], (held_out.mean_value - center) / spread
-            report.append((year, feature, fill, center, spread, strength, selected, shift))
-    return small_frame(spark, report, schema)
+    return drift_by_year(audit_dataset(read_census(spark, data_dir), ["nu_ano_censo"]))
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from riskfold.models.service import ServiceModels
 from riskfold.operators import skew
 from riskfold.operators.batches import with_fewer_copies
 from riskfold.operators.ordering import running_sums, with_next, with_places
+from riskfold.operators.oversampling import oversample
 from riskfold.operators.skew import SALT, SLICE, SLICE_ROWS_SETTING, HotGroups, slice_hot_groups
 from riskfold.sources.tables import read_census
 from tests.helpers import as_pandas, as_tuples, frame_of, session_setting
@@ -107,19 +108,34 @@ def test_no_plan_pairs_all_rows_or_gathers_them_in_one_task(spark, tiny_data, na
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan_of(JOBS[name](spark, tiny_data)))
 
 
-def test_training_gives_the_same_model_if_its_cached_rows_are_lost(spark, monkeypatch):
-    rows, solve = frame_of(spark, label=[0, 1, 0, 1, 1], a=[1.0, 2.0, 3.0, 4.0, 5.0]), linear.solve
-    expected = LogisticRegression().fit(rows)
+def lose_the_executor(spark) -> None:
+    """Discard what an executor takes with it: all cached blocks and all shuffle output."""
+    spark.catalog.clearCache()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+def test_training_gives_the_same_model_if_the_executor_is_lost(spark, monkeypatch):
+    rows = oversample(frame_of(spark, label=[0, 1, 0, 1, 1, 1], a=[1.0, 2.0, 3.0, 4.0, 5.0, 6.0]))
+    expected, solve = LogisticRegression().fit(rows), linear.solve
 
     def solve_with_a_loss(blocks, problems, max_passes):
         solve(blocks, problems, 1)
-        spark.catalog.clearCache()
+        lose_the_executor(spark)
         solve(blocks, problems, max_passes)
 
     monkeypatch.setattr(linear, "solve", solve_with_a_loss)
     assert LogisticRegression().fit(rows).weights["a"] == pytest.approx(expected.weights["a"])
 
 
+@pytest.mark.parametrize("name", ["calibration_split", "minority_neighbours", "precision_recall_curve"])
+def test_stages_that_are_run_again_give_the_same_rows(spark, tiny_data, hot_groups, name):
+    result = JOBS[name](spark, tiny_data)
+    expected = as_tuples(result)
+    lose_the_executor(spark)
+    assert as_tuples(result) == expected
+
+
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in runtime.new_shared_path(spark, "anything")
 
