@@ -41,7 +41,7 @@ def drift_by_year(dataset: DataFrame) -> DataFrame:
     report = []
     for fold, year in enumerate(years, start=1):
         correlations = [moments[fold, True, at].correlation for at in range(len(columns))]
-        for at, (feature, strength, selected) in enumerate(LabelCorrelationSelector().judge(columns, correlations)):
+        for at, (feature, strength, selected) in enumerate(LabelCorrelationSelector().assess(columns, correlations)):
             training, held_out = moments[fold, True, at], moments[fold, False, at]
             spread = math.sqrt(training.variance) or 1.0
             shift = (held_out.mean - training.mean) / spread

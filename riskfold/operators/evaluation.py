@@ -186,8 +186,9 @@ def usable_scores(rows: DataFrame, groups: Sequence[str], identity: str) -> Data
     A group that has no probability at all falls back on its ``margin``, stretched over the unit range.
     """
     extremes = {"has_score": "bool_or(score IS NOT NULL)", "low": "min(margin)", "high": "max(margin)"}
-    values = without_copies(rows, identity, [*groups, "score", "margin"])
-    joined = HotGroups.find(rows, groups).with_aggregates(values, extremes, identity)
+    hot = HotGroups.find(rows, groups)
+    values = without_copies(hot.shuffled_once(rows), identity, [*groups, "score", "margin"])
+    joined = hot.with_aggregates(values, extremes, identity)
     sourced = {
         "score_source": "CASE WHEN has_score THEN 'probability' WHEN high > low THEN 'margin' ELSE 'unavailable' END",
         "usable_score": "CASE WHEN has_score THEN score WHEN high > low THEN (margin - low) / (high - low) END",

@@ -73,9 +73,9 @@ class LabelCorrelationSelector(Selector):
         columns = feature_columns(rows)
         statistics = column_statistics(with_fold(rows), columns, ["fold"], label="label")
         folds = collect_by_fold(statistics.select("fold", "position", "correlation"))
-        return [self.judge(columns, [row.correlation for row in fold]) for fold in folds]
+        return [self.assess(columns, [row.correlation for row in fold]) for fold in folds]
 
-    def judge(self, columns: Sequence[str], correlations: Sequence[float | None]) -> list[CorrelationVerdict]:
+    def assess(self, columns: Sequence[str], correlations: Sequence[float | None]) -> list[CorrelationVerdict]:
         """The verdicts that follow from one fold's correlations. An undefined one counts as 0."""
         strengths = [abs(correlation or 0.0) for correlation in correlations]
         best = columns[strengths.index(max(strengths))]
@@ -107,9 +107,9 @@ class RedundancyFilter(Selector):
 
     def verdicts(self, rows: DataFrame) -> list[list[RedundancyVerdict]]:
         columns = feature_columns(rows)
-        return [self._judge(columns, covariance) for covariance in covariances(rows, columns)]
+        return [self._assess(columns, covariance) for covariance in covariances(rows, columns)]
 
-    def _judge(self, columns: Sequence[str], covariance: Covariance) -> list[RedundancyVerdict]:
+    def _assess(self, columns: Sequence[str], covariance: Covariance) -> list[RedundancyVerdict]:
         strengths = np.nan_to_num(np.abs(covariance.correlations))
         varies = covariance.variances > self.min_variance
         verdicts = []
@@ -147,9 +147,9 @@ class InformationSelector(Selector):
             estimates = binned_information(rows, columns)
         else:
             estimates = neighbour_information(rows, columns).selectExpr("*", "int(NULL) AS n_bins")
-        return [self._judge(columns, fold) for fold in collect_by_fold(estimates)]
+        return [self._assess(columns, fold) for fold in collect_by_fold(estimates)]
 
-    def _judge(self, columns: Sequence[str], estimates: list) -> list[InformationVerdict]:
+    def _assess(self, columns: Sequence[str], estimates: list) -> list[InformationVerdict]:
         ranking = sorted(estimates, key=lambda row: (-round(row.mutual_info, 12), row.position))
         places = [ranking.index(row) + 1 for row in estimates]
         return [

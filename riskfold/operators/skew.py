@@ -65,6 +65,10 @@ class HotGroups:
         """The rows that belong to small groups."""
         return self._look_up(rows, self.table, "anti") if self else rows
 
+    def shuffled_once(self, rows: DataFrame) -> DataFrame:
+        """``rows`` partitioned by group if none is hot, so that no later step within the groups shuffles again."""
+        return rows if self else rows.repartition(*self.groups)
+
     def salted(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Add a salt that deals out the rows of each hot group by the hash of ``spread_by``. Other rows get 0."""
         return self._with_salt(rows, f"int(pmod(xxhash64({spread_by}), coalesce(_slices, 1)))")
