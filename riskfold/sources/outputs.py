@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskfold.functions.sql import quoted
 from riskfold.runtime import new_shared_path
 from riskfold.sources.files import Files
 
@@ -58,7 +59,7 @@ class OutputFolder:
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish rows as Parquet and return them as read back."""
         path = self.publish(name, lambda path: rows.write.parquet(path, partitionBy=list(partition_by)))
-        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        return self.spark.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
     def write_csv(self, name: str, rows: DataFrame) -> str:
         """Publish rows as CSV with a header."""
