@@ -11,7 +11,11 @@ from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+
 _SETTLED_WITHIN = 1e-12
+# A unit towers over the others if it has more than this many times the words of the next.
+_TOWERING = 2
 
 
 @dataclass
@@ -26,15 +30,21 @@ class Block:
     def fly(self) -> None:
         """Settle all but two units while both totals stay as they are.
 
-        Each step takes the two largest open units and the smallest: the large ones trade words and the small one
-        makes up the count. So long documents are settled early, and the landing has little to get wrong.
+        Most steps take the two largest open units and the smallest: the large ones trade words and the small one
+        makes up the count. A unit that towers over the next is instead moved against all the others at once. So long
+        documents are settled early, and the landing has little to get wrong.
         """
         waiting = deque(filter(self._is_open, range(len(self.chances))))
         while len(waiting) > 2:
-            first, second, last = trio = waiting.popleft(), waiting.popleft(), waiting.pop()
-            self._step(trio, self._null_direction(trio))
-            waiting.extendleft(filter(self._is_open, (second, first)))
-            waiting.extend(filter(self._is_open, (last,)))
+            towers = self.words[waiting[0]] > _TOWERING * self.words[waiting[1]]
+            if towers and (direction := self._against_all(*waiting)):
+                self._step(waiting, direction)
+                waiting = deque(filter(self._is_open, waiting))
+            else:
+                first, second, last = trio = waiting.popleft(), waiting.popleft(), waiting.pop()
+                self._step(trio, self._null_direction(trio))
+                waiting.extendleft(filter(self._is_open, (second, first)))
+                waiting.extend(filter(self._is_open, (last,)))
 
     def land(self) -> None:
         """Settle what a flight has left: first keeping only the total of words, then by a plain draw."""
@@ -53,7 +63,17 @@ class Block:
         cross = (d2 * w3 - d3 * w2, d3 * w1 - d1 * w3, d1 * w2 - d2 * w1)
         return cross if any(cross) else (d2, -d1, 0)
 
-    def _step(self, units: Sequence[int], direction: Sequence[int]) -> None:
+    def _against_all(self, unit: int, *others: int) -> list[float] | None:
+        """The direction that moves ``unit`` and disturbs ``others`` least; none if their documents are of one size."""
+        chances, documents, words = (np.take(values, others) for values in (self.chances, self.documents, self.words))
+        sizes, room = words / documents, chances * (1 - chances)
+        if sizes.min() == sizes.max():
+            return None
+        mean = np.average(sizes, weights=room * documents)
+        tilt = (self.words[unit] - mean * self.documents[unit]) / np.sum(room * documents * (sizes - mean) ** 2)
+        return [1.0, *(-room * (self.documents[unit] / np.sum(room * documents) + tilt * (sizes - mean))).tolist()]
+
+    def _step(self, units: Sequence[int], direction: Sequence[float]) -> None:
         """Go forwards or backwards to a face of the cube, with odds that leave the expected position unchanged."""
         moves = [(unit, self.chances[unit], slope) for unit, slope in zip(units, direction, strict=True) if slope]
         ahead = min(((slope > 0) - chance) / slope for _, chance, slope in moves)
