@@ -5,6 +5,7 @@ is ruled out. Then the curve from hit density to score is fitted to the labels.
 """
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -18,6 +19,7 @@ from riskfold.llm.folding import Folder
 from riskfold.llm.rows import column, decoded, utf8
 from riskfold.llm.simhash import shingle_hashes
 from riskfold.llm.toxicity import Lexicon, score_toxicity
+from riskfold.operators.frames import aggregate
 from riskfold.runtime import SEED, checkpoint
 
 _SHORTEST_STEM, _LONGEST_WORD = 4, 40
@@ -25,6 +27,8 @@ _SHORTEST_STEM, _LONGEST_WORD = 4, 40
 _MIN_RATIO, _FULL_RATIO = 15, 100
 # A G statistic that chance reaches less than once in a million terms.
 _MIN_EVIDENCE = 25
+# One text in a rare language uses a stem in many words, so a term also needs so many toxic examples.
+_MIN_WITNESSES = 3
 _COPY_BANDS, _COPY_SHINGLE_WORDS = 6, 5
 # How firmly the fitted curve is held to the starting one, which matters when the labels are few or separable.
 _CURVE_STIFFNESS = 1.0
@@ -51,8 +55,8 @@ def fit_lexicon(
     chosen = _chosen_ids(labels.select(column(id_column), column(label_column).cast("int")), max_examples_per_label)
     texts = docs.select(column(id_column).alias("id"), utf8(text_column).alias("text")).where("length(text) > 0")
     examples = _without_near_copies(texts.join(F.broadcast(chosen), "id").select("label", "text"))
-    partial = examples.mapInArrow(_word_uses, "word string, clean bigint, toxic bigint")
-    uses = checkpoint(partial.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    partial = examples.mapInArrow(_word_uses, "term string, clean bigint, toxic bigint, witnesses bigint")
+    uses = checkpoint(_by_term(partial))
     totals = _Totals(*uses.agg(F.sum("clean"), F.sum("toxic")).first())
     if not (totals.clean and totals.toxic):
         return start
@@ -110,23 +114,34 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 
 
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each toxic example sets one of the ``witnesses`` bits, so their count is a lower bound that merges cheaply."""
     folder = Folder(keep_accents=True)
+
+    def uses(words: Counter, label: int, witness: int) -> pa.RecordBatch:
+        counts = np.fromiter(words.values(), np.int64)
+        figures = {"clean": counts * (1 - label), "toxic": counts * label, "witnesses": np.full_like(counts, witness)}
+        return pa.record_batch({"term": pa.array(list(words), pa.string()), **figures})
+
     for batch in batches:
-        uses = Counter(), Counter()
+        clean, toxic = Counter(), []
         for label, text in zip(batch["label"].tolist(), decoded(batch["text"]), strict=True):
-            uses[label].update(set(folder.words(text)))
-        for label, counter in enumerate(uses):
-            words, counts = pa.array(list(counter), pa.string()), np.fromiter(counter.values(), np.int64)
-            yield pa.record_batch({"word": words, "clean": counts * (1 - label), "toxic": counts * label})
+            if label:
+                toxic.append(uses(Counter(set(folder.words(text))), 1, 1 << zlib.crc32(text.encode()) % 63))
+            else:
+                clean.update(set(folder.words(text)))
+        yield pa.concat_batches([uses(clean, 0, 0), *toxic])
+
+
+def _by_term(uses: DataFrame) -> DataFrame:
+    return aggregate(uses, ["term"], {"clean": "sum(clean)", "toxic": "sum(toxic)", "witnesses": "bit_or(witnesses)"})
 
 
 def _telling_terms(uses: DataFrame, totals: _Totals, limit: int) -> dict[str, float]:
     """Weigh words first and then ever shorter stems, each by the uses that no longer term accounts for."""
-    stems = f"transform(sequence({_SHORTEST_STEM}, length(word)), n -> left(word, n) || '*')"
-    terms = uses.where(F.length("word") <= _LONGEST_WORD).selectExpr(
-        f"explode(array(word) || IF(length(word) < {_SHORTEST_STEM}, array(), {stems})) AS term", "clean", "toxic"
-    )
-    counted = terms.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    stems = f"transform(sequence({_SHORTEST_STEM}, length(term)), n -> left(term, n) || '*')"
+    with_stems = F.expr(f"explode(array(term) || IF(length(term) < {_SHORTEST_STEM}, array(), {stems}))")
+    terms = _by_term(uses.where(F.length("term") <= _LONGEST_WORD).withColumn("term", with_stems))
+    counted = terms.where(F.bit_count("witnesses") >= _MIN_WITNESSES).drop("witnesses")
     needed = F.greatest(F.lit(totals.least_toxic_uses), F.col("clean") * (_MIN_RATIO * totals.toxic / totals.clean))
     candidates = counted.where(F.col("toxic") >= needed).orderBy(F.desc("toxic"), "term").limit(limit).collect()
     unexplained = {term: np.array([clean, toxic]) for term, clean, toxic in candidates}
