@@ -113,7 +113,7 @@ def page_archiving(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Archive all pages in a new folder, and list the records as they are read back from the archives."""
     folder = output_dir or new_shared_path(spark, "page_archiving")
     archives = write_archives(read_corpus_table(spark, data_dir, "pages"), folder, min_revisit_bytes=1_000)
-    return catalogue(read_records(read_index(archives)))
+    return catalogue(read_records(read_index(archives))).drop("url")
 
 
 def _in_fold(fold: int, of: int) -> Column:
