@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """The file system that holds ``root``, with the session's credentials. It offers no way to delete."""
+    """The file system that holds ``root``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -42,3 +42,7 @@ class Files:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def remove(self, path: str) -> None:
+        """Delete a folder with all in it. Only for folders that the caller itself has just made."""
+        self._system.delete(self._path(path), True)

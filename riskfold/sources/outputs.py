@@ -3,6 +3,8 @@
 import json
 import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,3 +92,19 @@ class OutputFolder:
         if path is None:
             raise FileNotFoundError(f"No complete result named {name!r} in {self.path}")
         return path
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that stores rows as a checkpoint does, in a new folder that is removed when the block ends."""
+    folder, numbers = new_shared_path(spark, "scratch"), count()
+
+    def stored(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield stored
+    finally:
+        Files(spark, folder).remove(folder)
