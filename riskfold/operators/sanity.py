@@ -33,10 +33,10 @@ _RAISED = ", ".join(f"IF({condition}, '{flag}', NULL)" for flag, condition in CH
 FLAGS = f"IF({IS_BASELINE}, '{BASELINE_FLAG}', concat_ws(';', {_RAISED}))"
 FOLD_PASSED = f"{FLAGS} = ''"
 
-# The leads over always guessing 1 that count as a win. That guess has the prevalence as accuracy and precision.
-_BEATS_ALWAYS_POSITIVE = """accuracy > prevalence + 0.01D
-    OR (f1 > always_positive_f1 + 0.02D AND recall < 0.98D)
-    OR (prec > prevalence + 0.05D AND recall < 0.95D)"""
+# The normal quantile of 95%, and the one-sided lower confidence bound that it gives on an accuracy (Wilson, 1927).
+_Z = "1.6448536269514722D"
+_ACCURACY_BOUND = f"""(accuracy * n_rows + {_Z} * {_Z} / 2
+    - {_Z} * sqrt(accuracy * (1 - accuracy) * n_rows + {_Z} * {_Z} / 4)) / (n_rows + {_Z} * {_Z})"""
 
 # Readings of a model's mean confusion matrix, made for validation folds of 3,000 rows per class.
 _CONFUSION_READINGS = {
@@ -58,12 +58,17 @@ def check_folds(fold_results: DataFrame) -> DataFrame:
 
 
 def compare_with_guessing(fold_results: DataFrame) -> DataFrame:
-    """Per fold of a real model, what guessing would score on its class counts, and whether the model does better."""
+    """Per fold of a real model, what guessing would score on its class counts, and whether the model does better.
+
+    No guess is more accurate than that of the majority. A model beats guessing if, with 95% confidence, its accuracy is
+    higher still; so the smaller the fold, the larger the lead has to be.
+    """
     guessing = {
         "prevalence": safe_ratio("n_positive", "n_rows"),
         "always_positive_f1": safe_ratio("2 * n_positive", "n_rows + n_positive"),
         "majority_accuracy": safe_ratio("greatest(n_positive, n_rows - n_positive)", "n_rows"),
-        "beats_always_positive": _BEATS_ALWAYS_POSITIVE,
+        "accuracy_bound": _ACCURACY_BOUND,
+        "beats_guessing": "accuracy_bound > majority_accuracy",
     }
     return fold_results.where(f"NOT {IS_BASELINE}").selectExpr(*MODEL, "fold", *aliased(guessing))
 

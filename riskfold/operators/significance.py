@@ -1,5 +1,6 @@
 """The paired signed-rank test of Wilcoxon (1945), exact also under ties."""
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -17,11 +18,8 @@ from riskfold.operators.skew import HotGroups
 
 SIGNIFICANCE_LEVEL = 0.05
 
-# The exact law takes time cubic in the pairs. Beyond this many, the normal law that it tends to stands in.
-MAX_EXACT_PAIRS = 1_000
 
-
-def signed_rank_test(pairs: DataFrame, hot: HotGroups, max_exact_pairs: int = MAX_EXACT_PAIRS) -> DataFrame:
+def signed_rank_test(pairs: DataFrame, hot: HotGroups) -> DataFrame:
     """Per group of paired ``difference`` values: the pair counts, the statistic and its two-sided p-value.
 
     Zero differences are not used. Ranks are doubled throughout, which makes the mean ranks of ties whole.
@@ -35,10 +33,9 @@ def signed_rank_test(pairs: DataFrame, hot: HotGroups, max_exact_pairs: int = MA
         "n_pairs": "int(sum(n))",
         "n_used": "int(sum(used))",
         "smaller_sum": "least(sum(double(rank) * positive), sum(double(rank) * (used - positive)))",
-        "z_score": "try_divide(sum(double(rank) * (2 * positive - used)), sqrt(sum(double(rank) * rank * used)))",
-        "ranks": f"flatten(collect_list(IF(seen_total <= {max_exact_pairs}, array_repeat(rank, int(used)), NULL)))",
+        "ties": "sort_array(collect_list(IF(used > 0, array(rank, used), NULL)))",
     }
-    p_value = F.arrow_udf(_p_values, "double")("ranks", "smaller_sum", "z_score")
+    p_value = F.arrow_udf(_p_values, "double")(F.expr("IF(n_used > 0, to_json(struct(ties, smaller_sum)), NULL)"))
     tested = aggregate(ranked, groups, totals).withColumn("p_value", p_value)
     return tested.selectExpr(
         *groups,
@@ -70,17 +67,21 @@ def compare_top_two(fold_results: DataFrame) -> DataFrame:
     return tested.fillna({"n_pairs": 0, "n_used": 0, "significant": False})
 
 
-def _p_values(ranks: pa.Array, smaller_sums: pa.Array, z_scores: pa.Array) -> pa.Array:
-    return pa.array(map(_p_value, ranks.to_pylist(), smaller_sums.to_pylist(), z_scores.to_pylist()), pa.float64())
+def _p_values(cases: pa.Array) -> pa.Array:
+    """Folds are few, so a batch of runs has few distinct cases. Each is worked out once."""
+    distinct = cases.dictionary_encode()
+    values = [_p_value(**json.loads(case)) for case in distinct.dictionary.to_pylist()]
+    return pa.array(values, pa.float64()).take(distinct.indices)
 
 
-def _p_value(ranks: Sequence[int], smaller_sum: float, z_score: float | None) -> float | None:
-    """The chance of each rank sum is built up one rank at a time, instead of trying every way to sign them."""
-    if not ranks:
-        return None if z_score is None else math.erfc(abs(z_score) / math.sqrt(2))
-    chances = np.zeros(int(smaller_sum) + 1)
+def _p_value(ties: Sequence[Sequence[int]], smaller_sum: float) -> float:
+    """The chance of each rank sum is a convolution of one binomial law per (rank, number of pairs) in ``ties``."""
+    unit = math.gcd(*(rank for rank, _ in ties))
+    chances = np.zeros(int(smaller_sum) // unit + 1)
     chances[0] = 1.0
-    for rank in ranks:
-        chances[rank:] += chances[:-rank]
-        chances /= 2
+    for rank, size in ties:
+        before, chances, ways = chances, np.zeros_like(chances), 1
+        for n_positive, shift in zip(range(size + 1), range(0, len(before), rank // unit), strict=False):
+            chances[shift:] += ways / 2**size * before[: len(before) - shift]
+            ways = ways * (size - n_positive) // (n_positive + 1)
     return min(2 * float(chances.sum()), 1.0)

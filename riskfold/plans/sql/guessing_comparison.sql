@@ -1,8 +1,8 @@
 SELECT run_id, model_name, fold, n_positive / n_rows AS prevalence,
        2 * n_positive / (n_rows + n_positive) AS always_positive_f1,
        greatest(prevalence, 1 - prevalence) AS majority_accuracy,
-       accuracy > prevalence + 0.01
-           OR (f1 > always_positive_f1 + 0.02 AND recall < 0.98)
-           OR (prec > prevalence + 0.05 AND recall < 0.95) AS beats_always_positive
-FROM {{_folds}}
+       (accuracy + z ** 2 / (2 * n_rows) - z * sqrt(accuracy * (1 - accuracy) / n_rows + (z / (2 * n_rows)) ** 2))
+           / (1 + z ** 2 / n_rows) AS accuracy_bound,
+       accuracy_bound > majority_accuracy AS beats_guessing
+FROM (SELECT *, 1.6448536269514722::DOUBLE AS z FROM {{_folds}})
 WHERE is_real

@@ -1,6 +1,7 @@
 """Sanity checks, rankings and the signed-rank test on folds that are made up for the tests."""
 
 import itertools
+import math
 from pathlib import Path
 
 import numpy as np
@@ -107,12 +108,20 @@ def test_the_p_value_is_the_share_of_all_ways_to_sign_the_ranks(spark, any_group
             assert row.p_value == pytest.approx(min(2 * (sums <= row.statistic).mean(), 1))
 
 
-def test_the_normal_law_is_close_to_the_exact_one_for_many_pairs(spark):
-    pairs = frame_of(spark, fold=[1] * 800, difference=np.random.default_rng(0).normal(0.08, size=800).round(1))
-    hot = HotGroups.find(pairs, ["fold"])
-    exact, normal = (signed_rank_test(pairs, hot, limit).first() for limit in (800, 10))
-    assert normal.statistic == exact.statistic
-    assert normal.p_value == pytest.approx(exact.p_value, abs=3e-4)
+def test_the_p_value_stays_exact_for_over_a_thousand_pairs(spark):
+    pairs = frame_of(spark, fold=[1] * 1001, difference=[1.0] * 532 + [-1.0] * 469)
+    p_value = signed_rank_test(pairs, HotGroups.find(pairs, ["fold"])).first().p_value
+    assert p_value == pytest.approx(sum(math.comb(1001, n) for n in range(470)) / 2**1000, rel=1e-12)
+    assert round(p_value, 6) == 0.049985
+
+
+def test_a_lead_over_guessing_counts_only_if_the_fold_is_large_enough_to_show_it(spark, tmp_path):
+    counts = [(100, 50, 0.59), (100, 50, 0.58), (10_000, 5_000, 0.51), (1_000, 100, 0.9), (20, 16, 1.0)]
+    rows = [{"fold": at, "n_rows": n, "n_positive": p, "accuracy": share} for at, (n, p, share) in enumerate(counts)]
+    found = sorted(audit.guessing_comparison(spark, folds_with(tmp_path, rows)).collect())
+    assert [row.beats_guessing for row in found] == [True, False, True, False, True]
+    assert found[4][3:7] == pytest.approx((0.8, 32 / 36, 0.8, 20 / (20 + 1.644854**2)))
+    assert found[3][3:6] == pytest.approx((0.1, 2 / 11, 0.9))
 
 
 def test_two_models_without_a_common_fold_are_not_tested(spark, tmp_path):
