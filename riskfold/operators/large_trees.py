@@ -15,7 +15,7 @@ from riskfold.operators.ordering import running_sums
 from riskfold.operators.skew import HotGroups, slice_hot_groups
 from riskfold.runtime import checkpoint
 
-_NODE = ["tree_id", "node_no"]
+_NODE, _LINK = ["tree_id", "node_no"], ["tree_id", "link_no"]
 _BRANCH_TOTALS = {"gain": "sum(gain)", "n_splits": "sum(n_splits)"}
 _RUNNING_TOTALS = {"gained": "gain", "splits": "n_splits"}
 
@@ -34,16 +34,17 @@ def tops(nodes: DataFrame, min_cost: float) -> DataFrame:
     return reduce(DataFrame.unionByName, _levels(nodes, f"cost >= {double(min_cost)}")).select(*nodes.columns)
 
 
-def pruning_paths(nodes: DataFrame, decimals: int) -> DataFrame:
-    """Each tree's weakest-link steps with their ``strength``. Links that agree to ``decimals`` are cut together."""
+def pruning_paths(nodes: DataFrame, tolerance: float) -> DataFrame:
+    """Each tree's weakest-link steps with their ``strength``. A step cuts all within ``tolerance`` of the weakest."""
     levels = _levels(nodes)
     branches = levels[-1].limit(0).selectExpr(*_NODE, "0D AS gain", "0L AS n_splits")
     for parents, children in reversed(list(pairwise(levels))):
         branches = _lift(branches, parents, children)
     uncut = levels[0].selectExpr("tree_id", "double('-inf') AS strength", "0D AS gain", "0L AS n_splits", "cost")
     cuts = branches.selectExpr("tree_id", "gain / n_splits AS strength", "gain", "n_splits", "0D AS cost")
-    keyed = uncut.unionByName(cuts).selectExpr("*", f"round(strength, {decimals}) AS step")
-    totals = {**_BRANCH_TOTALS, "strength": "min(strength)", "cost": "sum(cost)"}
+    totals = {**_BRANCH_TOTALS, "cost": "sum(cost)"}
+    links = checkpoint(aggregate(uncut.unionByName(cuts), ["tree_id", "strength"], totals))
+    keyed, totals = _with_steps(links, tolerance), {**totals, "strength": "min(strength)"}
     steps = slice_hot_groups(checkpoint(aggregate(keyed, ["tree_id", "step"], totals)), ["tree_id"], "step")
     return running_sums(steps, ["tree_id"], "step", {**_RUNNING_TOTALS, "steps": "1", "root_cost": "cost"}).selectExpr(
         "tree_id",
@@ -54,6 +55,32 @@ def pruning_paths(nodes: DataFrame, decimals: int) -> DataFrame:
     )
 
 
+def _with_steps(links: DataFrame, tolerance: float) -> DataFrame:
+    """Number the ``step`` that cuts each distinct strength: the weakest link left opens one, for all that are near.
+
+    Where the next step opens depends on where this one did. A wide gap settles that at once, and through a dense
+    stretch the openings are followed by jumps that double in length with each round.
+    """
+
+    def counted(rows: DataFrame, order: str, sums: dict[str, str]) -> DataFrame:
+        return running_sums(slice_hot_groups(rows, ["tree_id"], order), ["tree_id"], order, sums)
+
+    ends = f"array(struct(strength AS at, 0 AS closes), struct(strength + {double(tolerance)} AS at, 1 AS closes))"
+    marks = counted(links.selectExpr("*", f"explode({ends}) AS mark"), "mark", {"seen": "1 - mark.closes"})
+    numbered = checkpoint(aggregate(marks, links.columns, {"link_no": "min(seen)", "next_no": "max(seen) + 1"}))
+    jumps = numbered.select(*_LINK, "next_no")
+    opening = jumps.where("next_no = link_no + 1").selectExpr("tree_id", "next_no AS link_no")
+    while True:
+        reached = checkpoint(jumps.join(opening, _LINK).select("tree_id", "next_no").subtract(opening))
+        if reached.isEmpty():
+            break
+        opening = opening.union(reached)
+        halfway = jumps.selectExpr("tree_id", "link_no AS first_no", "next_no AS link_no")
+        jumps = checkpoint(halfway.join(jumps, _LINK).selectExpr("tree_id", "first_no AS link_no", "next_no"))
+    marked = checkpoint(numbered.join(opening.selectExpr("*", "1 AS opens"), _LINK, "left"))
+    return counted(marked, "link_no", {"step": "coalesce(opens, 0)"})
+
+
 def _lift(branches: DataFrame, parents: DataFrame, children: DataFrame) -> DataFrame:
     """Carry the branches under each of the ``parents`` up to its own parent.
 

@@ -4,7 +4,6 @@ Nodes are shuffled once, by tree, and each task then handles its thousands of tr
 A tree of more than a million nodes or so is never gathered like that: ``large_trees`` works on it by joins.
 """
 
-import heapq
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -21,11 +20,12 @@ MIN_SPLIT = 46
 MIN_GAIN = 0.0012123525181736484
 LEAF_PRICE = 0.0043528172066691975
 
-# Links whose strengths agree to this many decimals are equally weak, and a strength below the second figure is none.
-_STRENGTH_DECIMALS = 10
+# A link within the first figure of the weakest is as weak, and a strength below the second is none.
+_EQUALLY_WEAK = 1e-10
 _NO_STRENGTH = 1e-9
 
 _MAX_SLICES_PER_TREE = 10
+_SHORTLIST_LINKS = 8_192
 _LINK_COLUMNS = ("node_no", "left_no", "right_no")
 _COST_COLUMNS = ("n_rows", "weight_0", "weight_1", "impurity")
 
@@ -125,15 +125,14 @@ def pruning_paths(nodes: DataFrame) -> DataFrame:
     kinds = {"tree_id": np.int64, "step_no": np.int32, "strength": float, "n_leaves": np.int32, "leaf_cost": float}
 
     def trace(forest: Forest) -> dict:
-        links, ids = _WeakestLinks(forest), forest["tree_id"].tolist()
-        steps = [(ids[root], no, *step) for root in forest.roots.tolist() for no, step in enumerate(links.path(root))]
-        return {name: np.array([step[at] for step in steps], kind) for at, (name, kind) in enumerate(kinds.items())}
+        columns = map(np.concatenate, zip(*_WeakestLinks(forest).steps(), strict=True))
+        return {name: values.astype(kind) for (name, kind), values in zip(kinds.items(), columns, strict=True)}
 
     schema = "tree_id bigint, step_no int, strength double, n_leaves int, leaf_cost double"
     ordinary, large = _by_size(nodes)
     paths = _map_forests(ordinary, _COST_COLUMNS, trace, schema)
     if large is not None:
-        paths = paths.unionByName(large_trees.pruning_paths(large, _STRENGTH_DECIMALS))
+        paths = paths.unionByName(large_trees.pruning_paths(large, _EQUALLY_WEAK))
     alpha = f"IF(strength >= {_NO_STRENGTH}D, strength, 0D) AS alpha"
     return paths.selectExpr("tree_id", "step_no", alpha, "n_leaves", "leaf_cost")
 
@@ -142,59 +141,56 @@ class _WeakestLinks:
     """The number and cost of the leaves under each node, kept current while links are cut."""
 
     def __init__(self, forest: Forest):
-        costs = forest.costs()
-        leaves, leaf_costs, parents = np.ones(len(costs), int), costs.copy(), np.full(len(costs), -1)
+        self.forest, self.ids, self.costs = forest, forest["tree_id"], forest.costs()
+        self.leaves, self.leaf_costs = np.ones(len(self.costs), int), self.costs.copy()
+        self.parents, self.n_steps = np.full(len(self.costs), -1), np.zeros(len(self.costs), int)
         for level in reversed(forest.levels(forest.inner)):
             inner = level[forest.inner[level]]
-            left, right = forest.left[inner], forest.right[inner]
-            leaves[inner], leaf_costs[inner] = leaves[left] + leaves[right], leaf_costs[left] + leaf_costs[right]
-            parents[left] = parents[right] = inner
-        parents[forest.roots] = -1
-        self.costs, self.leaves, self.leaf_costs = costs.tolist(), leaves.tolist(), leaf_costs.tolist()
-        self.parents, self.children = parents.tolist(), np.column_stack([forest.left, forest.right]).tolist()
-
-    def path(self, root: int) -> Iterator[tuple[float, int, float]]:
-        """(strength, leaves, their cost) before any cut and after each.
-
-        A cut only strengthens the links above it, so a queued strength is a lower bound and is brought up to
-        date when it comes to the front.
+            self.parents[forest.left[inner]] = self.parents[forest.right[inner]] = inner
+            self._add_up(inner)
+        self.parents[forest.roots] = -1
+
+    def steps(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """Arrays of (tree id, step, strength, leaves, their cost): all trees uncut, then many trees a cut further.
+
+        A cut only strengthens the links above it. So until a shortlist of the weakest links has no more to offer,
+        no other link needs a look.
         """
-        queue = sorted((self._strength(node), node) for node in self._inner_nodes(root))
-        yield 0.0, self.leaves[root], self.leaf_costs[root]
-        while self.leaves[root] > 1:
-            least, weakest = np.inf, []
-            while queue and queue[0][0] <= least + 10.0**-_STRENGTH_DECIMALS:
-                queued, node = heapq.heappop(queue)
-                if self.leaves[node] == 1:
-                    continue
-                if self._strength(node) > queued:
-                    heapq.heappush(queue, (self._strength(node), node))
-                else:
-                    least = min(least, queued)
-                    weakest.append(node)
-            for node in weakest or [root]:
-                self._cut(node)
-            yield least, self.leaves[root], self.leaf_costs[root]
-
-    def _strength(self, node: int) -> float:
-        return (self.costs[node] - self.leaf_costs[node]) / (self.leaves[node] - 1)
-
-    def _inner_nodes(self, top: int) -> set[int]:
-        found, pending = set(), [top]
-        while pending:
-            node = pending.pop()
-            if self.leaves[node] > 1 and node not in found:
-                found.add(node)
-                pending += self.children[node]
-        return found
-
-    def _cut(self, node: int) -> None:
-        lost_leaves, added_cost = self.leaves[node] - 1, self.costs[node] - self.leaf_costs[node]
-        for gone in self._inner_nodes(node):
+        roots, links = self.forest.roots, np.arange(len(self.costs))
+        yield self._state(roots, np.zeros(len(roots)))
+        while len(links := links[self.leaves[links] > 1]):
+            strengths, last = self._strengths(links), min(_SHORTLIST_LINKS, len(links)) - 1
+            bound = np.partition(strengths, last)[last]
+            shortlist = links[strengths <= bound + _EQUALLY_WEAK]
+            while len(shortlist := shortlist[self.leaves[shortlist] > 1]):
+                ids, starts, sizes = np.unique(self.ids[shortlist], return_index=True, return_counts=True)
+                strengths = self._strengths(shortlist)
+                least = np.minimum.reduceat(strengths, starts)
+                due = least <= bound
+                self._cut(shortlist[due.repeat(sizes) & (strengths <= least.repeat(sizes) + _EQUALLY_WEAK)])
+                advanced = roots[np.searchsorted(self.ids[roots], ids[due])]
+                self.n_steps[advanced] += 1
+                yield self._state(advanced, least[due])
+                shortlist = shortlist[due.repeat(sizes)]
+
+    def _state(self, roots: np.ndarray, strengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        return self.ids[roots], self.n_steps[roots], strengths, self.leaves[roots], self.leaf_costs[roots]
+
+    def _strengths(self, links: np.ndarray) -> np.ndarray:
+        return np.nan_to_num((self.costs[links] - self.leaf_costs[links]) / (self.leaves[links] - 1), nan=np.inf)
+
+    def _add_up(self, inner: np.ndarray) -> None:
+        for totals in (self.leaves, self.leaf_costs):
+            totals[inner] = totals[self.forest.left[inner]] + totals[self.forest.right[inner]]
+
+    def _cut(self, links: np.ndarray) -> None:
+        gone, above = links, self.parents[links]
+        while len(gone := gone[self.leaves[gone] > 1]):
             self.leaves[gone], self.leaf_costs[gone] = 1, self.costs[gone]
-        while (node := self.parents[node]) >= 0:
-            self.leaves[node] -= lost_leaves
-            self.leaf_costs[node] += added_cost
+            gone = np.append(self.forest.left[gone], self.forest.right[gone])
+        while len(above := above[(above >= 0) & (self.leaves[above] > 1)]):
+            self._add_up(above)
+            above = self.parents[above]
 
 
 def _by_size(nodes: DataFrame) -> tuple[DataFrame, DataFrame | None]:

@@ -7,8 +7,9 @@ from collections.abc import Iterator
 import pytest
 
 from riskfold.operators.pruning import LEAF_PRICE, MIN_GAIN, MIN_SPLIT
+from riskfold.operators.skew import SLICE_ROWS_SETTING
 from riskfold.plans import trees
-from tests.helpers import as_tuples, assert_same_table, defined_result, stored_rows, write_table
+from tests.helpers import as_tuples, assert_same_table, defined_result, session_setting, stored_rows, write_table
 
 Tree = dict[int, dict]
 
@@ -101,6 +102,23 @@ def test_the_pruning_path_cuts_the_weakest_links_first(spark, forest, any_group_
         assert found == pytest.approx(step, rel=0, abs=1e-10)
 
 
+@pytest.mark.parametrize("slice_rows", [100, 4], ids=["in one task", "by joins"])
+def test_links_are_cut_together_if_they_are_near_the_weakest_one(spark, tmp_path, slice_rows):
+    gains = [0.01 + 1e-11 * offset for offset in (4, 6, 13, 15, 22, 26, 33, 37, 41, 48, 55, 59, 66, 70, 500, 900)]
+    nodes = []
+    for number in range(63):
+        depth = (number + 1).bit_length() - 1
+        share, own_cost = 2.0**-depth, gains[number - 15] if depth == 4 else 0.0 if depth == 5 else 4.0**-depth * 9
+        left, right = (2 * number + 1, 2 * number + 2) if depth < 5 else (-1, -1)
+        weights = {"weight_0": share, "weight_1": share, "impurity": own_cost / share}
+        nodes.append({"tree_id": 1, "node_no": number, "left_no": left, "right_no": right, **weights})
+    expected = list(weakest_link_steps(dict(enumerate(nodes))))
+    assert [leaves for _, leaves, _ in expected[:8]] == [32, 29, 27, 25, 23, 21, 19, 18]
+    with session_setting(spark, SLICE_ROWS_SETTING, slice_rows):
+        found = as_tuples(trees.tree_pruning_path(spark, write_table(tmp_path, "tree_nodes", nodes)))
+    assert [row[2:] for row in found] == [pytest.approx(step, abs=1e-13) for step in expected]
+
+
 @pytest.mark.parametrize("job", [trees.tree_structure, trees.tree_rules, trees.importance_across_folds])
 def test_odd_trees_are_read_as_their_definition_says(spark, forest, hot_groups, job):
     assert_same_table(job(spark, forest[0]).toArrow(), defined_result(job.__name__, forest[0]))
