@@ -40,7 +40,10 @@ _Finder = Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class NeighbourSearch:
-    """Trades time for recall. A point may visit ``probes_per_doubling`` more cells whenever their number doubles."""
+    """Trades time for recall. A point may visit ``probes_per_doubling`` more cells whenever their number doubles.
+
+    ``max_broadcast_pivots`` bounds the expected number of pivots at the top level. All that are drawn are used.
+    """
 
     cell_size: int = 400
     probes_per_doubling: float = 1.2
@@ -73,9 +76,7 @@ class NeighbourSearch:
 
     def _route_by_broadcast(self, points: DataFrame, share: float, probes: int) -> DataFrame:
         """Add ``cells``: the nearest of the pivots that make up ``share`` of the points, which are few."""
-        place = "row_number() OVER (PARTITION BY fold ORDER BY xxhash64(id)) AS place"
-        sample = points.where(self._is_pivot(share)).selectExpr(*_POINT, "x", place)
-        table = sample.where(f"place <= {self.max_broadcast_pivots}").toArrow()
+        table = points.where(self._is_pivot(share)).select(*_POINT, "x").toArrow().sort_by("id")
         by_fold = {fold: table.filter(mask) for fold, mask in fold_masks(table["fold"])}
         pivots = points.sparkSession.sparkContext.broadcast(by_fold)
 

@@ -9,11 +9,22 @@ from riskfold.operators import encoding
 from riskfold.operators.correlation import covariances
 from riskfold.operators.encoding import CategoryCoder, OneHotCoder
 from riskfold.operators.features import CommonFeatures, TreeFeatures
+from riskfold.operators.information import neighbour_information
 from riskfold.operators.scaling import MinMaxScaler, RobustScaler, StandardScaler
 from riskfold.operators.selection import InformationSelector, LabelCorrelationSelector, RedundancyFilter
+from riskfold.operators.skew import SLICE_ROWS_SETTING
 from riskfold.operators.statistics import QUARTILES
 from riskfold.plans import features
-from tests.helpers import as_pandas, as_tuples, column_of, feature_frame, frame_of, stored_rows, write_table
+from tests.helpers import (
+    as_pandas,
+    as_tuples,
+    column_of,
+    feature_frame,
+    frame_of,
+    session_setting,
+    stored_rows,
+    write_table,
+)
 
 
 @pytest.fixture(params=["inline", "in a table"])
@@ -145,6 +156,19 @@ def test_mutual_information_is_the_mean_of_the_noisy_estimates(spark, tiny_data)
     assert list(found.selected) == [True] * 21 + [False] * 9
 
 
+@pytest.mark.parametrize("share", [0.4, 0.02, 0.002])
+def test_slicing_leaves_the_mutual_information_as_it_is(spark, share):
+    draws = np.random.default_rng(0)
+    labels = (np.arange(1500) < share * 1500).astype(int)
+    x = draws.normal(size=(1500, 4)) + 2 * labels[:, None]
+    x = np.column_stack([x[:, 0], np.exp(3 * x[:, 1]), x[:, 2].round(1), x[:, 3].round(2), np.sign(x[:, 0])])
+    rows, columns = feature_frame(spark, x, label=labels), [f"x{at}" for at in range(5)]
+    whole = as_pandas(neighbour_information(rows, columns), "position").mutual_info
+    with session_setting(spark, SLICE_ROWS_SETTING, 40):
+        sliced = as_pandas(neighbour_information(rows, columns), "position").mutual_info
+    assert whole.max() > 0 and list(sliced) == pytest.approx(list(whole), abs=2e-12)
+
+
 @pytest.mark.parametrize("binned", [False, True])
 def test_information_finds_a_link_that_correlation_misses(spark, any_group_size, binned):
     x = np.random.default_rng(0).normal(size=(600, 3))

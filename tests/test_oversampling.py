@@ -56,6 +56,11 @@ def test_a_search_through_many_cells_finds_most_true_neighbours(spark, any_group
     assert share_of_true_neighbours(spark, x, search) >= 0.95
 
 
+def test_pivots_of_pivots_find_the_neighbours_among_census_records(spark, scaled):
+    minority = scaled[scaled.label == 1][FEATURES].to_numpy()
+    assert share_of_true_neighbours(spark, minority, NeighbourSearch(cell_size=20, max_broadcast_pivots=30)) >= 0.95
+
+
 def test_a_third_of_the_points_may_be_copies_of_one(spark):
     x = np.random.default_rng(0).normal(size=(3000, 4))
     x[::3] = x[0]
