@@ -10,7 +10,7 @@ from riskfold.operators.frames import with_columns
 from riskfold.operators.targets import THRESHOLD_TARGET
 from riskfold.runtime import cached, concurrently
 from riskfold.sources import deliveries
-from riskfold.sources.census_csv import read_census_csv
+from riskfold.sources.census_csv import load_census_csv
 from riskfold.sources.deliveries import DELIVERY_ORDER, RECORD_KEY, RECORD_SHARD
 from riskfold.sources.files import Files
 from riskfold.sources.keyed_table import KeyedTable, keep_latest
@@ -23,8 +23,7 @@ NO_TOWN = -1
 
 def import_census_csv(spark: SparkSession, data_dir: str, csv_path: str) -> DataFrame:
     """Create the ``course_census`` table from published census files, giving each record a ``row_id``."""
-    records = read_census_csv(spark, csv_path).selectExpr("monotonically_increasing_id() AS row_id", "*")
-    records.write.parquet(f"{data_dir}/course_census.parquet")
+    load_census_csv(spark, csv_path).write.parquet(f"{data_dir}/course_census.parquet")
     return read_census(spark, data_dir)
 
 
@@ -76,7 +75,7 @@ def census_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Returns the stored table, one row per year, course and town, and whether it was inserted, updated or kept. Each
     record remembers the delivery that it came from, so an older file never overwrites a newer one and files can be
-    merged again or in any order. Only the shards that the deliveries touch are rewritten.
+    merged again or in any order. The stored records are not rewritten for it.
     """
     output = OutputFolder.for_job(spark, "census_upsert", output_dir)
     start = _as_first_version(read_census(spark, data_dir))

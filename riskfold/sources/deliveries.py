@@ -41,9 +41,8 @@ LINE_COLUMNS = ("file_id", "line_no", "received_at", "raw_line")
 RECORD_KEY = ("nu_ano_censo", "co_curso", "co_municipio")
 DELIVERY_ORDER = ("received_at", "file_id", "line_no")
 
-# Records are stored by year and block of course numbers, so that a delivery rewrites a small part of them.
-COURSE_BLOCK = "co_curso div 100000"
-RECORD_SHARD = ("nu_ano_censo", COURSE_BLOCK)
+# Records are stored by year and range of course numbers, so that a delivery concerns few of their shards.
+RECORD_SHARD = ("nu_ano_censo", "co_curso div 100000")
 
 # What becomes of a line.
 LOADED, NOT_DATA = "loaded", "not_data"

@@ -27,6 +27,10 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(path)))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file; fails if it exists."""
         stream = self._system.create(self._path(path), False)

@@ -1,34 +1,45 @@
 """A stored table with one row per key that changes are merged into.
 
-This is the usual way to upsert into plain Parquet: read the partitions that the changes touch, merge, and write
-those partitions again. The new files go beside the old ones, and a small manifest says which are current, so a
-failed merge leaves the table as it was. It assumes one writer at a time.
+Changes are written beside the stored rows as new *parts* of their shards, and reading resolves the parts, so a merge
+writes about as much as it was given. A shard with too many parts has its newest ones compacted, as far back as they
+outweigh the one before them; a row is thus rewritten only a logarithmic number of times. A small manifest says which
+parts are current, so a failed merge leaves the table as it was. It assumes one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from riskfold.functions.sql import names
 from riskfold.operators.frames import aggregate
-from riskfold.runtime import cached, small_frame
+from riskfold.runtime import small_frame
 from riskfold.sources.outputs import OutputFolder
 
 MAX_SHARDS = 1024
+MAX_PARTS = 8
 _SHARD = "shard"
 _MANIFEST = "_shards.json"
 
 
+class _Part(NamedTuple):
+    folder: str
+    n_bytes: int
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """Parquet in shards, of which a change rewrites only those that it touches.
+    """Parquet in shards, to which a change adds only its own rows.
 
     ``shard_by`` lists expressions of the key; keys that change together should agree in them. ``resolve`` reduces
     stored and new rows to one per key. If it gives the same for any order and repetition of its input, so does
     the table, and a batch can safely be applied again after a failure.
+
+    The versions that this very object has written are removed once nothing refers to them. Those of earlier runs
+    are never touched; ``unused_versions`` lists them.
     """
 
     output: OutputFolder
@@ -36,6 +47,7 @@ class KeyedTable:
     schema: StructType
     shard_by: Sequence[str]
     resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct()
+    _written: set[str] = field(default_factory=set, init=False)
 
     def shards_of(self, rows: DataFrame) -> set[str]:
         """The shards that ``rows`` fall into."""
@@ -43,42 +55,78 @@ class KeyedTable:
 
     def read(self, shards: Collection[str] | None = None) -> DataFrame:
         """The current rows of the table, or of some of its shards; none if nothing was written yet."""
-        spark, folders = self.output.spark, self._manifest()
-        wanted = (folder for shard, folder in folders.items() if shards is None or shard in shards)
-        paths = [f"{self.output.path}/{self.name}/{folder}" for folder in wanted]
-        return spark.read.schema(self.schema).parquet(*paths) if paths else small_frame(spark, [], self.schema)
-
-    def upsert(self, changes: DataFrame) -> DataFrame:
-        """Merge ``changes`` in, and return all rows of the shards that they touched."""
-        if not self._manifest():
-            return self.replace_shards(self.resolve(changes))
-        with cached(changes):
-            return self.replace_shards(self.resolve(self.read(self.shards_of(changes)).unionByName(changes)))
-
-    def replace_shards(self, rows: DataFrame, cleared: Collection[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole content of the ``cleared`` shards and of their own, and return them as read back."""
-        folders = {shard: folder for shard, folder in self._manifest().items() if shard not in cleared}
-        written = []
+        wanted = self._parts(shards)
+        whole, layered = self._load(own for own in wanted if len(own) == 1), [own for own in wanted if len(own) > 1]
+        return whole.unionByName(self.resolve(self._load(layered))) if layered else whole
+
+    def read_groups(self, rows: DataFrame, group: str) -> DataFrame:
+        """The current rows that agree with any of ``rows`` in ``group``, an expression that fixes the shard."""
+        stored, grouped = self._load(self._parts(self.shards_of(rows))), f"{group} AS _group"
+        members = stored.selectExpr("*", grouped).join(rows.selectExpr(grouped).distinct(), "_group", "semi")
+        return self.resolve(members.drop("_group"))
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Merge ``changes`` in."""
+        manifest = self._publish(self.resolve(changes), self._manifest())
+        if due := {shard: _first_to_compact(own) for shard, own in manifest.items() if len(own) > MAX_PARTS}:
+            newest = self._load(manifest[shard][first:] for shard, first in due.items())
+            self._publish(self.resolve(newest), {shard: own[: due.get(shard)] for shard, own in manifest.items()})
+
+    def replace_shards(self, rows: DataFrame, shards: Collection[str]) -> None:
+        """Make ``rows`` the whole content of these ``shards``."""
+        self._publish(rows, {shard: own for shard, own in self._manifest().items() if shard not in shards})
+
+    def unused_versions(self) -> list[str]:
+        """The folders of the versions that the table no longer needs."""
+        return _unused(list(self.output.published(self.name))[1:], self._manifest())
+
+    def _publish(self, rows: DataFrame, manifest: dict[str, list[_Part]]) -> dict[str, list[_Part]]:
+        """Write a version that has the parts of ``manifest``, and ``rows`` as one more part of their shards."""
+        files = self.output.files
 
         def write(path: str) -> None:
             # Rebalancing gives a small shard one file, and spreads a large one over as many tasks as it needs.
             sharded = rows.selectExpr(*self.schema.names, self._shard_column).hint("rebalance", _SHARD)
             sharded.write.parquet(path, partitionBy=_SHARD)
-            written.extend(name for name in self.output.files.children(path) if name.startswith(_SHARD))
-            folders.update({shard: f"{path.rsplit('/', 1)[1]}/{shard}" for shard in written})
-            self.output.files.write_text(f"{path}/{_MANIFEST}", json.dumps(folders))
-
-        self.output.publish(self.name, write)
-        return self.read(written)
+            for shard in (name for name in files.children(path) if name.startswith(_SHARD)):
+                part = _Part(f"{path.rpartition('/')[2]}/{shard}", files.size(f"{path}/{shard}"))
+                manifest.setdefault(shard, []).append(part)
+            files.write_text(f"{path}/{_MANIFEST}", json.dumps(manifest))
+
+        current = self.output.publish(self.name, write)
+        for path in _unused(self._written, manifest):
+            files.remove(path)
+            self._written.remove(path)
+        self._written.add(current)
+        return manifest
 
     @property
     def _shard_column(self) -> str:
         return f"pmod(xxhash64({', '.join(f'bigint({part})' for part in self.shard_by)}), {MAX_SHARDS}) AS {_SHARD}"
 
-    def _manifest(self) -> dict[str, str]:
-        """The folder that holds each shard's current rows."""
+    def _manifest(self) -> dict[str, list[_Part]]:
+        """The current parts of each shard, oldest first."""
         latest = self.output.latest(self.name)
-        return json.loads(self.output.files.read_text(f"{latest}/{_MANIFEST}")) if latest else {}
+        listed = json.loads(self.output.files.read_text(f"{latest}/{_MANIFEST}")) if latest else {}
+        return {shard: [_Part(*part) for part in own] for shard, own in listed.items()}
+
+    def _parts(self, shards: Collection[str] | None) -> list[list[_Part]]:
+        return [own for shard, own in self._manifest().items() if shards is None or shard in shards]
+
+    def _load(self, parts: Iterable[list[_Part]]) -> DataFrame:
+        spark = self.output.spark
+        paths = [f"{self.output.path}/{self.name}/{part.folder}" for own in parts for part in own]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else small_frame(spark, [], self.schema)
+
+
+def _first_to_compact(parts: Sequence[_Part]) -> int:
+    sizes = [part.n_bytes for part in parts]
+    return next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+
+
+def _unused(versions: Iterable[str], manifest: dict[str, list[_Part]]) -> list[str]:
+    used = {part.folder.partition("/")[0] for own in manifest.values() for part in own}
+    return [path for path in versions if path.rpartition("/")[2] not in used]
 
 
 def keep_latest(keys: Sequence[str], order: Sequence[str], **merged: str) -> Callable[[DataFrame], DataFrame]:

@@ -14,7 +14,7 @@ from riskfold.operators.statistics import column_name, column_statistics
 from riskfold.operators.targets import THRESHOLD_TARGET
 from riskfold.runtime import cached, small_frame
 from riskfold.sources import deliveries
-from riskfold.sources.deliveries import COURSE_BLOCK, DELIVERY_ORDER, RECORD_KEY, RECORD_SHARD
+from riskfold.sources.deliveries import DELIVERY_ORDER, RECORD_KEY, RECORD_SHARD
 from riskfold.sources.keyed_table import KeyedTable, keep_latest
 from riskfold.sources.outputs import OutputFolder
 from riskfold.sources.tables import SCHEMAS, stream_table
@@ -28,6 +28,7 @@ _INSTITUTION_COUNTS = {
     "entrants": "sum(coalesce(qt_ing, 0))",
 }
 _NEARBY_FILES = ["file_id div 10000"]
+_BLOCK, _COURSE_BLOCK = ("nu_ano_censo", "course_block"), "co_curso div 100"
 
 
 def scoring_stream(
@@ -80,14 +81,15 @@ def census_ingest_stream(
     output = OutputFolder.for_job(spark, "census_ingest_stream", output_dir)
     ingest, lines = _LineIngest(output), stream_table(spark, data_dir, "census_lines", files_per_batch)
     catch_up(lines.writeStream.foreachBatch(ingest.apply), output)
-    return aggregate(ingest.counts.read(), _INSTITUTION, {name: f"sum({name})" for name in _INSTITUTION_COUNTS})
+    counts = ingest.counts.read().selectExpr("nu_ano_censo", "inline(institutions)")
+    return aggregate(counts, _INSTITUTION, {name: f"sum({name})" for name in _INSTITUTION_COUNTS})
 
 
 class _LineIngest:
     """The tables behind ``census_ingest_stream``.
 
-    A batch reads and rewrites only the shards that it touches. Every write is idempotent, so a batch may be applied
-    twice. Counts are kept per shard of the records, so a correction is taken back by counting that shard again.
+    A batch reads only the shards that it touches. Every write is idempotent, so a batch may be applied twice. Counts
+    are kept per block of a hundred courses, so a correction is taken back by counting that block again.
     """
 
     def __init__(self, output: OutputFolder):
@@ -98,23 +100,31 @@ class _LineIngest:
         self.headers = KeyedTable(output, "headers", deliveries.read_headers(lines).schema, _NEARBY_FILES)
         self.quarantine = KeyedTable(output, "quarantine", deliveries.quarantined_lines(split).schema, _NEARBY_FILES)
         self.records = KeyedTable(output, "records", records.schema, RECORD_SHARD, latest)
-        self.counts = KeyedTable(output, "counts", _counts_by_shard(records).schema, ["nu_ano_censo", "course_block"])
+        counts, newest = _counts_by_block(records, 0), keep_latest(_BLOCK, ["batch_no"])
+        self.counts = KeyedTable(output, "counts", counts.schema, ["nu_ano_censo"], newest)
 
-    def apply(self, batch: DataFrame, _: int) -> None:
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Load a batch of lines, together with the waiting lines whose header it may bring."""
-        arrived, waits = batch.select(*deliveries.LINE_COLUMNS), f"reason = '{deliveries.NO_HEADER}'"
-        self.headers.upsert(deliveries.read_headers(arrived))
-        shards = self.quarantine.shards_of(arrived)
-        set_aside = self.quarantine.read(shards)
-        lines = arrived.unionByName(set_aside.where(waits).drop("reason"))
-        with cached(deliveries.split_lines(lines, self.headers.read(shards))) as split:
-            identified = deliveries.loaded_records(split).dropna(subset=["nu_ano_censo", "co_ies", "co_curso"])
-            self.counts.replace_shards(_counts_by_shard(self.records.upsert(identified)))
-            # This comes last: a line may stop waiting only once its record is stored.
-            still_aside = set_aside.where(f"NOT {waits}").unionByName(deliveries.quarantined_lines(split))
-            self.quarantine.replace_shards(still_aside.distinct(), cleared=shards)
-
-
-def _counts_by_shard(records: DataFrame) -> DataFrame:
-    blocked = records.selectExpr("*", f"{COURSE_BLOCK} AS course_block")
-    return aggregate(blocked, [*_INSTITUTION, "course_block"], _INSTITUTION_COUNTS)
+        with cached(batch.select(*deliveries.LINE_COLUMNS)) as arrived:
+            self.headers.upsert(deliveries.read_headers(arrived))
+            shards, waits = self.quarantine.shards_of(arrived), f"reason = '{deliveries.NO_HEADER}'"
+            set_aside = self.quarantine.read(shards)
+            lines = arrived.unionByName(set_aside.where(waits).drop("reason"))
+            with cached(deliveries.split_lines(lines, self.headers.read(shards))) as split:
+                self._store(deliveries.loaded_records(split), batch_no)
+                # This comes last: a line may stop waiting only once its record is stored.
+                still_aside = set_aside.where(f"NOT {waits}").unionByName(deliveries.quarantined_lines(split))
+                self.quarantine.replace_shards(still_aside.distinct(), shards)
+
+    def _store(self, records: DataFrame, batch_no: int) -> None:
+        identified = records.dropna(subset=["nu_ano_censo", "co_ies", "co_curso"])
+        self.records.upsert(identified)
+        neighbours = self.records.read_groups(identified, f"(nu_ano_censo, {_COURSE_BLOCK})")
+        self.counts.upsert(_counts_by_block(neighbours, batch_no))
+
+
+def _counts_by_block(records: DataFrame, batch_no: int) -> DataFrame:
+    blocked = records.selectExpr("*", f"{_COURSE_BLOCK} AS course_block")
+    institutions = f"collect_list(struct(co_ies, {', '.join(_INSTITUTION_COUNTS)}))"
+    counts = aggregate(blocked, [*_BLOCK, "co_ies"], _INSTITUTION_COUNTS)
+    return aggregate(counts, _BLOCK, {"institutions": institutions, "batch_no": f"{batch_no}L"})

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskfold.operators.batches import with_fewer_copies
 from riskfold.operators.evaluation import confusion_metrics
 from riskfold.operators.ranking import leaders, score_models
 from riskfold.operators.sampling import VALIDATION
 from riskfold.operators.sanity import MODEL
+from riskfold.runtime import cached
 from riskfold.sources.keyed_table import KeyedTable, keep_latest
 from riskfold.sources.outputs import OutputFolder
 from riskfold.sources.tables import stream_table, tidy_fold_results, tidy_predictions
@@ -36,7 +36,7 @@ def confusion_stream(
     decisions = predictions.where(f"split_name = '{VALIDATION}'").selectExpr(
         "prediction_id", f"{_UTC_DAY} AS scored_day", "model_name", "label", "predicted"
     )
-    daily = confusion_metrics(with_fewer_copies(decisions, ["prediction_id"]).dropDuplicates(["prediction_id"]), key)
+    daily = confusion_metrics(decisions.dropDuplicates(["prediction_id"]), key)
     table = _table_of_updates(output, "daily_confusion", daily, key, _NEARBY_DAYS)
 
     def apply(changed: DataFrame, batch_no: int) -> None:
@@ -55,17 +55,18 @@ def audit_ranking_stream(
     models whose folds all passed the sanity checks, so a late failing fold unseats it.
     """
     output = OutputFolder.for_job(spark, "audit_ranking_stream", output_dir)
-    reported = stream_table(spark, data_dir, "fold_results", files_per_batch)
-    folds = tidy_fold_results(with_fewer_copies(reported, [*MODEL, "fold"]))
+    folds = tidy_fold_results(stream_table(spark, data_dir, "fold_results", files_per_batch))
     scored = score_models(folds).select(*MODEL, "passed", "score")
     models = _table_of_updates(output, "model_scores", scored, MODEL, _NEARBY_RUNS)
-    leaderboard = KeyedTable(output, "leaderboard", leaders(scored).schema, _NEARBY_RUNS)
+    leaderboard = _table_of_updates(output, "leaderboard", leaders(scored), ["run_id"], _NEARBY_RUNS)
 
     def apply(changed: DataFrame, batch_no: int) -> None:
-        leaderboard.replace_shards(leaders(models.upsert(_numbered(changed, batch_no))))
+        with cached(changed):
+            models.upsert(_numbered(changed, batch_no))
+            leaderboard.upsert(_numbered(leaders(models.read_groups(changed, "run_id")), batch_no))
 
     catch_up(scored.writeStream.outputMode("update").foreachBatch(apply), output, STATE_ON_DISK)
-    return leaderboard.read()
+    return leaderboard.read().drop("batch_no")
 
 
 def _table_of_updates(

@@ -1,6 +1,8 @@
 """Census deliveries that are made up for the tests."""
 
+import csv
 from datetime import UTC, datetime
+from pathlib import Path
 
 from riskfold.sources.deliveries import REQUIRED_COLUMNS
 
@@ -17,3 +19,10 @@ def delivered_file(file_id: int, *lines: str, received: datetime = _NEW_YEAR) ->
     """The rows of ``census_lines`` for one file."""
     origin = {"file_id": file_id, "file_name": f"{file_id}.csv", "received_at": received}
     return [{**origin, "line_no": number, "raw_line": text.encode("latin-1")} for number, text in enumerate(lines, 1)]
+
+
+def write_census_csv(path: Path, records: list[dict]) -> str:
+    """Write records as the census is published, and return the path."""
+    with path.open("w", encoding="latin-1", errors="replace", newline="") as file:
+        csv.writer(file, delimiter=";").writerows([map(str.upper, records[0]), *map(dict.values, records)])
+    return str(path)
