@@ -9,17 +9,17 @@ import itertools
 import math
 import pickle
 import uuid
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskfold.functions.numeric import uniform_draw
 from riskfold.operators.batches import (
     MAX_FAN_IN,
     Partials,
@@ -48,12 +48,13 @@ _Vectors = Iterable[tuple[int, np.ndarray]]
 
 
 class Block(NamedTuple):
-    """Some rows of one fold."""
+    """Some rows of one fold. Their ``draws`` from [0, 1) are fixed by their keys, wherever the rows happen to lie."""
 
     fold: int
     x: np.ndarray
     labels: np.ndarray
     held_out: np.ndarray
+    draws: np.ndarray
 
     @property
     def channels(self) -> np.ndarray:
@@ -61,12 +62,19 @@ class Block(NamedTuple):
         return self.labels + 2 * self.held_out
 
 
+class Digest(NamedTuple):
+    """What a model needs to know before its first pass: how to make it ``of`` a block, and how to ``merge`` two."""
+
+    of: Callable[[Block], Any]
+    merge: Callable[[Any, Any], Any]
+
+
 @dataclass(frozen=True)
 class FoldOverview:
-    """A fold's row count in each channel, and a random sample of fixed size of its training rows."""
+    """A fold's row count in each channel, and the ``Digest`` of all its training rows if one was asked for."""
 
     counts: tuple[int, ...]
-    sample: np.ndarray
+    digest: Any
 
     def class_weights(self, class_weight: str) -> np.ndarray:
         """The weights of labels 0 and 1 among the training rows."""
@@ -78,6 +86,7 @@ class TrainingBlocks:
     """Cached blocks and the ways to make a pass over them. Spark packs a lost partition again from its rows."""
 
     frame: DataFrame
+    cache: DataFrame
     partitions: int
     folds: dict[int, FoldOverview]
 
@@ -115,42 +124,42 @@ class TrainingBlocks:
 
     @contextmanager
     def recoded(self, recode: Callable[[Block], np.ndarray]) -> Iterator["TrainingBlocks"]:
-        """The same blocks with ``recode(block)`` in place of their features, and no lineage for passes to carry."""
+        """The same blocks with ``recode(block)`` in place of their features. The blocks as they were are released."""
 
         def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_pack(block._replace(x=recode(block))) for block in _unpack(batches))
 
         with cached(checkpoint(self.frame.mapInArrow(convert, _BLOCK))) as frame:
-            yield replace(self, frame=frame)
+            self.cache.unpersist()
+            yield replace(self, frame=frame, cache=frame)
 
 
 @contextmanager
 def training_blocks(
-    rows: DataFrame, columns: Sequence[str], held_out: str = "false", sample_size: int = 0, seed: int = SEED
+    rows: DataFrame,
+    columns: Sequence[str],
+    held_out: str = "false",
+    digest: Digest | None = None,
+    block_rows: int | None = None,
+    seed: int = SEED,
 ) -> Iterator[TrainingBlocks]:
-    """Pack ``columns``, the label and the ``held_out`` condition, and keep them cached while the block runs."""
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (
-            Block(fold, x[mask], batch["label"].to_numpy()[mask], batch["held_out"].to_numpy(False)[mask])
-            for batch in batches
-            for x in [to_matrix(batch["x"])]
-            for fold, mask in fold_masks(batch["fold"])
-        )
-        for buffer in _buffers(pieces, lambda piece: piece.x.nbytes):
-            for fold in sorted({piece.fold for piece in buffer}):
-                arrays = zip(*(piece[1:] for piece in buffer if piece.fold == fold), strict=True)
-                yield _pack(Block(fold, *map(np.concatenate, arrays)))
-
-    inputs = ("fold", f"{feature_array(columns)} AS x", "tinyint(label) AS label", f"{held_out} AS held_out")
-    packed = compiled_apart(with_fold(rows)).selectExpr(*inputs).mapInArrow(gather, _BLOCK)
+    """Pack ``columns``, the label and the ``held_out`` condition, and keep them cached while the block runs.
+
+    Rows are packed where they lie, which suits any model that only sums over them. With ``block_rows`` they are dealt
+    by their draws into blocks of about that size instead, so that the blocks are the same under any partitioning.
+    """
+    # Synthetic rows have no id, and are known by their features.
+    draw = f"IF(row_id IS NULL, {uniform_draw('blocks', seed, 'x')}, {uniform_draw('blocks', seed, 'row_id')})"
+    inputs = ("fold", f"{feature_array(columns)} AS x", "tinyint(label) AS label", f"{held_out} AS held_out", "row_id")
+    narrow = compiled_apart(with_fold(rows)).selectExpr(*inputs).selectExpr("* EXCEPT (row_id)", f"{draw} AS draw")
+    packed = narrow.mapInArrow(_gathered, _BLOCK) if block_rows is None else _dealt(narrow, block_rows)
     # Spark shares the cache of equal plans. The tag keeps one fit from releasing the blocks of another.
     with cached(packed.withColumn("tag", F.lit(uuid.uuid4().hex))) as frame:
         partitions = frame.rdd.getNumPartitions()
-        folds = _overviews(frame, partitions, sample_size, seed)
+        folds = _overviews(frame, partitions, digest)
         # Each task of each pass sends its own statistics, so small partitions are worked on together.
         tasks = min(partitions, tasks_for(rows.sparkSession, sum(sum(fold.counts) for fold in folds.values())))
-        yield TrainingBlocks(frame.coalesce(tasks), tasks, folds)
+        yield TrainingBlocks(frame.coalesce(tasks), frame, tasks, folds)
 
 
 def with_prediction(
@@ -170,26 +179,43 @@ def with_prediction(
     return rows.withColumn(name, F.arrow_udf(apply, "double").asNondeterministic()(*inputs))
 
 
-def _overviews(frame: DataFrame, partitions: int, sample_size: int, seed: int) -> dict[int, FoldOverview]:
-    """Count each fold's rows, and sample those with the lowest random draws."""
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (
+        Block(fold, x[mask], *(batch[name].to_numpy(False)[mask] for name in ("label", "held_out", "draw")))
+        for batch in batches
+        for x in [to_matrix(batch["x"])]
+        for fold, mask in fold_masks(batch["fold"])
+    )
+    for buffer in _buffers(pieces, lambda piece: piece.x.nbytes):
+        for fold in sorted({piece.fold for piece in buffer}):
+            arrays = zip(*(piece[1:] for piece in buffer if piece.fold == fold), strict=True)
+            yield _pack(Block(fold, *map(np.concatenate, arrays)))
+
+
+def _dealt(rows: DataFrame, block_rows: int) -> DataFrame:
+    def pack(block: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_gathered(block.sort_by("draw").combine_chunks().to_batches()))
+
+    sizes = [size for _, size in rows.groupBy("fold").count().collect()]
+    per_fold = math.ceil(max(sizes, default=1) / block_rows)
+    numbered = rows.selectExpr("*", f"int(fold * {per_fold} + floor(draw * {per_fold})) AS number")
+    tasks = min(tasks_for(rows.sparkSession, sum(sizes)), max(len(sizes), 1) * per_fold)
+    return numbered.repartitionById(tasks, "number").groupBy("number").applyInArrow(pack, _BLOCK)
 
-    def lowest(counts: np.ndarray, draws: np.ndarray, x: np.ndarray) -> tuple:
-        chosen = np.argsort(draws)[:sample_size]
-        return counts, draws[chosen], x[chosen]
 
+def _overviews(frame: DataFrame, partitions: int, digest: Digest | None) -> dict[int, FoldOverview]:
     def look(batches: Iterator[pa.RecordBatch]) -> Partials:
         for block in _unpack(batches):
-            training = block.x[~block.held_out]
-            draws = np.random.default_rng([seed, zlib.crc32(block.labels)]).random(len(training))
-            yield block.fold, lowest(np.bincount(block.channels, minlength=CHANNELS), draws, training)
+            own = digest and digest.of(Block(block.fold, *(values[~block.held_out] for values in block[1:])))
+            yield block.fold, (np.bincount(block.channels, minlength=CHANNELS), own)
 
     def combine(a: tuple, b: tuple) -> tuple:
-        return lowest(a[0] + b[0], np.concatenate([a[1], b[1]]), np.concatenate([a[2], b[2]]))
+        return a[0] + b[0], digest and digest.merge(a[1], b[1])
 
     found = summarise_partitions(frame, look, combine, partitions)
     if not found:
         raise ValueError("There are no rows to train on")
-    return {fold: FoldOverview(tuple(found[fold][0].tolist()), found[fold][2]) for fold in sorted(found)}
+    return {fold: FoldOverview(tuple(found[fold][0].tolist()), found[fold][1]) for fold in sorted(found)}
 
 
 def _pack(block: Block) -> pa.RecordBatch:

@@ -1,6 +1,8 @@
 """Each classifier with the preparation and class balancing that go with it."""
 
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, fields, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
@@ -10,13 +12,14 @@ from riskfold.columns import CATEGORIES
 from riskfold.models.linear import LogisticRegression
 from riskfold.models.naive_bayes import BernoulliNB, ComplementNB, GaussianNB
 from riskfold.models.network import NeuralNetwork
-from riskfold.models.svm import KernelSVM
+from riskfold.models.svm import LANDMARKS, KernelSVM
 from riskfold.models.tree import DecisionTree
+from riskfold.models.tree_bins import BINS
 from riskfold.operators.cleaning import GapFiller
 from riskfold.operators.encoding import CategoryCoder
 from riskfold.operators.features import TreeFeatures
 from riskfold.operators.oversampling import oversample
-from riskfold.operators.scaling import MinMaxScaler, RobustScaler, Scaler, StandardScaler
+from riskfold.operators.scaling import Binarizer, MinMaxScaler, RobustScaler, StandardScaler
 from riskfold.operators.selection import InformationSelector, LabelCorrelationSelector, RedundancyFilter
 from riskfold.operators.steps import FittedStep, Step
 from riskfold.runtime import SEED
@@ -53,10 +56,30 @@ class Recipe:
         preparation, training = self.prepare(rows)
         return PipelineModel([*preparation.stages, self.classifier.fit(training)])
 
+    @property
+    def settings(self) -> dict:
+        """The classifier's kind and settings, as a search publishes them."""
+        return {"classifier": type(self.classifier).__name__, **asdict(self.classifier)}
 
-def tree_recipe(seed: int = SEED) -> Recipe:
+    def with_settings(self, settings: str | Mapping | None) -> "Recipe":
+        """The recipe with some of its classifier's settings replaced. Those that are not named stay.
+
+        ``settings`` is a mapping or its JSON text: a search's ``best_settings``, or any of the classifier's fields.
+        """
+        changes = dict(json.loads(settings) if isinstance(settings, str) else settings or {})
+        kind = type(self.classifier).__name__
+        require_known("classifier", [kind], changes.pop("classifier", kind))
+        if isinstance(self.classifier, DecisionTree):
+            growth = {name: changes.pop(name) for name in vars(self.classifier.settings) if name in changes}
+            changes["settings"] = replace(self.classifier.settings, **changes.get("settings", {}) | growth)
+        require_known("setting", [field.name for field in fields(self.classifier)], *changes)
+        return replace(self, classifier=replace(self.classifier, **changes))
+
+
+def tree_recipe(seed: int = SEED, bins: int = BINS) -> Recipe:
     """The pruned tree on the 21 most informative of 30 features, with oversampling as well as class weights."""
-    return Recipe((CategoryCoder(), TreeFeatures(), InformationSelector()), DecisionTree(seed=seed), True, seed)
+    preparation = CategoryCoder(), TreeFeatures(), InformationSelector()
+    return Recipe(preparation, DecisionTree(seed=seed, n_bins=bins), True, seed)
 
 
 def regression_recipe() -> Recipe:
@@ -64,9 +87,10 @@ def regression_recipe() -> Recipe:
     return Recipe((CategoryCoder(), StandardScaler()), LogisticRegression())
 
 
-def svm_recipe(seed: int = SEED) -> Recipe:
+def svm_recipe(seed: int = SEED, landmarks: int = LANDMARKS) -> Recipe:
     """The radial-kernel SVM on the robustly scaled features that correlate with the label."""
-    return Recipe((CategoryCoder(), LabelCorrelationSelector(), RobustScaler()), KernelSVM(seed=seed))
+    preparation = CategoryCoder(), LabelCorrelationSelector(), RobustScaler()
+    return Recipe(preparation, KernelSVM(n_landmarks=landmarks, seed=seed))
 
 
 def network_recipe(seed: int = SEED, scale_inputs: bool = True) -> Recipe:
@@ -80,24 +104,27 @@ def naive_bayes_recipe(variant: str = "complement", seed: int = SEED) -> Recipe:
     require_known("Naive Bayes variant", NAIVE_BAYES_VARIANTS, variant)
     preparation, classifier = {
         "gaussian": ((RedundancyFilter(), StandardScaler()), GaussianNB()),
-        "bernoulli": ((RedundancyFilter(),), BernoulliNB()),
+        "bernoulli": ((RedundancyFilter(), Binarizer()), BernoulliNB()),
         "complement": ((MinMaxScaler(),), ComplementNB()),
     }[variant]
     return Recipe(preparation, classifier, True, seed)
 
 
-def audit_preparation(scaler: Scaler) -> tuple[Step, ...]:
-    """The chain that the audit gives every model alike: fill, code, select, scale."""
-    return GapFiller("mode", (*CATEGORIES, "qt_inscrito_total")), CategoryCoder(), LabelCorrelationSelector(), scaler
+def audit_selection() -> tuple[Step, ...]:
+    """The chain that the audit gives every model alike before it scales: fill, code, select."""
+    return GapFiller("mode", (*CATEGORIES, "qt_inscrito_total")), CategoryCoder(), LabelCorrelationSelector()
 
 
-def audit_recipes(seed: int = SEED) -> dict[str, Recipe]:
-    """The five classifiers under the audit's common preparation."""
-    standardised = audit_preparation(StandardScaler())
+def audit_recipes(
+    fit_rows: DataFrame, seed: int = SEED, bins: int = BINS, landmarks: int = LANDMARKS
+) -> dict[str, Recipe]:
+    """The five classifiers under the audit's common preparation, which is fitted on ``fit_rows`` once for all."""
+    *selection, scaling = Pipeline(stages=[*audit_selection(), StandardScaler()]).fit(fit_rows).stages
+    standardised = *selection, scaling
     return {
-        TREE: Recipe(standardised, DecisionTree(seed=seed)),
+        TREE: Recipe(standardised, DecisionTree(seed=seed, n_bins=bins)),
         REGRESSION: Recipe(standardised, LogisticRegression()),
-        SVM: Recipe(standardised, KernelSVM(seed=seed)),
+        SVM: Recipe(standardised, KernelSVM(n_landmarks=landmarks, seed=seed)),
         NETWORK: Recipe(standardised, NeuralNetwork(AUDIT_HIDDEN_UNITS, seed=seed)),
-        NAIVE_BAYES: Recipe(audit_preparation(MinMaxScaler()), ComplementNB(), True, seed),
+        NAIVE_BAYES: Recipe((*selection, MinMaxScaler()), ComplementNB(), True, seed),
     }

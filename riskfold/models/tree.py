@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.columns import LEAF, feature_columns
 from riskfold.models.routing import Router
-from riskfold.models.tree_growth import Bins, Region, TreeSettings, grow_trees, impurity
+from riskfold.models.tree_bins import BINS, Bins
+from riskfold.models.tree_growth import Region, TreeSettings, grow_trees, impurity
 from riskfold.operators.pruning import Forest
 from riskfold.operators.sampling import weights_of
 from riskfold.operators.steps import FittedStep, Step
@@ -57,15 +58,19 @@ class TreeModel(FittedStep):
 
 @dataclass(eq=False)
 class DecisionTree(Step):
-    """Grows a tree and prunes it by cost complexity. Rows that meet ``held_out`` are counted but not learned from."""
+    """Grows a tree and prunes it by cost complexity. Rows that meet ``held_out`` are counted but not learned from.
+
+    A split is sought between ``n_bins`` equally full bins per feature, and then within the two bins beside the best.
+    """
 
     settings: TreeSettings = TreeSettings()
     held_out: str = "false"
     seed: int = SEED
+    n_bins: int = BINS
 
     def _fit(self, rows: DataFrame) -> TreeModel:
         columns = feature_columns(rows)
-        growth = grow_trees(rows, columns, [self.settings], self.held_out, self.seed)
+        growth = grow_trees(rows, columns, [self.settings], self.held_out, self.seed, self.n_bins)
         folds = zip(growth.roots, growth.bins, strict=True)
         return TreeModel([pruned(self._node_table(root, columns, bins), self.settings) for root, bins in folds])
 
@@ -79,12 +84,12 @@ class DecisionTree(Step):
             split = NO_SPLIT
             if region.children:
                 left, right = region.children[0]
-                feature, last_bin, _ = left.path[-1]
+                feature, last_step, _ = left.path[-1]
                 split = {
                     "left_no": number_of[left.path],
                     "right_no": number_of[right.path],
                     "feature": columns[feature],
-                    "split_value": float(bins.limits[last_bin]),
+                    "split_value": float(bins.limits[last_step]),
                 }
             weights = {"n_rows": n_0 + n_1, "weight_0": w_0 * n_0, "weight_1": w_1 * n_1}
             purity = float(impurity(self.settings.criterion, w_0 * n_0, w_1 * n_1))

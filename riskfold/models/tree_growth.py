@@ -1,11 +1,12 @@
 """Growing decision trees level by level from histograms, for many folds and settings in the same passes.
 
 MLlib grows one tree per series of passes, to depth 30 at most, and stops neither on a node's row count nor on
-its share of the whole tree's impurity. Here one pass serves a level of every tree:
+its share of the whole tree's impurity. Here two passes serve a level of every tree:
 
-1. each task counts its rows into a histogram for every open node;
-2. Spark shuffles the histograms by node, and the task that sums a node's also chooses its split;
-3. only the chosen splits are collected, and their children become the open nodes.
+1. each task counts its rows into a histogram over the bins of all features, for every open node;
+2. Spark shuffles the histograms by node, and the task that sums a node's also chooses between which bins to split;
+3. the second pass does the same for the fine steps of those two bins, to find the best place within them;
+4. only the chosen splits are collected, and their children become the open nodes.
 
 Trees with different settings mostly begin with the same splits, so a region of the feature space is counted once
 for all that contain it.
@@ -20,20 +21,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from riskfold.choices import require_known
-from riskfold.models.blocks import CHANNELS, Block, TrainingBlocks, training_blocks
+from riskfold.models.blocks import CHANNELS, Block, Digest, TrainingBlocks, training_blocks
+from riskfold.models.tree_bins import BINS, STEPS, Bins, ValueGrid
 from riskfold.operators.pruning import LEAF_PRICE, MIN_GAIN, MIN_SPLIT
 from riskfold.operators.sampling import ClassSizes, weights_of
 from riskfold.runtime import SEED
 
-# Candidate split values per feature are its quantiles in a sample, as in MLlib. Splits are judged on all rows.
-BINS = 128
-
-_SAMPLED_ROWS_PER_BIN = 16
 _REGIONS_PER_PASS = 20_000
 _FEATURE_ORDERS = 1_000
 _NO_GAIN = 1e-12
 
-# The steps from a root to a node, each as (feature, last bin on the left, whether it went left).
+# The way from a root to a node, each split as (feature, last step on the left, whether it went left).
 _Path = tuple[tuple[int, int, bool], ...]
 
 
@@ -82,30 +80,13 @@ class Region:
         return nodes
 
 
-class Bins(NamedTuple):
-    """A fold's bins, numbered through all features: each one's feature, and the greatest value that it takes."""
-
-    features: np.ndarray
-    limits: np.ndarray
+class _Split(NamedTuple):
+    """The two bins between which some candidates would split a region, and the counts of the rows below both."""
 
-    @classmethod
-    def of(cls, sample: np.ndarray) -> "Bins":
-        """A bin for each value of a feature that has few, and bins of equal frequency for the others."""
-        limits = []
-        for values in sample.T:
-            if len(np.unique(values)) >= BINS:
-                values = np.quantile(values, np.arange(1, BINS) / BINS, method="lower")
-            limits.append(np.append(np.unique(values), np.inf))
-        return cls(np.arange(len(limits)).repeat(list(map(len, limits))), np.concatenate(limits))
-
-    def cells(self, block: Block) -> np.ndarray:
-        """Each value of the block as its place in a histogram over bin and channel."""
-        bins = [
-            np.searchsorted(self.features, feature) + np.searchsorted(self.limits[self.features == feature], values)
-            for feature, values in enumerate(block.x.T)
-        ]
-        cells = np.column_stack(bins) * CHANNELS + block.channels[:, None]
-        return cells.astype(np.min_scalar_type(len(self.limits) * CHANNELS))
+    region: Region
+    candidates: list[int]
+    bins: tuple[int, int]
+    below: tuple[int, ...]
 
 
 class Growth(NamedTuple):
@@ -129,20 +110,22 @@ def grow_trees(
     candidates: Sequence[TreeSettings],
     held_out: str = "false",
     seed: int = SEED,
+    n_bins: int = BINS,
 ) -> Growth:
     """Grow one unpruned tree per fold and candidate. Rows that meet ``held_out`` are only counted."""
-    with training_blocks(rows, columns, held_out, BINS * _SAMPLED_ROWS_PER_BIN, seed) as blocks:
+    digest = Digest(lambda block: ValueGrid.of(block.x), ValueGrid.merged)
+    with training_blocks(rows, columns, held_out, digest) as blocks:
         splitter = _Splitter(
             candidates=list(candidates),
             class_sizes={fold: overview.counts[:2] for fold, overview in blocks.folds.items()},
-            bins={fold: Bins.of(overview.sample) for fold, overview in blocks.folds.items()},
+            bins={fold: overview.digest.bins(n_bins) for fold, overview in blocks.folds.items()},
             orders=np.random.default_rng(seed).random((_FEATURE_ORDERS, len(columns))).argsort().astype(np.int16),
         )
         roots = [
             Region(fold, (), overview.counts, splitter.hopeful(fold, 0, overview.counts, range(len(candidates))))
             for fold, overview in blocks.folds.items()
         ]
-        with blocks.recoded(lambda block: splitter.bins[block.fold].cells(block)) as binned:
+        with blocks.recoded(lambda block: splitter.bins[block.fold].codes(block)) as binned:
             pending = [root for root in roots if root.hopeful]
             while pending:
                 regions, pending = pending[:_REGIONS_PER_PASS], pending[_REGIONS_PER_PASS:]
@@ -160,23 +143,14 @@ class _Splitter:
     orders: np.ndarray
 
     def histograms(self, block: Block, regions: Sequence[Region]) -> Iterator[tuple[int, np.ndarray]]:
-        """Count a binned block into each region. Paths come sorted, so the rows of a shared beginning are reused."""
-        walked, members, size = (), [np.arange(len(block.x))], len(self.bins[block.fold].limits) * CHANNELS
-        for key, region in enumerate(regions):
-            if region.fold != block.fold:
-                continue
-            while walked[: len(members) - 1] != region.path[: len(members) - 1]:
-                members.pop()
-            for feature, last_bin, goes_left in region.path[len(members) - 1 :]:
-                is_left = block.x[members[-1], feature] < (last_bin + 1) * CHANNELS
-                members.append(members[-1][is_left == goes_left])
-            walked = region.path
-            if len(members[-1]):
-                tried = self._turns(region) < max(map(self._n_tried, region.hopeful))
-                yield key, np.bincount(block.x.take(members[-1], axis=0)[:, tried].ravel("K"), minlength=size)
-
-    def choose(self, region: Region, histogram: np.ndarray) -> list[tuple[list[int], list[tuple]]]:
-        """Each distinct split that is chosen: the candidates that chose it, and the fields of its two regions."""
+        """Count a coded block into each region, by bin and channel."""
+        cells, size = block.x[0], len(self.bins[block.fold].features) * CHANNELS
+        for key, members in _members(block, regions):
+            tried = self._turns(regions[key]) < max(map(self._n_tried, regions[key].hopeful))
+            yield key, np.bincount(cells.take(members, axis=0)[:, tried].ravel("K"), minlength=size)
+
+    def choose(self, region: Region, histogram: np.ndarray) -> list[tuple]:
+        """The fields after ``region`` of each distinct ``_Split`` that some candidates choose."""
         counts, whole = histogram.reshape(-1, CHANNELS).astype(np.int64), np.array(region.counts)
         # Only a bin that holds a training row can end the left side of a new split.
         bins = np.flatnonzero(counts[:, 0] + counts[:, 1])
@@ -184,25 +158,39 @@ class _Splitter:
         # Every counted feature holds all of the region's rows once, which the running sum has to shed again.
         earlier_features = np.cumsum(np.diff(features, prepend=features[0]) > 0)
         left = counts.cumsum(axis=0)[bins] - earlier_features[:, None] * whole
-        sides = np.array([left, whole - left])
-        smaller_side, turns = (sides[..., 0] + sides[..., 1]).min(axis=0), self._turns(region)[features]
-        gains, choosers = {}, {}
-        for candidate in region.hopeful:
-            settings = self.candidates[candidate]
-            measure = settings.criterion, settings.class_weight
-            if measure not in gains:
-                costs = self._cost(region.fold, settings, sides).sum(axis=0)
-                gains[measure] = self._cost(region.fold, settings, whole) - costs
-            allowed = (smaller_side >= settings.min_leaf) & (turns < self._n_tried(candidate))
-            best = int(np.where(allowed, gains[measure], -1).argmax())
-            if allowed[best] and gains[measure][best] >= max(settings.min_gain, _NO_GAIN):
-                choosers.setdefault(best, []).append(candidate)
+        choosers = self._choosers(region, region.hopeful, left, self._turns(region)[features], final=False)
+        return [
+            (candidates, tuple(bins[at : at + 2].tolist()), tuple((left[at] - counts[bins[at]]).tolist()))
+            for at, candidates in choosers.items()
+        ]
 
-        def half(at: int, side: int) -> tuple:
-            path, own = (*region.path, (int(features[at]), int(bins[at]), side == 0)), tuple(sides[side, at].tolist())
+    def fine_histograms(self, block: Block, splits: Sequence[_Split]) -> Iterator[tuple[int, np.ndarray]]:
+        """Count the rows in each split's two bins by step and channel. Held-out rows between them open the second."""
+        (cells, steps), features = block.x, self.bins[block.fold].features
+        for key, members in _members(block, [split.region for split in splits]):
+            first, second = splits[key].bins
+            own = steps[members, features[first]]
+            inside = (own >= first * STEPS) & (own < (second + 1) * STEPS)
+            places = own[inside].astype(np.int64) - first * STEPS
+            places = np.where(places < STEPS, places, np.maximum(places - (second - first - 1) * STEPS, STEPS))
+            channels = cells[members[inside], 0] % CHANNELS
+            yield key, np.bincount(places * CHANNELS + channels, minlength=2 * STEPS * CHANNELS)
+
+    def refine(self, split: _Split, histogram: np.ndarray) -> list[tuple[list[int], list[tuple]]]:
+        """Each distinct split that is made in the end: the candidates that make it, and the fields of its regions."""
+        region, counts = split.region, histogram.reshape(-1, CHANNELS).astype(np.int64)
+        places = np.flatnonzero(counts[:, 0] + counts[:, 1])
+        left = split.below + counts.cumsum(axis=0)[places]
+        choosers = self._choosers(region, split.candidates, left, 0, final=True)
+        feature = int(self.bins[region.fold].features[split.bins[0]])
+
+        def half(at: int, goes_left: bool) -> tuple:
+            which, step = divmod(int(places[at]), STEPS)
+            path = (*region.path, (feature, split.bins[which] * STEPS + step, goes_left))
+            own = tuple((left[at] if goes_left else region.counts - left[at]).tolist())
             return region.fold, path, own, self.hopeful(region.fold, len(path), own, choosers[at])
 
-        return [(candidates, [half(at, 0), half(at, 1)]) for at, candidates in choosers.items()]
+        return [(candidates, [half(at, True), half(at, False)]) for at, candidates in choosers.items()]
 
     def hopeful(self, fold: int, depth: int, counts: tuple[int, ...], candidates: Sequence[int]) -> list[int]:
         """Those of the candidates that could split such a node. No split or subtree gains more than it costs."""
@@ -218,6 +206,25 @@ class _Splitter:
                 hopeful.append(candidate)
         return hopeful
 
+    def _choosers(
+        self, region: Region, candidates: Sequence[int], left: np.ndarray, turns: np.ndarray | int, final: bool
+    ) -> dict[int, list[int]]:
+        """Which candidates find which ``left`` side best. Only a ``final`` choice has to reach their ``min_gain``."""
+        sides = np.array([left, region.counts - left])
+        smaller_side = (sides[..., 0] + sides[..., 1]).min(axis=0)
+        gains, choosers = {}, {}
+        for candidate in candidates:
+            settings = self.candidates[candidate]
+            measure = settings.criterion, settings.class_weight
+            if measure not in gains:
+                costs = self._cost(region.fold, settings, np.vstack([*sides, region.counts]))
+                gains[measure] = costs[-1] - costs[:-1].reshape(2, -1).sum(axis=0)
+            allowed = (smaller_side >= max(settings.min_leaf, 1)) & (turns < self._n_tried(candidate))
+            best = int(np.where(allowed, gains[measure], -1).argmax())
+            if allowed[best] and gains[measure][best] >= max(settings.min_gain if final else 0, _NO_GAIN):
+                choosers.setdefault(best, []).append(candidate)
+        return choosers
+
     def _cost(self, fold: int, settings: TreeSettings, counts: np.ndarray) -> np.ndarray:
         """Impurity times share of the fold's weight, for nodes whose channel counts run along the last axis."""
         sizes = self.class_sizes[fold]
@@ -234,18 +241,42 @@ class _Splitter:
         return self.candidates[candidate].features_per_split(self.orders.shape[1])
 
 
+def _members(block: Block, regions: Sequence[Region]) -> Iterator[tuple[int, np.ndarray]]:
+    """The rows of a coded block in each region that has any. Paths come sorted, so a shared beginning is reused."""
+    steps = block.x[1]
+    walked, members = (), [np.arange(len(steps))]
+    for key, region in enumerate(regions):
+        if region.fold != block.fold:
+            continue
+        while walked[: len(members) - 1] != region.path[: len(members) - 1]:
+            members.pop()
+        for feature, last_step, goes_left in region.path[len(members) - 1 :]:
+            members.append(members[-1][(steps[members[-1], feature] <= last_step) == goes_left])
+        walked = region.path
+        if len(members[-1]):
+            yield key, members[-1]
+
+
 def _split_regions(blocks: TrainingBlocks, splitter: _Splitter, regions: list[Region]) -> list[Region]:
-    """Make one pass that splits the regions, and return their children."""
+    """Make the two passes that split the regions, and return their children."""
     regions = sorted(regions, key=lambda region: region.path)
-    splits = blocks.reduce_by_key(
+    chosen = blocks.reduce_by_key(
         lambda block: splitter.histograms(block, regions),
         lambda key, histogram: splitter.choose(regions[key], histogram),
-        shape=(len(regions), max(len(bins.limits) for bins in splitter.bins.values()) * CHANNELS),
+        shape=(len(regions), max(len(bins.features) for bins in splitter.bins.values()) * CHANNELS),
+    )
+    splits = [_Split(region, *fields) for key, region in enumerate(regions) for fields in chosen[key]]
+    if not splits:
+        return []
+    refined = blocks.reduce_by_key(
+        lambda block: splitter.fine_histograms(block, splits),
+        lambda key, histogram: splitter.refine(splits[key], histogram),
+        shape=(len(splits), 2 * STEPS * CHANNELS),
     )
     children = []
-    for key, region in enumerate(regions):
-        for candidates, halves in splits[key]:
+    for key, split in enumerate(splits):
+        for candidates, halves in refined[key]:
             pair = tuple(Region(*fields) for fields in halves)
-            region.children.update(dict.fromkeys(candidates, pair))
+            split.region.children.update(dict.fromkeys(candidates, pair))
             children += pair
     return children

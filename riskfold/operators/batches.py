@@ -8,6 +8,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from riskfold.functions.sql import quoted
@@ -38,21 +39,6 @@ def fold_masks(folds: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndar
         yield int(fold), numbers == fold
 
 
-def with_fewer_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key in each Arrow batch.
-
-    A stream drops duplicates only after its shuffle. This step before it keeps a flood of copies from one task.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_at", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_at", "min")])
-            yield batch.take(firsts["_at_min"].combine_chunks())
-
-    return rows.mapInArrow(thin, rows.schema)
-
-
 def merged(partials: Partials, combine: Callable[[Any, Any], Any] = operator.add) -> dict:
     """Combine the values that share a key."""
     totals = {}
@@ -74,7 +60,7 @@ def summarise_partitions(
     """
 
     def encode(partials: Partials) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"summary": [pickle.dumps(merged(partials, combine))]})
+        yield pa.record_batch({"summary": [cloudpickle.dumps(merged(partials, combine))]})
 
     def decode(summaries: Iterable[bytes]) -> Partials:
         return (item for summary in summaries for item in pickle.loads(summary).items())

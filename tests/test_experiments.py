@@ -20,7 +20,18 @@ from riskfold.plans import experiments, fitting
 from riskfold.plans.features import common_features
 from riskfold.sources.outputs import OutputFolder
 from riskfold.sources.tables import read_census
-from tests.helpers import as_pandas, defined_result, feature_frame, frame_of, published, roc_area
+from tests.helpers import (
+    as_pandas,
+    assert_same_table,
+    defined_result,
+    feature_frame,
+    frame_of,
+    published,
+    roc_area,
+    session_setting,
+    stored_rows,
+    write_table,
+)
 
 # The mean held-out ROC area that each model has to reach on 10,000 census records.
 MIN_ROC_AUC = {
@@ -92,6 +103,32 @@ def test_the_naive_bayes_variants_share_their_folds(spark, small_data, tmp_path)
         assert comparison.roc_auc[variant] >= MIN_ROC_AUC[recipes.NAIVE_BAYES]
 
 
+def test_bernoulli_features_are_binary_before_they_are_oversampled(spark):
+    x = np.random.default_rng(0).poisson(1.5, (60, 3)) * 100.0
+    rows = feature_frame(spark, x, label=[1] * 15 + [0] * 45)
+    training = recipes.naive_bayes_recipe("bernoulli").prepare(rows)[1].toPandas()
+    assert len(training) == 90 and training.x0.between(0, 1).all()
+    assert set(training.dropna().x0) == {0, 1}
+
+
+def test_five_network_designs_are_compared_on_the_same_fifth(spark, small_data):
+    designs = as_pandas(experiments.network_architecture_comparison(spark, small_data), "architecture")
+    labels = defined_rows("class_weights", small_data).label
+    assert list(designs.tp + designs.fn) == [round(0.2 * labels.sum())] * 5
+    assert list(designs.fp + designs.tn) == [round(0.2 * (1 - labels).sum())] * 5
+    assert (designs.roc_auc >= np.where(designs.architecture.str.endswith("perceptron"), 0.65, 0.70)).all()
+    assert designs.roc_auc.is_unique
+
+
+def test_the_designs_do_not_depend_on_the_layout_and_survive_unscaled_inputs(spark, tiny_data, tmp_path):
+    backwards = write_table(tmp_path, "course_census", stored_rows(tiny_data, "course_census")[::-1])
+    with session_setting(spark, "spark.sql.shuffle.partitions", 3):
+        other = experiments.network_architecture_comparison(spark, backwards, passes=4).toArrow()
+    assert_same_table(experiments.network_architecture_comparison(spark, tiny_data, passes=4).toArrow(), other)
+    unscaled = experiments.network_architecture_comparison(spark, tiny_data, passes=4, scale_inputs=False).toPandas()
+    assert unscaled.roc_auc.nunique() == 5 and not set(unscaled.roc_auc) & set(other["roc_auc"].to_pylist())
+
+
 def test_nothing_is_learned_from_validation_rows(spark):
     x = np.random.default_rng(0).normal(size=(300, 2))
     folds = Folds.of(feature_frame(spark, x, label=(x.sum(axis=1) > 1).astype(int)))
@@ -124,7 +161,7 @@ def test_training_all_models_reports_what_the_stored_scores_give(spark, small_da
 
 
 def test_a_failing_model_stops_no_other(spark, awkward_data, hot_groups, tmp_path, monkeypatch):
-    monkeypatch.setattr(recipes, "svm_recipe", lambda seed: recipes.Recipe((StandardScaler(["absent"]),), GaussianNB()))
+    monkeypatch.setattr(recipes, "svm_recipe", lambda *_: recipes.Recipe((StandardScaler(["absent"]),), GaussianNB()))
     comparison = experiments.train_all_models(spark, awkward_data, folds=2, output_dir=str(tmp_path))
     assert {row.model_name for row in comparison.collect()} == set(recipes.MODEL_NAMES) - {recipes.SVM}
     assert list(published(tmp_path, "failures")) == [recipes.SVM]
@@ -153,6 +190,8 @@ def test_the_audit_judges_all_models_on_the_same_equal_classes(spark, small_data
     assert published(tmp_path, f"sanity/{recipes.REGRESSION}").n_rows.sum() == 200
     assert published(tmp_path, f"sanity/{recipes.SVM}").n_rows.sum() == 2 * smaller_class
     assert published(tmp_path, f"folds/{recipes.SVM}").tp.sum() == totals.tp[recipes.SVM]
+    assert set(published(tmp_path, "ranking").model_name) == set(totals.index)
+    assert list(published(tmp_path, "recall_test").n_pairs) == [5]
 
 
 def test_unknown_models_are_refused(spark, tiny_data):

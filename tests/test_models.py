@@ -1,5 +1,7 @@
 """Each classifier against MLlib, a brute-force version, or a problem whose answer is known."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml import classification
@@ -10,16 +12,18 @@ from riskfold.models import blocks, recipes
 from riskfold.models.bundle import Bundle
 from riskfold.models.linear import LogisticRegression
 from riskfold.models.naive_bayes import BernoulliNB, ComplementNB, GaussianNB
-from riskfold.models.network import NeuralNetwork, hidden_layer_size
+from riskfold.models.network import NeuralNetwork, fit_networks, hidden_layer_size
 from riskfold.models.recipes import Recipe
 from riskfold.models.routing import Router
 from riskfold.models.svm import KernelSVM
 from riskfold.models.tree import NO_SPLIT, DecisionTree, TreeModel
 from riskfold.models.tree_growth import TreeSettings, grow_trees, impurity
 from riskfold.operators import batches, encoding
+from riskfold.operators.datasets import coded_common_dataset
 from riskfold.operators.sampling import class_sizes, row_weight
-from riskfold.operators.scaling import MinMaxScaler
+from riskfold.operators.scaling import MinMaxScaler, StandardScaler
 from riskfold.sources.outputs import OutputFolder
+from riskfold.sources.tables import read_census
 from tests.helpers import as_pandas, column_of, feature_frame, frame_of, roc_area
 
 CLASSIFIERS = [
@@ -96,6 +100,67 @@ def test_the_flexible_classifiers_learn_a_ring(spark, classifier):
     assert ((scored.score > 0.5) == scored.label).mean() > 0.92
 
 
+@pytest.mark.parametrize(
+    "classifier",
+    [DecisionTree(), KernelSVM(gamma=None, n_landmarks=64), NeuralNetwork(block_rows=500, max_passes=6)],
+    ids=kind_of,
+)
+def test_scores_depend_on_neither_row_order_nor_partitioning(spark, monkeypatch, classifier):
+    monkeypatch.setattr(runtime, "MAX_TASK_ROWS", 300)
+    rows = ring(spark, 0)
+    layouts = rows.coalesce(1), rows.repartition(7, "x0").sortWithinPartitions("x1")
+    one, other = (column_of(classifier.fit(layout).transform(rows), "score") for layout in layouts)
+    assert one == pytest.approx(other, abs=1e-8)
+
+
+@pytest.mark.parametrize("limit", [0.997, 0.5031, 0.001])
+def test_a_tree_finds_a_boundary_within_a_bin(spark, limit):
+    x = np.random.default_rng(0).random((100_000, 1))
+    rows = feature_frame(spark, x, label=(x[:, 0] > limit).astype(int))
+    model = DecisionTree(held_out="row_id % 4 = 0").fit(rows)
+    assert model.trees[0][0]["split_value"] == pytest.approx(limit, abs=1.5e-4)
+    held_out = dict(model.transform(rows).where("row_id % 4 = 0").groupBy("leaf_no").count().collect())
+    assert held_out == {node["node_no"]: node["holdout_rows"] for node in model.trees[0] if node["left_no"] == -1}
+
+
+def test_an_svm_takes_its_first_step_however_small_and_owns_up_to_failure(spark, small_data, caplog):
+    features = coded_common_dataset(read_census(spark, small_data)).coalesce(1)
+    scored = as_pandas(Recipe((StandardScaler(),), KernelSVM()).fit(features).transform(features), "row_id")
+    assert roc_area(scored.label, scored.score) > 0.55
+    assert KernelSVM(max_passes=2, probability=False).fit(ring(spark, 0)).converged == [False]
+    assert "1 of 1 fits did not converge in 2 passes" in caplog.text
+    with pytest.raises(ValueError, match="learned nothing"):
+        KernelSVM().fit(frame_of(spark, label=[0, 1, 0, 1], constant=[1.0] * 4))
+
+
+@pytest.mark.parametrize(("output", "hidden_units"), [("linear", ()), ("logistic", (5, 3))])
+def test_a_step_of_the_network_follows_the_slope_of_its_loss(spark, output, hidden_units):
+    x, labels = noisy_linear(50)
+    network = NeuralNetwork(hidden_units, output, batch_rows=50, held_back_share=0.0, class_weight="1:2")
+    models = fit_networks([replace(network, max_passes=n) for n in (0, 1)], feature_frame(spark, x, label=labels))
+    before, after = (np.array(model.weights[0]) for model in models)
+
+    def loss(weights: np.ndarray) -> float:
+        values = x
+        for units in (*hidden_units, 1):
+            table, weights = np.split(weights, [(values.shape[1] + 1) * units])
+            sums = np.column_stack([values, np.ones(50)]) @ table.reshape(-1, units)
+            values = np.maximum(sums, 0)
+        z = sums[:, 0]
+        losses = (z - labels) ** 2 / 2 if output == "linear" else np.log1p(np.exp(z)) - labels * z
+        return np.mean((1 + labels) * losses)
+
+    slopes = [(loss(before + step) - loss(before - step)) / 2e-7 for step in 1e-7 * np.eye(len(before))]
+    smooth = before != 0 if hidden_units else slice(None)
+    assert ((before - after) / 0.01)[smooth] == pytest.approx(np.array(slopes)[smooth], abs=1e-6)
+
+
+def test_named_settings_replace_only_themselves():
+    tuned = recipes.tree_recipe().with_settings('{"criterion": "gini", "max_depth": null, "n_bins": 32}')
+    assert (tuned.classifier.settings, tuned.classifier.n_bins) == (TreeSettings("gini", None), 32)
+    assert tuned.oversampled and recipes.tree_recipe().with_settings(tuned.settings).settings == tuned.settings
+
+
 @pytest.mark.parametrize("criterion", ["entropy", "gini"])
 def test_every_split_of_a_tree_is_the_best_of_all_possible_ones(spark, criterion):
     x, labels = noisy_linear()
@@ -186,6 +251,8 @@ def test_the_hidden_layer_has_half_as_many_units_as_there_are_features():
         lambda: LogisticRegression(penalty="l3"),
         lambda: TreeSettings("chaos"),
         lambda: recipes.naive_bayes_recipe("multinomial"),
+        lambda: recipes.svm_recipe().with_settings({"penalty": "l1"}),
+        lambda: recipes.svm_recipe().with_settings(recipes.tree_recipe().settings),
     ],
 )
 def test_senseless_settings_are_refused(build):
