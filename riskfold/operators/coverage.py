@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame
 from riskfold.operators.frames import aggregate
 from riskfold.operators.sampling import CALIBRATION, VALIDATION
 from riskfold.operators.sanity import MODEL
+from riskfold.runtime import checkpoint
 
 
 def check_coverage(predictions: DataFrame) -> DataFrame:
     """Per model, count the records validated twice, never, or by a fold that also calibrated on them.
 
     Copies need not be dropped first: a record has several validation rows exactly if their least and greatest
-    ``prediction_id`` differ. Every step is an aggregation that combines on the map side.
+    ``prediction_id`` differ. The predictions are read once, and every step combines on the map side.
     """
     validation_id = f"IF(split_name = '{VALIDATION}', prediction_id, NULL)"
     in_fold = aggregate(
@@ -23,6 +24,7 @@ def check_coverage(predictions: DataFrame) -> DataFrame:
             "calibrated": f"bool_or(split_name = '{CALIBRATION}')",
         },
     )
+    in_fold = checkpoint(in_fold)
     records = aggregate(
         in_fold,
         [*MODEL, "row_id"],
@@ -33,11 +35,11 @@ def check_coverage(predictions: DataFrame) -> DataFrame:
         },
     )
     counts = {"n_validated": "count_if(validated)", "n_repeated": "count_if(repeated)", "n_leaked": "sum(leaks)"}
-    folds = {"n_folds": f"count(DISTINCT IF(split_name = '{VALIDATION}', fold, NULL))"}
+    folds = {"n_folds": "count(DISTINCT IF(first_id IS NULL, NULL, fold))"}
     return (
         aggregate(records, MODEL, counts)
-        .join(aggregate(predictions, MODEL, folds), list(MODEL))
-        .join(aggregate(predictions, ["run_id"], {"n_records": "count(DISTINCT row_id)"}), "run_id")
+        .join(aggregate(in_fold, MODEL, folds), list(MODEL))
+        .join(aggregate(in_fold, ["run_id"], {"n_records": "count(DISTINCT row_id)"}), "run_id")
         .selectExpr(*MODEL, "n_folds", "n_validated", "n_repeated", "n_records - n_validated AS n_missing", "n_leaked")
         .selectExpr("*", "n_repeated + n_missing + n_leaked = 0 AS clean")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskfold.functions.metrics import CONFUSION, RATES
 from riskfold.functions.sql import aliased, numbers
+from riskfold.operators.batches import to_matrix
 from riskfold.operators.frames import aggregate, with_columns, without_copies
 from riskfold.operators.ordering import running_sums, with_next
 from riskfold.operators.skew import SLICE, HotGroups
@@ -159,11 +160,12 @@ def approximate_roc_auc(
 
 
 def _share_of_pairs_won(positives: pa.Array, negatives: pa.Array) -> pa.Array:
-    shares = []
-    for high, low in zip(positives.to_numpy(False), negatives.to_numpy(False), strict=True):
-        beaten = np.searchsorted(low, high, "left") + np.searchsorted(low, high, "right")
-        shares.append(beaten.mean() / (2 * len(low)))
-    return pa.array(shares, pa.float64())
+    """From the positives' places among each group's quantiles, once with all ties lost and once with all won."""
+    high, low = to_matrix(positives), to_matrix(negatives)
+    size, places = high.shape[1], np.arange(2 * high.shape[1])
+    losing = (np.argsort(np.hstack([high, low]), kind="stable") < size) @ places
+    winning = (np.argsort(np.hstack([low, high]), kind="stable") >= size) @ places
+    return pa.array((losing + winning - size * (size - 1)) / (2 * size**2))
 
 
 def baseline_metrics(rows: DataFrame, groups: Sequence[str], identity: str | None = None) -> DataFrame:

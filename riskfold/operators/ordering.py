@@ -57,14 +57,15 @@ def with_places(
     ``tie_breaker`` must be unique within a group. With ``shared``, also adds ``shared_place``, the best place among
     the rows of equal score.
     """
+    # The scores are read several times, and must neither be computed again nor change by a rounding in between.
+    rows = checkpoint(rows)
     columns, hot = rows.columns, HotGroups.find(rows, groups)
     if not hot:
         window = f"{_partition_by(groups)} ORDER BY {score} DESC NULLS LAST"
         placed = rows.selectExpr("*", f"row_number() OVER ({window}, {tie_breaker}) AS place")
         return placed.selectExpr("*", f"rank() OVER ({window}) AS shared_place") if shared else placed
-    # The scores are read several times from here on, and must not change by a rounding in between.
-    keyed = checkpoint(
-        rows.selectExpr("*", f"coalesce(-({score}), double('inf')) AS _lag", f"struct(_lag, {tie_breaker}) AS _order")
+    keyed = rows.selectExpr(
+        "*", f"coalesce(-({score}), double('inf')) AS _lag", f"struct(_lag, {tie_breaker}) AS _order"
     )
     counted = running_sums(hot.slicer(keyed, "_order")(keyed), groups, "_order", {"_place": "1"})
     placed = counted.selectExpr(*columns, "_lag", "int(_place) AS place")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskfold.functions.numeric import finite
-from riskfold.functions.sql import aliased, numbers, quoted, strings
+from riskfold.functions.sql import aliased, double, numbers, quoted, strings
 from riskfold.operators.frames import aggregate
 from riskfold.operators.ordering import running_sums
 from riskfold.operators.skew import slice_hot_groups
@@ -18,6 +18,7 @@ from riskfold.runtime import checkpoint
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 RANK_ERROR = 0.001
 
+_SKETCH_MERGERS = 64
 _IS_VALID = f"{finite('value')} IS NOT NULL"
 # The aggregate over distinct values and their counts ``n`` that gives the mode: the smallest on ties, 0 if none.
 MODE_OF_COUNTS = f"coalesce(min_by(value, (-n, value)) FILTER (WHERE {_IS_VALID}), 0D)"
@@ -107,13 +108,18 @@ def approximate_quantiles(
 ) -> DataFrame:
     """Per column, the exact ``n_rows`` and quantiles whose rank is off by at most the share ``rank_error``.
 
-    This takes one pass, and only mergeable sketches of a fixed size are shuffled.
+    This takes one pass, and only sketches of a fixed size are shuffled. They are merged in two levels, each column by
+    itself: first a share of the partitions into evenly spaced quantiles, and then those, weighted by their rows. The
+    sketch and the spacing each get a quarter of ``rank_error``, which leaves room for interpolating between two.
     """
-    settings = f"{numbers(probabilities.values())}, {round(2 / rank_error)}"
-    sketches = ", ".join(
-        f"({position} AS position, count({name}) AS n_rows, percentile_approx(double({name}), {settings}) AS estimates)"
-        for position, name in enumerate(map(quoted, columns))
-    )
-    by_column = aggregate(rows, groups, {"sketches": f"array({sketches})"}).selectExpr(*groups, "inline(sketches)")
+    keys, n_points = [*groups, "position"], round(2 / rank_error)
+    levels = numbers((index + 0.5) / n_points for index in range(n_points))
+    cells = cell_values(rows, columns, [*groups, f"spark_partition_id() % {_SKETCH_MERGERS} AS merger"])
+    sketches = {"n": "count(value)", "points": f"percentile_approx(value, {levels}, {2 * n_points})"}
+    points = aggregate(cells, [*keys, "merger"], sketches).selectExpr("*", "posexplode_outer(points) AS (at, point)")
+    merged = {
+        "n_rows": "sum(IF(at > 0, 0, n))",
+        "estimates": f"percentile(point, array({', '.join(map(double, probabilities.values()))}), n)",
+    }
     estimates = {name: f"estimates[{index}]" for index, name in enumerate(probabilities)}
-    return by_column.selectExpr("* EXCEPT (estimates)", *aliased(estimates))
+    return aggregate(points, keys, merged).selectExpr("* EXCEPT (estimates)", *aliased(estimates))

@@ -3,14 +3,16 @@
 Class counts are exact. Which records are drawn depends on the seed alone, not on row order or partitioning.
 """
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.operators import sampling
-from riskfold.operators.datasets import coded_common_dataset
+from riskfold.operators.datasets import common_dataset
+from riskfold.operators.encoding import CategoryCoder
 from riskfold.operators.oversampling import NEIGHBOURS, Minority, with_synthetic_rows
 from riskfold.operators.scaling import MinMaxScaler
 from riskfold.operators.targets import THRESHOLD_TARGET
-from riskfold.runtime import SEED
+from riskfold.runtime import SEED, checkpoint
 from riskfold.sources.outputs import OutputFolder
 from riskfold.sources.tables import read_census
 
@@ -97,5 +99,5 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unit_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = coded_common_dataset(read_census(spark, data_dir))
-    return MinMaxScaler().fit(features).transform(features)
+    features = checkpoint(common_dataset(read_census(spark, data_dir)))
+    return Pipeline(stages=[CategoryCoder(), MinMaxScaler()]).fit(features).transform(features)

@@ -1,7 +1,6 @@
 """The Spark session, the shared scratch folder and helpers for running jobs in them."""
 
 import math
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -38,14 +37,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session, whose executors share one machine, may do without the setting.
+    Without that setting it is a folder in the warehouse, unless that is on one machine and the executors are not.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskfold-"))
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None:
+            folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/riskfold_scratch"
+            if folder.startswith("file:") and not context.master.startswith("local"):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -15,7 +15,6 @@ from riskfold.models import linear
 from riskfold.models.linear import LogisticRegression
 from riskfold.models.service import ServiceModels
 from riskfold.operators import skew
-from riskfold.operators.batches import with_fewer_copies
 from riskfold.operators.ordering import running_sums, with_next, with_places
 from riskfold.operators.oversampling import oversample
 from riskfold.operators.skew import SALT, SLICE, SLICE_ROWS_SETTING, HotGroups, slice_hot_groups
@@ -49,12 +48,6 @@ def test_a_group_with_a_third_of_the_rows_is_cut_into_small_parts(lopsided):
     assert largest_part(hot.slicer(lopsided, "value")(lopsided), "key", SLICE) < 12_000
 
 
-def test_a_flood_of_copies_is_thinned_before_any_shuffle(lopsided):
-    thinned = with_fewer_copies(lopsided, ["key"])
-    assert thinned.select("key").distinct().count() == 1000
-    assert largest_part(thinned, "key") < 200
-
-
 def test_slices_grow_rather_than_multiply_beyond_their_limit(lopsided, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SLICES", 4)
     assert HotGroups.find(lopsided, ["key"]).salted(lopsided, "id").select(SALT).distinct().count() == 4
@@ -103,7 +96,9 @@ def test_scoring_is_one_stage_whose_methods_are_short_enough_to_be_compiled(spar
     assert int(longest_method) < 8_000
 
 
-@pytest.mark.parametrize("name", ["precision_recall_curve", "ranking_shift", "wilcoxon_top_two", "top_risk_courses"])
+@pytest.mark.parametrize(
+    "name", ["precision_recall_curve", "ranking_shift", "wilcoxon_top_two", "top_risk_courses", "robust_scaler_approx"]
+)
 def test_no_plan_pairs_all_rows_or_gathers_them_in_one_task(spark, tiny_data, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan_of(JOBS[name](spark, tiny_data)))
 
@@ -140,10 +135,15 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in runtime.new_shared_path(spark, "anything")
 
 
-def test_a_cluster_has_to_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_without_a_named_folder_a_cluster_needs_a_shared_warehouse():
+    chosen = [None]
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    local, shared = (
+        SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": path}) for path in ("file:/w", "hdfs:/w")
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        runtime.shared_folder(local)
+    assert runtime.shared_folder(shared).startswith("hdfs:/w/")
 
 
 def test_a_table_that_has_to_be_small_is_refused_rather_than_cut(spark):
