@@ -64,11 +64,13 @@ def attach(docs: DataFrame, key: Column, verdicts: DataFrame, variable_bytes: st
     Returns the rows and the name of that struct. The verdicts are stored and measured. Few are broadcast, so that the
     texts stay where they are; many take a plain shuffle join, whose skewed partitions Spark splits by itself.
     """
-    name, verdicts = unused_name(docs), checkpoint(verdicts)
+    # As a column of its own, the key lets Spark leave behind a text that was needed for nothing else.
+    keyed = docs.withColumn(own_key := unused_name(docs), key)
+    name, verdicts = unused_name(keyed), checkpoint(verdicts)
     packed = verdicts.select(F.struct("*").alias(name))
     if fits_broadcast(verdicts, variable_bytes):
         packed = F.broadcast(packed)
-    return docs.join(packed, key == F.col(name)["key"], "left"), name
+    return keyed.join(packed, F.col(own_key) == F.col(name)["key"], "left").drop(own_key), name
 
 
 def decoded(texts: pa.Array) -> Iterator[str]:
