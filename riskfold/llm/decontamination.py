@@ -167,7 +167,8 @@ def _window_hash(width: int) -> Column:
     """The hash of the template from ``start`` on. Mostly slots would match any table of figures, so those go as is."""
     template, tokens = ([F.get(of, F.col("start") + at) for at in range(width)] for of in ("template", "tokens"))
     n_slots = reduce(operator.add, (token.between(_NUMBER, _NAME).cast("int") for token in template))
-    return F.when(2 * n_slots > width, F.xxhash64(F.lit(width), *tokens)).otherwise(F.xxhash64(F.lit(width), *template))
+    literal, canonical = (F.xxhash64(F.lit(width), *parts) for parts in (tokens, template))
+    return F.when(3 * n_slots > 2 * width, literal).otherwise(canonical)
 
 
 def _with_starts(templates: DataFrame, width: int) -> DataFrame:
