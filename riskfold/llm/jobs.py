@@ -17,9 +17,10 @@ from riskfold.llm.quality import perplexities, with_quality_verdict
 from riskfold.llm.rows import attach
 from riskfold.llm.sharding import assign_shards
 from riskfold.llm.simhash import near_duplicate_groups
+from riskfold.llm.tables import read_corpus_table, read_documents
 from riskfold.llm.toxicity import score_toxicity
 from riskfold.llm.vector_search import quantised, top_inner_products
-from riskfold.runtime import new_shared_path, spread_over_cores
+from riskfold.runtime import new_shared_path
 
 
 def alternating_weights(sources: list[Source]) -> list[int]:
@@ -32,16 +33,6 @@ TRAINING_SHARDS = 256
 TOXIC_FROM = 0.3
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, in enough partitions for work on their texts."""
-    return spread_over_cores(read_corpus_table(spark, data_dir, "documents"), "doc_id")
-
-
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash of three-word shingles, and the least id linked to it by steps of two bits."""
     return near_duplicate_groups(read_documents(spark, data_dir), shingle_words=3, max_distance=2)

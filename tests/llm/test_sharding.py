@@ -1,5 +1,7 @@
 """Shards are even, stable under change, and found by one look-up."""
 
+import runpy
+import sys
 from collections import Counter
 
 import pytest
@@ -7,7 +9,7 @@ import xxhash
 
 from riskfold.llm import jobs
 from riskfold.llm.sharding import DEFAULT_SLOTS, assign_shards, lookup_table, write_shards
-from tests.helpers import as_tuples
+from tests.helpers import as_tuples, published
 from tests.llm.corpus import documents, keeps_clashing_columns, with_clashing_columns
 
 
@@ -37,6 +39,13 @@ def test_the_job_looks_every_id_up_in_the_table(spark, small_data):
     assert as_tuples(jobs.shard_placement(spark, small_data)) == list(enumerate(expected))
 
 
+def test_corpus_jobs_run_from_the_command_line(spark, tiny_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(sys, "argv", ["llm", "shard_placement", tiny_data, "--result-dir", str(tmp_path)])
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("riskfold.llm", run_name="__main__")
+    assert len(published(tmp_path, "shard_placement")) == 200
+
+
 def test_odd_rows_are_placed_and_written(spark, tmp_path):
     rows = [(None, "a"), (None, None, None, None), (1, ""), (1, ""), (1, "long " * 100_000), (2, "b")]
     placed = assign_shards(with_clashing_columns(documents(spark, rows)).selectExpr("*", "'old' AS shard"), 16)
