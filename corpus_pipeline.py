@@ -7,11 +7,12 @@ the columns that they were given, whatever those are named, and each turns an em
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.llm.decontamination import drop_contaminated
-from riskfold.llm.jobs import TRAINING_MIX, TRAINING_SHARDS, read_corpus_table, read_documents
+from riskfold.llm.jobs import TRAINING_MIX, TRAINING_SHARDS
 from riskfold.llm.language import drop_rejected, fit_languages
 from riskfold.llm.mixing import apply_mix
 from riskfold.llm.sharding import assign_shards, gathered_by_shard
 from riskfold.llm.simhash import drop_near_duplicates
+from riskfold.llm.tables import read_corpus_table, read_documents
 from riskfold.sources.outputs import OutputFolder
 
 
