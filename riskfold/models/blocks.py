@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ class Block(NamedTuple):
     """Some rows of one fold. Their ``draws`` from [0, 1) are fixed by their keys, wherever the rows happen to lie."""
 
     fold: int
-    x: np.ndarray
+    x: np.ndarray | tuple[np.ndarray, ...]
     labels: np.ndarray
     held_out: np.ndarray
     draws: np.ndarray
@@ -123,7 +124,7 @@ class TrainingBlocks:
         return {key: result for row in results for key, result in pickle.loads(row.results).items()}
 
     @contextmanager
-    def recoded(self, recode: Callable[[Block], np.ndarray]) -> Iterator["TrainingBlocks"]:
+    def recoded(self, recode: Callable[[Block], tuple[np.ndarray, ...]]) -> Iterator["TrainingBlocks"]:
         """The same blocks with ``recode(block)`` in place of their features. The blocks as they were are released."""
 
         def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,11 +220,21 @@ def _overviews(frame: DataFrame, partitions: int, digest: Digest | None) -> dict
 
 
 def _pack(block: Block) -> pa.RecordBatch:
-    return pa.record_batch({"block": [pickle.dumps(tuple(block))]})
+    """Store each feature as its distinct values and a short code per row, a fraction of its size in doubles."""
+
+    def coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        codes, distinct = pd.factorize(values, use_na_sentinel=False)
+        return distinct, codes.astype(np.min_scalar_type(len(distinct)))
+
+    x = list(map(coded, block.x.T)) if isinstance(block.x, np.ndarray) else block.x
+    return pa.record_batch({"block": [pickle.dumps(tuple(block._replace(x=x)))]})
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    return (Block(*pickle.loads(cell.as_buffer())) for batch in batches for cell in batch["block"])
+    for block in (Block(*pickle.loads(cell.as_buffer())) for batch in batches for cell in batch["block"]):
+        if isinstance(block.x, list):
+            block = block._replace(x=np.array([distinct.take(codes) for distinct, codes in block.x]).T)
+        yield block
 
 
 def _buffers[T](items: Iterable[T], size: Callable[[T], int]) -> Iterator[list[T]]:
