@@ -1,6 +1,6 @@
 """Connected components by partition-aware star contraction (Kim, Han and Park, 2022).
 
-Nodes are dealt into parts by hash. In each round a part sees the edges of its nodes, finds the components among them
+Nodes are dealt into parts by hash. In each iteration a part sees the edges of its nodes, finds their components
 and relinks each as a two-level star: a node points to the least node of its own part, and only those point to the
 least of all. So even a component that spans the whole graph stays spread over all parts. When no part changes an
 edge, every node sees the least node of its component.
@@ -23,8 +23,8 @@ _RELINKED = "node bigint, parent bigint, component bigint, at_home boolean, chan
 def connected_components(edges: DataFrame) -> DataFrame:
     """The least node (``component``) that each ``node`` reaches by edges, given as two bigint columns.
 
-    Only nodes with an edge to another node are listed. Each round is one shuffle and is checkpointed; their number
-    grows with the logarithm of the longest chain.
+    Only nodes with an edge to another node are listed. Each iteration is one shuffle and is checkpointed; their number
+    grows with the logarithm of the longest chain. The edges that any one node starts with have to fit a task.
     """
     ends = edges.toDF("a", "b").where("a != b")
     links = checkpoint(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())

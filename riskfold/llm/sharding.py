@@ -27,7 +27,7 @@ type Shards = int | Mapping[int, int]
 def lookup_table(shards: Shards, n_slots: int = DEFAULT_SLOTS) -> list[int]:
     """The shard that owns each slot.
 
-    ``shards`` is their number, or maps shard numbers to their turns per round, which weights them. A hundred slots
+    ``shards`` is their number, or maps shard numbers to their turns per cycle, which weights them. A hundred slots
     or more per turn keep the shares within 1% of their aim. Keep ``n_slots`` as it is when the shards change.
     """
     turns = dict.fromkeys(range(shards), 1) if isinstance(shards, int) else shards
@@ -36,9 +36,9 @@ def lookup_table(shards: Shards, n_slots: int = DEFAULT_SLOTS) -> list[int]:
     if not turns or min(turns.values()) < 1 or sum(turns.values()) > n_slots:
         raise ValueError("There must be shards, each with at least one turn, and no more turns than slots")
     preferences = {shard: _preferences(shard, n_slots) for shard in turns}
-    one_round = [shard for shard in sorted(turns) for _ in range(turns[shard])]
+    one_cycle = [shard for shard in sorted(turns) for _ in range(turns[shard])]
     owners: dict[int, int] = {}
-    for shard in islice(cycle(one_round), n_slots):
+    for shard in islice(cycle(one_cycle), n_slots):
         owners[next(slot for slot in preferences[shard] if slot not in owners)] = shard
     return [owners[slot] for slot in range(n_slots)]
 

@@ -1,7 +1,7 @@
 """Exact top-k search by inner product over any number of vectors and queries.
 
 Vectors are dealt into shards and queries into blocks, both of bounded size, and a task searches one shard's ball tree
-for one block. The shards take their turns in rounds, each eight times as large as the one before. After each round a
+for one block. The shards take their turns in waves, each eight times as large as the one before. After each wave a
 query's kth best score is shared with all shards still to come, so they prune from their first node on and send back
 only what improves the result. Nothing is broadcast or collected.
 """
@@ -21,7 +21,7 @@ from riskfold.runtime import checkpoint, parallelism, small_frame, tasks_for
 
 _HITS = "query_id bigint, id bigint, score bigint"
 _PAIR = ("shard", "block")
-_ROUND_GROWTH = 8
+_WAVE_GROWTH = 8
 _QUERIES_AT_ONCE = 4_096
 # Between vectors whose squared length is below this, every inner product fits a bigint.
 _MAX_SQUARED_LENGTH = 9.2e18
@@ -66,7 +66,7 @@ def top_inner_products(
 
     best = small_frame(spark, [], f"{_HITS}, rank int")
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    for first, last in _rounds(n_shards):
+    for first, last in _waves(n_shards):
         floors = best.where(F.col("rank") == k).selectExpr("query_id", "score AS floor_score", "id AS floor_id")
         asking = queries.join(floors, "query_id", "left").selectExpr(
             "*", f"explode(sequence({first}L, {last})) AS shard"
@@ -93,12 +93,12 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return complete.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _rounds(n_shards: int) -> Iterator[tuple[int, int]]:
-    """The first and the last shard of each round."""
+def _waves(n_shards: int) -> Iterator[tuple[int, int]]:
+    """The first and the last shard of each wave."""
     first, size = 0, 1
     while first < n_shards:
         yield first, min(first + size, n_shards) - 1
-        first, size = first + size, size * _ROUND_GROWTH
+        first, size = first + size, size * _WAVE_GROWTH
 
 
 def _searcher(k: int, width: int, leaf_size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:

@@ -36,7 +36,7 @@ def test_bounds_prune_and_a_shared_score_prunes_more():
 
 
 @pytest.mark.parametrize("largest", [2, 1000, 10**9], ids=["full of ties", "ordinary", "beyond doubles"])
-def test_many_shards_and_rounds_give_the_exact_result(spark, largest):
+def test_many_shards_and_waves_give_the_exact_result(spark, largest):
     x = np.random.default_rng(0).integers(-largest, largest + 1, (900, 6))
     x[::3] = x[1]
     x[::6, 0] += 1
