@@ -59,7 +59,7 @@ def _with_steps(links: DataFrame, tolerance: float) -> DataFrame:
     """Number the ``step`` that cuts each distinct strength: the weakest link left opens one, for all that are near.
 
     Where the next step opens depends on where this one did. A wide gap settles that at once, and through a dense
-    stretch the openings are followed by jumps that double in length with each round.
+    stretch the openings are followed by jumps that double in length each time.
     """
 
     def counted(rows: DataFrame, order: str, sums: dict[str, str]) -> DataFrame:
