@@ -33,6 +33,13 @@ def session_setting(spark: SparkSession, key: str, value: int) -> Iterator[None]
             spark.conf.set(key, before)
 
 
+def lose_the_executor(spark: SparkSession) -> None:
+    """Discard what an executor takes with it: all cached blocks and all shuffle output."""
+    spark.catalog.clearCache()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def defined_result(name: str, data_dir: str | Path) -> pa.Table:
     """What a job's SQL definition gives on the tables in a folder."""
     return sql_result(sql_definition(name), data_dir)

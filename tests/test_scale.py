@@ -19,7 +19,7 @@ from riskfold.operators.ordering import running_sums, with_next, with_places
 from riskfold.operators.oversampling import oversample
 from riskfold.operators.skew import SALT, SLICE, SLICE_ROWS_SETTING, HotGroups, slice_hot_groups
 from riskfold.sources.tables import read_census
-from tests.helpers import as_pandas, as_tuples, frame_of, session_setting
+from tests.helpers import as_pandas, as_tuples, frame_of, lose_the_executor, session_setting
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
@@ -103,13 +103,6 @@ def test_no_plan_pairs_all_rows_or_gathers_them_in_one_task(spark, tiny_data, na
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan_of(JOBS[name](spark, tiny_data)))
 
 
-def lose_the_executor(spark) -> None:
-    """Discard what an executor takes with it: all cached blocks and all shuffle output."""
-    spark.catalog.clearCache()
-    environment = spark.sparkContext._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-
 def test_training_gives_the_same_model_if_the_executor_is_lost(spark, monkeypatch):
     rows = oversample(frame_of(spark, label=[0, 1, 0, 1, 1, 1], a=[1.0, 2.0, 3.0, 4.0, 5.0, 6.0]))
     expected, solve = LogisticRegression().fit(rows), linear.solve
