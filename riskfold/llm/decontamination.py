@@ -135,7 +135,10 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules, id_column
         F.expr("sort_array(collect_set(span)) AS spans"),
     )
     enough = F.least(F.lit(rules.min_tokens), F.col("item_tokens") * rules.min_share)
-    outermost = "filter(spans, a -> NOT exists(spans, b -> b != a AND b.start <= a.start AND a.stop <= b.stop))"
+    # A span can only lie within one that starts less than an item before it, so the rest need no look.
+    nearby = "slice(spans, greatest(i + 1 - 2 * item_tokens, 1), 4 * item_tokens)"
+    contained = f"exists({nearby}, other -> other != span AND other.start <= span.start AND span.stop <= other.stop)"
+    outermost = f"filter(spans, (span, i) -> NOT {contained})"
     return matches.where(F.col("matched_tokens") >= enough).selectExpr(
         "key", "item.id AS item_id", "matched_tokens", "item_tokens", "reparameterised", f"{outermost} AS spans"
     )

@@ -102,8 +102,8 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     @F.arrow_udf("array<bigint>")
     def bands(texts: pa.Array) -> pa.Array:
         shingles = (shingle_hashes(text.as_py(), _COPY_SHINGLE_WORDS) for text in texts)
-        least = (np.multiply.outer(mixers, hashes).min(axis=2, initial=2**64 - 1) for hashes in shingles)
-        return pa.array([pairs.sum(axis=1).view(np.int64) for pairs in least], pa.list_(pa.int64()))
+        least = ([np.outer(pair, hashes).min(axis=1, initial=2**64 - 1) for pair in mixers] for hashes in shingles)
+        return pa.array([np.sum(pairs, axis=1).view(np.int64) for pairs in least], pa.list_(pa.int64()))
 
     number = F.struct(F.xxhash64("text"), F.monotonically_increasing_id())
     stored = checkpoint(examples.withColumns({"number": number, "bands": bands("text")}))

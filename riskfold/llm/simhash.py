@@ -7,7 +7,7 @@ a spanning forest of the links is handed to the search for connected components.
 
 import math
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +65,7 @@ def drop_near_duplicates(
 def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
     """The XXH64 of every run of so many words, A-Z lower-cased. A text of fewer words is one shingle."""
     words = text.lower().split()
-    shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))), strict=False)
+    shingles = zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words)))), strict=False)
     return np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SHINGLE_SEED)), np.uint64)
 
 

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskfold.runtime import spread_over_cores
+from riskfold.sources.files import Files
+
+# Spark makes no split of a scan smaller than this, which is too coarse when each row is costly to work on.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -11,5 +14,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, in enough partitions for work on their texts."""
-    return spread_over_cores(read_corpus_table(spark, data_dir, "documents"), "doc_id")
+    """The documents. A table that is too small to give every core a split is dealt out among them."""
+    docs, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    size = Files(spark, data_dir).size(f"{data_dir}/documents.parquet")
+    return docs.repartition(cores, "doc_id") if size < cores * _SMALLEST_SPLIT_BYTES else docs
