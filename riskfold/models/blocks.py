@@ -263,8 +263,8 @@ def _encode(vectors: _Vectors) -> Iterator[pa.RecordBatch]:
     """Rows of ``_SPARSE_VECTOR``. Only non-zero entries travel: the histogram of a small tree node has few."""
 
     def sparse(key: int, vector: np.ndarray) -> dict:
-        positions = np.flatnonzero(vector != 0)
-        values = vector[positions].astype(np.float64).tobytes()
+        (positions,) = (vector != 0).nonzero()
+        values = vector.take(positions).astype(np.float64).tobytes()
         return {"key": key, "size": len(vector), "positions": positions.astype(np.int32).tobytes(), "values": values}
 
     rows = itertools.starmap(sparse, vectors)

@@ -28,6 +28,7 @@ from riskfold.operators.sampling import ClassSizes, weights_of
 from riskfold.runtime import SEED
 
 _REGIONS_PER_PASS = 20_000
+_SEARCH_BLOCK_ROWS = 100_000
 _FEATURE_ORDERS = 1_000
 _NO_GAIN = 1e-12
 
@@ -114,7 +115,9 @@ def grow_trees(
 ) -> Growth:
     """Grow one unpruned tree per fold and candidate. Rows that meet ``held_out`` are only counted."""
     digest = Digest(lambda block: ValueGrid.of(block.x), ValueGrid.merged)
-    with training_blocks(rows, columns, held_out, digest) as blocks:
+    # A search counts every block into thousands of regions, which repays one shuffle into large blocks of one fold.
+    block_rows = _SEARCH_BLOCK_ROWS if len(candidates) > 1 else None
+    with training_blocks(rows, columns, held_out, digest, block_rows) as blocks:
         splitter = _Splitter(
             candidates=list(candidates),
             class_sizes={fold: overview.counts[:2] for fold, overview in blocks.folds.items()},
@@ -166,15 +169,16 @@ class _Splitter:
 
     def fine_histograms(self, block: Block, splits: Sequence[_Split]) -> Iterator[tuple[int, np.ndarray]]:
         """Count the rows in each split's two bins by step and channel. Held-out rows between them open the second."""
-        (cells, steps), features = block.x, self.bins[block.fold].features
+        steps, channels, features = block.x[1], block.channels, self.bins[block.fold].features
         for key, members in _members(block, [split.region for split in splits]):
             first, second = splits[key].bins
-            own = steps[members, features[first]]
+            own = steps[:, features[first]].take(members)
             inside = (own >= first * STEPS) & (own < (second + 1) * STEPS)
-            places = own[inside].astype(np.int64) - first * STEPS
-            places = np.where(places < STEPS, places, np.maximum(places - (second - first - 1) * STEPS, STEPS))
-            channels = cells[members[inside], 0] % CHANNELS
-            yield key, np.bincount(places * CHANNELS + channels, minlength=2 * STEPS * CHANNELS)
+            places = own.compress(inside).astype(np.int64) - first * STEPS
+            if skipped := (second - first - 1) * STEPS:
+                places = np.maximum(places - skipped, np.minimum(places, STEPS))
+            cells = places * CHANNELS + channels.take(members.compress(inside))
+            yield key, np.bincount(cells, minlength=2 * STEPS * CHANNELS)
 
     def refine(self, split: _Split, histogram: np.ndarray) -> list[tuple[list[int], list[tuple]]]:
         """Each distinct split that is made in the end: the candidates that make it, and the fields of its regions."""
@@ -251,7 +255,8 @@ def _members(block: Block, regions: Sequence[Region]) -> Iterator[tuple[int, np.
         while walked[: len(members) - 1] != region.path[: len(members) - 1]:
             members.pop()
         for feature, last_step, goes_left in region.path[len(members) - 1 :]:
-            members.append(members[-1][(steps[members[-1], feature] <= last_step) == goes_left])
+            own = steps[:, feature].take(members[-1])
+            members.append(members[-1].compress(own <= last_step if goes_left else own > last_step))
         walked = region.path
         if len(members[-1]):
             yield key, members[-1]
