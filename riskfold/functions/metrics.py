@@ -2,13 +2,14 @@
 
 from riskfold.functions.numeric import safe_ratio, total
 
-# Aggregates over rows that have a 0/1 ``label`` and a 0/1 ``predicted``.
-CONFUSION = {
-    "tp": "count_if(label = 1 AND predicted = 1)",
-    "fp": "count_if(label = 0 AND predicted = 1)",
-    "fn": "count_if(label = 1 AND predicted = 0)",
-    "tn": "count_if(label = 0 AND predicted = 0)",
+# What can become of a row that has a 0/1 ``label`` and a 0/1 ``predicted``, and the aggregates that count it.
+OUTCOMES = {
+    "tp": "label = 1 AND predicted = 1",
+    "fp": "label = 0 AND predicted = 1",
+    "fn": "label = 1 AND predicted = 0",
+    "tn": "label = 0 AND predicted = 0",
 }
+CONFUSION = {cell: f"count_if({condition})" for cell, condition in OUTCOMES.items()}
 
 # Rates over the confusion counts. A zero denominator gives 0.
 RATES = {

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.functions.metrics import CONFUSION, RATES
+from riskfold.functions.metrics import CONFUSION, OUTCOMES, RATES
 from riskfold.functions.sql import aliased, numbers
 from riskfold.operators.batches import to_matrix
 from riskfold.operators.frames import aggregate, with_columns, without_copies
@@ -55,18 +55,20 @@ def rates_by_class(rows: DataFrame, groups: Sequence[str], identity: str | None
 
 
 def evaluate(
-    rows: DataFrame, groups: Sequence[str], identity: str | None = None, hot: HotGroups | None = None
+    rows: DataFrame, groups: Sequence[str], identity: str | None = None, hot: HotGroups | None = None, times: str = "1"
 ) -> DataFrame:
     """Per group, the confusion metrics of all rows and the exact curve areas of those with a score.
 
     ``roc_auc`` counts ties half, ``pr_auc`` is average precision and ``pr_trapezoid`` joins the same points by
     straight lines. Where the areas are undefined they are null and ``unavailable`` says why. If the ``hot``
-    groups are passed in, ``rows`` are computed only once, which suits rows that are costly to score.
+    groups are passed in, ``rows`` are computed only once, which suits rows that are costly to score. A row that stands
+    for several counts so many ``times``.
     """
 
     def count(part: DataFrame) -> DataFrame:
-        scored = without_copies(part, identity, [*groups, "label", "predicted", "score"])
-        return aggregate(scored, [*groups, "score"], CONFUSION)
+        scored = without_copies(part, identity, [*groups, "label", "predicted", "score", f"{times} AS times"])
+        cells = {cell: f"sum(IF({condition}, times, 0))" for cell, condition in OUTCOMES.items()}
+        return aggregate(scored, [*groups, "score"], cells)
 
     def add_up(by_score: DataFrame) -> DataFrame:
         points = running_sums(by_score, groups, "score", {"hits": "tp + fn", "flagged": "tp + fp + fn + tn"}, True)
