@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -80,21 +80,18 @@ def perplexities(
 def with_quality_verdict(scored: DataFrame, keep_share: float = 0.9, lang_column: str = "lang") -> DataFrame:
     """Add each language's ``max_perplexity``, and ``keep`` for the rows whose ``perplexity`` is at most that.
 
-    The limit is the ``keep_share`` quantile over all rows of the language, rounded up by at most 0.1%. It comes from a
-    histogram that is summed on the map side, so no language is sorted in one task. Ties are kept together. Null is a
-    language like any other. Rows with a null perplexity do not count and are not kept. An empty table stays empty.
+    The limit is the ``keep_share`` quantile over all rows of the language, to within 0.1%. It comes from a histogram
+    that is summed on the map side, so no language is sorted in one task. Ties are kept together. Null is a language
+    like any other. Rows with a null perplexity do not count and are not kept. An empty table stays empty.
     """
     if not 0 < keep_share <= 1:
         raise ValueError("The share to keep must be above 0 and at most 1")
-    language, own_bin = F.struct(column(lang_column).alias("lang")), F.ceil(F.log("perplexity") * _BINS_PER_UNIT)
-    bins = scored.where("perplexity IS NOT NULL").groupBy(language.alias("key"), own_bin.alias("bin")).count()
-    of_language = Window.partitionBy("key")
-    share = F.sum("count").over(of_language.orderBy("bin")) / F.sum("count").over(of_language)
-    reached = bins.withColumn("share", share).where(F.col("share") >= keep_share)
-    marked, limit = attach(scored, language, reached.groupBy("key").agg(F.min("bin").alias("bin")))
-    highest = F.exp(F.col(limit)["bin"] / _BINS_PER_UNIT)
-    keep = F.coalesce(own_bin <= F.col(limit)["bin"], F.lit(False))
-    return marked.withColumns({"max_perplexity": highest, "keep": keep}).drop(limit)
+    language, own_bin = F.struct(column(lang_column).alias("lang")), F.floor(F.log("perplexity") * _BINS_PER_UNIT) + 1
+    bins = scored.groupBy(language.alias("key"), own_bin.alias("bin")).count()
+    quantile = F.exp(F.percentile("bin", keep_share, F.col("count")) / _BINS_PER_UNIT)
+    marked, limit = attach(scored, language, bins.groupBy("key").agg(quantile.alias("at")))
+    keep = F.coalesce(F.col("perplexity") <= F.col(limit)["at"], F.lit(False))
+    return marked.withColumns({"max_perplexity": F.col(limit)["at"], "keep": keep}).drop(limit)
 
 
 def _without_context(model: NgramModel, text: Column) -> Column:

@@ -106,14 +106,16 @@ def test_each_language_has_its_own_limit_and_ties_stay_together(spark, any_join)
     kept = as_tuples(judged.where("keep").select("lang", "perplexity"))
     assert kept == [(None, 5), ("de", 100), *[("de", 200)] * 3, ("en", 10), ("en", 20)]
     assert judged.where("NOT keep").count() == 5 and keeps_clashing_columns(judged)
-    assert 20 <= judged.where("lang = 'en'").first().max_perplexity <= 20.03
+    assert judged.where("lang = 'en'").first().max_perplexity == pytest.approx(math.sqrt(20 * 30), rel=1e-3)
 
 
 def test_the_job_drops_junk_and_keeps_good_documents(spark, small_data):
     judged = as_pandas(jobs.perplexity_quality(spark, small_data), "doc_id")
     labelled = judged.merge(pd.DataFrame(stored_rows(small_data, "labels")))
     assert list(judged.doc_id) == list(range(1000))
-    assert judged.groupby("lang").keep.mean().between(0.9, 0.92).all()
+    quantiles = np.exp(np.log(judged.perplexity).groupby(judged.lang).transform("quantile", 0.9))
+    assert np.allclose(judged.max_perplexity, quantiles, rtol=1e-3)
+    assert (judged.keep == (judged.perplexity <= judged.max_perplexity)).all()
     assert judged.trusted.sum() == labelled.quality.sum()
     assert labelled[labelled.quality == 1].keep.all()
     assert labelled[labelled.quality == 0].keep.mean() < 0.4
