@@ -1,8 +1,8 @@
 """Judging documents by their perplexity under an n-gram model of trusted text (Wenzek et al., 2020).
 
-The model grows with the trusted text and is never broadcast. Instead the documents' n-grams are joined with its shards,
-which answer with one partial sum per document. Texts stay where they are. A shard that is asked too much for one task,
-because it holds a common context or a much-copied passage, is repeated over several *lanes*.
+The model grows with the trusted text and is never broadcast. Instead the n-grams of each block of documents are joined
+with its shards, and the shards' answers are added up by block. Texts stay where they are. A shard that is asked too
+much for one task, because it holds a common context or a much-copied passage, is repeated over several *lanes*.
 """
 
 from collections.abc import Iterator
@@ -10,6 +10,9 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -32,12 +35,15 @@ _REQUESTS = pa.schema(
     {
         "length": pa.int32(),
         "shard": pa.int32(),
+        "block": pa.int64(),
         "n_ngrams": pa.int64(),
-        "keys": pa.binary(),
         "owners": pa.binary(),
-        "rows": pa.list_(pa.int64()),
+        "values": pa.binary(),
     }
 )
+_ANSWERS = pa.schema({"block": pa.int64(), "owners": pa.binary(), "values": pa.binary()})
+# The length of the one request per block that holds no n-grams, but the keys of its rows. It is passed on unanswered.
+_ROSTER = 0
 _LANE = ("length", "shard", "lane")
 _LOAD_SAMPLE = 0.02
 # Quantiles are read off a histogram with so many bins per unit of log perplexity.
@@ -71,10 +77,9 @@ def perplexities(
         sums = [checkpoint(_context_sums(texts, model, lanes, turn, passes)) for turn in range(passes)]
     # Repeated rows share their key. They multiply both sums alike, which leaves the mean as it is.
     terms = [rows.selectExpr("row", "alone.total", "alone.n_tokens + 1 AS n"), *(s.selectExpr("*", "0L") for s in sums)]
-    means = reduce(DataFrame.union, terms).groupBy(F.col("row").alias("key")).agg(F.expr("sum(total) / sum(n) AS mean"))
-    scored, found = attach(rows, F.col("row"), means)
-    perplexity = F.when(F.col("alone.n_tokens") > 0, F.exp(-F.col(found)["mean"] * LOG_UNIT))
-    return scored.select("carried.*", "alone.n_tokens", perplexity.alias("perplexity"))
+    means = reduce(DataFrame.union, terms).groupBy("row").agg(F.expr("sum(total) / sum(n) AS mean"))
+    perplexity = F.when(F.col("alone.n_tokens") > 0, F.exp(-F.col("mean") * LOG_UNIT))
+    return rows.join(checkpoint(means), "row").select("carried.*", "alone.n_tokens", perplexity.alias("perplexity"))
 
 
 def with_quality_verdict(scored: DataFrame, keep_share: float = 0.9, lang_column: str = "lang") -> DataFrame:
@@ -110,20 +115,20 @@ def _without_context(model: NgramModel, text: Column) -> Column:
 
 
 def _requests(texts: DataFrame, coder: NgramCoder, turn: int = 0, passes: int = 1) -> DataFrame:
-    """One row per block of texts and shard of this turn: the n-grams to look up, and which of ``rows`` owns each."""
+    """One row per block of texts and shard of this turn: the n-grams to look up, and the place of each one's text."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            longest, all_owners = coder.ngrams(block["text"])
-            rows, requests = block["row"].to_numpy(), []
+        for some in text_blocks(batches):
+            longest, all_owners = coder.ngrams(some["text"])
+            roster = packed(some["row"].to_numpy())
+            block = xxhash.xxh64_intdigest(roster, TaskContext.get().partitionId()) >> 1
+            requests = [(_ROSTER, block >> 32, block, 0, None, roster)]
             for length in range(2, coder.order + 1):
                 keys = coder.suffixes(longest, length)
                 due = np.flatnonzero(coder.shards(keys).astype(np.uint32) % passes == turn)
                 keys, owners = keys[due], all_owners[due]
                 for shard, at in coder.by_shard(keys):
-                    present = np.bincount(owners[at], minlength=len(rows)) > 0
-                    places = (np.cumsum(present, dtype=np.int32) - 1)[owners[at]]
-                    requests.append((length, shard, len(at), packed_keys(keys[at]), packed(places), rows[present]))
+                    requests.append((length, shard, block, len(at), packed(owners[at]), packed_keys(keys[at])))
             yield batch_of(requests, _REQUESTS)
 
     return texts.mapInArrow(ask, from_arrow_schema(_REQUESTS))
@@ -145,19 +150,28 @@ def _context_sums(texts: DataFrame, model: NgramModel, lanes: DataFrame, turn: i
         return rows.join(lanes, ["length", "shard"], "left").selectExpr("* EXCEPT (n_lanes)", f"{lane} AS lane")
 
     def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
-        answers = [np.empty((2, 0), np.int64)]
-        if len(requests) and len(stored):
-            shard = Shard(stored, coder)
-            for keys, owners, rows in zip(requests["keys"], requests["owners"], requests["rows"], strict=True):
-                totals = _sums(unpacked(owners, np.int32), shard.log_ratios(unpacked_keys(keys)))
-                answers.append([rows.values.to_numpy(), totals])
-        return pa.table(list(np.hstack(answers)), names=["row", "total"])
-
-    requests = in_lanes(_requests(texts, coder, turn, passes), "pmod(xxhash64(rows), coalesce(n_lanes, 1))")
+        if not len(stored):
+            return requests.filter(pc.field("length") == _ROSTER).select(_ANSWERS.names)
+        shard, answers = Shard(stored, coder), []
+        for block, owners, keys in zip(*requests.select(_ANSWERS.names).columns, strict=True):
+            totals = _sums(unpacked(owners, np.int32), shard.log_ratios(unpacked_keys(keys)))
+            places = np.flatnonzero(totals)
+            answers.append((block.as_py(), packed_keys(places.astype(np.uint64)), packed(totals[places])))
+        return pa.table(batch_of(answers, _ANSWERS))
+
+    requests = in_lanes(_requests(texts, coder, turn, passes), "pmod(block, coalesce(n_lanes, 1))")
     due = model.shards.where(F.col("shard") % passes == turn)
     shards = in_lanes(due, "explode(sequence(0, coalesce(n_lanes, 1) - 1))")
-    answers = requests.groupBy(*_LANE).cogroup(shards.groupBy(*_LANE)).applyInArrow(answer, "row bigint, total bigint")
-    return answers.groupBy("row").agg(F.sum("total").alias("total"))
+    answers = requests.groupBy(*_LANE).cogroup(shards.groupBy(*_LANE)).applyInArrow(answer, from_arrow_schema(_ANSWERS))
+    return answers.groupBy("block").applyInArrow(_block_totals, "row bigint, total bigint")
+
+
+def _block_totals(answers: pa.Table) -> pa.Table:
+    rows = unpacked(answers.filter(pc.field("owners").is_null())["values"][0], np.int64)
+    totals = np.zeros_like(rows)
+    for owners, values in zip(*answers.drop_null().select(["owners", "values"]).columns, strict=True):
+        totals[unpacked_keys(owners)] += unpacked(values, np.int64)
+    return pa.table({"row": rows, "total": totals})
 
 
 def _sums(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
