@@ -37,6 +37,7 @@ from riskfold.llm.ngrams import (
 )
 from riskfold.llm.rows import batch_of, utf8
 from riskfold.runtime import checkpoint
+from riskfold.sources.outputs import scratch_tables
 
 # Logarithms are whole multiples of this, so that their sums do not depend on the order of adding.
 LOG_UNIT = 2.0**-16
@@ -97,12 +98,12 @@ def fit_kneser_ney(
         raise ValueError("The order must be at least 2, and so many token ids must fit into 64 bits")
     spark = trusted.sparkSession
     texts = trusted.select(utf8(text_column).alias("text"))
-    with short_lived_shuffles(spark):
-        words, n_unknown, n_tokens = _vocabulary(texts, vocabulary_size)
+    with short_lived_shuffles(spark), scratch_tables(spark) as stored:
+        words, n_unknown, n_tokens = _vocabulary(stored(_token_counts(texts)), vocabulary_size)
         coder = NgramCoder(words, order, max(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / shard_tokens)))
-        counts = {order: _merged(_ngram_parcels(texts, coder))}
+        counts = {order: stored(_merged(_ngram_parcels(texts, coder)))}
         for length in range(order - 1, 0, -1):
-            counts[length] = _merged(_suffix_parcels(counts[length + 1], coder, length))
+            counts[length] = stored(_merged(_suffix_parcels(counts[length + 1], coder, length)))
         levels: dict[int, DataFrame] = {}
         for length in range(1, order + 1):
             levels[length] = checkpoint(_estimates(counts[length], levels.get(length - 1), coder, length))
@@ -123,16 +124,17 @@ def discounts(rare: Sequence[int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _vocabulary(texts: DataFrame, size: int) -> tuple[pa.Array, int, int]:
-    """The vocabulary by descending frequency, the number of other distinct tokens, and the number of all tokens."""
-
+def _token_counts(texts: DataFrame) -> DataFrame:
     def token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             words, counts = pc.value_counts(tokenised(block["text"])[0]).flatten()
             yield pa.record_batch({"word": words.cast(pa.binary()), "n": counts})
 
-    partial = texts.mapInArrow(token_counts, "word binary, n bigint")
-    counts = checkpoint(partial.groupBy("word").agg(F.sum("n").alias("n")))
+    return texts.mapInArrow(token_counts, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _vocabulary(counts: DataFrame, size: int) -> tuple[pa.Array, int, int]:
+    """The vocabulary by descending frequency, the number of other distinct tokens, and the number of all tokens."""
     n_distinct, n_tokens = counts.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
     eligible = counts.where(f"n > 1 AND length(word) <= {_LONGEST_WORD_BYTES}")
     spectrum = eligible.groupBy("n").count().orderBy(F.desc("n")).limit(size).toArrow()
@@ -186,7 +188,7 @@ def _merged(parcels: DataFrame) -> DataFrame:
         rare = np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
         yield batch_of([(shard[0].as_py(), packed_keys(keys), packed(counts), rare)], _COUNTS)
 
-    return checkpoint(parcels.groupBy("shard").applyInArrow(merge, from_arrow_schema(_COUNTS)))
+    return parcels.groupBy("shard").applyInArrow(merge, from_arrow_schema(_COUNTS))
 
 
 def _estimates(counts: DataFrame, shorter: DataFrame | None, coder: NgramCoder, length: int) -> DataFrame:
