@@ -10,7 +10,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -42,8 +41,6 @@ _REQUESTS = pa.schema(
     }
 )
 _ANSWERS = pa.schema({"block": pa.int64(), "owners": pa.binary(), "values": pa.binary()})
-# The length of the one request per block that holds no n-grams, but the keys of its rows. It is passed on unanswered.
-_ROSTER = 0
 _LANE = ("length", "shard", "lane")
 _LOAD_SAMPLE = 0.02
 # Quantiles are read off a histogram with so many bins per unit of log perplexity.
@@ -115,14 +112,18 @@ def _without_context(model: NgramModel, text: Column) -> Column:
 
 
 def _requests(texts: DataFrame, coder: NgramCoder, turn: int = 0, passes: int = 1) -> DataFrame:
-    """One row per block of texts and shard of this turn: the n-grams to look up, and the place of each one's text."""
+    """One row per block of texts and shard of this turn: the n-grams to look up, and the place of each one's text.
+
+    One more row per block, without ``owners``, is its roster: the keys of its texts. Some shard just passes it on.
+    """
+    carriers = range(turn, max(coder.n_shards, passes), passes)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in text_blocks(batches):
             longest, all_owners = coder.ngrams(some["text"])
             roster = packed(some["row"].to_numpy())
             block = xxhash.xxh64_intdigest(roster, TaskContext.get().partitionId()) >> 1
-            requests = [(_ROSTER, block >> 32, block, 0, None, roster)]
+            requests = [(coder.order, carriers[block % len(carriers)], block, 0, None, roster)]
             for length in range(2, coder.order + 1):
                 keys = coder.suffixes(longest, length)
                 due = np.flatnonzero(coder.shards(keys).astype(np.uint32) % passes == turn)
@@ -150,14 +151,15 @@ def _context_sums(texts: DataFrame, model: NgramModel, lanes: DataFrame, turn: i
         return rows.join(lanes, ["length", "shard"], "left").selectExpr("* EXCEPT (n_lanes)", f"{lane} AS lane")
 
     def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
+        rosters, parcels = _rosters_and_parcels(requests.select(_ANSWERS.names))
         if not len(stored):
-            return requests.filter(pc.field("length") == _ROSTER).select(_ANSWERS.names)
+            return rosters
         shard, answers = Shard(stored, coder), []
-        for block, owners, keys in zip(*requests.select(_ANSWERS.names).columns, strict=True):
+        for block, owners, keys in zip(*parcels.columns, strict=True):
             totals = _sums(unpacked(owners, np.int32), shard.log_ratios(unpacked_keys(keys)))
             places = np.flatnonzero(totals)
             answers.append((block.as_py(), packed_keys(places.astype(np.uint64)), packed(totals[places])))
-        return pa.table(batch_of(answers, _ANSWERS))
+        return pa.concat_tables([rosters.cast(_ANSWERS), pa.table(batch_of(answers, _ANSWERS))])
 
     requests = in_lanes(_requests(texts, coder, turn, passes), "pmod(block, coalesce(n_lanes, 1))")
     due = model.shards.where(F.col("shard") % passes == turn)
@@ -166,10 +168,15 @@ def _context_sums(texts: DataFrame, model: NgramModel, lanes: DataFrame, turn: i
     return answers.groupBy("block").applyInArrow(_block_totals, "row bigint, total bigint")
 
 
+def _rosters_and_parcels(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return rows.filter(rows["owners"].is_null()), rows.filter(rows["owners"].is_valid())
+
+
 def _block_totals(answers: pa.Table) -> pa.Table:
-    rows = unpacked(answers.filter(pc.field("owners").is_null())["values"][0], np.int64)
+    rosters, parcels = _rosters_and_parcels(answers)
+    rows = unpacked(rosters["values"][0], np.int64)
     totals = np.zeros_like(rows)
-    for owners, values in zip(*answers.drop_null().select(["owners", "values"]).columns, strict=True):
+    for owners, values in zip(parcels["owners"], parcels["values"], strict=True):
         totals[unpacked_keys(owners)] += unpacked(values, np.int64)
     return pa.table({"row": rows, "total": totals})
 
