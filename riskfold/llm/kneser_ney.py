@@ -25,12 +25,12 @@ from riskfold.llm.ngrams import (
     START,
     UNKNOWN,
     NgramCoder,
+    in_blocks,
     packed,
     packed_keys,
     run_starts,
     short_lived_shuffles,
     summed,
-    text_blocks,
     tokenised,
     unpacked,
     unpacked_keys,
@@ -45,6 +45,8 @@ LOG_UNIT = 2.0**-16
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _LONGEST_WORD_BYTES = 100
+# No task adds up parcels from more text than would fill so many shards.
+_SHARDS_PER_SALT = 256
 _PARCELS = pa.schema({"shard": pa.int32(), "sender": pa.int32(), "keys": pa.binary(), "values": pa.binary()})
 _COUNTS = pa.schema({"shard": pa.int32(), "keys": pa.binary(), "values": pa.binary(), "rare": pa.list_(pa.int64())})
 _ESTIMATES = pa.schema(
@@ -101,9 +103,9 @@ def fit_kneser_ney(
     with short_lived_shuffles(spark), scratch_tables(spark) as stored:
         words, n_unknown, n_tokens = _vocabulary(stored(_token_counts(texts)), vocabulary_size)
         coder = NgramCoder(words, order, max(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / shard_tokens)))
-        counts = {order: stored(_merged(_ngram_parcels(texts, coder)))}
+        counts = {order: stored(_merged(_ngram_parcels(texts, coder), coder.n_shards))}
         for length in range(order - 1, 0, -1):
-            counts[length] = stored(_merged(_suffix_parcels(counts[length + 1], coder, length)))
+            counts[length] = stored(_merged(_suffix_parcels(counts[length + 1], coder, length), coder.n_shards))
         levels: dict[int, DataFrame] = {}
         for length in range(1, order + 1):
             levels[length] = checkpoint(_estimates(counts[length], levels.get(length - 1), coder, length))
@@ -126,7 +128,7 @@ def discounts(rare: Sequence[int]) -> tuple[float, ...]:
 
 def _token_counts(texts: DataFrame) -> DataFrame:
     def token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in in_blocks(batches):
             words, counts = pc.value_counts(tokenised(block["text"])[0]).flatten()
             yield pa.record_batch({"word": words.cast(pa.binary()), "n": counts})
 
@@ -151,7 +153,7 @@ def _parcels(coder: NgramCoder, keys: np.ndarray, counts: np.ndarray, sender: in
 
 def _ngram_parcels(texts: DataFrame, coder: NgramCoder) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in in_blocks(batches):
             keys, owners = coder.ngrams(block["text"])
             has_tokens = np.bincount(owners) > 1
             yield _parcels(coder, *np.unique(keys[has_tokens[owners]], return_counts=True))
@@ -177,17 +179,24 @@ def _opened(parcels: pa.Table | pa.RecordBatch, dtype: type) -> tuple[np.ndarray
     return np.concatenate(list(keys)), np.concatenate(list(values))
 
 
-def _merged(parcels: DataFrame) -> DataFrame:
-    """Add up the parcels of each shard. They are folded in batch by batch, since a hot context gets one per block."""
+def _merged(parcels: DataFrame, n_shards: int) -> DataFrame:
+    """Add up the parcels of each shard.
+
+    The shard of a common context gets a large parcel from every block of text. So parcels are folded in a few at a
+    time and, if there is much text, first under a salt.
+    """
 
     def merge(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for batch in batches:
+        for batch in in_blocks(batches, "keys"):
             more_keys, more_counts = _opened(batch, np.int64)
             keys, counts = summed(np.append(keys, more_keys), np.append(counts, more_counts))
         rare = np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
         yield batch_of([(shard[0].as_py(), packed_keys(keys), packed(counts), rare)], _COUNTS)
 
+    if (n_salts := math.ceil(n_shards / _SHARDS_PER_SALT)) > 1:
+        salted = parcels.withColumn("salt", F.spark_partition_id() % n_salts)
+        parcels = salted.groupBy("shard", "salt").applyInArrow(merge, from_arrow_schema(_COUNTS))
     return parcels.groupBy("shard").applyInArrow(merge, from_arrow_schema(_COUNTS))
 
 

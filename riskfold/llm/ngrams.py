@@ -5,7 +5,7 @@ n-gram is one integer, the ids of its tokens side by side, and a task sends all
 row: sorted, stored as differences and compressed, which takes two to three bytes each.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -80,10 +80,10 @@ class NgramCoder:
         return zip(shards[grouped[starts]].tolist(), np.split(ascending[grouped], starts)[1:], strict=True)
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Recut batches into a few megabytes of whole ``text`` values, which bounds the arrays made of them."""
+def in_blocks(batches: Iterable[pa.RecordBatch], name: str = "text") -> Iterator[pa.RecordBatch]:
+    """Recut batches into a few megabytes of a binary column's whole values, which bounds the arrays made of them."""
     for batch in batches:
-        starts = run_starts(np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // _BLOCK_BYTES)
+        starts = run_starts(np.cumsum(pc.binary_length(batch[name]).to_numpy(), dtype=np.int64) // _BLOCK_BYTES)
         for start, length in zip(starts, np.diff(starts, append=len(batch)), strict=True):
             yield batch.slice(start, length)
 

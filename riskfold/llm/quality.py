@@ -19,10 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from riskfold.llm.kneser_ney import LOG_UNIT, NgramModel, Shard
 from riskfold.llm.ngrams import (
     NgramCoder,
+    in_blocks,
     packed,
     packed_keys,
     short_lived_shuffles,
-    text_blocks,
     unpacked,
     unpacked_keys,
 )
@@ -103,7 +103,7 @@ def _without_context(model: NgramModel, text: Column) -> Column:
     @F.arrow_udf("n_tokens bigint, total bigint")
     def unigram_sums(texts: pa.Array) -> pa.Array:
         sums = [np.empty((2, 0), np.int64)]
-        for block in text_blocks([pa.record_batch({"text": texts})]):
+        for block in in_blocks([pa.record_batch({"text": texts})]):
             keys, owners = coder.ngrams(block["text"])
             sums.append([np.bincount(owners) - 1, _sums(owners, unigrams[coder.suffixes(keys, 1)])])
         return pa.StructArray.from_arrays(list(np.hstack(sums)), ["n_tokens", "total"])
@@ -119,7 +119,7 @@ def _requests(texts: DataFrame, coder: NgramCoder, turn: int = 0, passes: int =
     carriers = range(turn, max(coder.n_shards, passes), passes)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in text_blocks(batches):
+        for some in in_blocks(batches):
             longest, all_owners = coder.ngrams(some["text"])
             roster = packed(some["row"].to_numpy())
             block = xxhash.xxh64_intdigest(roster, TaskContext.get().partitionId()) >> 1

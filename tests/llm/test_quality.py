@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from riskfold.llm import jobs
+from riskfold.llm import jobs, kneser_ney
 from riskfold.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, fit_kneser_ney
 from riskfold.llm.ngrams import packed_keys, unpacked_keys
 from riskfold.llm.quality import perplexities, with_quality_verdict
@@ -76,8 +76,11 @@ def test_packing_keeps_keys_of_all_64_bits():
     assert (unpacked_keys(pa.scalar(packed_keys(keys))) == keys).all()
 
 
-@pytest.mark.parametrize(("order", "passes", "lane_ngrams"), [(2, 1, 10**6), (3, 2, 300), (4, 1, 10**6)])
-def test_perplexities_are_those_of_the_textbook_model(spark, order, passes, lane_ngrams):
+@pytest.mark.parametrize(
+    ("order", "passes", "lane_ngrams", "shards_per_salt"), [(2, 1, 10**6, 99), (3, 2, 300, 5), (4, 1, 10**6, 99)]
+)
+def test_perplexities_are_those_of_the_textbook_model(spark, monkeypatch, order, passes, lane_ngrams, shards_per_salt):
+    monkeypatch.setattr(kneser_ney, "_SHARDS_PER_SALT", shards_per_salt)
     texts = [*(prose(seed, 30) for seed in range(50, 250)), None, "", " \n", "$$$ NEW!!", "ü", prose(1, 500) * 600]
     rows = [(None, texts[0]), (0, texts[0]), *enumerate(texts)]
     model = fit_kneser_ney(with_clashing_columns(documents(spark, enumerate(TRUSTED))), order, shard_tokens=300)
