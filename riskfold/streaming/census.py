@@ -76,7 +76,8 @@ def census_ingest_stream(
     """Load deliveries line by line, with a running count of each institution's courses at risk.
 
     Returns one row per year and institution, over the latest delivery of each record, which is kept in ``records``.
-    Lines may come in any order. Those whose header has not come yet wait in ``quarantine``, not in stream state.
+    Lines may come in any order. Those whose header has not come yet are kept in ``waiting``, not in stream state, and
+    those that can never be loaded are added to ``quarantine``.
     """
     output = OutputFolder.for_job(spark, "census_ingest_stream", output_dir)
     ingest, lines = _LineIngest(output), stream_table(spark, data_dir, "census_lines", files_per_batch)
@@ -99,6 +100,7 @@ class _LineIngest:
         latest = keep_latest(RECORD_KEY, DELIVERY_ORDER)
         self.headers = KeyedTable(output, "headers", deliveries.read_headers(lines).schema, _NEARBY_FILES)
         self.quarantine = KeyedTable(output, "quarantine", deliveries.quarantined_lines(split).schema, _NEARBY_FILES)
+        self.waiting = KeyedTable(output, "waiting", lines.select(*deliveries.LINE_COLUMNS).schema, _NEARBY_FILES)
         self.records = KeyedTable(output, "records", records.schema, RECORD_SHARD, latest)
         counts, newest = _counts_by_block(records, 0), keep_latest(_BLOCK, ["batch_no"])
         self.counts = KeyedTable(output, "counts", counts.schema, ["nu_ano_censo"], newest)
@@ -107,14 +109,20 @@ class _LineIngest:
         """Load a batch of lines, together with the waiting lines whose header it may bring."""
         with cached(batch.select(*deliveries.LINE_COLUMNS)) as arrived:
             self.headers.upsert(deliveries.read_headers(arrived))
-            shards, waits = self.quarantine.shards_of(arrived), f"reason = '{deliveries.NO_HEADER}'"
-            set_aside = self.quarantine.read(shards)
-            lines = arrived.unionByName(set_aside.where(waits).drop("reason"))
-            with cached(deliveries.split_lines(lines, self.headers.read(shards))) as split:
+            shards = self.waiting.shards_of(arrived)
+            headers, waited = self.headers.read(shards), self.waiting.read(shards)
+            released = waited.join(headers, "file_id", "semi")
+            with cached(deliveries.split_lines(arrived.unionByName(released), headers)) as split:
                 self._store(deliveries.loaded_records(split), batch_no)
-                # This comes last: a line may stop waiting only once its record is stored.
-                still_aside = set_aside.where(f"NOT {waits}").unionByName(deliveries.quarantined_lines(split))
-                self.quarantine.replace_shards(still_aside.distinct(), shards)
+                set_aside, waits = deliveries.quarantined_lines(split), f"reason = '{deliveries.NO_HEADER}'"
+                self.quarantine.upsert(set_aside.where(f"NOT {waits}"))
+                # This comes last: a line may stop waiting only once it is stored elsewhere.
+                early = set_aside.where(waits).drop("reason")
+                if released.isEmpty():
+                    self.waiting.upsert(early)
+                else:
+                    remaining = waited.join(headers, "file_id", "anti").unionByName(early)
+                    self.waiting.replace_shards(remaining.distinct(), shards)
 
     def _store(self, records: DataFrame, batch_no: int) -> None:
         identified = records.dropna(subset=["nu_ano_censo", "co_ies", "co_curso"])

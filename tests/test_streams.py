@@ -66,10 +66,20 @@ def test_lines_wait_for_their_header_and_a_correction_takes_back_the_earlier_cou
         return as_tuples(census.census_ingest_stream(spark, data, str(tmp_path / "out")).drop("nu_ano_censo"))
 
     header, record, cut, correction = delivered_file(1, HEADER, line(qt_ing=5), "1;2", line(co_ies=2, qt_ing=100))
-    assert after(record, cut) == []
-    assert after(header) == [(1, 1, 1, 1, 5)]
-    assert after(correction, record) == [(2, 1, 1, 0, 100)]
-    assert list(published(tmp_path / "out", "quarantine").reason) == ["field_count"]
+    tables = census._LineIngest(OutputFolder(spark, str(tmp_path / "out")))
+    assert after(record, cut) == [] and tables.waiting.read().count() == 2
+    assert after(header) == [(1, 1, 1, 1, 5)] and tables.waiting.read().isEmpty()
+    assert after(correction, record, cut) == [(2, 1, 1, 0, 100)]
+    assert as_tuples(tables.quarantine.read().select("reason")) == [("field_count",)]
+
+
+def test_a_batch_writes_only_its_own_bad_and_early_lines(spark, tmp_path):
+    bad, early = delivered_file(1, HEADER, *["1;2"] * 50), delivered_file(2, HEADER, *[line()] * 50)[1:]
+    for rows in (bad[:-1] + early[:-1], [bad[-1], early[-1]]):
+        census.census_ingest_stream(spark, write_table(tmp_path, "census_lines", rows), str(tmp_path / "out"))
+    tables = census._LineIngest(OutputFolder(spark, str(tmp_path / "out")))
+    for table in (tables.quarantine, tables.waiting):
+        assert len(published(tmp_path / "out", table.name)) == 1 and table.read().count() == 50
 
 
 def test_a_stream_over_a_missing_table_fails(spark, tmp_path):
