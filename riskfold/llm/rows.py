@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.functions.sql import quoted
@@ -38,24 +38,29 @@ def unused_name(rows: DataFrame) -> str:
     return next(name for number in count() if (name := f"_work{number}") not in taken)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that one table may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(table: DataFrame, variable_bytes: str = "0") -> bool:
     """Measure a stored table against the broadcast limit. ``variable_bytes`` sizes a row's strings and arrays."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = table.selectExpr(f"sum({_FIXED_ROW_BYTES} + coalesce({variable_bytes}, 0))").first()[0]
-    return (size or 0) <= limit
+    return (size or 0) <= broadcast_limit(table.sparkSession)
 
 
 def join_lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", variable_bytes: str = "0"
 ) -> DataFrame:
-    """Join a table with one row per ``key`` onto rows among which any key may be hot.
+    """Join a table with few rows per ``key`` onto rows among which any key may be hot.
 
     The table is stored and measured. If it is too large to broadcast, hot keys are salted by ``spread_by``.
     """
     table = checkpoint(table)
     if fits_broadcast(table, variable_bytes):
         return rows.join(F.broadcast(table), key, how)
-    return HotGroups.find(rows, [key]).join(rows, table, spread_by, how)
+    # Without the hint Spark would go by its own estimate of the size, which can be far too low.
+    return HotGroups.find(rows, [key]).join(rows, table.hint("merge"), spread_by, how)
 
 
 def attach(docs: DataFrame, key: Column, verdicts: DataFrame, variable_bytes: str = "0") -> tuple[DataFrame, str]:
@@ -67,9 +72,8 @@ def attach(docs: DataFrame, key: Column, verdicts: DataFrame, variable_bytes: st
     # As a column of its own, the key lets Spark leave behind a text that was needed for nothing else.
     keyed = docs.withColumn(own_key := unused_name(docs), key)
     name, verdicts = unused_name(keyed), checkpoint(verdicts)
-    packed = verdicts.select(F.struct("*").alias(name))
-    if fits_broadcast(verdicts, variable_bytes):
-        packed = F.broadcast(packed)
+    strategy = "broadcast" if fits_broadcast(verdicts, variable_bytes) else "merge"
+    packed = verdicts.select(F.struct("*").alias(name)).hint(strategy)
     return keyed.join(packed, F.col(own_key) == F.col(name)["key"], "left").drop(own_key), name
 
 
