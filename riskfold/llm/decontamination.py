@@ -5,8 +5,8 @@ and unit. Windows of the templates are hashed and joined. Windows that match at
 what each slot of the item became in the document. A re-parameterised question substitutes consistently: the same
 name becomes the same new name throughout. Runs that do not are a mere likeness of phrasing, and do not count.
 
-Everything here runs as built-in Spark functions. While the benchmark's windows fit a broadcast, a document's windows
-are made, probed and dropped within one stage, and only the matches are shuffled.
+Everything here runs as built-in Spark functions. A document's windows are made, held against a Bloom filter of the
+benchmark's and dropped within one stage. Only those that pass are stored and joined, whatever the benchmark's size.
 """
 
 import operator
@@ -17,7 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.llm.rows import attach, column, fits_broadcast, row_key
+from riskfold.llm.bloom import possibly_among
+from riskfold.llm.rows import attach, column, join_lookup, row_key
 from riskfold.runtime import checkpoint
 
 # English words that stand for a number.
@@ -123,27 +124,47 @@ def drop_contaminated(
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules, id_column: str, text_column: str) -> DataFrame:
-    index = checkpoint(_item_windows(benchmark, rules))
+    spellings = checkpoint(_spellings(benchmark, rules))
+    index = checkpoint(_item_windows(spellings, rules))
     widths = sorted(index.agg(F.collect_set("width")).first()[0]) or [rules.window]
-    if fits_broadcast(index, "octet_length(concat_ws('', was)) + 24 * width"):
-        index = F.broadcast(index)
     texts = docs.select(row_key(id_column, text_column).alias("key"), column(text_column).alias("text"))
-    runs = _consistent_runs(_windows(_templates(texts), widths).join(index, "window"), rules)
+    sightings = checkpoint(possibly_among(_windows(_templates(texts), widths), index, "window"))
+    sought = join_lookup(_suspects(sightings, index, rules), index, "item", "key")
+    runs = _consistent_runs(sought.join(sightings.hint("merge"), ["key", "window"]), spellings, rules)
     matches = runs.groupBy("key", "item", "item_tokens").agg(
         F.expr("size(array_distinct(flatten(collect_set(aligned.at)))) AS matched_tokens"),
         F.expr("bool_or(exists(aligned, token -> token.was != token.now)) AS reparameterised"),
         F.expr("sort_array(collect_set(span)) AS spans"),
     )
-    enough = F.least(F.lit(rules.min_tokens), F.col("item_tokens") * rules.min_share)
     # A span can only lie within one that starts less than an item before it, so the rest need no look.
     nearby = "slice(spans, greatest(i + 1 - 2 * item_tokens, 1), 4 * item_tokens)"
     contained = f"exists({nearby}, other -> other != span AND other.start <= span.start AND span.stop <= other.stop)"
     outermost = f"filter(spans, (span, i) -> NOT {contained})"
-    return matches.where(F.col("matched_tokens") >= enough).selectExpr(
+    return matches.where(_covers_enough(rules)).selectExpr(
         "key", "item.id AS item_id", "matched_tokens", "item_tokens", "reparameterised", f"{outermost} AS spans"
     )
 
 
+def _covers_enough(rules: MatchRules) -> Column:
+    return F.col("matched_tokens") >= F.least(F.lit(rules.min_tokens), F.col("item_tokens") * rules.min_share)
+
+
+def _suspects(sightings: DataFrame, index: DataFrame, rules: MatchRules) -> DataFrame:
+    """Each ``key`` and ``item`` that share enough windows to match, should their slots turn out to be consistent.
+
+    Documents that hold the same windows of the benchmark have one *profile*, which is compared with the items once. So
+    a stock phrase of many items and many documents does not pair each of those with each of these.
+    """
+    known = join_lookup(sightings.select("key", "window"), index.select("window").distinct(), "window", "key")
+    held = known.groupBy("key").agg(F.sort_array(F.collect_set("window")).alias("windows"))
+    profiled = checkpoint(held.withColumn("profile", F.xxhash64("windows")))
+    profiles = profiled.select("profile", F.explode("windows").alias("window")).distinct()
+    shared = profiles.join(index.hint("merge"), "window").groupBy("profile", "item", "item_tokens")
+    covered = "size(array_distinct(flatten(collect_set(sequence(item_start, item_start + width - 1)))))"
+    likely = shared.agg(F.expr(covered).alias("matched_tokens")).where(_covers_enough(rules))
+    return join_lookup(profiled, likely.select("profile", "item"), "profile", "key").select("key", "item")
+
+
 def _templates(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by its lower-cased ``tokens`` and, token for token, its ``template``."""
 
@@ -182,37 +203,47 @@ def _with_starts(templates: DataFrame, width: int) -> DataFrame:
 def _windows(templates: DataFrame, widths: Sequence[int]) -> DataFrame:
     hashes = [_window_hash(width) for width in widths]
     window = F.explode(F.array(*hashes)) if len(hashes) > 1 else hashes[0]
-    now = F.slice("tokens", F.col("start") + 1, max(widths))
+    now = F.concat_ws(" ", F.slice("tokens", F.col("start") + 1, max(widths)))
     return _with_starts(templates, min(widths)).select("key", "start", window.alias("window"), now.alias("now"))
 
 
-def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """Every window of every item, both as written and in lower case, where no word looks like a name."""
-    items = benchmark.select(row_key("item_id", "text").alias("item"), "text").distinct()
-    spellings = items.select("item", F.posexplode(F.array("text", F.lower("text"))).alias("spelling", "text"))
-    templates = _templates(spellings).withColumn("width", F.least(F.array_size("template"), F.lit(rules.window)))
+def _spellings(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    """The template of every item as written and, if that differs, in lower case, where no word looks like a name."""
+    texts = F.explode(F.array("text", F.lower("text")))
+    templates = _templates(benchmark.select(row_key("item_id", "text").alias("item"), texts.alias("text")))
+    long_enough = templates.where(F.size("template") >= rules.min_item_tokens)
+    return long_enough.distinct().withColumn("spelling", F.xxhash64("item", "tokens", "template"))
+
+
+def _item_windows(spellings: DataFrame, rules: MatchRules) -> DataFrame:
+    """One narrow row for every window of every spelling."""
+    templates = spellings.withColumn("width", F.least(F.array_size("template"), F.lit(rules.window)))
     widths = range(rules.min_item_tokens, rules.window + 1)
-    return _with_starts(templates.where(F.size("template") >= rules.min_item_tokens), rules.window).select(
+    return _with_starts(templates, rules.window).select(
         F.coalesce(*(F.when(F.col("width") == width, _window_hash(width)) for width in widths)).alias("window"),
         "item",
         "spelling",
         "width",
         F.col("start").alias("item_start"),
         F.size("template").alias("item_tokens"),
-        F.expr("slice(template, start + 1, width) AS kinds"),
-        F.expr("slice(tokens, start + 1, width) AS was"),
     )
 
 
-def _consistent_runs(hits: DataFrame, rules: MatchRules) -> DataFrame:
+def _consistent_runs(hits: DataFrame, spellings: DataFrame, rules: MatchRules) -> DataFrame:
     """Gather matching windows into runs, none longer than its item, and keep those with few conflicts.
 
     It is a conflict if one value of the item has several substitutes, or if several of its names have the same.
     """
-    tokens = hits.selectExpr("*", "posexplode(kinds) AS (step, kind)")
-    token = F.expr("struct(item_start + step AS at, kind, was[step] AS was, now[step] AS now)")
-    runs = tokens.groupBy("key", "item", "item_tokens", "spelling", F.expr("start - item_start AS shift")).agg(
-        F.collect_set(token).alias("aligned")
+    # Windows overlap, so they are smaller to shuffle than their tokens.
+    together = hits.repartition("key", "item")
+    tokens = together.selectExpr("*", "posexplode(slice(split(now, ' '), 1, width)) AS (step, token)")
+    placed = tokens.groupBy("key", "item", "item_tokens", "spelling", F.expr("start - item_start AS shift")).agg(
+        F.expr("collect_set(struct(item_start + step AS at, token)) AS placed")
+    )
+    spelling_bytes = "octet_length(concat_ws('', tokens)) + 24 * size(tokens)"
+    pair = "struct(p.at AS at, template[p.at] AS kind, tokens[p.at] AS was, p.token AS now)"
+    runs = join_lookup(placed, spellings.drop("item"), "spelling", "key", variable_bytes=spelling_bytes).selectExpr(
+        "* EXCEPT (placed, tokens, template)", f"transform(placed, p -> {pair}) AS aligned"
     )
     checked = runs.selectExpr(
         "*",

@@ -1,10 +1,11 @@
 """Template matching on questions that are made up for the tests, and against a plain search of the tables."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
-from riskfold.llm import jobs
+from riskfold.llm import decontamination, jobs
 from riskfold.llm.decontamination import MatchRules, benchmark_matches, drop_contaminated, flag_contamination
 from riskfold.runtime import small_frame
 from tests.helpers import as_tuples, stored_rows
@@ -69,6 +70,18 @@ def test_odd_rows_are_judged_by_their_own_texts(spark, benchmark):
     assert as_tuples(kept.select("doc_id", "text")) == [row[:2] for row in clean]
 
 
+def test_a_stock_phrase_does_not_pair_its_documents_with_its_items(spark, monkeypatch, any_join):
+    phrase = "which of the following statements about this passage is true"
+    monkeypatch.setattr(decontamination, "_consistent_runs", align := Mock(wraps=decontamination._consistent_runs))
+    items = [(at, f"{phrase} {prose(at, 20, 'fi')}") for at in range(200)]
+    docs = [(at, f"{prose(at, 10)} {phrase} {prose(-at, 10)}") for at in range(1, 300)]
+    docs.append((0, " ".join(items[7][1].split()[:14])))
+    matches = benchmark_matches(documents(spark, docs), small_frame(spark, items, ITEMS))
+    assert as_tuples(matches.select("doc_id", "item_id", "matched_tokens")) == [(0, 7, 14)]
+    hits = align.call_args.args[0]
+    assert as_tuples(hits.selectExpr("key.id AS doc_id", "item.id AS item_id").distinct()) == [(0, 7)]
+
+
 def test_empty_tables_match_nothing(spark, benchmark):
     assert flag_contamination(documents(spark, []), benchmark).isEmpty()
     assert drop_contaminated(documents(spark, [(1, ORIGINAL)]), small_frame(spark, [], ITEMS)).count() == 1
