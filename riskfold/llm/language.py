@@ -7,6 +7,7 @@ from every centroid, so what counts as far is learned per language and length, f
 """
 
 import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,9 @@ _FEATURE_BITS = 14
 _N_FEATURES = 1 << _FEATURE_BITS
 _MIXER = np.uint32(0x9E3779B1)
 _SPACE = np.uint32(ord(" "))
+_OTHER, _LETTER, _MARK = range(3)
+# No script has combining marks beyond the first two planes of Unicode.
+_MARKS_END = 0x20000
 _EXCERPT_LENGTHS = (4, 16, 64, 256, 1_024)
 _TYPICAL_QUANTILE = 0.05
 _MAX_ITERATIONS = 20
@@ -105,7 +109,7 @@ def identify_languages(
     A text is rejected if its score is below ``tolerance`` times what is typical of that language at its length. Texts
     are read whole, each by itself, with no shuffle; so repeated rows get equal results and an empty table stays empty.
     A text that is null or has no letter is ``und``, scores 0 and is rejected, as is any if the model knows no
-    language. Ties go to the language that sorts first.
+    language. Ties go to the language that sorts first. Composed and decomposed accents give the same result.
     """
     verdict = unused_name(docs)
     judged = docs.withColumn(verdict, _verdict(docs, model, tolerance, text_column))
@@ -143,15 +147,24 @@ def _nearest(model: LanguageModel, letters: np.ndarray, tolerance: float) -> tup
 
 
 def _alphabet() -> np.ndarray:
-    """By code point: itself for a letter, else a space."""
-    points = np.arange(sys.maxunicode + 1, dtype=np.uint32)
-    return np.where(np.strings.isalpha(points.view("U1")), points, _SPACE)
+    """By code point: whether it is a letter, a combining mark or something else."""
+    kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    kinds[np.strings.isalpha(np.arange(len(kinds), dtype=np.uint32).view("U1"))] = _LETTER
+    kinds[[point for point in range(_MARKS_END) if unicodedata.category(chr(point))[0] == "M"]] = _MARK
+    return kinds
 
 
 def _letters(text: str, alphabet: np.ndarray) -> np.ndarray:
-    """The code points of a text's lower-cased words, with one space between and around them."""
-    points = alphabet.take(np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4"))
-    kept = points != _SPACE
+    """The code points of a text's lower-cased words, with one space between and around them.
+
+    A mark, such as a vowel sign, counts as what it is put on.
+    """
+    written = np.frombuffer(f" {unicodedata.normalize('NFC', text).lower()} ".encode("utf-32-le"), "<u4")
+    kinds = alphabet.take(written)
+    if not (bases := kinds != _MARK).all():
+        kinds = kinds[bases][np.cumsum(bases) - 1]
+    kept = kinds == _LETTER
+    points = np.where(kept, written, _SPACE)
     kept[1:] |= kept[:-1].copy()
     kept[0] = True
     return points[kept]

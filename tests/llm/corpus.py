@@ -18,6 +18,8 @@ SYLLABLES = {
     "ru": "ст но то на ен ов ни ра во ко ый ся".split(),
     "fi": "kää yy ssa lla ää kk uu jä öö ppa mm oi".split(),
     "el": "ου το αι ης ων κα πο με τη να".split(),
+    "hi": "का मे सी रा ने ती".split(),
+    "mr": "कु मो सू रि नौ तै".split(),
 }
 # Names that the operators use for working columns, and one that needs quoting.
 CLASHING = ("key", "id", "row", "count", "size", "slot", "site", "draw", "label", "window", "_work0", "_WORK1", "a.b")

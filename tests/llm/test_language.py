@@ -1,5 +1,6 @@
 """Language identification by held-out accuracy."""
 
+import unicodedata
 import zlib
 
 import numpy as np
@@ -32,6 +33,20 @@ def test_each_script_of_a_language_gets_a_centroid_and_short_texts_are_kept(spar
     assert near > 1.25 * far
 
 
+def test_vowel_signs_tell_apart_languages_with_the_same_consonants(spark):
+    rows = [(seed, prose(seed, 40, lang), lang) for seed in range(30) for lang in ("hi", "mr")]
+    found = identify_languages(documents(spark, rows[40:]), fit_languages(documents(spark, rows[:40])))
+    assert found.where("lang_pred = lang AND NOT rejected").count() == 20
+
+
+def test_decomposed_accents_change_nothing_and_a_mark_alone_is_no_letter(spark, model):
+    text = prose(999, 50, "de")
+    docs = documents(spark, enumerate([text, unicodedata.normalize("NFD", text), "\u0301 1\ufe0f\u20e3"]))
+    composed, decomposed, marks = as_tuples(identify_languages(docs, model).select("doc_id", "lang_pred", "score"))
+    assert "ü" in text and composed[1:] == decomposed[1:]
+    assert marks[1:] == (UNDETERMINED, 0)
+
+
 def test_unknown_languages_are_rejected(spark, model):
     docs = documents(spark, [(1, prose(0, 200, "fi")), (2, "これは日本語の文章です。" * 9), (3, prose(999, 200))])
     assert as_tuples(drop_rejected(docs, model).select("doc_id")) == [(3,)]
