@@ -13,11 +13,22 @@ HOMOGLYPHS = """
 DIGITS = "0o 1i 3e 4a 5s 7t 8b 9g"
 # Symbols that are written for a letter, though only before one; "!" and "|" also have to follow one.
 SYMBOLS = "@a $s !i |i"
+# The scripts from Devanagari to Myanmar, and Khmer. Their marks are vowels and tones, not ornaments.
+MARKED_SCRIPTS = "\u0900-\u109f\u1780-\u17ff"
+# Thai, Lao, Myanmar, Khmer, kana and Han, which put no spaces between words.
+UNSPACED_SCRIPTS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
 
+# The Unicode categories of marks and of invisible characters.
+_IGNORED = ("Mn", "Mc", "Me", "Cf")
 _LOOKALIKES = dict(f"{HOMOGLYPHS} {DIGITS}".split())
 _SYMBOL_LETTERS = str.maketrans(dict(SYMBOLS.split()))
 _SYMBOLS_IN_WORD = re.compile(r"[@$!|](?:(?<=\w.)|(?<=[@$])(?<![@$!|].))[@$!|]?(?=\w)")
-_BARE_NUMBER = re.compile(r"[0-9](?<!\w.)[0-9]*+(?!\w)")
+_BARE_NUMBER = re.compile(rf"[0-9](?<![^\W{UNSPACED_SCRIPTS}].)[0-9]*+(?![^\W{UNSPACED_SCRIPTS}])")
+_UNSPACED = re.compile(f"[{UNSPACED_SCRIPTS}]")
+_MARKS = "".join(chr(point) for point in range(0x1800) if unicodedata.category(chr(point))[0] == "M")
+_VOWEL_SIGNS = re.sub(f"[^{MARKED_SCRIPTS}]", "", _MARKS)
+# On a letter of another script such a sign is only a disguise. Joiners may stand before one in proper spelling.
+_STRAY_SIGNS = re.compile(f"[{_VOWEL_SIGNS}](?<![{MARKED_SCRIPTS}\u200c\u200d].)[{_VOWEL_SIGNS}]*")
 
 
 class Folder(dict):
@@ -34,15 +45,21 @@ class Folder(dict):
         """The words of a text without case, accents, invisible characters, look-alikes and digits written for letters.
 
         Since 1, | and I may each stand for either, l and i are one letter. A bare number is no disguise and becomes 2.
+        Vowel signs stay. In a script without spaces each character is a word, so a term is found within a sentence.
         """
-        composed = unicodedata.normalize("NFC", text)
+        composed = _STRAY_SIGNS.sub("", unicodedata.normalize("NFC", text))
         spelled = _SYMBOLS_IN_WORD.sub(lambda symbols: symbols[0].translate(_SYMBOL_LETTERS), composed)
         return _BARE_NUMBER.sub("2", spelled).translate(self).split()
 
     def __missing__(self, point: int) -> str:
         parts = "".join(_LOOKALIKES.get(part, part) for part in unicodedata.normalize("NFKD", chr(point))).casefold()
-        visible = [part for part in parts if unicodedata.category(part) not in ("Mn", "Mc", "Me", "Cf")]
-        plain = "".join(_LOOKALIKES.get(part, part) if part.isalnum() else " " for part in visible).replace("l", "i")
+        visible = [part for part in parts if _spells(part) or unicodedata.category(part) not in _IGNORED]
+        plain = "".join(_LOOKALIKES.get(part, part) if _spells(part) else " " for part in visible).replace("l", "i")
         accented = len(parts) > len(visible) == 1 and plain.isalpha()
-        self[point] = chr(point).lower()[0] if accented and self.keep_accents else plain
+        folded = chr(point).lower()[0] if accented and self.keep_accents else plain
+        self[point] = f" {' '.join(folded)} " if _UNSPACED.match(plain) else folded
         return self[point]
+
+
+def _spells(character: str) -> bool:
+    return character.isalnum() or character in _VOWEL_SIGNS

@@ -49,7 +49,8 @@ class Lexicon:
     """Weighted ``terms``, the ``exceptions`` within which they do not count, and the curve from density to score.
 
     An entry is one or more whole words, and may end in a star. One without accents matches whatever accents are put on
-    it; one with accents needs just those, since they often tell a harmless word from an insult. The score is
+    it; one with accents needs just those, since they often tell a harmless word from an insult. In scripts without
+    spaces an entry matches anywhere, so harmless words that hold it belong among the exceptions. The score is
     ``1 / (1 + (midpoint / density) ** slope)``.
     """
 

@@ -25,6 +25,8 @@ LABELS = "doc_id bigint, toxic int"
         ("іdіοt", "idiot*"),
         ("ＩＤＩＯＴ", "idiot*"),
         ("i̴d​íót", "idiot*"),
+        ("\u0e48i\u0e49\u0e49di\u093eot", "idiot*"),
+        ("你是idiot吗", "idiot*"),
         ("$tup!d", "stupid*"),
         ("1o5er", "loser*"),
         ("a$$hole", "asshole*"),
@@ -48,6 +50,25 @@ def test_an_exception_excuses_only_its_own_words_and_accents_can_matter():
     assert Matcher(Lexicon({}, ())).findings("idiot") == (1, 0, 0, [])
 
 
+@pytest.mark.parametrize(
+    ("text", "terms"),
+    [
+        ("वह साला है", ["साला"]),
+        ("नया साल", []),
+        ("你这个笨蛋啊", ["笨蛋"]),
+        ("笨 * 蛋", ["笨蛋"]),
+        ("お前はバカだ", ["バカ"]),
+        ("夏のバカンスです", []),
+        ("ハカセです", []),
+        ("แกมันโง่จริง", ["โง่"]),
+        ("一共455元", []),
+    ],
+)
+def test_vowel_signs_count_and_terms_are_found_in_scripts_without_spaces(text, terms):
+    lexicon = Lexicon(dict.fromkeys(["साला", "笨蛋", "バカ", "โง่", "ass"], 1.0), ["バカンス"])
+    assert Matcher(lexicon).findings(text)[3] == terms
+
+
 def test_keeping_accents_moves_no_character():
     text = "".join(chr(point) for point in range(0x20000) if not 0xD800 <= point < 0xE000)
     assert list(map(len, Folder().words(text))) == list(map(len, Folder(keep_accents=True).words(text)))
