@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from riskfold.llm.archive_writer import MANIFEST_NAME, read_manifest
 from riskfold.llm.rows import batch_of, join_lookup
 from riskfold.llm.stores import locate
 from riskfold.llm.warc import PAGE_ID_FIELD, REVISIT, parse_record
 from riskfold.llm.zip_ranges import GZIP, STORED, ArchiveError, Member, inflated, members
 from riskfold.runtime import checkpoint, parallelism
+from riskfold.sources.files import Files
 
 _INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 _ENTRIES_PER_BATCH = 10_000
@@ -63,8 +65,15 @@ _RECORDS = pa.schema(
 
 
 def find_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every ``.wacz`` file at any depth under a folder. None of them is opened."""
+    """The ``path`` of every ``.wacz`` file at any depth under a folder. None of them is opened.
+
+    If ``write_archives`` made that very folder, even under another name, only the files in its manifest are listed.
+    The others are the cut or doubled work of failed tasks.
+    """
     listed = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.wacz", recursiveFileLookup=True)
+    if Files(spark, folder).exists(f"{folder}/{MANIFEST_NAME}"):
+        name = F.substring_index("path", "/", -1).alias("name")
+        listed = listed.select("path", name).join(read_manifest(spark, folder).select(name), "name", "semi")
     return listed.select("path")
 
 

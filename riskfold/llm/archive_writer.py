@@ -17,7 +17,7 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm.rows import column, join_lookup, utf8
@@ -26,6 +26,8 @@ from riskfold.llm.warc import PAGE_ID_FIELD, RESPONSE, REVISIT, REVISIT_PROFILE,
 from riskfold.llm.zip_ranges import GZIP
 from riskfold.sources.files import Files
 
+MANIFEST_NAME = "manifest"
+
 _WARC_NAME = "data.warc.gz"
 _MANIFEST = "path string, n_records bigint"
 _HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -61,7 +63,8 @@ def write_archives(
     others revisit it. An archive is closed once it holds ``archive_bytes``. ``captured_at`` is now by default.
 
     Archives have names of their own for each task attempt, and only those of successful attempts are listed in the
-    result, which is also the table ``<folder>/manifest``. Read from that, and a lost executor leaves no trace.
+    result, which is also the table ``<folder>/manifest``. ``find_archives`` goes by that too, so what a lost executor
+    left behind is never read.
 
     Null HTML is an empty payload, and no payload is cut. A null or empty URL becomes ``about:blank``; blanks, control
     and non-ASCII characters in a URL are percent-encoded. A null id is the smallest. Repeated rows get a record each,
@@ -89,8 +92,13 @@ def write_archives(
             n_records = _write_archive(path, chain([first], waiting), moment, archive_bytes)
             yield pa.record_batch({"path": [path], "n_records": [n_records]})
 
-    planned.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
-    return spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
+    planned.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/{MANIFEST_NAME}")
+    return read_manifest(spark, folder)
+
+
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``write_archives`` returned for this folder."""
+    return spark.read.schema(_MANIFEST).parquet(f"{folder}/{MANIFEST_NAME}")
 
 
 def _write_archive(path: str, pages: Iterator[_Page], moment: datetime, max_bytes: int) -> int:

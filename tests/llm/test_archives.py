@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import json
+import shutil
 import zipfile
 from pathlib import Path
 
@@ -131,6 +132,16 @@ def test_odd_pages_come_back_from_valid_archives(spark, tmp_path, any_join):
                 assert resource["hash"] == f"sha256:{hashlib.sha256(archive.read(resource['path'])).hexdigest()}"
 
 
+def test_what_failed_tasks_left_behind_is_not_read(spark, tmp_path):
+    write_archives(small_frame(spark, [(1, "http://example.org/", "page")], PAGES), str(tmp_path / "written"))
+    folder = shutil.copytree(tmp_path / "written", tmp_path / "copied 100%")
+    (archive,) = folder.glob("*.wacz")
+    (folder / "doubled.wacz").write_bytes(archive.read_bytes())
+    (folder / "cut.wacz").write_bytes(archive.read_bytes()[:100])
+    records = read_records(read_index(find_archives(spark, str(folder))))
+    assert as_tuples(records.selectExpr("page_id", "string(payload)")) == [(1, "page")]
+
+
 def test_no_pages_give_no_archives_and_no_records(spark, tmp_path):
     archives = write_archives(small_frame(spark, [], PAGES), str(tmp_path / "none"))
     assert archives.isEmpty() and catalogue(read_records(read_index(archives))).isEmpty()
