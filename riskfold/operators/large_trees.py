@@ -4,20 +4,24 @@ Ordinary trees never come here; see ``pruning``, which handles thousands of them
 """
 
 from functools import reduce
-from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskfold.columns import IS_INNER
 from riskfold.functions.sql import double
 from riskfold.operators.frames import aggregate
 from riskfold.operators.ordering import running_sums
-from riskfold.operators.skew import HotGroups, slice_hot_groups
+from riskfold.operators.skew import slice_hot_groups
 from riskfold.runtime import checkpoint
 
-_NODE, _LINK = ["tree_id", "node_no"], ["tree_id", "link_no"]
-_BRANCH_TOTALS = {"gain": "sum(gain)", "n_splits": "sum(n_splits)"}
-_RUNNING_TOTALS = {"gained": "gain", "splits": "n_splits"}
+_NODE, _PLACE = ["tree_id", "node_no"], ["tree_id", "path"]
+_FIGURES = {"gain": pa.float64(), "n_splits": pa.int64(), "strength": pa.float64()}
+_CUTS = pa.schema({"tree_id": pa.int64(), "path": pa.string(), **_FIGURES})
+_SHORTLIST_SHARE = 1 / 16
 
 
 def depths(nodes: DataFrame) -> DataFrame:
@@ -34,19 +38,24 @@ def tops(nodes: DataFrame, min_cost: float) -> DataFrame:
     return reduce(DataFrame.unionByName, _levels(nodes, f"cost >= {double(min_cost)}")).select(*nodes.columns)
 
 
-def pruning_paths(nodes: DataFrame, tolerance: float) -> DataFrame:
-    """Each tree's weakest-link steps with their ``strength``. A step cuts all within ``tolerance`` of the weakest."""
+def pruning_paths(nodes: DataFrame, tolerance: float, task_links: int) -> DataFrame:
+    """Each tree's weakest-link steps with their ``strength``. A step cuts all within ``tolerance`` of the weakest.
+
+    Every step depends on the one before. But a cut only strengthens the links above it, so the ``task_links`` weakest
+    links of a tree settle many steps by themselves. Each pass finds those steps, and brings all other links up to date.
+    """
     levels = _levels(nodes)
-    branches = levels[-1].limit(0).selectExpr(*_NODE, "0D AS gain", "0L AS n_splits")
-    for parents, children in reversed(list(pairwise(levels))):
-        branches = _lift(branches, parents, children)
-    uncut = levels[0].selectExpr("tree_id", "double('-inf') AS strength", "0D AS gain", "0L AS n_splits", "cost")
-    cuts = branches.selectExpr("tree_id", "gain / n_splits AS strength", "gain", "n_splits", "0D AS cost")
-    totals = {**_BRANCH_TOTALS, "cost": "sum(cost)"}
-    links = checkpoint(aggregate(uncut.unionByName(cuts), ["tree_id", "strength"], totals))
-    keyed, totals = _with_steps(links, tolerance), {**totals, "strength": "min(strength)"}
-    steps = slice_hot_groups(checkpoint(aggregate(keyed, ["tree_id", "step"], totals)), ["tree_id"], "step")
-    return running_sums(steps, ["tree_id"], "step", {**_RUNNING_TOTALS, "steps": "1", "root_cost": "cost"}).selectExpr(
+    # Taking its leaves away from a node's own cost and count gives what the splits under it gain, and their number.
+    reached = reduce(DataFrame.unionByName, levels).selectExpr("*", "cost AS gain", "-1L AS n_splits")
+    links = _less(reached.where(IS_INNER), reached.where(f"({IS_INNER}) IS NOT TRUE"))
+    made = levels[0].selectExpr("tree_id", "double('-inf') AS strength", "0D AS gain", "0L AS n_splits", "cost")
+    while not links.isEmpty():
+        cuts = checkpoint(_next_cuts(links, tolerance, task_links))
+        links, made = _less(links, cuts), made.unionByName(cuts.selectExpr("* EXCEPT (path)", "0D AS cost"))
+    totals = {name: f"sum({name})" for name in ("gain", "n_splits", "cost")}
+    steps = checkpoint(aggregate(made, ["tree_id", "strength"], totals))
+    sums = {"gained": "gain", "splits": "n_splits", "steps": "1", "root_cost": "cost"}
+    return _summed_in_order(steps, "strength", sums).selectExpr(
         "tree_id",
         "int(steps - 1) AS step_no",
         "strength",
@@ -55,58 +64,96 @@ def pruning_paths(nodes: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
-def _with_steps(links: DataFrame, tolerance: float) -> DataFrame:
-    """Number the ``step`` that cuts each distinct strength: the weakest link left opens one, for all that are near.
+def _summed_in_order(rows: DataFrame, order: str, sums: dict[str, str]) -> DataFrame:
+    return running_sums(slice_hot_groups(rows, ["tree_id"], order), ["tree_id"], order, sums)
+
 
-    Where the next step opens depends on where this one did. A wide gap settles that at once, and through a dense
-    stretch the openings are followed by jumps that double in length each time.
+def _less(links: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The links that outlive the ``cuts``, less the ``gain`` and ``n_splits`` that were cut from under them.
+
+    In the order of paths a subtree is one stretch, so what lies within it is the difference of two running sums.
     """
+    ends = "stack(2, path, -1, path || '4', 1) AS (mark, side)"
+    cut_ends = "stack(2, path || '0', gain, n_splits, 1, path || '3', 0D, 0L, -1) AS (mark, cut_gain, n_cut, opens)"
+    own = links.selectExpr(*_PLACE, "gain", "n_splits", ends)
+    marks = own.unionByName(cuts.selectExpr("tree_id", cut_ends), allowMissingColumns=True).fillna(0)
+    walked = _summed_in_order(marks, "mark", {"gained": "cut_gain", "splits": "n_cut", "above": "opens"})
+    totals = {"gain": "min(gain) - sum(side * gained)", "n_splits": "min(n_splits) - sum(side * splits)"}
+    left = aggregate(walked.where("side != 0 AND above = 0"), _PLACE, totals).where("n_splits > 0")
+    return checkpoint(left.selectExpr("*", "nanvl(gain / n_splits, double('inf')) AS strength"))
+
+
+def _next_cuts(links: DataFrame, tolerance: float, task_links: int) -> DataFrame:
+    """The cuts of each tree's next steps, with the ``strength`` of their step.
 
-    def counted(rows: DataFrame, order: str, sums: dict[str, str]) -> DataFrame:
-        return running_sums(slice_hot_groups(rows, ["tree_id"], order), ["tree_id"], order, sums)
-
-    ends = f"array(struct(strength AS at, 0 AS closes), struct(strength + {double(tolerance)} AS at, 1 AS closes))"
-    marks = counted(links.selectExpr("*", f"explode({ends}) AS mark"), "mark", {"seen": "1 - mark.closes"})
-    numbered = checkpoint(aggregate(marks, links.columns, {"link_no": "min(seen)", "next_no": "max(seen) + 1"}))
-    jumps = numbered.select(*_LINK, "next_no")
-    opening = jumps.where("next_no = link_no + 1").selectExpr("tree_id", "next_no AS link_no")
-    while True:
-        reached = checkpoint(jumps.join(opening, _LINK).select("tree_id", "next_no").subtract(opening))
-        if reached.isEmpty():
-            break
-        opening = opening.union(reached)
-        halfway = jumps.selectExpr("tree_id", "link_no AS first_no", "next_no AS link_no")
-        jumps = checkpoint(halfway.join(jumps, _LINK).selectExpr("tree_id", "first_no AS link_no", "next_no"))
-    marked = checkpoint(numbered.join(opening.selectExpr("*", "1 AS opens"), _LINK, "left"))
-    return counted(marked, "link_no", {"step": "coalesce(opens, 0)"})
-
-
-def _lift(branches: DataFrame, parents: DataFrame, children: DataFrame) -> DataFrame:
-    """Carry the branches under each of the ``parents`` up to its own parent.
-
-    A branch is a connected set of splits that is cut in one step, at its mean gain. Each split starts one, and takes
-    in the branches under it, strongest first, for as long as they are stronger than it has become.
+    If one step alone takes more links than a task may hold, a filter finds them.
     """
-    below = aggregate(children.selectExpr("tree_id", "parent_no AS node_no", "cost"), _NODE, {"below": "sum(cost)"})
-    own = parents.join(below, _NODE).selectExpr(
-        *_NODE, "cost - below AS gain", "1L AS n_splits", "double('inf') AS strength"
-    )
-    offered = own.unionByName(branches.selectExpr("*", "gain / n_splits AS strength"))
-    distinct = checkpoint(aggregate(offered, [*_NODE, "strength"], _BRANCH_TOTALS))
-    hot = HotGroups.find(distinct, _NODE)
-    running = running_sums(hot.slicer(distinct, "strength")(distinct), _NODE, "strength", _RUNNING_TOTALS, True)
-    judged = running.selectExpr("*", "IF(strength > gained / splits, NULL, strength) AS left_out")
-    merged = aggregate(judged, [*_NODE, "left_out"], _BRANCH_TOTALS)
-    lifted = hot.join(merged, parents.select(*_NODE, "parent_no"), "left_out")
-    return lifted.selectExpr("tree_id", "parent_no AS node_no", "gain", "n_splits")
+
+    def cut_shortlist(shortlist: pa.Table) -> pa.Table:
+        shortlist = shortlist.sort_by("path")
+        paths = shortlist["path"].to_numpy()
+        spans = [np.arange(len(paths)), np.searchsorted(paths, paths + "4")]
+        figures = [shortlist[name].to_numpy() for name in _FIGURES]
+        listed = np.rec.fromarrays(spans + figures, names=["start", "stop", *_FIGURES])
+        cuts = _cuts_in_turn(listed, shortlist["bound"][0].as_py(), tolerance)
+        places = shortlist.select(_PLACE).take(cuts["start"])
+        return pa.table([*places.columns, *(cuts[name] for name in _FIGURES)], schema=_CUTS)
+
+    tied = checkpoint(aggregate(links, ["tree_id", "strength"], {"n": "count(*)"}))
+    ranked = _summed_in_order(tied, "strength", {"n_weak": "n"})
+    bound = f"min(IF(n_weak > {task_links}, strength, double('inf')))"
+    # One row per large tree, of which ``HotGroups`` names no more than ``MAX_SLICES``.
+    bounds = F.broadcast(checkpoint(aggregate(ranked, ["tree_id"], {"weakest": "min(strength)", "bound": bound})))
+    bounded, reach = links.join(bounds, "tree_id"), f"weakest + {double(tolerance)}"
+    shortlists = bounded.where(f"greatest(strength, {reach}) < bound").groupBy("tree_id")
+    cuts = shortlists.applyInArrow(cut_shortlist, from_arrow_schema(_CUTS))
+    if bounds.where(f"bound <= {reach}").isEmpty():
+        return cuts
+    crowd = bounded.where(f"greatest(strength, bound) <= {reach}")
+    outermost = _less(crowd, crowd.selectExpr("tree_id", "path", "0D AS gain", "0L AS n_splits"))
+    return cuts.union(outermost.join(bounds, "tree_id").select(*_PLACE, "gain", "n_splits", "weakest"))
+
+
+def _cuts_in_turn(links: np.ndarray, bound: float, tolerance: float) -> np.ndarray:
+    """The cuts of all steps that stay below ``bound``, given all links that are weaker than that.
+
+    Links and cuts are in order of ``start``, and those under a link start before its ``stop``.
+    """
+    made = [links[:0]]
+    while len(links) and (weakest := links["strength"].min()) + tolerance < bound:
+        nearer = min(np.quantile(links["strength"], _SHORTLIST_SHARE, method="lower"), bound)
+        if weakest + tolerance < nearer:
+            cuts = _cuts_in_turn(links[links["strength"] < nearer], nearer, tolerance)
+        else:
+            weak = links[links["strength"] <= weakest + tolerance]
+            cuts = weak[_are_outside(weak, weak)]
+            cuts["strength"] = weakest
+        made.append(cuts)
+        first, last = np.searchsorted(cuts["start"], [links["start"], links["stop"]])
+        for name in ("gain", "n_splits"):
+            running = np.append(0, np.cumsum(cuts[name]))
+            links[name] -= running[last] - running[first]
+        links = links[(links["n_splits"] > 0) & _are_outside(links, cuts)]
+        links["strength"] = links["gain"] / links["n_splits"]
+    cuts = np.concatenate(made)
+    return cuts[np.argsort(cuts["start"])]
+
+
+def _are_outside(links: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Which links have no cut above them."""
+    farthest = np.append(0, np.maximum.accumulate(cuts["stop"]))
+    return links["start"] >= farthest[np.searchsorted(cuts["start"], links["start"])]
 
 
 def _levels(nodes: DataFrame, descend: str = "true") -> list[DataFrame]:
-    """The nodes of each ``depth`` with their ``parent_no`` and ``cost``, going down where ``descend`` holds."""
+    """The nodes of each ``depth`` with their ``cost``, going down where ``descend`` holds.
+
+    A node's ``path`` from the root has a 1 for each turn to the left and a 2 for each to the right.
+    """
     nodes = checkpoint(nodes)
     cost = "impurity * (weight_0 + weight_1) / root_weight AS cost"
     roots = nodes.where("node_no = 0")
-    level = roots.selectExpr("*", "0 AS depth", "-1 AS parent_no", "weight_0 + weight_1 AS root_weight")
+    level = roots.selectExpr("*", "0 AS depth", "'' AS path", "weight_0 + weight_1 AS root_weight")
     levels, unreached = [], nodes.count()
     while unreached >= 0:
         levels.append(checkpoint(level.selectExpr("*", cost)))
@@ -115,6 +162,6 @@ def _levels(nodes: DataFrame, descend: str = "true") -> list[DataFrame]:
         if not n_splits:
             return levels
         unreached -= 2 * n_splits
-        links = ("depth + 1 AS depth", "node_no AS parent_no", "explode(array(left_no, right_no)) AS node_no")
+        links = ("depth + 1 AS depth", "stack(2, left_no, path || '1', right_no, path || '2') AS (node_no, path)")
         level = splits.selectExpr("tree_id", "root_weight", *links).join(nodes, _NODE)
     raise ValueError("The links of a stored tree lead to some node more than once")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from riskfold.columns import LEAF
 from riskfold.operators import large_trees
 from riskfold.operators.frames import aggregate
-from riskfold.operators.skew import HotGroups
+from riskfold.operators.skew import HotGroups, rows_per_slice
 
 # The stopping rules and the price per leaf with which risk trees are fitted.
 MIN_SPLIT = 46
@@ -132,7 +132,8 @@ def pruning_paths(nodes: DataFrame) -> DataFrame:
     ordinary, large = _by_size(nodes)
     paths = _map_forests(ordinary, _COST_COLUMNS, trace, schema)
     if large is not None:
-        paths = paths.unionByName(large_trees.pruning_paths(large, _EQUALLY_WEAK))
+        task_links = _MAX_SLICES_PER_TREE * rows_per_slice(nodes.sparkSession)
+        paths = paths.unionByName(large_trees.pruning_paths(large, _EQUALLY_WEAK, task_links))
     alpha = f"IF(strength >= {_NO_STRENGTH}D, strength, 0D) AS alpha"
     return paths.selectExpr("tree_id", "step_no", alpha, "n_leaves", "leaf_cost")
 

@@ -12,7 +12,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.functions.sql import aliased, double, names
@@ -43,7 +43,7 @@ class HotGroups:
     def find(cls, rows: DataFrame, groups: Sequence[str], min_slices: int = 1) -> "HotGroups":
         """Find the groups of ``rows`` that fill more than ``min_slices`` slices."""
         spark = rows.sparkSession
-        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        slice_rows = rows_per_slice(spark)
         share = min(_SAMPLES_TO_COUNT / slice_rows, 1.0)
         sample = rows.select(*groups).sample(share, SEED).selectExpr(_group_hash(groups))
         sizes = aggregate(sample, ["_group"], {"size": f"count(*) / {double(share)}"})
@@ -151,6 +151,11 @@ class HotGroups:
         return rows.selectExpr("*", _group_hash(self.groups)).join(table, "_group", how).drop("_group")
 
 
+def rows_per_slice(spark: SparkSession) -> int:
+    """How many rows of one group this session gives to a task."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 def slice_hot_groups(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """``rows`` with their hot groups cut into consecutive ranges of ``value``."""
     return HotGroups.find(rows, groups).slicer(rows, value)(rows)

@@ -119,6 +119,18 @@ def test_links_are_cut_together_if_they_are_near_the_weakest_one(spark, tmp_path
     assert [row[2:] for row in found] == [pytest.approx(step, abs=1e-13) for step in expected]
 
 
+@pytest.mark.parametrize("slice_rows", [100, 4], ids=["in one task", "by joins"])
+def test_a_link_is_judged_together_with_the_weaker_ones_still_under_it(spark, tmp_path, slice_rows):
+    nodes, expected = [], []
+    for tree_id, scale in enumerate([0, 1e-7, 1e-6, 1e-5]):
+        tree = {node["node_no"]: node | {"impurity": scale * node["impurity"]} for node in random_tree(tree_id, 6, 1)}
+        nodes += tree.values()
+        expected += [(tree_id, step_no, *step) for step_no, step in enumerate(weakest_link_steps(tree))]
+    with session_setting(spark, SLICE_ROWS_SETTING, slice_rows):
+        found = as_tuples(trees.tree_pruning_path(spark, write_table(tmp_path, "tree_nodes", nodes)))
+    assert found == [pytest.approx(step, rel=0, abs=1e-16) for step in expected]
+
+
 @pytest.mark.parametrize("job", [trees.tree_structure, trees.tree_rules, trees.importance_across_folds])
 def test_odd_trees_are_read_as_their_definition_says(spark, forest, hot_groups, job):
     assert_same_table(job(spark, forest[0]).toArrow(), defined_result(job.__name__, forest[0]))
