@@ -5,6 +5,9 @@ and unit. Windows of the templates are hashed and joined. Windows that match at
 what each slot of the item became in the document. A re-parameterised question substitutes consistently: the same
 name becomes the same new name throughout. Runs that do not are a mere likeness of phrasing, and do not count.
 
+A slot is one token. A substitute of several, such as a full name, ends the run and starts another. The runs of an item
+count together, so such a retelling is still found, unless it leaves too few stretches of a whole window.
+
 Everything here runs as built-in Spark functions. A document's windows are made, held against a Bloom filter of the
 benchmark's and dropped within one stage. Only those that pass are stored and joined, whatever the benchmark's size.
 """

@@ -36,6 +36,7 @@ def test_copies_and_consistent_retellings_are_caught(spark, benchmark, any_join)
         ORIGINAL.lower().replace(" ", " |\n"): ([1], False),
         " ".join(ORIGINAL.split()[5:18]): ([1], False),
         RETOLD: ([1], True),
+        RETOLD.replace("Zoë", "Mary Jane").replace("seven", "twenty-one"): ([1], True),
         f"{RETOLD} {ORIGINAL} So what is the capital of Peru?": ([1, 2], True),
         FIGURES: ([3], False),
         " ".join(ORIGINAL.split()[5:17]): ([], False),
