@@ -6,7 +6,8 @@ The longest n-grams have their plain counts. Shorter ones count the different to
 open a text. There are three discounts per length, for counts of one, two and more.
 
 Counts are sharded by context, so a shard has all that it needs but the probabilities of its n-grams' suffixes, which it
-gets by one join with the shards of the next shorter length. Only the vocabulary is ever collected.
+gets by one join with the shards of the next shorter length. Single words are sharded by themselves, and share only a
+few totals. Nothing else is ever collected, so the vocabulary may be of any size.
 """
 
 import math
@@ -16,24 +17,27 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskfold.llm.ngrams import (
     START,
-    UNKNOWN,
     NgramCoder,
+    by_shard,
     in_blocks,
+    keys_of,
     packed,
     packed_keys,
+    packed_ngrams,
     run_starts,
     short_lived_shuffles,
     summed,
-    tokenised,
+    summed_ngrams,
+    token_count,
     unpacked,
     unpacked_keys,
+    unpacked_ngrams,
 )
 from riskfold.llm.rows import batch_of, utf8
 from riskfold.runtime import checkpoint
@@ -44,77 +48,86 @@ LOG_UNIT = 2.0**-16
 # For n-grams that are too few to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_LONGEST_WORD_BYTES = 100
 # No task adds up parcels from more text than would fill so many shards.
 _SHARDS_PER_SALT = 256
-_PARCELS = pa.schema({"shard": pa.int32(), "sender": pa.int32(), "keys": pa.binary(), "values": pa.binary()})
-_COUNTS = pa.schema({"shard": pa.int32(), "keys": pa.binary(), "values": pa.binary(), "rare": pa.list_(pa.int64())})
-_ESTIMATES = pa.schema(
-    {"shard": pa.int32(), "keys": pa.binary(), "gains": pa.binary(), "backoffs": pa.binary(), "values": pa.binary()}
-)
+_NGRAMS = {"shard": pa.int32(), "words": pa.binary(), "ngrams": pa.binary()}
+_PARCELS = pa.schema({**_NGRAMS, "values": pa.binary()})
+_COUNTS = pa.schema({**_NGRAMS, "values": pa.binary(), "spectrum": pa.list_(pa.int64()), "total": pa.int64()})
+_ESTIMATES = pa.schema({**_NGRAMS, "gains": pa.binary(), "backoffs": pa.binary(), "values": pa.binary()})
+_MESSAGES = pa.schema({"shard": pa.int32(), "sender": pa.int32(), "values": pa.binary()})
+_WEIGHTS = pa.schema({"shard": pa.int32(), "keys": pa.binary(), "weights": pa.binary()})
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The log probability of every token id by itself (``unigrams``), and a row per shard of each greater length."""
+    """The log probability of an ``unseen`` word by itself, and a row per shard of the n-grams of each length."""
 
     coder: NgramCoder
-    unigrams: np.ndarray
+    unseen: int
     shards: DataFrame
 
 
 class Shard:
     """One unpacked row of a model's shards."""
 
-    def __init__(self, row: pa.Table, coder: NgramCoder):
-        self.coder = coder
-        self.keys = unpacked_keys(row["keys"][0])
-        self.gains, self.backoffs = unpacked(row["gains"][0], np.int32), unpacked(row["backoffs"][0], np.int32)
-        contexts = coder.contexts(self.keys)
-        self.contexts = contexts[run_starts(contexts)]
+    def __init__(self, row: pa.Table):
+        self.keys, self.weights = unpacked_keys(row["keys"][0]), unpacked(row["weights"][0], np.int32)
 
     def log_ratios(self, keys: np.ndarray) -> np.ndarray:
-        """By how much each n-gram's first token changes the log probability of its last, in ``LOG_UNIT``.
+        """What each n-gram adds to the log probability of a text, beyond that of unseen words, in ``LOG_UNIT``.
 
-        That is the backoff weight of the context, if it was seen, plus a gain if the n-gram itself was. Summed over
-        all lengths these ratios telescope to the log probability, so each length can be looked up by itself.
+        That is a gain for its last token, plus its backoff weight as the context of the next; nothing if it was not
+        seen. Summed over all lengths these ratios telescope, so each n-gram can be looked up by itself.
         """
-        backoffs = _looked_up(self.contexts, self.backoffs, self.coder.contexts(keys))
-        return backoffs + _looked_up(self.keys, self.gains, keys)
+        return _looked_up(self.keys, self.weights, keys)
+
+
+@dataclass(frozen=True)
+class _Totals:
+    """Of all n-grams of one length: their number, their discounts by count, and the sums of discounts and counts."""
+
+    n_ngrams: int
+    by_count: np.ndarray
+    freed: float
+    seen: int
+
+    @property
+    def uniform(self) -> float:
+        """An even share among single words: all that were seen, the end of a text and one unseen."""
+        return 1 / (max(self.n_ngrams, 1) + 1)
 
 
 def fit_kneser_ney(
-    trusted: DataFrame,
-    order: int = 3,
-    vocabulary_size: int = 65_000,
-    shard_tokens: int = 2_000_000,
-    text_column: str = "text",
+    trusted: DataFrame, order: int = 3, shard_tokens: int = 2_000_000, text_column: str = "text"
 ) -> NgramModel:
     """Count every n-gram of every trusted text, without pruning, and estimate the model.
 
-    The vocabulary is the most frequent tokens that occur at least twice and have at most 100 bytes; tokens that tie at
-    its edge are all left out. The rest stand as one unknown token, whose probability they share evenly. Texts without
-    tokens, such as nulls, teach nothing; repeated rows count each time. No text at all gives a uniform model.
+    The vocabulary is every trusted token, however rare or long. Any other gets only its even share of what the
+    discounts free. Texts without tokens, such as nulls, teach nothing; repeated rows count each time. No text at all
+    gives a uniform model.
     """
-    if order < 2 or order * NgramCoder.bits_for(vocabulary_size) > 64:
-        raise ValueError("The order must be at least 2, and so many token ids must fit into 64 bits")
+    if order < 2:
+        raise ValueError("The order must be at least 2")
     spark = trusted.sparkSession
     texts = trusted.select(utf8(text_column).alias("text"))
-    with short_lived_shuffles(spark), scratch_tables(spark) as stored:
-        words, n_unknown, n_tokens = _vocabulary(stored(_token_counts(texts)), vocabulary_size)
-        coder = NgramCoder(words, order, max(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / shard_tokens)))
-        counts = {order: stored(_merged(_ngram_parcels(texts, coder), coder.n_shards))}
-        for length in range(order - 1, 0, -1):
-            counts[length] = stored(_merged(_suffix_parcels(counts[length + 1], coder, length), coder.n_shards))
-        levels: dict[int, DataFrame] = {}
-        for length in range(1, order + 1):
-            levels[length] = checkpoint(_estimates(counts[length], levels.get(length - 1), coder, length))
-    unigrams = np.full(coder.n_ids, _in_units(-math.log(coder.n_ids - 1)), np.int64)
-    if len(only_shard := levels.pop(1).toArrow()):
-        unigrams += Shard(only_shard, coder).log_ratios(np.arange(coder.n_ids, dtype=np.uint64))
-    unigrams[UNKNOWN] -= _in_units(math.log(n_unknown + 1))
-    tables = (level.drop("values").withColumn("length", F.lit(length)) for length, level in levels.items())
-    return NgramModel(coder, unigrams, reduce(DataFrame.unionByName, tables))
+    lengths = range(1, order + 1)
+    with short_lived_shuffles(spark), scratch_tables(spark) as stored_level:
+        n_tokens = texts.select(token_count(F.col("text")).alias("n")).agg(F.sum("n")).first()[0] or 0
+        coder = NgramCoder(order, max(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / shard_tokens)))
+        with scratch_tables(spark) as stored:
+            counts = {order: stored(_merged(_ngram_parcels(texts, coder), coder.n_shards, order))}
+            for length in range(order - 1, 0, -1):
+                suffixes = _suffix_parcels(counts[length + 1], coder, length)
+                counts[length] = stored(_merged(suffixes, coder.n_shards, length))
+            totals = {length: _totals(counts[length]) for length in lengths}
+            levels: dict[int, DataFrame] = {}
+            for length in lengths:
+                estimates = _estimates(counts[length], totals[length], levels.get(length - 1), coder, length)
+                levels[length] = stored_level(estimates)
+        tables = [checkpoint(_weights(levels, coder, length)) for length in lengths]
+    words = totals[1]
+    unseen = words.uniform * (words.freed / words.seen if words.seen else 1)
+    return NgramModel(coder, int(_in_units(math.log(unseen))), reduce(DataFrame.unionByName, tables))
 
 
 def discounts(rare: Sequence[int]) -> tuple[float, ...]:
@@ -126,37 +139,20 @@ def discounts(rare: Sequence[int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _token_counts(texts: DataFrame) -> DataFrame:
-    def token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches):
-            words, counts = pc.value_counts(tokenised(block["text"])[0]).flatten()
-            yield pa.record_batch({"word": words.cast(pa.binary()), "n": counts})
-
-    return texts.mapInArrow(token_counts, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _vocabulary(counts: DataFrame, size: int) -> tuple[pa.Array, int, int]:
-    """The vocabulary by descending frequency, the number of other distinct tokens, and the number of all tokens."""
-    n_distinct, n_tokens = counts.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
-    eligible = counts.where(f"n > 1 AND length(word) <= {_LONGEST_WORD_BYTES}")
-    spectrum = eligible.groupBy("n").count().orderBy(F.desc("n")).limit(size).toArrow()
-    fitting = spectrum["n"].to_numpy()[np.cumsum(spectrum["count"].to_numpy()) <= size]
-    chosen = eligible.where(F.col("n") >= int(fitting.min(initial=n_tokens + 1))).toArrow()
-    words = chosen.sort_by([("n", "descending"), ("word", "ascending")])["word"].cast(pa.large_binary())
-    return words.combine_chunks(), n_distinct - len(words), n_tokens
-
-
-def _parcels(coder: NgramCoder, keys: np.ndarray, counts: np.ndarray, sender: int | None = None) -> pa.RecordBatch:
-    rows = ((shard, sender, packed_keys(keys[at]), packed(counts[at])) for shard, at in coder.by_shard(keys))
+def _parcels(coder: NgramCoder, ngrams: np.ndarray, shares: np.ndarray) -> pa.RecordBatch:
+    ngrams, counts = summed_ngrams(ngrams, shares)
+    dealt = by_shard(coder.count_shards(ngrams))
+    rows = ((shard, *packed_ngrams(ngrams.take(at, axis=1)), packed(counts[at])) for shard, at in dealt)
     return batch_of(rows, _PARCELS)
 
 
 def _ngram_parcels(texts: DataFrame, coder: NgramCoder) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
-            keys, owners = coder.ngrams(block["text"])
+            ngrams, owners = coder.ngrams(block["text"])
             has_tokens = np.bincount(owners) > 1
-            yield _parcels(coder, *np.unique(keys[has_tokens[owners]], return_counts=True))
+            ngrams = ngrams.compress(has_tokens[owners], axis=1)
+            yield _parcels(coder, ngrams, np.ones(ngrams.shape[1], np.int64))
 
     return texts.mapInArrow(count, from_arrow_schema(_PARCELS))
 
@@ -165,21 +161,26 @@ def _suffix_parcels(counts: DataFrame, coder: NgramCoder, length: int) -> DataFr
     """What each shard adds to the counts of its n-grams' suffixes, which have ``length`` tokens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, keys, values in zip(batch["shard"].tolist(), batch["keys"], batch["values"], strict=True):
-                suffixes = coder.suffixes(unpacked_keys(keys), length)
-                shares = np.where(coder.contexts(suffixes, length - 1) == START, unpacked(values, np.int64), 1)
-                yield _parcels(coder, *summed(suffixes, shares), shard)
+        for row in _rows(batches):
+            suffixes = _ngrams(row, length + 1)[1:]
+            yield _parcels(coder, suffixes, np.where(suffixes[0] == START, _values(row, np.int64), 1))
 
     return counts.mapInArrow(count, from_arrow_schema(_PARCELS))
 
 
-def _opened(parcels: pa.Table | pa.RecordBatch, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    keys, values = map(unpacked_keys, parcels["keys"]), (unpacked(data, dtype) for data in parcels["values"])
-    return np.concatenate(list(keys)), np.concatenate(list(values))
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+
+
+def _ngrams(rows: pa.Table | pa.RecordBatch, length: int) -> np.ndarray:
+    return np.hstack([unpacked_ngrams(*data, length) for data in zip(rows["words"], rows["ngrams"], strict=True)])
+
 
+def _values(rows: pa.Table | pa.RecordBatch, dtype: type, name: str = "values") -> np.ndarray:
+    return np.concatenate([unpacked(data, dtype) for data in rows[name]])
 
-def _merged(parcels: DataFrame, n_shards: int) -> DataFrame:
+
+def _merged(parcels: DataFrame, n_shards: int, length: int) -> DataFrame:
     """Add up the parcels of each shard.
 
     The shard of a common context gets a large parcel from every block of text. So parcels are folded in a few at a
@@ -187,12 +188,12 @@ def _merged(parcels: DataFrame, n_shards: int) -> DataFrame:
     """
 
     def merge(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for batch in in_blocks(batches, "keys"):
-            more_keys, more_counts = _opened(batch, np.int64)
-            keys, counts = summed(np.append(keys, more_keys), np.append(counts, more_counts))
-        rare = np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
-        yield batch_of([(shard[0].as_py(), packed_keys(keys), packed(counts), rare)], _COUNTS)
+        ngrams, counts = np.empty((length, 0), np.uint64), np.empty(0, np.int64)
+        for batch in in_blocks(batches, "ngrams"):
+            ngrams, counts = np.hstack([ngrams, _ngrams(batch, length)]), np.append(counts, _values(batch, np.int64))
+            ngrams, counts = summed_ngrams(ngrams, counts)
+        spectrum = np.bincount(np.minimum(counts, 5), minlength=6)[1:]
+        yield batch_of([(shard[0].as_py(), *packed_ngrams(ngrams), packed(counts), spectrum, counts.sum())], _COUNTS)
 
     if (n_salts := math.ceil(n_shards / _SHARDS_PER_SALT)) > 1:
         salted = parcels.withColumn("salt", F.spark_partition_id() % n_salts)
@@ -200,44 +201,94 @@ def _merged(parcels: DataFrame, n_shards: int) -> DataFrame:
     return parcels.groupBy("shard").applyInArrow(merge, from_arrow_schema(_COUNTS))
 
 
-def _estimates(counts: DataFrame, shorter: DataFrame | None, coder: NgramCoder, length: int) -> DataFrame:
+def _totals(counts: DataFrame) -> _Totals:
+    sums = counts.select(F.sum("total"), *(F.sum(F.get("spectrum", at)) for at in range(5))).first()
+    seen, *spectrum = (value or 0 for value in sums)
+    by_count = np.array([0, *discounts(spectrum[:4])])
+    return _Totals(sum(spectrum), by_count, float(by_count[[1, 2, 3, 3, 3]] @ spectrum), seen)
+
+
+def _estimates(
+    counts: DataFrame, totals: _Totals, shorter: DataFrame | None, coder: NgramCoder, length: int
+) -> DataFrame:
     """Interpolate the counts of one length with the estimates of the next shorter, or with the uniform distribution."""
-    by_count = np.array([0, *discounts(counts.select(*(F.sum(F.get("rare", at)) for at in range(4))).first())])
 
-    def estimate(own: pa.Table, lower: np.ndarray | float) -> pa.Table:
-        keys, seen = _opened(own, np.int64)
-        starts = run_starts(coder.contexts(keys))
-        sizes, discount = np.diff(starts, append=len(keys)), by_count[np.minimum(seen, 3)]
-        freed = np.add.reduceat(discount, starts)
-        backoffs = freed / np.add.reduceat(seen, starts)
-        gains = 1 + (seen - discount) / (np.repeat(freed, sizes) * lower)
-        probabilities = packed(gains * np.repeat(backoffs, sizes) * lower) if length < coder.order else None
+    def as_row(own: pa.Table, gains: np.ndarray, backoffs: np.ndarray, probabilities: np.ndarray) -> pa.Table:
         logs = (packed(_in_units(np.log(factors))) for factors in (gains, backoffs))
-        return pa.table(batch_of([(own["shard"][0].as_py(), own["keys"][0].as_py(), *logs, probabilities)], _ESTIMATES))
+        values = packed(probabilities) if length < coder.order else None
+        return pa.table(batch_of([(*(own[name][0].as_py() for name in _NGRAMS), *logs, values)], _ESTIMATES))
 
     def with_uniform(own: pa.Table) -> pa.Table:
-        return estimate(own, 1 / (coder.n_ids - 1))
+        seen = _values(own, np.int64)
+        gains = 1 + (seen - totals.by_count[np.minimum(seen, 3)]) / (totals.freed * totals.uniform)
+        return as_row(own, gains, np.empty(0), gains * totals.freed / totals.seen * totals.uniform)
 
     def with_replies(own: pa.Table, replies: pa.Table) -> pa.Table:
-        suffixes = coder.suffixes(unpacked_keys(own["keys"][0]), length - 1)
-        return estimate(own, _looked_up(*summed(*_opened(replies, np.float64)), suffixes))
+        ngrams, seen = _ngrams(own, length), _values(own, np.int64)
+        keys, shards, positions = _distinct_suffixes(ngrams, coder)
+        lower = np.empty(len(keys))
+        lower[np.argsort(shards, kind="stable")] = _values(replies.sort_by("sender"), np.float64)
+        lower, starts = lower[positions], run_starts(keys_of(ngrams[:-1]))
+        sizes, discount = np.diff(starts, append=len(seen)), totals.by_count[np.minimum(seen, 3)]
+        freed = np.add.reduceat(discount, starts)
+        backoffs = freed / np.add.reduceat(seen, starts)
+        gains = 1 + (seen - discount) / (np.repeat(freed, sizes) * lower)
+        return as_row(own, gains, backoffs, gains * np.repeat(backoffs, sizes) * lower)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            keys, shards, _ = _distinct_suffixes(_ngrams(row, length), coder)
+            sender = row["shard"][0].as_py()
+            yield batch_of(((shard, sender, packed_keys(keys[at])) for shard, at in by_shard(shards)), _MESSAGES)
+
+    def reply(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys, probabilities = summed(keys_of(_ngrams(known, length - 1)), _values(known, np.float64))
+        rows = (
+            (sender.as_py(), shard.as_py(), packed(_looked_up(keys, probabilities, unpacked_keys(wanted))))
+            for shard, sender, wanted in zip(*asked.select(_MESSAGES.names).columns, strict=True)
+        )
+        return pa.table(batch_of(rows, _MESSAGES))
 
     if shorter is None:
         return counts.groupBy("shard").applyInArrow(with_uniform, from_arrow_schema(_ESTIMATES))
-    asked = _suffix_parcels(counts, coder, length - 1).drop("values").groupBy("shard")
-    replies = asked.cogroup(shorter.groupBy("shard")).applyInArrow(_replies, from_arrow_schema(_PARCELS))
+    asked = counts.mapInArrow(ask, from_arrow_schema(_MESSAGES)).groupBy("shard")
+    known = shorter.drop("gains", "backoffs").groupBy("shard")
+    replies = asked.cogroup(known).applyInArrow(reply, from_arrow_schema(_MESSAGES))
     paired = counts.groupBy("shard").cogroup(replies.groupBy("shard"))
     return paired.applyInArrow(with_replies, from_arrow_schema(_ESTIMATES))
 
 
-def _replies(asked: pa.Table, known: pa.Table) -> pa.Table:
-    """Send each parcel of suffixes back with their probabilities."""
-    keys, probabilities = _opened(known, np.float64)
-    rows = (
-        (sender, None, wanted.as_py(), packed(_looked_up(keys, probabilities, unpacked_keys(wanted))))
-        for sender, wanted in zip(asked["sender"].to_pylist(), asked["keys"], strict=True)
-    )
-    return pa.table(batch_of(rows, _PARCELS))
+def _distinct_suffixes(ngrams: np.ndarray, coder: NgramCoder) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ascending keys of the n-grams' suffixes, the shards that count them, and which one each n-gram has."""
+    keys, positions = np.unique(keys_of(ngrams[1:]), return_inverse=True)
+    of_each = coder.count_shards(ngrams[1:])
+    shards = np.empty(len(keys), of_each.dtype)
+    shards[positions] = of_each
+    return keys, shards, positions
+
+
+def _weights(levels: dict[int, DataFrame], coder: NgramCoder, length: int) -> DataFrame:
+    """The model's shards for one length, dealt by key: each n-gram's gain plus its backoff weight as a context."""
+
+    def parcels(level: int, name: str) -> DataFrame:
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _rows(batches):
+                keys = keys_of(_ngrams(row, level)[:length])
+                keys, weights = summed(keys[run_starts(keys)] if level > length else keys, _values(row, np.int32, name))
+                dealt = by_shard(coder.shards(keys))
+                yield batch_of(((shard, packed_keys(keys[at]), packed(weights[at])) for shard, at in dealt), _WEIGHTS)
+
+        return levels[level].select("words", "ngrams", name).mapInArrow(deal, from_arrow_schema(_WEIGHTS))
+
+    def merge(rows: pa.Table) -> pa.Table:
+        keys = np.concatenate([unpacked_keys(data) for data in rows["keys"]])
+        keys, weights = summed(keys, _values(rows, np.int32, "weights"))
+        return pa.table(batch_of([(rows["shard"][0].as_py(), packed_keys(keys), packed(weights))], _WEIGHTS))
+
+    terms = parcels(length, "gains")
+    if length < coder.order:
+        terms = terms.union(parcels(length + 1, "backoffs"))
+    return terms.groupBy("shard").applyInArrow(merge, from_arrow_schema(_WEIGHTS)).withColumn("length", F.lit(length))
 
 
 def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:

@@ -1,8 +1,10 @@
 """N-grams as integers, and the parcels in which they travel between tasks.
 
-A corpus has several n-grams for every word, and as rows of their own they would outweigh its text many times. So an
-n-gram is one integer, the ids of its tokens side by side, and a task sends all that it has for one shard as a single
-row: sorted, stored as differences and compressed, which takes two to three bytes each.
+A token is the 64-bit hash of its bytes, so no task needs the vocabulary. N-grams are the columns of an array with a
+row per place. Where their tokens are not needed, each goes by one 64-bit hash of its context and word, its *key*.
+
+A corpus has several n-grams for every word, and as rows of their own they would outweigh its text many times. So a
+task sends all that it has for one shard as a single row: sorted, stored as differences and compressed.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,12 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-START, END, UNKNOWN = range(3)
+# No token mixes letters and symbols, so no text can spell these.
+START, END = (np.uint64(xxhash.xxh3_64_intdigest(marker)) for marker in (b"<s>", b"</s>"))
 
-_N_MARKERS = 3
 _BLOCK_BYTES = 4 << 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _BLANK, _WORD, _SYMBOL = range(3)
@@ -29,55 +33,47 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @dataclass(frozen=True)
 class NgramCoder:
-    """Numbers the n-grams over a vocabulary, and deals them into shards by their context."""
+    """Cuts texts into n-grams, and deals hashes into shards."""
 
-    words: pa.Array
     order: int
     n_shards: int
 
-    @staticmethod
-    def bits_for(n_words: int) -> int:
-        """The bits that one token takes if the vocabulary has so many words."""
-        return (n_words + _N_MARKERS - 1).bit_length()
-
-    @property
-    def n_ids(self) -> int:
-        """How many token ids there are, the markers included."""
-        return len(self.words) + _N_MARKERS
-
     def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The full-length n-gram that ends at each token and at each text's end, and the position of its text."""
         tokens, lengths = tokenised(texts)
-        found = pc.index_in(tokens, self.words).fill_null(UNKNOWN - _N_MARKERS).to_numpy()
-        latest = np.insert(found + _N_MARKERS, np.cumsum(lengths), END).astype(np.uint64)
+        encoded = pc.dictionary_encode(tokens)
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+        ngrams = np.empty((self.order, len(tokens) + len(texts)), np.uint64)
+        ngrams[-1] = np.insert(words[encoded.indices.to_numpy()], np.cumsum(lengths), END)
         firsts = np.cumsum(lengths + 1) - lengths - 1
-        keys = latest.copy()
-        for back in range(1, self.order):
-            latest = np.roll(latest, 1)
-            latest[firsts] = START
-            keys |= latest << back * self.bits_for(len(self.words))
-        return keys, np.repeat(np.arange(len(texts), dtype=np.int32), lengths + 1)
+        for place in range(self.order - 2, -1, -1):
+            ngrams[place, 1:] = ngrams[place + 1, :-1]
+            ngrams[place, firsts] = START
+        return ngrams, np.repeat(np.arange(len(texts), dtype=np.int32), lengths + 1)
 
-    def suffixes(self, keys: np.ndarray, length: int) -> np.ndarray:
-        """The last ``length`` tokens of each n-gram."""
-        return keys & np.uint64((1 << length * self.bits_for(len(self.words))) - 1)
+    def shards(self, keys: np.ndarray) -> np.ndarray:
+        """The shard of each key. A shard is a range of keys, which keeps their differences small."""
+        return ((keys >> 32) * self.n_shards >> 32).astype(np.min_scalar_type(self.n_shards))
 
-    def contexts(self, keys: np.ndarray, dropped: int = 1) -> np.ndarray:
-        """Each n-gram without its last token or tokens."""
-        return keys >> dropped * self.bits_for(len(self.words))
+    def count_shards(self, ngrams: np.ndarray) -> np.ndarray:
+        """The shard that counts each n-gram. A context's n-grams stay together; single words are spread over all."""
+        return self.shards(keys_of(ngrams[:-1] if len(ngrams) > 1 else ngrams))
 
-    def shards(self, keys: np.ndarray) -> np.ndarray:
-        """The shard of each n-gram. A context's n-grams stay together; the vocabulary bounds their number."""
-        mixed = self.contexts(keys) * _MIXER >> 32
-        return (mixed * self.n_shards >> 32).astype(np.min_scalar_type(self.n_shards))
 
-    def by_shard(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard that has any of ``keys``, with their positions in ascending order of key."""
-        ascending = np.argsort(keys)
-        shards = self.shards(keys[ascending])
-        grouped = np.argsort(shards, kind="stable")
-        starts = run_starts(shards[grouped])
-        return zip(shards[grouped[starts]].tolist(), np.split(ascending[grouped], starts)[1:], strict=True)
+def keys_of(ngrams: np.ndarray) -> np.ndarray:
+    """The key of each n-gram."""
+    keys = ngrams[0]
+    for words in ngrams[1:]:
+        mixed = (keys ^ keys >> 32) * _MIXER
+        keys = (mixed ^ mixed >> 29) + words
+    return keys
+
+
+def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct one of ``shards`` in ascending order, with its ascending positions."""
+    grouped = np.argsort(shards, kind="stable")
+    starts = run_starts(shards[grouped])
+    return zip(shards[grouped[starts]].tolist(), np.split(grouped, starts)[1:], strict=True)
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch], name: str = "text") -> Iterator[pa.RecordBatch]:
@@ -99,6 +95,17 @@ def tokenised(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return runs.filter(is_token), np.diff(np.searchsorted(starts[:-1][is_token], ends), prepend=0)
 
 
+def token_count(text: Column) -> Column:
+    """How many tokens a UTF-8 text has."""
+
+    @F.arrow_udf("bigint")
+    def count(texts: pa.Array) -> pa.Array:
+        counts = (tokenised(block["text"])[1] for block in in_blocks([pa.record_batch({"text": texts})]))
+        return pa.array(np.concatenate([np.empty(0, np.int64), *counts]))
+
+    return count(text)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     begins = np.ones(len(values), bool)
@@ -110,7 +117,27 @@ def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """The distinct keys in ascending order, and the sum of the values of each."""
     order = np.argsort(keys)
     starts = run_starts(keys[order])
-    return keys[order[starts]], np.add.reduceat(values[order], starts)
+    return keys[order[starts]], np.add.reduceat(values[order], starts, dtype=values.dtype)
+
+
+def summed_ngrams(ngrams: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, ordered by one token after the other, and the sum of the values of each."""
+    words, ids = _numbered(ngrams)
+    ranks = np.zeros(len(values), np.int64)
+    for place in ids:
+        if (int(ranks.max(initial=0)) + 1) * len(words) >= 2**63:
+            ranks = np.unique(ranks, return_inverse=True)[1]
+        ranks = ranks * len(words) + place
+    order = np.argsort(ranks)
+    starts = run_starts(ranks[order])
+    return ngrams.take(order[starts], axis=1), np.add.reduceat(values[order], starts)
+
+
+def _numbered(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens of some n-grams in ascending order, and the n-grams as positions among those."""
+    encoded = pc.dictionary_encode(pa.array(ngrams.ravel()))
+    words, positions = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return words, positions.astype(np.int32)[encoded.indices.to_numpy()].reshape(ngrams.shape)
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -125,15 +152,28 @@ def unpacked(data: pa.Scalar, dtype: type) -> np.ndarray:
 
 
 def packed_keys(keys: np.ndarray) -> bytes:
-    """Ascending n-grams, packed as their differences."""
+    """Ascending keys, packed as their differences."""
     return packed(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unpacked_keys(data: pa.Scalar) -> np.ndarray:
-    """The n-grams of ``packed_keys``."""
+    """The keys of ``packed_keys``."""
     return np.cumsum(unpacked(data, np.uint64))
 
 
+def packed_ngrams(ngrams: np.ndarray) -> tuple[bytes, bytes]:
+    """Ordered n-grams, packed as their distinct tokens and as positions among those, which are shorter than hashes."""
+    words, ids = _numbered(ngrams)
+    ids[0] = np.diff(ids[0], prepend=0)
+    return packed_keys(words), packed(ids.ravel())
+
+
+def unpacked_ngrams(words: pa.Scalar, positions: pa.Scalar, length: int) -> np.ndarray:
+    """The n-grams of ``packed_ngrams``, which have ``length`` tokens."""
+    ids = unpacked(positions, np.int32).reshape(length, -1)
+    return unpacked_keys(words)[np.vstack([np.cumsum(ids[0]), ids[1:]])]
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark release the shuffle files of each query in the block when it ends, not at some later collection."""

@@ -2,7 +2,7 @@
 
 The model grows with the trusted text and is never broadcast. Instead the n-grams of each block of documents are joined
 with its shards, and the shards' answers are added up by block. Texts stay where they are. A shard that is asked too
-much for one task, because it holds a common context or a much-copied passage, is repeated over several *lanes*.
+much for one task, because it holds a common word or a much-copied passage, is repeated over several *lanes*.
 """
 
 from collections.abc import Iterator
@@ -18,11 +18,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskfold.llm.kneser_ney import LOG_UNIT, NgramModel, Shard
 from riskfold.llm.ngrams import (
+    START,
     NgramCoder,
+    by_shard,
     in_blocks,
+    keys_of,
     packed,
     packed_keys,
     short_lived_shuffles,
+    token_count,
     unpacked,
     unpacked_keys,
 )
@@ -68,15 +72,16 @@ def perplexities(
     row, text = F.xxhash64(column(id_column), utf8(text_column)).alias("row"), utf8(text_column)
     texts = docs.select(row, text.alias("text"))
     carried = F.struct(*map(column, (id_column, *carry))).alias("carried")
-    rows = checkpoint(docs.select(row, carried, _without_context(model, text).alias("alone")))
+    rows = checkpoint(docs.select(row, carried, token_count(text).alias("n_tokens")))
     lanes = _lanes(texts, model.coder, lane_ngrams)
     with short_lived_shuffles(docs.sparkSession):
         sums = [checkpoint(_context_sums(texts, model, lanes, turn, passes)) for turn in range(passes)]
     # Repeated rows share their key. They multiply both sums alike, which leaves the mean as it is.
-    terms = [rows.selectExpr("row", "alone.total", "alone.n_tokens + 1 AS n"), *(s.selectExpr("*", "0L") for s in sums)]
+    as_unseen = rows.selectExpr("row", f"(n_tokens + 1) * {model.unseen} AS total", "n_tokens + 1 AS n")
+    terms = [as_unseen, *(s.selectExpr("*", "0L") for s in sums)]
     means = reduce(DataFrame.union, terms).groupBy("row").agg(F.expr("sum(total) / sum(n) AS mean"))
-    perplexity = F.when(F.col("alone.n_tokens") > 0, F.exp(-F.col("mean") * LOG_UNIT))
-    return rows.join(checkpoint(means), "row").select("carried.*", "alone.n_tokens", perplexity.alias("perplexity"))
+    perplexity = F.when(F.col("n_tokens") > 0, F.exp(-F.col("mean") * LOG_UNIT))
+    return rows.join(checkpoint(means), "row").select("carried.*", "n_tokens", perplexity.alias("perplexity"))
 
 
 def with_quality_verdict(scored: DataFrame, keep_share: float = 0.9, lang_column: str = "lang") -> DataFrame:
@@ -96,21 +101,6 @@ def with_quality_verdict(scored: DataFrame, keep_share: float = 0.9, lang_column
     return marked.withColumns({"max_perplexity": F.col(limit)["at"], "keep": keep}).drop(limit)
 
 
-def _without_context(model: NgramModel, text: Column) -> Column:
-    """A text's ``n_tokens``, and the ``total`` of the log probabilities that they and its end have by themselves."""
-    coder, unigrams = model.coder, model.unigrams
-
-    @F.arrow_udf("n_tokens bigint, total bigint")
-    def unigram_sums(texts: pa.Array) -> pa.Array:
-        sums = [np.empty((2, 0), np.int64)]
-        for block in in_blocks([pa.record_batch({"text": texts})]):
-            keys, owners = coder.ngrams(block["text"])
-            sums.append([np.bincount(owners) - 1, _sums(owners, unigrams[coder.suffixes(keys, 1)])])
-        return pa.StructArray.from_arrays(list(np.hstack(sums)), ["n_tokens", "total"])
-
-    return unigram_sums(text)
-
-
 def _requests(texts: DataFrame, coder: NgramCoder, turn: int = 0, passes: int = 1) -> DataFrame:
     """One row per block of texts and shard of this turn: the n-grams to look up, and the place of each one's text.
 
@@ -124,11 +114,16 @@ def _requests(texts: DataFrame, coder: NgramCoder, turn: int = 0, passes: int =
             roster = packed(some["row"].to_numpy())
             block = xxhash.xxh64_intdigest(roster, TaskContext.get().partitionId()) >> 1
             requests = [(coder.order, carriers[block % len(carriers)], block, 0, None, roster)]
-            for length in range(2, coder.order + 1):
-                keys = coder.suffixes(longest, length)
+            for length in range(1, coder.order + 1):
+                keys, owners = keys_of(longest[-length:]), all_owners
+                if length < coder.order:
+                    # The context of a text's first token is the only one that does not end at a token.
+                    keys = np.append(keys, keys_of(np.full((length, len(some)), START)))
+                    owners = np.append(owners, np.arange(len(some), dtype=np.int32))
                 due = np.flatnonzero(coder.shards(keys).astype(np.uint32) % passes == turn)
-                keys, owners = keys[due], all_owners[due]
-                for shard, at in coder.by_shard(keys):
+                due = due[np.argsort(keys[due])]
+                keys, owners = keys[due], owners[due]
+                for shard, at in by_shard(coder.shards(keys)):
                     requests.append((length, shard, block, len(at), packed(owners[at]), packed_keys(keys[at])))
             yield batch_of(requests, _REQUESTS)
 
@@ -154,7 +149,7 @@ def _context_sums(texts: DataFrame, model: NgramModel, lanes: DataFrame, turn: i
         rosters, parcels = _rosters_and_parcels(requests.select(_ANSWERS.names))
         if not len(stored):
             return rosters
-        shard, answers = Shard(stored, coder), []
+        shard, answers = Shard(stored), []
         for block, owners, keys in zip(*parcels.columns, strict=True):
             totals = _sums(unpacked(owners, np.int32), shard.log_ratios(unpacked_keys(keys)))
             places = np.flatnonzero(totals)

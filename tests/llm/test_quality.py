@@ -23,9 +23,7 @@ def tokens_of(text: str | None) -> list[str]:
 
 class TextbookModel:
     def __init__(self, texts: list[str | None], order: int):
-        seen = Counter(token for text in texts for token in tokens_of(text))
-        self.order, self.known = order, {token for token, count in seen.items() if count > 1}
-        self.n_unknown = len(seen) - len(self.known)
+        self.order, self.known = order, {token for text in texts for token in tokens_of(text)}
         counts = Counter(gram for text in texts if tokens_of(text) for gram in self.ngrams(text))
         self.followers, self.discounts = defaultdict(dict), {}
         for length in range(order, 0, -1):
@@ -53,8 +51,7 @@ class TextbookModel:
         if not tokens_of(text):
             return None
         grams = Counter(self.ngrams(text))
-        shared = {gram: self.n_unknown + 1 if gram[-1] == "<unk>" else 1 for gram in grams}
-        return math.exp(-sum(n * math.log(self.probability(g) / shared[g]) for g, n in grams.items()) / grams.total())
+        return math.exp(-sum(n * math.log(self.probability(g)) for g, n in grams.items()) / grams.total())
 
 
 TRUSTED = [*(prose(seed, 60) + "." for seed in range(60)), prose(0, 60) + ".", prose(0, 80, "de"), None, "", "he"]
@@ -92,13 +89,25 @@ def test_perplexities_are_those_of_the_textbook_model(spark, monkeypatch, order,
     assert [row[2] for row in found] == [value and pytest.approx(value, rel=1e-4) for value in expected]
 
 
+@pytest.mark.parametrize("order", [3, 5])
+def test_every_trusted_word_keeps_its_own_counts_however_many_rare_or_long(spark, order):
+    # The words are made up for the test.
+    many, long = " ".join(f"w{number}" for number in range(70_000)), "x" * 200
+    trusted = [many, many, f"once {long}"]
+    texts = ["unheard", "w69999", "once", long, "w7 w8 w9", "w9 w8 w7"]
+    model = fit_kneser_ney(documents(spark, enumerate(trusted)), order)
+    found = [row[2] for row in as_tuples(perplexities(documents(spark, enumerate(texts)), model, passes=1))]
+    assert found[0] > max(found[1:4]) and found[4] < found[5]
+    assert found == pytest.approx(list(map(TextbookModel(trusted, order).perplexity, texts)), rel=1e-4)
+
+
 def test_without_trusted_text_the_model_is_uniform_and_no_rows_give_none(spark):
     nothing = documents(spark, [])
     model = fit_kneser_ney(nothing)
     assert perplexities(documents(spark, [(1, "a b")]), model, passes=1).first().perplexity == pytest.approx(2, 1e-4)
     assert with_quality_verdict(perplexities(nothing, model, ("lang",), passes=1)).isEmpty()
-    with pytest.raises(ValueError, match="64 bits"):
-        fit_kneser_ney(nothing, order=5)
+    with pytest.raises(ValueError, match="at least 2"):
+        fit_kneser_ney(nothing, order=1)
 
 
 def test_each_language_has_its_own_limit_and_ties_stay_together(spark, any_join):
