@@ -5,6 +5,9 @@ and unit. Windows of the templates are hashed and joined. Windows that match at
 what each slot of the item became in the document. A re-parameterised question substitutes consistently: the same
 name becomes the same new name throughout. Runs that do not are a mere likeness of phrasing, and do not count.
 
+A window that is more than two thirds slots would match any table of figures. So it counts only word for word, or at an
+offset that a *wordy* window anchors. Every window is also hashed by its words, which finds copies in any case.
+
 A slot is one token. A substitute of several, such as a full name, ends the run and starts another. The runs of an item
 count together, so such a retelling is still found, unless it leaves too few stretches of a whole window.
 
@@ -81,7 +84,7 @@ def benchmark_matches(
 
     Gives the document's id, ``item_id``, the ``matched_tokens`` of the item's ``item_tokens``, whether any slot was
     ``reparameterised``, and the ``spans`` of the document's tokens (``start`` from 0, ``stop`` excluded). Punctuation
-    and spacing do not matter, nor does a copy's being all in lower or upper case. Null and empty texts match
+    and spacing do not matter, nor does the case of a word-for-word copy. Null and empty texts match
     nothing, on either side, and long ones are searched whole. Repeated rows count once. Null ids stay null. If
     either table is empty, so is the result.
     """
@@ -162,7 +165,11 @@ def _suspects(sightings: DataFrame, index: DataFrame, rules: MatchRules) -> Data
     held = known.groupBy("key").agg(F.sort_array(F.collect_set("window")).alias("windows"))
     profiled = checkpoint(held.withColumn("profile", F.xxhash64("windows")))
     profiles = profiled.select("profile", F.explode("windows").alias("window")).distinct()
-    shared = profiles.join(index.hint("merge"), "window").groupBy("profile", "item", "item_tokens")
+    firm = profiles.join(index.where("firm").hint("merge"), "window")
+    anchored = firm.where("wordy").select("profile", "item").distinct()
+    sought = join_lookup(anchored, index.where("NOT firm"), "item", "profile")
+    loose = sought.join(profiles.hint("merge"), ["profile", "window"], "left_semi")
+    shared = firm.unionByName(loose).groupBy("profile", "item", "item_tokens")
     covered = "size(array_distinct(flatten(collect_set(sequence(item_start, item_start + width - 1)))))"
     likely = shared.agg(F.expr(covered).alias("matched_tokens")).where(_covers_enough(rules))
     return join_lookup(profiled, likely.select("profile", "item"), "profile", "key").select("key", "item")
@@ -190,12 +197,12 @@ def _templates(texts: DataFrame) -> DataFrame:
     )
 
 
-def _window_hash(width: int) -> Column:
-    """The hash of the template from ``start`` on. Mostly slots would match any table of figures, so those go as is."""
-    template, tokens = ([F.get(of, F.col("start") + at) for at in range(width)] for of in ("template", "tokens"))
-    n_slots = reduce(operator.add, (token.between(_NUMBER, _NAME).cast("int") for token in template))
-    literal, canonical = (F.xxhash64(F.lit(width), *parts) for parts in (tokens, template))
-    return F.when(3 * n_slots > 2 * width, literal).otherwise(canonical)
+def _from_start(array: str, width: int) -> list[Column]:
+    return [F.get(array, F.col("start") + at) for at in range(width)]
+
+
+def _window_hash(array: str, width: int) -> Column:
+    return F.xxhash64(F.lit(width), *_from_start(array, width))
 
 
 def _with_starts(templates: DataFrame, width: int) -> DataFrame:
@@ -204,8 +211,7 @@ def _with_starts(templates: DataFrame, width: int) -> DataFrame:
 
 
 def _windows(templates: DataFrame, widths: Sequence[int]) -> DataFrame:
-    hashes = [_window_hash(width) for width in widths]
-    window = F.explode(F.array(*hashes)) if len(hashes) > 1 else hashes[0]
+    window = F.explode(F.array(*(_window_hash(array, width) for width in widths for array in ("tokens", "template"))))
     now = F.concat_ws(" ", F.slice("tokens", F.col("start") + 1, max(widths)))
     return _with_starts(templates, min(widths)).select("key", "start", window.alias("window"), now.alias("now"))
 
@@ -219,29 +225,46 @@ def _spellings(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
 
 
 def _item_windows(spellings: DataFrame, rules: MatchRules) -> DataFrame:
-    """One narrow row for every window of every spelling."""
+    """Two narrow rows for each window of each spelling, by its words and its template. A ``firm`` one counts alone."""
     templates = spellings.withColumn("width", F.least(F.array_size("template"), F.lit(rules.window)))
     widths = range(rules.min_item_tokens, rules.window + 1)
-    return _with_starts(templates, rules.window).select(
-        F.coalesce(*(F.when(F.col("width") == width, _window_hash(width)) for width in widths)).alias("window"),
+    literal, canonical = (
+        F.coalesce(*(F.when(F.col("width") == width, _window_hash(array, width)) for width in widths))
+        for array in ("tokens", "template")
+    )
+    slots = (F.when(kind.between(_NUMBER, _NAME), 1).otherwise(0) for kind in _from_start("template", rules.window))
+    wordy = 3 * reduce(operator.add, slots) <= 2 * F.col("width")
+    windows = _with_starts(templates, rules.window).withColumn("literal", F.explode(F.lit([True, False])))
+    return windows.select(
+        F.when(F.col("literal"), literal).otherwise(canonical).alias("window"),
         "item",
         "spelling",
         "width",
         F.col("start").alias("item_start"),
         F.size("template").alias("item_tokens"),
+        wordy.alias("wordy"),
+        (wordy | F.col("literal")).alias("firm"),
     )
 
 
 def _consistent_runs(hits: DataFrame, spellings: DataFrame, rules: MatchRules) -> DataFrame:
     """Gather matching windows into runs, none longer than its item, and keep those with few conflicts.
 
-    It is a conflict if one value of the item has several substitutes, or if several of its names have the same.
+    It is a conflict if one value of the item has several substitutes, or if several of its names have the same. An
+    anchored run is judged with and without the windows that are not firm, so that those can only add to a match.
     """
     # Windows overlap, so they are smaller to shuffle than their tokens.
     together = hits.repartition("key", "item")
     tokens = together.selectExpr("*", "posexplode(slice(split(now, ' '), 1, width)) AS (step, token)")
-    placed = tokens.groupBy("key", "item", "item_tokens", "spelling", F.expr("start - item_start AS shift")).agg(
-        F.expr("collect_set(struct(item_start + step AS at, token)) AS placed")
+    gathered = "collect_set(struct(item_start + step AS at, token))"
+    offsets = tokens.groupBy("key", "item", "item_tokens", "spelling", F.expr("start - item_start AS shift")).agg(
+        F.expr(f"{gathered} FILTER (WHERE firm) AS core"),
+        F.expr(f"{gathered} AS whole"),
+        F.bool_or("wordy").alias("anchored"),
+    )
+    placed = offsets.where("size(core) > 0").selectExpr(
+        "* EXCEPT (core, whole, anchored)",
+        "explode(if(anchored AND size(whole) > size(core), array(core, whole), array(core))) AS placed",
     )
     spelling_bytes = "octet_length(concat_ws('', tokens)) + 24 * size(tokens)"
     pair = "struct(p.at AS at, template[p.at] AS kind, tokens[p.at] AS was, p.token AS now)"

@@ -51,6 +51,25 @@ def test_copies_and_consistent_retellings_are_caught(spark, benchmark, any_join)
     assert [row[1:] for row in found] == [(*verdict, bool(verdict[0])) for verdict in cases.values()]
 
 
+def test_figures_count_where_words_anchor_them_and_copies_count_in_any_case(spark):
+    def figures(first: int) -> str:
+        return ", ".join(map(str, range(first, first + 11)))
+
+    ask, long_ask = "Find the mean and the median of", prose(3, 14)
+    items = [(1, f"{ask} {figures(10)}"), (2, ORIGINAL), (3, f"{long_ask} 1 2 3 4 5 {'6 ' * 6}"), (4, SHORT)]
+    cases = {
+        f"{ask} {figures(40)}": (1, 18, True),
+        ORIGINAL.title(): (2, len(ORIGINAL.split()), False),
+        "What is the Capital of France": (4, 6, False),
+        f"{long_ask} {figures(40)}": (3, 19, True),
+        f"Rainfall by month {figures(40)} {figures(60)}": None,
+        f"{ask} the rainfall below {figures(40)}": None,
+    }
+    matches = benchmark_matches(documents(spark, enumerate(cases)), small_frame(spark, items, ITEMS))
+    found = as_tuples(matches.select("doc_id", "item_id", "matched_tokens", "reparameterised"))
+    assert found == [(at, *match) for at, match in enumerate(cases.values()) if match]
+
+
 def test_matches_tell_where_and_how_much(spark, benchmark):
     docs = documents(spark, [(1, f"{prose(0, 100_000)} {ORIGINAL} and {RETOLD}")] * 2)
     (match,) = benchmark_matches(docs, benchmark).collect()
