@@ -8,8 +8,8 @@ name becomes the same new name throughout. Runs that do not are a mere likeness
 A window that is more than two thirds slots would match any table of figures. So it counts only word for word, or at an
 offset that a *wordy* window anchors. Every window is also hashed by its words, which finds copies in any case.
 
-A slot is one token. A substitute of several, such as a full name, ends the run and starts another. The runs of an item
-count together, so such a retelling is still found, unless it leaves too few stretches of a whole window.
+Texts are read twice: token by token, and *joined*, where names in a row or the words of one number are a single slot.
+So a substitute may have more or fewer words than what it replaces. The runs of an item count together, in its tokens.
 
 Everything here runs as built-in Spark functions. A document's windows are made, held against a Bloom filter of the
 benchmark's and dropped within one stage. Only those that pass are stored and joined, whatever the benchmark's size.
@@ -44,6 +44,10 @@ UNITS = """
     cent cents dollar dollars euro euros yen rupee rupees peso pesos usd eur gbp
 """.split()
 
+_SCALES = "hundred thousand million billion dozen".split()
+_BELOW_HUNDRED = [word for word in NUMBER_WORDS if word not in ("zero", *_SCALES)]
+_ONES, _TENS = _BELOW_HUNDRED[:9], [word for word in _BELOW_HUNDRED if word.endswith("ty")]
+
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+"
 _CAPITALISED = r"^\p{Lu}.*\p{Ll}"
 # A template holds the hash of each plain word, and one of these for each slot.
@@ -134,11 +138,11 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules, id_column
     index = checkpoint(_item_windows(spellings, rules))
     widths = sorted(index.agg(F.collect_set("width")).first()[0]) or [rules.window]
     texts = docs.select(row_key(id_column, text_column).alias("key"), column(text_column).alias("text"))
-    sightings = checkpoint(possibly_among(_windows(_templates(texts), widths), index, "window"))
+    sightings = checkpoint(_spelled_out(possibly_among(_windows(_templates(texts), widths), index, "window"), widths))
     sought = join_lookup(_suspects(sightings, index, rules), index, "item", "key")
     runs = _consistent_runs(sought.join(sightings.hint("merge"), ["key", "window"]), spellings, rules)
     matches = runs.groupBy("key", "item", "item_tokens").agg(
-        F.expr("size(array_distinct(flatten(collect_set(aligned.at)))) AS matched_tokens"),
+        F.expr("size(array_distinct(flatten(collect_set(flatten(aligned.places))))) AS matched_tokens"),
         F.expr("bool_or(exists(aligned, token -> token.was != token.now)) AS reparameterised"),
         F.expr("sort_array(collect_set(span)) AS spans"),
     )
@@ -170,13 +174,13 @@ def _suspects(sightings: DataFrame, index: DataFrame, rules: MatchRules) -> Data
     sought = join_lookup(anchored, index.where("NOT firm"), "item", "profile")
     loose = sought.join(profiles.hint("merge"), ["profile", "window"], "left_semi")
     shared = firm.unionByName(loose).groupBy("profile", "item", "item_tokens")
-    covered = "size(array_distinct(flatten(collect_set(sequence(item_start, item_start + width - 1)))))"
+    covered = "size(array_distinct(flatten(collect_set(sequence(first_token, last_token)))))"
     likely = shared.agg(F.expr(covered).alias("matched_tokens")).where(_covers_enough(rules))
     return join_lookup(profiled, likely.select("profile", "item"), "profile", "key").select("key", "item")
 
 
 def _templates(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its lower-cased ``tokens`` and, token for token, its ``template``."""
+    """Replace ``text`` by its lower-cased ``tokens``, their ``template``, and the ``bounds`` of its joined reading."""
 
     def placeholder_or_hash(written: Column, token: Column) -> Column:
         starts_with_digit = (token >= "0") & (token < ":")
@@ -193,16 +197,49 @@ def _templates(texts: DataFrame) -> DataFrame:
         texts.withColumn("written", F.regexp_extract_all(text, F.lit(_TOKEN), 0))
         .withColumn("tokens", F.transform("written", lambda word: F.lower(word)))
         .withColumn("template", F.zip_with("written", "tokens", placeholder_or_hash))
+        .withColumn("bounds", F.filter(_token_bounds(), lambda at: ~_continues_slot(at)))
         .drop("text", "written")
     )
 
 
+def _token_bounds() -> Column:
+    return F.sequence(F.lit(0), F.array_size("template"))
+
+
+def _continues_slot(at: Column) -> Column:
+    """Whether a token belongs to the name or number before it, as in "Mary Jane" or "a hundred and twenty-one"."""
+
+    def token(step: int) -> Column:
+        return F.get("tokens", at + step)
+
+    def adds_to(scale: int, rest: int) -> Column:
+        # In "one hundred and two hundred" the scale comes again, so there a new number begins.
+        return token(scale).isin(_SCALES) & token(rest).isin(_BELOW_HUNDRED) & ~token(rest + 1).eqNullSafe(token(scale))
+
+    kind, before = F.get("template", at), F.get("template", at - 1)
+    multiplies = token(0).isin(_SCALES) & ((before == _NUMBER) | (token(-1) == "a"))
+    adds = (token(-1).isin(_TENS) & token(0).isin(_ONES)) | adds_to(-1, 0) | ((token(-1) == "and") & adds_to(-2, 0))
+    return (
+        F.when(kind == _NAME, before == _NAME)
+        .when(kind == _NUMBER, multiplies | adds)
+        .when(before == _NUMBER, (token(0) == "and") & adds_to(-1, 1))
+        .eqNullSafe(True)
+    )
+
+
 def _from_start(array: str, width: int) -> list[Column]:
     return [F.get(array, F.col("start") + at) for at in range(width)]
 
 
-def _window_hash(array: str, width: int) -> Column:
-    return F.xxhash64(F.lit(width), *_from_start(array, width))
+def _kinds(width: int) -> list[Column]:
+    """The template between the ``bounds`` from ``start`` on. A slot is of the kind of its last token."""
+    return [F.get("template", stop - 1) for stop in _from_start("bounds", width + 1)[1:]]
+
+
+def _window_hashes(width: int) -> tuple[Column, Column, Column]:
+    """The hashes of the window at ``start``: by its words, by its template, and in the joined reading."""
+    literal, canonical = (F.xxhash64(F.lit(width), *_from_start(array, width)) for array in ("tokens", "template"))
+    return literal, canonical, F.xxhash64(F.lit(-width), *_kinds(width))
 
 
 def _with_starts(templates: DataFrame, width: int) -> DataFrame:
@@ -211,52 +248,86 @@ def _with_starts(templates: DataFrame, width: int) -> DataFrame:
 
 
 def _windows(templates: DataFrame, widths: Sequence[int]) -> DataFrame:
-    window = F.explode(F.array(*(_window_hash(array, width) for width in widths for array in ("tokens", "template"))))
-    now = F.concat_ws(" ", F.slice("tokens", F.col("start") + 1, max(widths)))
-    return _with_starts(templates, min(widths)).select("key", "start", window.alias("window"), now.alias("now"))
+    hashes = F.array(*(each for width in widths for each in _window_hashes(width)))
+    return _with_starts(templates, min(widths)).select("*", F.posexplode(hashes).alias("nth", "window"))
+
+
+def _spelled_out(windows: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Keep of each window's text only its own tokens (``now``) and the ``bounds`` of its slots and words."""
+    start, joined = F.col("start"), F.col("nth") % 3 == 2
+    of_tokens = F.sequence(start, start + max(widths))
+    bounds = F.when(joined, F.slice("bounds", start + 1, max(widths) + 1)).otherwise(of_tokens)
+    now = F.concat_ws(" ", F.slice("tokens", F.array_min(bounds) + 1, F.array_max(bounds) - F.array_min(bounds)))
+    return windows.select("key", "start", "window", now.alias("now"), bounds.alias("bounds"))
 
 
 def _spellings(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """The template of every item as written and, if that differs, in lower case, where no word looks like a name."""
+    """Both readings of every item as written and, if that differs, in lower case, where no word looks like a name."""
     texts = F.explode(F.array("text", F.lower("text")))
     templates = _templates(benchmark.select(row_key("item_id", "text").alias("item"), texts.alias("text")))
-    long_enough = templates.where(F.size("template") >= rules.min_item_tokens)
-    return long_enough.distinct().withColumn("spelling", F.xxhash64("item", "tokens", "template"))
+    both = F.create_map(F.lit(False), _token_bounds(), F.lit(True), "bounds")
+    readings = templates.select("item", "tokens", "template", F.explode(both).alias("joined", "bounds"))
+    long_enough = readings.where(F.size("bounds") > rules.min_item_tokens)
+    return long_enough.distinct().withColumn("spelling", F.xxhash64("item", "tokens", "template", "joined"))
 
 
 def _item_windows(spellings: DataFrame, rules: MatchRules) -> DataFrame:
-    """Two narrow rows for each window of each spelling, by its words and its template. A ``firm`` one counts alone."""
-    templates = spellings.withColumn("width", F.least(F.array_size("template"), F.lit(rules.window)))
+    """One narrow row for every hash of every window of every spelling. A ``firm`` one counts without an anchor."""
+    templates = spellings.withColumn("width", F.least(F.array_size("bounds") - 1, F.lit(rules.window)))
     widths = range(rules.min_item_tokens, rules.window + 1)
-    literal, canonical = (
-        F.coalesce(*(F.when(F.col("width") == width, _window_hash(array, width)) for width in widths))
-        for array in ("tokens", "template")
+    literal, canonical, joined = (
+        F.coalesce(*(F.when(F.col("width") == width, each) for width, each in zip(widths, hashes, strict=True)))
+        for hashes in zip(*map(_window_hashes, widths), strict=True)
     )
-    slots = (F.when(kind.between(_NUMBER, _NAME), 1).otherwise(0) for kind in _from_start("template", rules.window))
+    slots = (F.when(kind.between(_NUMBER, _NAME), 1).otherwise(0) for kind in _kinds(rules.window))
     wordy = 3 * reduce(operator.add, slots) <= 2 * F.col("width")
-    windows = _with_starts(templates, rules.window).withColumn("literal", F.explode(F.lit([True, False])))
+    starts = _with_starts(templates, rules.window).where("start + width < size(bounds)")
+    windows = starts.withColumn("literal", F.expr("explode(if(joined, array(false), array(false, true)))"))
     return windows.select(
-        F.when(F.col("literal"), literal).otherwise(canonical).alias("window"),
+        F.when(F.col("literal"), literal).when(F.col("joined"), joined).otherwise(canonical).alias("window"),
         "item",
         "spelling",
         "width",
         F.col("start").alias("item_start"),
+        F.expr("get(bounds, start) AS first_token"),
+        F.expr("get(bounds, start + width) - 1 AS last_token"),
         F.size("template").alias("item_tokens"),
         wordy.alias("wordy"),
         (wordy | F.col("literal")).alias("firm"),
     )
 
 
+def _without_neighbours(slots: str) -> str:
+    """SQL for aligned ``slots`` without the words that those at a run's ends took in from beyond it.
+
+    A heading joins the name after it, and an excerpt may begin within a name. Neither is a substitution.
+    """
+    opens, closes = (f"NOT (get({slots}, i + {step}).at <=> s.at + {step})" for step in (-1, 1))
+
+    def inner(words: str, n: str) -> str:
+        return f"slice({words}, if({opens}, -{n}, 1), {n})"
+
+    known = f"array_append(filter({slots}, other -> other.was = s.was).now, s.was)"
+    n_now = f"array_min(transform(filter({known}, words -> words = {inner('s.now', 'size(words)')}), w -> size(w)))"
+    n_was = f"size(if(s.now = {inner('s.was', 'size(s.now)')}, s.now, s.was))"
+    sizes = {"places": n_was, "was": n_was, "spots": n_now, "now": n_now}
+    cut = ", ".join(f"{inner(f's.{name}', n)} AS {name}" for name, n in sizes.items())
+    uneven_end = f"size(s.was) != size(s.now) AND ({opens} OR {closes})"
+    return f"transform({slots}, (s, i) -> if({uneven_end}, struct(s.at AS at, s.kind AS kind, {cut}), s))"
+
+
 def _consistent_runs(hits: DataFrame, spellings: DataFrame, rules: MatchRules) -> DataFrame:
     """Gather matching windows into runs, none longer than its item, and keep those with few conflicts.
 
     It is a conflict if one value of the item has several substitutes, or if several of its names have the same. An
-    anchored run is judged with and without the windows that are not firm, so that those can only add to a match.
+    anchored run is judged with and without the windows that are not firm, so that those can only add to a match. A
+    joined run counts only if a slot changed its number of words; the others are judged token by token.
     """
     # Windows overlap, so they are smaller to shuffle than their tokens.
-    together = hits.repartition("key", "item")
-    tokens = together.selectExpr("*", "posexplode(slice(split(now, ' '), 1, width)) AS (step, token)")
-    gathered = "collect_set(struct(item_start + step AS at, token))"
+    together = hits.repartition("key", "item").withColumn("now", F.split("now", " "))
+    tokens = together.selectExpr("*", "posexplode(slice(bounds, 1, width)) AS (step, spot)")
+    words = "slice(now, spot - bounds[0] + 1, bounds[step + 1] - spot)"
+    gathered = f"collect_set(struct(item_start + step AS at, spot, {words} AS words))"
     offsets = tokens.groupBy("key", "item", "item_tokens", "spelling", F.expr("start - item_start AS shift")).agg(
         F.expr(f"{gathered} FILTER (WHERE firm) AS core"),
         F.expr(f"{gathered} AS whole"),
@@ -266,14 +337,24 @@ def _consistent_runs(hits: DataFrame, spellings: DataFrame, rules: MatchRules) -
         "* EXCEPT (core, whole, anchored)",
         "explode(if(anchored AND size(whole) > size(core), array(core, whole), array(core))) AS placed",
     )
-    spelling_bytes = "octet_length(concat_ws('', tokens)) + 24 * size(tokens)"
-    pair = "struct(p.at AS at, template[p.at] AS kind, tokens[p.at] AS was, p.token AS now)"
-    runs = join_lookup(placed, spellings.drop("item"), "spelling", "key", variable_bytes=spelling_bytes).selectExpr(
-        "* EXCEPT (placed, tokens, template)", f"transform(placed, p -> {pair}) AS aligned"
+    spelling_bytes = "octet_length(concat_ws('', tokens)) + 28 * size(tokens)"
+    # A slot has ``places`` among the item's tokens, and ``spots`` among the document's.
+    pair = """struct(
+        p.at AS at,
+        template[bounds[p.at + 1] - 1] AS kind,
+        sequence(bounds[p.at], bounds[p.at + 1] - 1) AS places,
+        slice(tokens, bounds[p.at] + 1, bounds[p.at + 1] - bounds[p.at]) AS was,
+        sequence(p.spot, p.spot + size(p.words) - 1) AS spots,
+        p.words AS now
+    )"""
+    paired = join_lookup(placed, spellings.drop("item"), "spelling", "key", variable_bytes=spelling_bytes).selectExpr(
+        "* EXCEPT (placed, tokens, template, bounds)", f"transform(sort_array(placed), p -> {pair}) AS pairs"
     )
-    checked = runs.selectExpr(
+    # Filters stay above a generator, so they do not each compute the alignment anew.
+    runs = paired.selectExpr("* EXCEPT (pairs)", f"explode(array({_without_neighbours('pairs')})) AS aligned")
+    checked = runs.where("NOT joined OR exists(aligned, s -> size(s.was) != size(s.now))").selectExpr(
         "*",
-        "struct(shift + array_min(aligned.at) AS start, shift + array_max(aligned.at) + 1 AS stop) AS span",
+        "struct(array_min(flatten(aligned.spots)) AS start, array_max(flatten(aligned.spots)) + 1 AS stop) AS span",
         f"filter(aligned, token -> token.kind BETWEEN {_NUMBER} AND {_NAME}) AS slots",
         "array_distinct(transform(slots, s -> struct(s.kind AS kind, s.was AS was, s.now AS now))) AS swaps",
         f"filter(swaps, swap -> swap.kind = {_NAME}) AS names",

@@ -70,6 +70,30 @@ def test_figures_count_where_words_anchor_them_and_copies_count_in_any_case(spar
     assert found == [(at, *match) for at, match in enumerate(cases.values()) if match]
 
 
+def test_names_and_numbers_may_have_more_or_fewer_words(spark):
+    apples = "{} has {} apples and gives {} to {}. How many apples does {} have left in the basket?"
+    eggs = "{} sold {} eggs to {} at the market"
+    items = [(1, apples.format("Tom", 5, 2, "Ann", "Tom")), (2, eggs.format("Mary Jane", "twenty-one", "Bob Lee"))]
+    cases = {
+        apples.format("Mary Jane", 5, 2, "Bob Lee", "Mary Jane"): (1, 19, True, [(0, 22)]),
+        apples.format("Tom", "two hundred and forty-one", "a dozen", "Ann", "Tom"): (1, 19, True, [(0, 24)]),
+        "Exercise: " + apples.format("Mary Jane", 5, 2, "Li", "Mary Jane"): (1, 19, True, [(1, 22)]),
+        eggs.format("Li", 7, "Eva"): (2, 12, True, [(0, 9)]),
+        f"Exercise: {items[1][1]}": (2, 12, False, [(1, 13)]),
+        items[1][1].removeprefix("Mary "): (2, 11, False, [(0, 11)]),
+        eggs.format("Li", 7, "Li"): None,
+        apples.format("Tom", "5 6 7", "two three", "Bob Lee", "Tom"): (1, 13, True, [(9, 23)]),
+    }
+    matches = benchmark_matches(documents(spark, enumerate(cases)), small_frame(spark, items, ITEMS)).collect()
+    found = [(m.doc_id, m.item_id, m.matched_tokens, m.reparameterised, list(map(tuple, m.spans))) for m in matches]
+    assert sorted(found) == [(at, *match) for at, match in enumerate(cases.values()) if match]
+
+
+def test_the_rules_may_admit_items_of_any_length(spark, benchmark):
+    matches = benchmark_matches(documents(spark, [(1, "far too short")]), benchmark, MatchRules(min_item_tokens=1))
+    assert as_tuples(matches.select("doc_id", "item_id")) == [(1, 4)]
+
+
 def test_matches_tell_where_and_how_much(spark, benchmark):
     docs = documents(spark, [(1, f"{prose(0, 100_000)} {ORIGINAL} and {RETOLD}")] * 2)
     (match,) = benchmark_matches(docs, benchmark).collect()
