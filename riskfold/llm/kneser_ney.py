@@ -31,7 +31,6 @@ from riskfold.llm.ngrams import (
     packed_keys,
     packed_ngrams,
     run_starts,
-    short_lived_shuffles,
     summed,
     summed_ngrams,
     token_count,
@@ -40,7 +39,7 @@ from riskfold.llm.ngrams import (
     unpacked_ngrams,
 )
 from riskfold.llm.rows import batch_of, utf8
-from riskfold.runtime import checkpoint
+from riskfold.runtime import checkpoint, short_lived_shuffles
 from riskfold.sources.outputs import scratch_tables
 
 # Logarithms are whole multiples of this, so that their sums do not depend on the order of adding.

@@ -8,7 +8,6 @@ task sends all that it has for one shard as a single row: sorted, stored as diff
 """
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # No token mixes letters and symbols, so no text can spell these.
@@ -28,7 +27,6 @@ _BLANK, _WORD, _SYMBOL = range(3)
 _BYTE_KINDS = bytes(
     _BLANK if byte <= 32 else _WORD if byte > 127 or chr(byte).isalnum() else _SYMBOL for byte in range(256)
 )
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -172,14 +170,3 @@ def unpacked_ngrams(words: pa.Scalar, positions: pa.Scalar, length: int) -> np.n
     """The n-grams of ``packed_ngrams``, which have ``length`` tokens."""
     ids = unpacked(positions, np.int32).reshape(length, -1)
     return unpacked_keys(words)[np.vstack([np.cumsum(ids[0]), ids[1:]])]
-
-
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark release the shuffle files of each query in the block when it ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -25,14 +25,13 @@ from riskfold.llm.ngrams import (
     keys_of,
     packed,
     packed_keys,
-    short_lived_shuffles,
     token_count,
     unpacked,
     unpacked_keys,
 )
 from riskfold.llm.rows import attach, batch_of, column, utf8
 from riskfold.operators.skew import MAX_SLICES
-from riskfold.runtime import SEED, checkpoint, held_locally
+from riskfold.runtime import SEED, checkpoint, held_locally, short_lived_shuffles
 
 _REQUESTS = pa.schema(
     {

@@ -1,5 +1,7 @@
 """Nearest neighbours and synthetic rows, against the distances of all pairs."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -101,3 +103,11 @@ def test_each_fold_is_balanced_from_its_own_rows_whatever_the_layout(spark):
 @pytest.mark.parametrize("labels", [[0, 0, 1, 1], [0, 0, 0, 1], [0, 0, 0, 0]], ids=["equal", "one row", "no row"])
 def test_nothing_is_made_up_without_a_shortfall_and_two_minority_rows(spark, labels):
     assert oversample(frame_of(spark, label=labels, a=[1.0, 2.0, 3.0, 4.0])).count() == 4
+
+
+def test_oversampling_leaves_only_the_synthetic_rows_on_disk(spark):
+    x, shared = np.random.default_rng(0).random((10_000, 20)), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*"))
+    balanced = oversample(feature_frame(spark, x, label=np.repeat([0, 1], [5_010, 4_990])))
+    assert balanced.where("row_id IS NULL").count() == 20
+    assert sum(path.stat().st_size for path in set(shared.rglob("*")) - before if path.is_file()) < x.nbytes / 50

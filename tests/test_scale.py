@@ -143,3 +143,14 @@ def test_a_table_that_has_to_be_small_is_refused_rather_than_cut(spark):
     assert len(runtime.collect_at_most(spark.range(3), 3, "things")) == 3
     with pytest.raises(ValueError, match="More than 3 things"):
         runtime.collect_at_most(spark.range(4), 3, "things")
+
+
+def test_an_overridden_setting_lasts_until_its_last_user_is_done(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    with contextlib.ExitStack() as earlier:
+        earlier.enter_context(runtime.overridden(spark, setting, "7"))
+        with runtime.overridden(spark, setting, "7"):
+            earlier.close()
+            assert spark.conf.get(setting) == "7"
+    assert spark.conf.get(setting) == before
