@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,7 +13,11 @@ from pyspark.sql import DataFrame
 from riskfold import runtime
 from riskfold.jobs import JOBS
 from riskfold.models import linear
+from riskfold.models.cross_validation import Folds
 from riskfold.models.linear import LogisticRegression
+from riskfold.models.naive_bayes import GaussianNB, fit_naive_bayes
+from riskfold.models.recipes import Recipe
+from riskfold.models.search import candidate_metrics
 from riskfold.models.service import ServiceModels
 from riskfold.operators import skew
 from riskfold.operators.ordering import running_sums, with_next, with_places
@@ -154,3 +159,13 @@ def test_an_overridden_setting_lasts_until_its_last_user_is_done(spark):
             earlier.close()
             assert spark.conf.get(setting) == "7"
     assert spark.conf.get(setting) == before
+
+
+def test_measuring_candidates_leaves_none_of_their_scores_on_disk(spark):
+    labels, shared = np.arange(400) % 2, Path(spark.conf.get("spark.checkpoint.dir"))
+    folds = Folds.of(frame_of(spark, label=labels, a=9 * labels + np.linspace(0, 1, 400)), 2, calibration_share=0.0)
+    before, model = set(shared.rglob("*")), GaussianNB(var_smoothing=1.0)
+    with session_setting(spark, SLICE_ROWS_SETTING, 50):
+        (measured,) = candidate_metrics(folds, Recipe((), model), fit_naive_bayes, [model], "log_odds > 0")
+    assert [row.roc_auc for row in measured] == [1, 1]
+    assert set(shared.rglob("*")) <= before
