@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 
 from riskfold import runtime
 from riskfold.jobs import JOBS
-from riskfold.models import linear
+from riskfold.models import linear, tree_growth
 from riskfold.models.cross_validation import Folds
 from riskfold.models.linear import LogisticRegression
 from riskfold.models.naive_bayes import GaussianNB, fit_naive_bayes
 from riskfold.models.recipes import Recipe
 from riskfold.models.search import candidate_metrics
 from riskfold.models.service import ServiceModels
+from riskfold.models.tree import DecisionTree
 from riskfold.operators import skew
 from riskfold.operators.ordering import running_sums, with_next, with_places
 from riskfold.operators.oversampling import oversample
@@ -169,3 +170,22 @@ def test_measuring_candidates_leaves_none_of_their_scores_on_disk(spark):
         (measured,) = candidate_metrics(folds, Recipe((), model), fit_naive_bayes, [model], "log_odds > 0")
     assert [row.roc_auc for row in measured] == [1, 1]
     assert set(shared.rglob("*")) <= before
+
+
+def wide_rows(spark, size: int, folds: int = 1) -> DataFrame:
+    """One partition of labelled rows with 30 features."""
+    features = (f"double(pmod(hash(id, {at}), 1000)) AS x{at}" for at in range(30))
+    keys = "id AS row_id", "int(id % 2) AS label", f"int(id % {folds} + 1) AS fold"
+    return spark.range(size, numPartitions=1).selectExpr(*keys, *features)
+
+
+def test_trees_grow_from_few_and_lean_blocks(spark, monkeypatch):
+    sizes = []
+
+    def measure_blocks(blocks, splitter, regions):
+        sizes.extend(size for (size,) in blocks.frame.selectExpr("length(block)").collect())
+        return []
+
+    monkeypatch.setattr(tree_growth, "_split_regions", measure_blocks)
+    DecisionTree().fit(wide_rows(spark, 180_000, folds=3))
+    assert len(sizes) == 3 and sum(sizes) < 180_000 * 64
