@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from riskfold.columns import COMMON_FEATURES
+from riskfold.operators import neighbours
 from riskfold.operators.neighbours import NeighbourSearch
 from riskfold.operators.oversampling import Minority, oversample
 from riskfold.operators.skew import SLICE_ROWS_SETTING
@@ -111,3 +112,25 @@ def test_oversampling_leaves_only_the_synthetic_rows_on_disk(spark):
     balanced = oversample(feature_frame(spark, x, label=np.repeat([0, 1], [5_010, 4_990])))
     assert balanced.where("row_id IS NULL").count() == 20
     assert sum(path.stat().st_size for path in set(shared.rglob("*")) - before if path.is_file()) < x.nbytes / 50
+
+
+def test_thousands_of_pivots_are_searched_without_moving_the_points(spark, monkeypatch):
+    monkeypatch.delattr(NeighbourSearch, "_route_by_search")
+    x = np.random.default_rng(0).normal(size=(9000, 2))
+    assert share_of_true_neighbours(spark, x, NeighbourSearch(cell_size=2)) >= 0.95
+
+
+@pytest.mark.parametrize("count", [1, 15, 100])
+def test_grouped_pivots_give_exactly_the_closest(count):
+    pivots, points = np.random.default_rng(0).lognormal(size=(2, 900, 6))
+    distances, positions = neighbours._Groups(pivots).closest(points, count)
+    all_pairs = np.linalg.norm(points[:, None] - pivots, axis=2)
+    assert (positions == all_pairs.argsort()[:, :count]).all()
+    assert np.allclose(distances, np.sort(all_pairs)[:, :count])
+
+
+def test_few_wanted_points_get_the_same_neighbours_in_one_step(spark):
+    x, ids = np.random.default_rng(0).normal(size=(3000, 6)), np.arange(3000)
+    columns = {"fold": np.ones(3000, np.int32), "id": ids, "x": list(x), "wanted": ids % 10 == 0}
+    points, search = spark.createDataFrame(pa.table(columns)), NeighbourSearch(cell_size=30)
+    assert as_tuples(search.nearest(points, 3000, 5, n_wanted=300)) == as_tuples(search.nearest(points, 3000, 5))
