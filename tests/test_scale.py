@@ -24,6 +24,7 @@ from riskfold.operators import skew
 from riskfold.operators.ordering import running_sums, with_next, with_places
 from riskfold.operators.oversampling import oversample
 from riskfold.operators.skew import SALT, SLICE, SLICE_ROWS_SETTING, HotGroups, slice_hot_groups
+from riskfold.plans import fitting
 from riskfold.sources.tables import read_census
 from tests.helpers import as_pandas, as_tuples, frame_of, lose_the_executor, session_setting
 
@@ -189,3 +190,16 @@ def test_trees_grow_from_few_and_lean_blocks(spark, monkeypatch):
     monkeypatch.setattr(tree_growth, "_split_regions", measure_blocks)
     DecisionTree().fit(wide_rows(spark, 180_000, folds=3))
     assert len(sizes) == 3 and sum(sizes) < 180_000 * 64
+
+
+def test_a_task_of_the_forest_gets_a_bounded_number_of_rows(spark, tiny_data, monkeypatch):
+    fit, sizes = fitting.RandomForestClassifier.fit, []
+
+    def measured_fit(forest, rows):
+        sizes.extend(size for _, size in rows.selectExpr("spark_partition_id() AS at").groupBy("at").count().collect())
+        return fit(forest, rows)
+
+    monkeypatch.setattr(fitting.RandomForestClassifier, "fit", measured_fit)
+    monkeypatch.setattr(fitting, "FOREST_TASK_DRAWS", 4 * 25, raising=False)
+    fitting.forest_importance(spark, tiny_data, n_trees=4, max_depth=2)
+    assert max(sizes) < 50 and sum(sizes) == JOBS["common_features"](spark, tiny_data).count()
