@@ -8,7 +8,7 @@ from pyspark.ml import classification
 from pyspark.ml.feature import VectorAssembler
 
 from riskfold import runtime
-from riskfold.models import blocks, recipes
+from riskfold.models import blocks, recipes, tree_growth
 from riskfold.models.bundle import Bundle
 from riskfold.models.linear import LogisticRegression
 from riskfold.models.naive_bayes import BernoulliNB, ComplementNB, GaussianNB
@@ -268,3 +268,14 @@ def test_unsuitable_training_rows_are_refused(spark):
         GaussianNB().fit(rows.where("label = 1"))
     with pytest.raises(ValueError, match="not negative"):
         ComplementNB().fit(rows)
+
+
+def test_large_regions_are_found_by_masks_and_small_ones_by_positions():
+    steps = np.random.default_rng(0).integers(0, 100, (2, 5000), np.uint16)
+    block = blocks.Block(1, (steps,), np.zeros(5000, np.int8), np.zeros(5000, bool), np.empty(0))
+    path = (0, 49, False), (1, 101, True), (0, 79, True)
+    regions = [tree_growth.Region(1, path[:depth], (), []) for depth in (1, 2, 3)]
+    large, small, smaller = (members for _, members in tree_growth._members(block, regions, [0, 100, 200]))
+    assert np.array_equal(large, steps[0] > 49)
+    assert np.array_equal(small, np.flatnonzero(large & (steps[1] <= 1)))
+    assert np.array_equal(smaller, small[steps[0, small] <= 79])
