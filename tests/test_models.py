@@ -12,7 +12,7 @@ from riskfold.models import blocks, recipes, tree_growth
 from riskfold.models.bundle import Bundle
 from riskfold.models.linear import LogisticRegression
 from riskfold.models.naive_bayes import BernoulliNB, ComplementNB, GaussianNB
-from riskfold.models.network import NeuralNetwork, fit_networks, hidden_layer_size
+from riskfold.models.network import NeuralNetwork, _descend, _Descent, _Shape, fit_networks, hidden_layer_size
 from riskfold.models.recipes import Recipe
 from riskfold.models.routing import Router
 from riskfold.models.svm import KernelSVM
@@ -279,3 +279,14 @@ def test_large_regions_are_found_by_masks_and_small_ones_by_positions():
     assert np.array_equal(large, steps[0] > 49)
     assert np.array_equal(small, np.flatnonzero(large & (steps[1] <= 1)))
     assert np.array_equal(smaller, small[steps[0, small] <= 79])
+
+
+def test_descending_through_unequal_blocks_at_once_equals_one_after_the_other():
+    shape, lanes = _Shape((4, 5, 3, 1), "logistic"), []
+    for fold, size in enumerate([1, 20, 150, 64], start=1):
+        state = np.array([shape.initial_weights(fold), shape.initial_weights(0) / 100])
+        descent = _Descent(fold, shape, state, np.array([1.0, fold]), 0.01, 0.9, 16, 0.5, seed=42)
+        lanes.append((descent, blocks.Block(fold, *noisy_linear(size), np.arange(size) % 7 == 0, np.empty(0))))
+    together = _descend(lanes)
+    assert [state[-1] for state in together] == [0, 17, 128, 54]
+    assert np.allclose(together, [_descend([lane])[0] for lane in lanes], rtol=1e-12, atol=1e-12)
