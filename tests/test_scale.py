@@ -7,12 +7,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
 from riskfold import runtime
 from riskfold.jobs import JOBS
 from riskfold.models import linear, tree_growth
+from riskfold.models.blocks import training_blocks
 from riskfold.models.cross_validation import Folds
 from riskfold.models.linear import LogisticRegression
 from riskfold.models.naive_bayes import GaussianNB, fit_naive_bayes
@@ -203,3 +205,13 @@ def test_a_task_of_the_forest_gets_a_bounded_number_of_rows(spark, tiny_data, mo
     monkeypatch.setattr(fitting, "FOREST_TASK_DRAWS", 4 * 25, raising=False)
     fitting.forest_importance(spark, tiny_data, n_trees=4, max_depth=2)
     assert max(sizes) < 50 and sum(sizes) == JOBS["common_features"](spark, tiny_data).count()
+
+
+def test_a_pass_holds_only_a_few_megabytes_of_a_large_partition(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    with training_blocks(wide_rows(spark, 150_000), [f"x{at}" for at in range(30)]) as blocks:
+        rows_by_block_size = blocks.summarise(lambda some: ((block.x.nbytes, len(block.x)) for block in some))
+        assert max(rows_by_block_size) < 8 << 20 and sum(rows_by_block_size.values()) == 150_000
+        assert max(row["size"] for row in blocks.frame.mapInArrow(sizes, "size bigint").collect()) < 8 << 20
