@@ -17,7 +17,8 @@ NAMES = list(sql_definitions())
 
 
 def run_selected_jobs(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> dict[str, Future]:
-    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    own = (test for test in request.session.items if test.module is request.module)
+    tests = (test for test in own if request.fixturename in test.fixturenames)
     with ThreadPoolExecutor(6) as pool:
         return {
             name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name])
