@@ -1,5 +1,8 @@
 """Nearest neighbours and synthetic rows, against the distances of all pairs."""
 
+import pickle
+import subprocess
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -133,4 +136,15 @@ def test_few_wanted_points_get_the_same_neighbours_in_one_step(spark):
     x, ids = np.random.default_rng(0).normal(size=(3000, 6)), np.arange(3000)
     columns = {"fold": np.ones(3000, np.int32), "id": ids, "x": list(x), "wanted": ids % 10 == 0}
     points, search = spark.createDataFrame(pa.table(columns)), NeighbourSearch(cell_size=30)
-    assert as_tuples(search.nearest(points, 3000, 5, n_wanted=300)) == as_tuples(search.nearest(points, 3000, 5))
+    expected = as_tuples(search.nearest(points, 3000, 5))
+    with session_setting(spark, SLICE_ROWS_SETTING, 1000):
+        assert as_tuples(search.nearest(points, 3000, 5, n_wanted=300)) == expected
+        assert as_tuples(search.nearest(points, 3000, 5)) == expected
+
+
+def test_the_pivots_can_be_read_where_the_package_is_not_installed(spark, monkeypatch):
+    broadcast, sent = spark.sparkContext.broadcast, []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    share_of_true_neighbours(spark, np.random.default_rng(0).normal(size=(200, 2)), NeighbourSearch(cell_size=20))
+    reader = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(reader, input=pickle.dumps(sent[0]), check=True)
