@@ -290,3 +290,20 @@ def test_descending_through_unequal_blocks_at_once_equals_one_after_the_other():
     together = _descend(lanes)
     assert [state[-1] for state in together] == [0, 17, 128, 54]
     assert np.allclose(together, [_descend([lane])[0] for lane in lanes], rtol=1e-12, atol=1e-12)
+
+
+def test_histograms_travel_in_a_few_bytes_per_count_and_add_up_exactly():
+    counts = np.random.default_rng(0).integers(0, 200, 6001)
+    assert sum(batch.nbytes for batch in blocks._encode([(0, counts)])) < 2 * len(counts)
+    vectors = [counts, counts, counts << 33, -counts, counts / 4, 0 * counts]
+    ((_, total),) = blocks._sorted_sums(blocks._encode((7, vector) for vector in vectors))
+    assert np.array_equal(total, sum(vectors))
+
+
+def test_recoding_joins_the_small_blocks_of_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_TASK_ROWS", 1)
+    (x, labels), cores = noisy_linear(), spark.sparkContext.defaultParallelism
+    rows = feature_frame(spark, x, label=labels).repartition(3 * cores)
+    with blocks.training_blocks(rows, ["x0"]) as packed, packed.recoded(lambda block: (block.x.T,)) as recoded:
+        found = recoded.summarise(lambda some: ((block.fold, np.array([1, len(block.labels)])) for block in some))
+    assert found[1][0] <= cores and found[1][1] == len(x)
