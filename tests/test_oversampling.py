@@ -3,6 +3,7 @@
 import pickle
 import subprocess
 import sys
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from riskfold.operators.oversampling import Minority, oversample
 from riskfold.operators.skew import SLICE_ROWS_SETTING
 from riskfold.plans.features import common_features
 from riskfold.plans.sampling import minority_neighbours, smote_oversample
-from tests.helpers import as_pandas, as_tuples, feature_frame, frame_of, published, session_setting
+from tests.helpers import as_pandas, as_tuples, feature_frame, frame_of, peak_bytes, published, session_setting
 
 FEATURES = list(COMMON_FEATURES)
 
@@ -148,3 +149,13 @@ def test_the_pivots_can_be_read_where_the_package_is_not_installed(spark, monkey
     share_of_true_neighbours(spark, np.random.default_rng(0).normal(size=(200, 2)), NeighbourSearch(cell_size=20))
     reader = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
     subprocess.run(reader, input=pickle.dumps(sent[0]), check=True)
+
+
+def test_a_crowded_cell_is_searched_in_less_memory_than_its_visitors_take():
+    x, find = np.random.default_rng(0).normal(size=(100_001, 20)), partial(neighbours._nearest_others, count=5)
+    vectors = pa.FixedSizeListArray.from_arrays(x.ravel(), 20)
+    points = pa.table({"id": np.arange(len(x)), "x": vectors, "reach": np.full(len(x), np.inf)})
+    search = partial(neighbours._with_nearest, points[10:], points[:10], find)
+    found = search()["nearest"].combine_chunks().flatten().field("id").to_numpy().reshape(-1, 5)
+    assert (found == np.column_stack([np.linalg.norm(x[10:] - each, axis=1) for each in x[:10]]).argsort()[:, :5]).all()
+    assert peak_bytes(search) - search()["nearest"].nbytes < x.nbytes / 2
