@@ -8,14 +8,14 @@ from pyspark.ml import classification
 from pyspark.ml.feature import VectorAssembler
 
 from riskfold import runtime
-from riskfold.models import blocks, recipes, tree_growth
+from riskfold.models import blocks, recipes, svm, tree_growth
 from riskfold.models.bundle import Bundle
 from riskfold.models.linear import LogisticRegression
 from riskfold.models.naive_bayes import BernoulliNB, ComplementNB, GaussianNB
 from riskfold.models.network import NeuralNetwork, _descend, _Descent, _Shape, fit_networks, hidden_layer_size
 from riskfold.models.recipes import Recipe
 from riskfold.models.routing import Router
-from riskfold.models.svm import KernelSVM
+from riskfold.models.svm import KernelSVM, fit_machines
 from riskfold.models.tree import NO_SPLIT, DecisionTree, TreeModel
 from riskfold.models.tree_growth import TreeSettings, grow_trees, impurity
 from riskfold.operators import batches, encoding
@@ -24,7 +24,7 @@ from riskfold.operators.sampling import class_sizes, row_weight
 from riskfold.operators.scaling import MinMaxScaler, StandardScaler
 from riskfold.sources.outputs import OutputFolder
 from riskfold.sources.tables import read_census
-from tests.helpers import as_pandas, column_of, feature_frame, frame_of, roc_area
+from tests.helpers import as_pandas, column_of, feature_frame, frame_of, peak_bytes, roc_area
 
 CLASSIFIERS = [
     LogisticRegression(),
@@ -307,3 +307,26 @@ def test_recoding_joins_the_small_blocks_of_many_tasks(spark, monkeypatch):
     with blocks.training_blocks(rows, ["x0"]) as packed, packed.recoded(lambda block: (block.x.T,)) as recoded:
         found = recoded.summarise(lambda some: ((block.fold, np.array([1, len(block.labels)])) for block in some))
     assert found[1][0] <= cores and found[1][1] == len(x)
+
+
+def plain_kernels(x: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
+    return np.column_stack([*(np.exp(-gamma * ((x - each) ** 2).sum(axis=1)) for each in landmarks), np.ones(len(x))])
+
+
+def test_a_pass_of_the_svm_sums_over_all_rows_in_little_memory():
+    (x, labels), trial = noisy_linear(10_000), np.random.default_rng(1).normal(size=257) / 10
+    machine = svm._Machine(fold=1, row_costs=np.ones(2), stop_tol=0, trial=trial, landmarks=x[:256], gamma=0.5, ridge=0)
+    design, signs = plain_kernels(x, x[:256], 0.5), 2 * labels - 1
+    loss, slope, curvature = machine.loss(signs * (design @ trial))
+    expected = [loss.sum(), *(slope * signs) @ design, *np.triu(design.T * curvature @ design).ravel()]
+    assert np.allclose(machine.measure(x, labels), expected, rtol=1e-10, atol=1e-10)
+    assert peak_bytes(lambda: machine.measure(x, labels)) < design.nbytes / 2
+
+
+def test_scoring_all_svm_candidates_at_once_equals_scoring_each(spark):
+    x, labels = noisy_linear()
+    rows = feature_frame(spark, x, label=labels, fold=np.arange(len(x)) % 2 + 1)
+    model = fit_machines([KernelSVM(gamma=gamma, n_landmarks=8) for gamma in (0.1, 0.5, 2.0)], rows)
+    together = as_pandas(model.candidate_margins(rows, 2), "candidate", "row_id")
+    apart = [column_of(model.transform(rows.withColumn("fold", rows.fold + 2 * at)), "margin") for at in range(3)]
+    assert np.allclose(together.margin, np.ravel(apart), rtol=1e-12, atol=1e-12)
