@@ -330,3 +330,10 @@ def test_scoring_all_svm_candidates_at_once_equals_scoring_each(spark):
     together = as_pandas(model.candidate_margins(rows, 2), "candidate", "row_id")
     apart = [column_of(model.transform(rows.withColumn("fold", rows.fold + 2 * at)), "margin") for at in range(3)]
     assert np.allclose(together.margin, np.ravel(apart), rtol=1e-12, atol=1e-12)
+
+
+def test_the_svm_scores_a_batch_without_holding_all_its_kernel_values():
+    (x, _), coefficients = noisy_linear(10_000), np.random.default_rng(1).normal(size=257)
+    design = plain_kernels(x, x[:256], 0.5)
+    assert np.allclose(svm._margins(x, x[:256], 0.5, coefficients), design @ coefficients, rtol=1e-10, atol=1e-10)
+    assert peak_bytes(lambda: svm._margins(x, x[:256], 0.5, coefficients)) < design.nbytes / 3
