@@ -337,3 +337,10 @@ def test_the_svm_scores_a_batch_without_holding_all_its_kernel_values():
     design = plain_kernels(x, x[:256], 0.5)
     assert np.allclose(svm._margins(x, x[:256], 0.5, coefficients), design @ coefficients, rtol=1e-10, atol=1e-10)
     assert peak_bytes(lambda: svm._margins(x, x[:256], 0.5, coefficients)) < design.nbytes / 3
+
+
+def test_a_block_is_unpacked_without_a_second_copy_of_its_features():
+    x = np.random.default_rng(0).integers(0, 100, (20_000, 21)) / 4
+    packed = blocks._pack(blocks.Block(1, x, np.zeros(len(x), np.int8), np.zeros(len(x), bool), np.empty(0)))
+    assert np.array_equal(next(blocks._unpack([packed])).x, x)
+    assert peak_bytes(lambda: next(blocks._unpack([packed]))) < 1.5 * x.nbytes
