@@ -344,3 +344,10 @@ def test_a_block_is_unpacked_without_a_second_copy_of_its_features():
     packed = blocks._pack(blocks.Block(1, x, np.zeros(len(x), np.int8), np.zeros(len(x), bool), np.empty(0)))
     assert np.array_equal(next(blocks._unpack([packed])).x, x)
     assert peak_bytes(lambda: next(blocks._unpack([packed]))) < 1.5 * x.nbytes
+
+
+def test_nearest_centers_are_found_in_a_small_table_and_ties_go_to_the_earlier():
+    x = np.random.default_rng(0).integers(0, 8, (4_100, 4)).astype(float)
+    expected = np.column_stack([((x - center) ** 2).sum(axis=1) for center in x[:256]]).argmin(axis=1)
+    assert np.array_equal(svm._nearest_centers(x, x[:256]), expected)
+    assert peak_bytes(lambda: svm._nearest_centers(x, x[:256])) < 1 << 20
