@@ -159,3 +159,14 @@ def test_a_crowded_cell_is_searched_in_less_memory_than_its_visitors_take():
     found = search()["nearest"].combine_chunks().flatten().field("id").to_numpy().reshape(-1, 5)
     assert (found == np.column_stack([np.linalg.norm(x[10:] - each, axis=1) for each in x[:10]]).argsort()[:, :5]).all()
     assert peak_bytes(search) - search()["nearest"].nbytes < x.nbytes / 2
+
+
+def test_a_point_is_stored_as_bytes_with_only_the_cells_in_its_reach():
+    cells = neighbours._as_nearest(np.tile([1.0, 1.5, 4.0], (3, 1)), np.tile([7, 8, 9], (3, 1)), np.ones((3, 3), bool))
+    x, reach = [[0.0, None], [0.0, 1.0], [0.0, 5.0]], [0, np.inf, np.inf]
+    cell = pa.table({"fold": [1] * 3, "id": [0, 1, 2], "x": x, "cells": cells, "cell": [7] * 3, "reach": reach})
+    searched = neighbours._with_nearest(cell, cell, partial(neighbours._nearest_others, count=1))
+    stored = neighbours._settled(searched, 1)
+    assert stored.select(["reach", "further"]).to_pydict() == {"reach": [0, 1, 4], "further": [[], [8], [8, 9]]}
+    assert stored["x"].type == pa.binary() and neighbours.to_matrix(stored["x"][1:]).tolist() == x[1:]
+    assert len(neighbours._settled(searched[:0], 1)) == 0
