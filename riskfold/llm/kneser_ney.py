@@ -5,9 +5,10 @@
 The longest n-grams have their plain counts. Shorter ones count the different tokens that precede them, unless they
 open a text. There are three discounts per length, for counts of one, two and more.
 
-Counts are sharded by context, so a shard has all that it needs but the probabilities of its n-grams' suffixes, which it
-gets by one join with the shards of the next shorter length. Single words are sharded by themselves, and share only a
-few totals. Nothing else is ever collected, so the vocabulary may be of any size.
+Only the longest n-grams are stored, sharded by their last two tokens. A shard thus holds their suffixes too, and can
+count those itself. What it lacks are the *tallies* of its words and contexts over all shards: each is added up at the
+shard that is its home, and sent back. Those small integers take far less disk than keys and probabilities, which are
+worked out when a shard is opened. Only a few totals are collected, so the vocabulary may be of any size.
 """
 
 import math
@@ -17,11 +18,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskfold.llm.ngrams import (
+    END,
     START,
     NgramCoder,
     by_shard,
@@ -40,7 +43,6 @@ from riskfold.llm.ngrams import (
 )
 from riskfold.llm.rows import batch_of, utf8
 from riskfold.runtime import checkpoint, short_lived_shuffles
-from riskfold.sources.outputs import scratch_tables
 
 # Logarithms are whole multiples of this, so that their sums do not depend on the order of adding.
 LOG_UNIT = 2.0**-16
@@ -49,51 +51,62 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # No task adds up parcels from more text than would fill so many shards.
 _SHARDS_PER_SALT = 256
-_NGRAMS = {"shard": pa.int32(), "words": pa.binary(), "ngrams": pa.binary()}
-_PARCELS = pa.schema({**_NGRAMS, "values": pa.binary()})
-_COUNTS = pa.schema({**_NGRAMS, "values": pa.binary(), "spectrum": pa.list_(pa.int64()), "total": pa.int64()})
-_ESTIMATES = pa.schema({**_NGRAMS, "gains": pa.binary(), "backoffs": pa.binary(), "values": pa.binary()})
-_MESSAGES = pa.schema({"shard": pa.int32(), "sender": pa.int32(), "values": pa.binary()})
-_WEIGHTS = pa.schema({"shard": pa.int32(), "keys": pa.binary(), "weights": pa.binary()})
+# How many n-grams a task gathers before it adds them up.
+_UNMERGED_NGRAMS = 1_500_000
+# Parcels outweigh their sums, so the shards are counted in so many groups, one after the other.
+_COUNTING_PASSES = 2
+# A tally has how many counts are one, two and more, and their excess over three. These factors give their sum.
+_TALLY_FACTORS = np.array([1, 2, 3, 1])
+_PARCELS = pa.schema({"shard": pa.int32(), "words": pa.binary(), "ngrams": pa.binary(), "values": pa.binary()})
+_SPECTRA = pa.field("spectra", pa.map_(pa.int32(), pa.list_(pa.int64())))
+_COUNTS = _PARCELS.append(_SPECTRA)
+_TALLIES = pa.schema(
+    {"shard": pa.int32(), "length": pa.int32(), "sender": pa.int32(), "keys": pa.binary(), "values": pa.binary()}
+)
+_SUMS = _TALLIES.append(_SPECTRA)
+
+
+@dataclass(frozen=True)
+class _Totals:
+    """Of all n-grams of one length: their number, their discounts by count, and the sums of discounts and counts."""
+
+    n_ngrams: int
+    by_count: np.ndarray
+    freed: float
+    seen: int
+
+    @property
+    def uniform(self) -> float:
+        """An even share among single words: all that were seen, the end of a text and one unseen."""
+        return 1 / (max(self.n_ngrams, 1) + 1)
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The log probability of an ``unseen`` word by itself, and a row per shard of the n-grams of each length."""
+    """The log probability of an ``unseen`` word by itself, the rows of all ``shards`` and the ``totals`` by length."""
 
     coder: NgramCoder
     unseen: int
     shards: DataFrame
+    totals: dict[int, _Totals]
 
 
 class Shard:
-    """One unpacked row of a model's shards."""
+    """The weights of the n-grams that one shard is home to, from its rows of a model."""
 
-    def __init__(self, row: pa.Table):
-        self.keys, self.weights = unpacked_keys(row["keys"][0]), unpacked(row["weights"][0], np.int32)
+    def __init__(self, rows: pa.Table, coder: NgramCoder, totals: dict[int, _Totals]):
+        terms = {length: [] for length in totals}
+        for length, keys, factors in _factors(rows, coder, totals):
+            terms[length].append((keys, _in_units(np.log(factors))))
+        self.weights = {length: summed(*map(np.concatenate, zip(*own, strict=True))) for length, own in terms.items()}
 
-    def log_ratios(self, keys: np.ndarray) -> np.ndarray:
+    def log_ratios(self, length: int, keys: np.ndarray) -> np.ndarray:
         """What each n-gram adds to the log probability of a text, beyond that of unseen words, in ``LOG_UNIT``.
 
         That is a gain for its last token, plus its backoff weight as the context of the next; nothing if it was not
         seen. Summed over all lengths these ratios telescope, so each n-gram can be looked up by itself.
         """
-        return _looked_up(self.keys, self.weights, keys)
-
-
-@dataclass(frozen=True)
-class _Totals:
-    """Of all n-grams of one length: their number, their discounts by count, and the sums of discounts and counts."""
-
-    n_ngrams: int
-    by_count: np.ndarray
-    freed: float
-    seen: int
-
-    @property
-    def uniform(self) -> float:
-        """An even share among single words: all that were seen, the end of a text and one unseen."""
-        return 1 / (max(self.n_ngrams, 1) + 1)
+        return _looked_up(*self.weights[length], keys)
 
 
 def fit_kneser_ney(
@@ -109,24 +122,17 @@ def fit_kneser_ney(
         raise ValueError("The order must be at least 2")
     spark = trusted.sparkSession
     texts = trusted.select(utf8(text_column).alias("text"))
-    lengths = range(1, order + 1)
-    with short_lived_shuffles(spark), scratch_tables(spark) as stored_level:
+    with short_lived_shuffles(spark):
         n_tokens = texts.select(token_count(F.col("text")).alias("n")).agg(F.sum("n")).first()[0] or 0
         coder = NgramCoder(order, max(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / shard_tokens)))
-        with scratch_tables(spark) as stored:
-            counts = {order: stored(_merged(_ngram_parcels(texts, coder), coder.n_shards, order))}
-            for length in range(order - 1, 0, -1):
-                suffixes = _suffix_parcels(counts[length + 1], coder, length)
-                counts[length] = stored(_merged(suffixes, coder.n_shards, length))
-            totals = {length: _totals(counts[length]) for length in lengths}
-            levels: dict[int, DataFrame] = {}
-            for length in lengths:
-                estimates = _estimates(counts[length], totals[length], levels.get(length - 1), coder, length)
-                levels[length] = stored_level(estimates)
-        tables = [checkpoint(_weights(levels, coder, length)) for length in lengths]
+        passes = _COUNTING_PASSES if n_tokens > shard_tokens else 1
+        groups = [checkpoint(_merged(_ngram_parcels(texts, coder, turn, passes), coder)) for turn in range(passes)]
+        counts = reduce(DataFrame.union, groups)
+        shards = counts.unionByName(checkpoint(_summed_tallies(counts, coder)), allowMissingColumns=True)
+        totals = _totals(shards, order)
     words = totals[1]
     unseen = words.uniform * (words.freed / words.seen if words.seen else 1)
-    return NgramModel(coder, int(_in_units(math.log(unseen))), reduce(DataFrame.unionByName, tables))
+    return NgramModel(coder, int(_in_units(math.log(unseen))), shards.drop("spectra"), totals)
 
 
 def discounts(rare: Sequence[int]) -> tuple[float, ...]:
@@ -138,159 +144,189 @@ def discounts(rare: Sequence[int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _parcels(coder: NgramCoder, ngrams: np.ndarray, shares: np.ndarray) -> pa.RecordBatch:
-    ngrams, counts = summed_ngrams(ngrams, shares)
-    dealt = by_shard(coder.count_shards(ngrams))
-    rows = ((shard, *packed_ngrams(ngrams.take(at, axis=1)), packed(counts[at])) for shard, at in dealt)
-    return batch_of(rows, _PARCELS)
-
+def _ngram_parcels(texts: DataFrame, coder: NgramCoder, turn: int, passes: int) -> DataFrame:
+    """One row per block of texts and shard of this turn, with its longest n-grams and their counts."""
 
-def _ngram_parcels(texts: DataFrame, coder: NgramCoder) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
             ngrams, owners = coder.ngrams(block["text"])
             has_tokens = np.bincount(owners) > 1
-            ngrams = ngrams.compress(has_tokens[owners], axis=1)
-            yield _parcels(coder, ngrams, np.ones(ngrams.shape[1], np.int64))
+            ngrams = ngrams.compress(has_tokens[owners] & (coder.homes(ngrams) % passes == turn), axis=1)
+            # Sorted mainly by the last token, which is enough to bring copies together and to pack well.
+            keys = keys_of(ngrams)
+            order = np.argsort(ngrams[-1] >> 32 << 32 | keys >> 32)
+            starts = run_starts(keys[order])
+            ngrams, counts = ngrams.take(order[starts], axis=1), np.diff(starts, append=len(keys))
+            dealt = by_shard(coder.homes(ngrams))
+            rows = ((shard, *packed_ngrams(ngrams.take(at, axis=1)), packed(counts[at])) for shard, at in dealt)
+            yield batch_of(rows, _PARCELS)
 
     return texts.mapInArrow(count, from_arrow_schema(_PARCELS))
 
 
-def _suffix_parcels(counts: DataFrame, coder: NgramCoder, length: int) -> DataFrame:
-    """What each shard adds to the counts of its n-grams' suffixes, which have ``length`` tokens."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            suffixes = _ngrams(row, length + 1)[1:]
-            yield _parcels(coder, suffixes, np.where(suffixes[0] == START, _values(row, np.int64), 1))
-
-    return counts.mapInArrow(count, from_arrow_schema(_PARCELS))
+def _ngrams(rows: pa.Table | pa.RecordBatch, length: int) -> np.ndarray:
+    parts = (unpacked_ngrams(*data, length) for data in zip(rows["words"], rows["ngrams"], strict=True))
+    return np.hstack([np.empty((length, 0), np.uint64), *parts])
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+def _counts(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *(unpacked(data, np.int64) for data in rows["values"])])
 
 
-def _ngrams(rows: pa.Table | pa.RecordBatch, length: int) -> np.ndarray:
-    return np.hstack([unpacked_ngrams(*data, length) for data in zip(rows["words"], rows["ngrams"], strict=True)])
+def _keys(rows: pa.Table) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.uint64), *map(unpacked_keys, rows["keys"])])
 
 
-def _values(rows: pa.Table | pa.RecordBatch, dtype: type, name: str = "values") -> np.ndarray:
-    return np.concatenate([unpacked(data, dtype) for data in rows[name]])
+def _tallies(rows: pa.Table) -> np.ndarray:
+    parts = (unpacked(data, np.int64).reshape(len(_TALLY_FACTORS), -1) for data in rows["values"])
+    return np.hstack([np.empty((len(_TALLY_FACTORS), 0), np.int64), *parts])
 
 
-def _merged(parcels: DataFrame, n_shards: int, length: int) -> DataFrame:
+def _merged(parcels: DataFrame, coder: NgramCoder) -> DataFrame:
     """Add up the parcels of each shard.
 
-    The shard of a common context gets a large parcel from every block of text. So parcels are folded in a few at a
-    time and, if there is much text, first under a salt.
+    The shard of a common pair of words gets a large parcel from every block of text. So parcels are folded in a few at
+    a time and, if there is much text, first under a salt.
     """
 
+    def folded(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        ngrams, counts = map(np.hstack, zip(*parts, strict=True))
+        parts.clear()
+        return summed_ngrams(ngrams, counts)
+
     def merge(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ngrams, counts = np.empty((length, 0), np.uint64), np.empty(0, np.int64)
+        parts = []
         for batch in in_blocks(batches, "ngrams"):
-            ngrams, counts = np.hstack([ngrams, _ngrams(batch, length)]), np.append(counts, _values(batch, np.int64))
-            ngrams, counts = summed_ngrams(ngrams, counts)
-        spectrum = np.bincount(np.minimum(counts, 5), minlength=6)[1:]
-        yield batch_of([(shard[0].as_py(), *packed_ngrams(ngrams), packed(counts), spectrum, counts.sum())], _COUNTS)
-
-    if (n_salts := math.ceil(n_shards / _SHARDS_PER_SALT)) > 1:
+            if sum(len(counts) for _, counts in parts[1:]) >= _UNMERGED_NGRAMS:
+                parts = [folded(parts)]
+            parts.append((_ngrams(batch, coder.order), _counts(batch)))
+        ngrams, counts = folded(parts)
+        spectra = [(len(level), _spectrum(seen)) for level, seen in _levels(ngrams, counts)[1:]]
+        yield batch_of([(shard[0].as_py(), *packed_ngrams(ngrams), packed(counts), spectra)], _COUNTS)
+
+    if (n_salts := math.ceil(coder.n_shards / _SHARDS_PER_SALT)) > 1:
         salted = parcels.withColumn("salt", F.spark_partition_id() % n_salts)
         parcels = salted.groupBy("shard", "salt").applyInArrow(merge, from_arrow_schema(_COUNTS))
     return parcels.groupBy("shard").applyInArrow(merge, from_arrow_schema(_COUNTS))
 
 
-def _totals(counts: DataFrame) -> _Totals:
-    sums = counts.select(F.sum("total"), *(F.sum(F.get("spectrum", at)) for at in range(5))).first()
-    seen, *spectrum = (value or 0 for value in sums)
-    by_count = np.array([0, *discounts(spectrum[:4])])
-    return _Totals(sum(spectrum), by_count, float(by_count[[1, 2, 3, 3, 3]] @ spectrum), seen)
-
-
-def _estimates(
-    counts: DataFrame, totals: _Totals, shorter: DataFrame | None, coder: NgramCoder, length: int
-) -> DataFrame:
-    """Interpolate the counts of one length with the estimates of the next shorter, or with the uniform distribution."""
-
-    def as_row(own: pa.Table, gains: np.ndarray, backoffs: np.ndarray, probabilities: np.ndarray) -> pa.Table:
-        logs = (packed(_in_units(np.log(factors))) for factors in (gains, backoffs))
-        values = packed(probabilities) if length < coder.order else None
-        return pa.table(batch_of([(*(own[name][0].as_py() for name in _NGRAMS), *logs, values)], _ESTIMATES))
-
-    def with_uniform(own: pa.Table) -> pa.Table:
-        seen = _values(own, np.int64)
-        gains = 1 + (seen - totals.by_count[np.minimum(seen, 3)]) / (totals.freed * totals.uniform)
-        return as_row(own, gains, np.empty(0), gains * totals.freed / totals.seen * totals.uniform)
-
-    def with_replies(own: pa.Table, replies: pa.Table) -> pa.Table:
-        ngrams, seen = _ngrams(own, length), _values(own, np.int64)
-        keys, shards, positions = _distinct_suffixes(ngrams, coder)
-        lower = np.empty(len(keys))
-        lower[np.argsort(shards, kind="stable")] = _values(replies.sort_by("sender"), np.float64)
-        lower, starts = lower[positions], run_starts(keys_of(ngrams[:-1]))
-        sizes, discount = np.diff(starts, append=len(seen)), totals.by_count[np.minimum(seen, 3)]
-        freed = np.add.reduceat(discount, starts)
-        backoffs = freed / np.add.reduceat(seen, starts)
-        gains = 1 + (seen - discount) / (np.repeat(freed, sizes) * lower)
-        return as_row(own, gains, backoffs, gains * np.repeat(backoffs, sizes) * lower)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            keys, shards, _ = _distinct_suffixes(_ngrams(row, length), coder)
-            sender = row["shard"][0].as_py()
-            yield batch_of(((shard, sender, packed_keys(keys[at])) for shard, at in by_shard(shards)), _MESSAGES)
-
-    def reply(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys, probabilities = summed(keys_of(_ngrams(known, length - 1)), _values(known, np.float64))
-        rows = (
-            (sender.as_py(), shard.as_py(), packed(_looked_up(keys, probabilities, unpacked_keys(wanted))))
-            for shard, sender, wanted in zip(*asked.select(_MESSAGES.names).columns, strict=True)
-        )
-        return pa.table(batch_of(rows, _MESSAGES))
-
-    if shorter is None:
-        return counts.groupBy("shard").applyInArrow(with_uniform, from_arrow_schema(_ESTIMATES))
-    asked = counts.mapInArrow(ask, from_arrow_schema(_MESSAGES)).groupBy("shard")
-    known = shorter.drop("gains", "backoffs").groupBy("shard")
-    replies = asked.cogroup(known).applyInArrow(reply, from_arrow_schema(_MESSAGES))
-    paired = counts.groupBy("shard").cogroup(replies.groupBy("shard"))
-    return paired.applyInArrow(with_replies, from_arrow_schema(_ESTIMATES))
-
-
-def _distinct_suffixes(ngrams: np.ndarray, coder: NgramCoder) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ascending keys of the n-grams' suffixes, the shards that count them, and which one each n-gram has."""
-    keys, positions = np.unique(keys_of(ngrams[1:]), return_inverse=True)
-    of_each = coder.count_shards(ngrams[1:])
-    shards = np.empty(len(keys), of_each.dtype)
-    shards[positions] = of_each
-    return keys, shards, positions
-
-
-def _weights(levels: dict[int, DataFrame], coder: NgramCoder, length: int) -> DataFrame:
-    """The model's shards for one length, dealt by key: each n-gram's gain plus its backoff weight as a context."""
-
-    def parcels(level: int, name: str) -> DataFrame:
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _rows(batches):
-                keys = keys_of(_ngrams(row, level)[:length])
-                keys, weights = summed(keys[run_starts(keys)] if level > length else keys, _values(row, np.int32, name))
-                dealt = by_shard(coder.shards(keys))
-                yield batch_of(((shard, packed_keys(keys[at]), packed(weights[at])) for shard, at in dealt), _WEIGHTS)
-
-        return levels[level].select("words", "ngrams", name).mapInArrow(deal, from_arrow_schema(_WEIGHTS))
-
-    def merge(rows: pa.Table) -> pa.Table:
-        keys = np.concatenate([unpacked_keys(data) for data in rows["keys"]])
-        keys, weights = summed(keys, _values(rows, np.int32, "weights"))
-        return pa.table(batch_of([(rows["shard"][0].as_py(), packed_keys(keys), packed(weights))], _WEIGHTS))
-
-    terms = parcels(length, "gains")
-    if length < coder.order:
-        terms = terms.union(parcels(length + 1, "backoffs"))
-    return terms.groupBy("shard").applyInArrow(merge, from_arrow_schema(_WEIGHTS)).withColumn("length", F.lit(length))
+def _levels(ngrams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """A shard's n-grams and counts of every length, shortest first. Of a single word's count it has only a share."""
+    if len(ngrams) == 1:
+        return [(ngrams, counts)]
+    starts, shares = run_starts(keys_of(ngrams[1:])), np.where(ngrams[1] == START, counts, 1)
+    return [*_levels(ngrams[1:].take(starts, axis=1), np.add.reduceat(shares, starts)), (ngrams, counts)]
+
+
+def _spectrum(counts: np.ndarray) -> list[int]:
+    """The sum of some counts, and how many of them are one, two, three, four and more."""
+    return [int(counts.sum()), *np.bincount(np.minimum(counts, 5), minlength=6)[1:].tolist()]
+
+
+def _totals(shards: DataFrame, order: int) -> dict[int, _Totals]:
+    sums = shards.select(F.explode("spectra")).groupBy("key").agg(*(F.sum(F.get("value", at)) for at in range(6)))
+    found, totals = {length: values for length, *values in sums.collect()}, {}
+    for length in range(1, order + 1):
+        seen, *spectrum = found.get(length, [0] * 6)
+        by_count = np.array([0, *discounts(spectrum[:4])])
+        totals[length] = _Totals(sum(spectrum), by_count, float(by_count[[1, 2, 3, 3, 3]] @ spectrum), seen)
+    return totals
+
+
+def _tallied(ngrams: np.ndarray, coder: NgramCoder) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ascending keys of the n-grams' contexts, their homes, and which one each has. A single word is its own."""
+    contexts = ngrams[:-1] if len(ngrams) > 1 else ngrams
+    keys, positions = np.unique(keys_of(contexts), return_inverse=True)
+    of_each = coder.homes(contexts)
+    homes = np.empty(len(keys), of_each.dtype)
+    homes[positions] = of_each
+    return keys, homes, positions
+
+
+def _summed_tallies(counts: DataFrame, coder: NgramCoder) -> DataFrame:
+    """Add up the tallies of each word and context at its home.
+
+    Every shard that has a part in some sums gets them back, in the order in which it sent their keys. The home keeps
+    them all in a row without a sender, but only the keys of single words: longer contexts are n-grams that it holds.
+    """
+
+    def added(positions: np.ndarray, tallies: Sequence[np.ndarray]) -> np.ndarray:
+        return np.array([np.bincount(positions, values) for values in tallies], np.int64)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            for ngrams, seen in _levels(_ngrams(row, coder.order), _counts(row)):
+                keys, homes, positions = _tallied(ngrams, coder)
+                sums = added(positions, [seen == 1, seen == 2, seen > 2, np.maximum(seen - 3, 0)])
+                rows = (
+                    (home, len(ngrams), row["shard"][0].as_py(), packed_keys(keys[at]), packed(sums[:, at].ravel()))
+                    for home, at in by_shard(homes)
+                )
+                yield batch_of(rows, _TALLIES)
+
+    def reply(parts: pa.Table) -> pa.Table:
+        home, length = parts["shard"][0].as_py(), parts["length"][0].as_py()
+        sent = list(map(unpacked_keys, parts["keys"]))
+        keys, positions = np.unique(np.concatenate(sent), return_inverse=True)
+        sums = added(positions, _tallies(parts))
+        spectra = [(1, _spectrum(_TALLY_FACTORS @ sums))] if length == 1 else []
+        rows = [(home, length, None, packed_keys(keys) if length <= 2 else None, packed(sums.ravel()), spectra)]
+        asked = zip(parts["sender"].to_pylist(), np.split(positions, np.cumsum(list(map(len, sent)))[:-1]), strict=True)
+        rows += [(sender, length, home, None, packed(sums.take(at, axis=1).ravel()), []) for sender, at in asked]
+        return pa.table(batch_of(rows, _SUMS))
+
+    by_home = counts.mapInArrow(send, from_arrow_schema(_TALLIES)).groupBy("shard", "length")
+    return by_home.applyInArrow(reply, from_arrow_schema(_SUMS))
+
+
+def _factors(
+    rows: pa.Table, coder: NgramCoder, totals: dict[int, _Totals]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The gains and the backoff weights that a shard is home to, each with the length and the keys of their n-grams."""
+
+    def word_gains(tallies: np.ndarray) -> np.ndarray:
+        seen = _TALLY_FACTORS @ tallies
+        return 1 + (seen - words.by_count[np.minimum(seen, 3)]) / (words.freed * words.uniform)
+
+    def sums_for(ngrams: np.ndarray) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        sums = rows.filter(pc.equal(rows["length"], len(ngrams))).sort_by("sender")
+        _, homes, positions = _tallied(ngrams, coder)
+        places = np.empty(len(homes), np.int64)
+        places[np.argsort(homes, kind="stable")] = np.arange(len(homes))
+        is_own = sums["sender"].is_null()
+        return sums.filter(is_own), _tallies(sums.filter(pc.invert(is_own))), places[positions]
+
+    def freed_and_backoffs(tallies: np.ndarray, by_count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        freed = by_count[1:] @ tallies[:3]
+        return freed, freed / (_TALLY_FACTORS @ tallies)
+
+    counted, words = rows.filter(rows["ngrams"].is_valid()), totals[1]
+    (shorter, _), *levels = _levels(_ngrams(counted, coder.order), _counts(counted))
+    own, tallies, places = sums_for(shorter)
+    yield 1, _keys(own), word_gains(_tallies(own))
+    probabilities = word_gains(tallies)[places] * words.freed / words.seen * words.uniform
+    for ngrams, seen in levels:
+        length, by_count = len(ngrams), totals[len(ngrams)].by_count
+        own, tallies, places = sums_for(ngrams)
+        contexts = _keys(own) if length == 2 else _context_keys(shorter, coder, rows["shard"][0].as_py())
+        yield length - 1, contexts, freed_and_backoffs(_tallies(own), by_count)[1]
+        freed, backoffs = freed_and_backoffs(tallies, by_count)
+        lower = np.repeat(probabilities, np.diff(run_starts(keys_of(ngrams[1:])), append=len(seen)))
+        gains = 1 + (seen - by_count[np.minimum(seen, 3)]) / (freed[places] * lower)
+        yield length, keys_of(ngrams), gains
+        shorter, probabilities = ngrams, gains * backoffs[places] * lower
+
+
+def _context_keys(ngrams: np.ndarray, coder: NgramCoder, shard: int) -> np.ndarray:
+    """The ascending keys of a shard's contexts: its n-grams that end no text, and perhaps the opening of all texts."""
+    opening = np.full((len(ngrams), 1), START)
+    keys = np.sort(np.append(keys_of(ngrams)[ngrams[-1] != END], keys_of(opening)[coder.homes(opening) == shard]))
+    return keys[run_starts(keys)]
 
 
 def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    if not len(keys):
+        return np.zeros(len(wanted), values.dtype)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[at] == wanted, values[at], 0)
 

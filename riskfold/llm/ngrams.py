@@ -7,7 +7,7 @@ A corpus has several n-grams for every word, and as rows of their own they would
 task sends all that it has for one shard as a single row: sorted, stored as differences and compressed.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,7 @@ START, END = (np.uint64(xxhash.xxh3_64_intdigest(marker)) for marker in (b"<s>",
 
 _BLOCK_BYTES = 4 << 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 _BLANK, _WORD, _SYMBOL = range(3)
 _BYTE_KINDS = bytes(
     _BLANK if byte <= 32 else _WORD if byte > 127 or chr(byte).isalnum() else _SYMBOL for byte in range(256)
@@ -38,11 +39,9 @@ class NgramCoder:
 
     def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The full-length n-gram that ends at each token and at each text's end, and the position of its text."""
-        tokens, lengths = tokenised(texts)
-        encoded = pc.dictionary_encode(tokens)
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-        ngrams = np.empty((self.order, len(tokens) + len(texts)), np.uint64)
-        ngrams[-1] = np.insert(words[encoded.indices.to_numpy()], np.cumsum(lengths), END)
+        data, starts, ends, lengths = tokenised(texts)
+        ngrams = np.empty((self.order, len(starts) + len(texts)), np.uint64)
+        ngrams[-1] = np.insert(_hashed(data, starts, ends), np.cumsum(lengths), END)
         firsts = np.cumsum(lengths + 1) - lengths - 1
         for place in range(self.order - 2, -1, -1):
             ngrams[place, 1:] = ngrams[place + 1, :-1]
@@ -53,15 +52,15 @@ class NgramCoder:
         """The shard of each key. A shard is a range of keys, which keeps their differences small."""
         return ((keys >> 32) * self.n_shards >> 32).astype(np.min_scalar_type(self.n_shards))
 
-    def count_shards(self, ngrams: np.ndarray) -> np.ndarray:
-        """The shard that counts each n-gram. A context's n-grams stay together; single words are spread over all."""
-        return self.shards(keys_of(ngrams[:-1] if len(ngrams) > 1 else ngrams))
+    def homes(self, ngrams: np.ndarray) -> np.ndarray:
+        """The shard that holds each n-gram. Those that end in the same two tokens stay together."""
+        return self.shards(keys_of(ngrams[-2:]))
 
 
-def keys_of(ngrams: np.ndarray) -> np.ndarray:
-    """The key of each n-gram."""
-    keys = ngrams[0]
-    for words in ngrams[1:]:
+def keys_of(ngrams: np.ndarray | Sequence[np.ndarray]) -> np.ndarray:
+    """The key of each n-gram. It is made from the last token back, so the key of a suffix may stand for its tokens."""
+    keys = ngrams[-1]
+    for words in reversed(ngrams[:-1]):
         mixed = (keys ^ keys >> 32) * _MIXER
         keys = (mixed ^ mixed >> 29) + words
     return keys
@@ -82,15 +81,37 @@ def in_blocks(batches: Iterable[pa.RecordBatch], name: str = "text") -> Iterator
             yield batch.slice(start, length)
 
 
-def tokenised(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All tokens of UTF-8 texts, and how many each has. A token is a word, case kept, or a run of ASCII symbols."""
-    data = b" ".join([b"", *texts.to_pylist(), b""])
+def tokenised(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """UTF-8 texts joined, where each token starts and ends in them, and how many each text has.
+
+    A token is a word, case kept, or a run of ASCII symbols. Eight blanks follow the last.
+    """
+    data = b" ".join([b"", *texts.to_pylist(), b" " * 7])
     kinds = np.frombuffer(data.translate(_BYTE_KINDS), np.uint8)
-    starts = run_starts(kinds)
-    runs = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
-    is_token = kinds[starts[:-1]] != _BLANK
-    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1)
-    return runs.filter(is_token), np.diff(np.searchsorted(starts[:-1][is_token], ends), prepend=0)
+    runs = run_starts(kinds)
+    tokens = np.flatnonzero(kinds.take(runs) != _BLANK)
+    starts, limits = runs.take(tokens), np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1)
+    return data, starts, runs[1:].take(tokens), np.diff(np.searchsorted(starts, limits), prepend=0)
+
+
+def _hashed(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each token. Nearly all fit into one or two integers, which are scrambled without a loop."""
+
+    def scrambled(values: np.ndarray) -> np.ndarray:
+        for shift in (32, 29):
+            values *= _MIXER
+            values ^= values >> shift
+        return values
+
+    eights, sizes = np.ndarray(len(data) - 7, "<u8", data, strides=1), ends - starts
+    hashes = scrambled(eights[starts] & _LOW_BYTES.take(sizes, mode="clip"))
+    longer = np.flatnonzero(sizes > 8)
+    rest = eights[starts[longer] + 8] & _LOW_BYTES.take(sizes[longer] - 8, mode="clip")
+    hashes[longer] = scrambled(hashes[longer] + rest)
+    longest = longer[sizes[longer] > 16]
+    spans = map(slice, starts[longest].tolist(), ends[longest].tolist())
+    hashes[longest] = np.fromiter((xxhash.xxh3_64_intdigest(data[span]) for span in spans), np.uint64)
+    return hashes
 
 
 def token_count(text: Column) -> Column:
@@ -98,7 +119,7 @@ def token_count(text: Column) -> Column:
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
-        counts = (tokenised(block["text"])[1] for block in in_blocks([pa.record_batch({"text": texts})]))
+        counts = (tokenised(block["text"])[-1] for block in in_blocks([pa.record_batch({"text": texts})]))
         return pa.array(np.concatenate([np.empty(0, np.int64), *counts]))
 
     return count(text)
@@ -119,10 +140,10 @@ def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def summed_ngrams(ngrams: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams, ordered by one token after the other, and the sum of the values of each."""
+    """The distinct n-grams, ordered by their tokens from the last back, and the sum of the values of each."""
     words, ids = _numbered(ngrams)
     ranks = np.zeros(len(values), np.int64)
-    for place in ids:
+    for place in reversed(ids):
         if (int(ranks.max(initial=0)) + 1) * len(words) >= 2**63:
             ranks = np.unique(ranks, return_inverse=True)[1]
         ranks = ranks * len(words) + place
@@ -140,13 +161,19 @@ def _numbered(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def packed(values: np.ndarray) -> bytes:
     """Numbers compressed byte plane by byte plane, so that their unused high bytes cost nothing."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+    bits = int(np.bitwise_or.reduce(values.view(f"u{values.itemsize}"))).bit_length()
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T[: -(-bits // 8) or 1])
+    return bytes([len(planes)]) + zstandard.compress(planes.ravel(), 1)
 
 
 def unpacked(data: pa.Scalar, dtype: type) -> np.ndarray:
     """The numbers that were ``packed``."""
-    planes = np.frombuffer(zstandard.decompress(data.as_buffer()), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+    buffer = data.as_buffer()
+    planes = np.frombuffer(zstandard.decompress(buffer[1:]), np.uint8).reshape(buffer[0], -1)
+    values = np.zeros((planes.shape[1], np.dtype(dtype).itemsize), np.uint8)
+    for at, plane in enumerate(planes):
+        values[:, at] = plane
+    return values.view(dtype).ravel()
 
 
 def packed_keys(keys: np.ndarray) -> bytes:
@@ -159,14 +186,15 @@ def unpacked_keys(data: pa.Scalar) -> np.ndarray:
     return np.cumsum(unpacked(data, np.uint64))
 
 
-def packed_ngrams(ngrams: np.ndarray) -> tuple[bytes, bytes]:
-    """Ordered n-grams, packed as their distinct tokens and as positions among those, which are shorter than hashes."""
+def packed_ngrams(ngrams: np.ndarray, ordered: bool = True) -> tuple[bytes, bytes]:
+    """N-grams, packed as their distinct tokens and as positions among those, which are shorter than hashes."""
     words, ids = _numbered(ngrams)
-    ids[0] = np.diff(ids[0], prepend=0)
+    if ordered:
+        ids[-1] = np.diff(ids[-1], prepend=0)
     return packed_keys(words), packed(ids.ravel())
 
 
-def unpacked_ngrams(words: pa.Scalar, positions: pa.Scalar, length: int) -> np.ndarray:
+def unpacked_ngrams(words: pa.Scalar, positions: pa.Scalar, length: int, ordered: bool = True) -> np.ndarray:
     """The n-grams of ``packed_ngrams``, which have ``length`` tokens."""
     ids = unpacked(positions, np.int32).reshape(length, -1)
-    return unpacked_keys(words)[np.vstack([np.cumsum(ids[0]), ids[1:]])]
+    return unpacked_keys(words).take(np.vstack([ids[:-1], np.cumsum(ids[-1])]) if ordered else ids)

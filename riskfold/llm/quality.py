@@ -25,9 +25,12 @@ from riskfold.llm.ngrams import (
     keys_of,
     packed,
     packed_keys,
+    packed_ngrams,
+    run_starts,
     token_count,
     unpacked,
     unpacked_keys,
+    unpacked_ngrams,
 )
 from riskfold.llm.rows import attach, batch_of, column, utf8
 from riskfold.operators.skew import MAX_SLICES
@@ -41,10 +44,17 @@ _REQUESTS = pa.schema(
         "n_ngrams": pa.int64(),
         "owners": pa.binary(),
         "values": pa.binary(),
+        "repeats": pa.binary(),
+        "words": pa.binary(),
+        "prefixes": pa.binary(),
     }
 )
 _ANSWERS = pa.schema({"block": pa.int64(), "owners": pa.binary(), "values": pa.binary()})
-_LANE = ("length", "shard", "lane")
+_LANE = ("shard", "lane")
+# So many single words load a lane like one full-length n-gram.
+_WORDS_PER_NGRAM = 4
+# Requests outweigh the shards that they go to, so a pass takes a large corpus in so many parts.
+_CORPUS_PARTS = 2
 _LOAD_SAMPLE = 0.02
 # Quantiles are read off a histogram with so many bins per unit of log perplexity.
 _BINS_PER_UNIT = 1_000
@@ -63,7 +73,7 @@ def perplexities(
 
     Every token of the whole text is predicted, and so is its end. The shards are joined in ``passes`` groups, one
     after the other: each pass reads the texts again, but needs only its share of the scratch disk. Neither that nor
-    ``lane_ngrams``, the look-ups of one task, changes the result. A null or blank text has no tokens and a null
+    ``lane_ngrams``, the n-grams of one task, changes the result. A null or blank text has no tokens and a null
     perplexity. Repeated rows get equal results, ids may be null, and an empty table gives an empty result.
     """
     if min(passes, lane_ngrams) < 1:
@@ -72,9 +82,11 @@ def perplexities(
     texts = docs.select(row, text.alias("text"))
     carried = F.struct(*map(column, (id_column, *carry))).alias("carried")
     rows = checkpoint(docs.select(row, carried, token_count(text).alias("n_tokens")))
-    lanes = _lanes(texts, model.coder, lane_ngrams)
+    n_parts = _CORPUS_PARTS if (rows.agg(F.sum("n_tokens")).first()[0] or 0) > passes * lane_ngrams else 1
+    parts = [texts.where(F.pmod("row", F.lit(n_parts)) == part) for part in range(n_parts)]
+    lanes = _lanes(texts, model.coder, lane_ngrams * n_parts)
     with short_lived_shuffles(docs.sparkSession):
-        sums = [checkpoint(_context_sums(texts, model, lanes, turn, passes)) for turn in range(passes)]
+        sums = [checkpoint(_context_sums(part, model, lanes, turn, passes)) for turn in range(passes) for part in parts]
     # Repeated rows share their key. They multiply both sums alike, which leaves the mean as it is.
     as_unseen = rows.selectExpr("row", f"(n_tokens + 1) * {model.unseen} AS total", "n_tokens + 1 AS n")
     terms = [as_unseen, *(s.selectExpr("*", "0L") for s in sums)]
@@ -101,29 +113,35 @@ def with_quality_verdict(scored: DataFrame, keep_share: float = 0.9, lang_column
 
 
 def _requests(texts: DataFrame, coder: NgramCoder, turn: int = 0, passes: int = 1) -> DataFrame:
-    """One row per block of texts and shard of this turn: the n-grams to look up, and the place of each one's text.
+    """Per block of texts and shard of this turn, a row of words and one of n-grams, with the place of each one's text.
 
+    An n-gram goes as the key of its last two tokens and the tokens before those, which asks for its suffixes too.
     One more row per block, without ``owners``, is its roster: the keys of its texts. Some shard just passes it on.
     """
     carriers = range(turn, max(coder.n_shards, passes), passes)
+    is_due = np.arange(coder.n_shards) % passes == turn
+
+    def parcels(block: int, ngrams: np.ndarray, owners: np.ndarray) -> Iterator[tuple]:
+        keys, length = keys_of(ngrams[-2:]), min(len(ngrams), 2)
+        due = np.flatnonzero(is_due.take(coder.shards(keys)))
+        due = due[np.argsort(keys[due])]
+        keys, owners, prefixes = keys[due], owners[due], ngrams[:-2].take(due, axis=1)
+        for shard, at in by_shard(coder.shards(keys)):
+            starts, load = run_starts(keys[at]), len(at) // _WORDS_PER_NGRAM if length == 1 else len(at)
+            endings = packed_keys(keys[at[starts]]), packed(np.diff(starts, append=len(at)).astype(np.int32))
+            before = packed_ngrams(prefixes.take(at, axis=1), ordered=False) if len(prefixes) else (None, None)
+            yield length, shard, block, load, packed(owners[at]), *endings, *before
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in in_blocks(batches):
-            longest, all_owners = coder.ngrams(some["text"])
+            ngrams, owners = coder.ngrams(some["text"])
+            # The context of a text's first token is the only one that does not end at a token.
+            ngrams = np.hstack([ngrams, np.full((coder.order, len(some)), START)])
+            owners = np.append(owners, np.arange(len(some), dtype=np.int32))
             roster = packed(some["row"].to_numpy())
             block = xxhash.xxh64_intdigest(roster, TaskContext.get().partitionId()) >> 1
-            requests = [(coder.order, carriers[block % len(carriers)], block, 0, None, roster)]
-            for length in range(1, coder.order + 1):
-                keys, owners = keys_of(longest[-length:]), all_owners
-                if length < coder.order:
-                    # The context of a text's first token is the only one that does not end at a token.
-                    keys = np.append(keys, keys_of(np.full((length, len(some)), START)))
-                    owners = np.append(owners, np.arange(len(some), dtype=np.int32))
-                due = np.flatnonzero(coder.shards(keys).astype(np.uint32) % passes == turn)
-                due = due[np.argsort(keys[due])]
-                keys, owners = keys[due], owners[due]
-                for shard, at in by_shard(coder.shards(keys)):
-                    requests.append((length, shard, block, len(at), packed(owners[at]), packed_keys(keys[at])))
+            passed_on = coder.order, carriers[block % len(carriers)], block, 0, None, roster, None, None, None
+            requests = [passed_on, *parcels(block, ngrams[-1:], owners), *parcels(block, ngrams, owners)]
             yield batch_of(requests, _REQUESTS)
 
     return texts.mapInArrow(ask, from_arrow_schema(_REQUESTS))
@@ -131,7 +149,7 @@ def _requests(texts: DataFrame, coder: NgramCoder, turn: int = 0, passes: int =
 
 def _lanes(texts: DataFrame, coder: NgramCoder, lane_ngrams: int) -> DataFrame:
     """How many lanes the busiest shards need, going by a sample. That shapes the plan, never the result."""
-    sampled = _requests(texts.sample(_LOAD_SAMPLE, SEED), coder).groupBy("length", "shard")
+    sampled = _requests(texts.sample(_LOAD_SAMPLE, SEED), coder).groupBy("shard")
     needs = sampled.agg(F.ceil(F.sum("n_ngrams") / _LOAD_SAMPLE / lane_ngrams).alias("n_lanes"))
     busiest = needs.where("n_lanes > 1").orderBy(F.desc("n_lanes")).limit(MAX_SLICES)
     return F.broadcast(held_locally(busiest, MAX_SLICES, "busy shards"))
@@ -139,20 +157,22 @@ def _lanes(texts: DataFrame, coder: NgramCoder, lane_ngrams: int) -> DataFrame:
 
 def _context_sums(texts: DataFrame, model: NgramModel, lanes: DataFrame, turn: int, passes: int) -> DataFrame:
     """Per row, the ``total`` that the shards of this turn add to its log probability."""
-    coder = model.coder
+    coder, model_totals = model.coder, model.totals
 
     def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
-        return rows.join(lanes, ["length", "shard"], "left").selectExpr("* EXCEPT (n_lanes)", f"{lane} AS lane")
+        return rows.join(lanes, "shard", "left").selectExpr("* EXCEPT (n_lanes)", f"{lane} AS lane")
 
     def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
-        rosters, parcels = _rosters_and_parcels(requests.select(_ANSWERS.names))
-        if not len(stored):
+        rosters, parcels = _rosters_and_parcels(requests)
+        rosters = rosters.select(_ANSWERS.names)
+        if not len(stored) or not len(parcels):
             return rosters
-        shard, answers = Shard(stored), []
-        for block, owners, keys in zip(*parcels.columns, strict=True):
-            totals = _sums(unpacked(owners, np.int32), shard.log_ratios(unpacked_keys(keys)))
+        shard, answers = Shard(stored, coder, model_totals), []
+        for at in range(len(parcels)):
+            parcel = {name: parcels[name][at] for name in _REQUESTS.names}
+            totals = _sums(unpacked(parcel["owners"], np.int32), _log_ratios(shard, parcel, coder.order))
             places = np.flatnonzero(totals)
-            answers.append((block.as_py(), packed_keys(places.astype(np.uint64)), packed(totals[places])))
+            answers.append((parcel["block"].as_py(), packed_keys(places.astype(np.uint64)), packed(totals[places])))
         return pa.concat_tables([rosters.cast(_ANSWERS), pa.table(batch_of(answers, _ANSWERS))])
 
     requests = in_lanes(_requests(texts, coder, turn, passes), "pmod(block, coalesce(n_lanes, 1))")
@@ -162,6 +182,20 @@ def _context_sums(texts: DataFrame, model: NgramModel, lanes: DataFrame, turn: i
     return answers.groupBy("block").applyInArrow(_block_totals, "row bigint, total bigint")
 
 
+def _log_ratios(shard: Shard, parcel: dict[str, pa.Scalar], order: int) -> np.ndarray:
+    """What each word of a parcel adds to the log probability, or each n-gram with its suffixes down to two tokens."""
+    keys, repeats = unpacked_keys(parcel["values"]), unpacked(parcel["repeats"], np.int32)
+    ratios = shard.log_ratios(parcel["length"].as_py(), keys).repeat(repeats)
+    if parcel["prefixes"].is_valid:
+        prefixes = unpacked_ngrams(parcel["words"], parcel["prefixes"], order - 2, ordered=False)
+        keys = keys.repeat(repeats)
+        for length, words in enumerate(reversed(prefixes), start=3):
+            keys = keys_of([words, keys])
+            ascending = np.argsort(keys)
+            ratios[ascending] += shard.log_ratios(length, keys[ascending])
+    return ratios
+
+
 def _rosters_and_parcels(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
     return rows.filter(rows["owners"].is_null()), rows.filter(rows["owners"].is_valid())
 

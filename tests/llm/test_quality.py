@@ -11,7 +11,7 @@ import pytest
 
 from riskfold.llm import jobs, kneser_ney
 from riskfold.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, fit_kneser_ney
-from riskfold.llm.ngrams import packed_keys, unpacked_keys
+from riskfold.llm.ngrams import NgramCoder, packed_keys, unpacked_keys
 from riskfold.llm.quality import perplexities, with_quality_verdict
 from tests.helpers import as_pandas, as_tuples, stored_rows
 from tests.llm.corpus import documents, keeps_clashing_columns, prose, with_clashing_columns
@@ -68,6 +68,14 @@ def test_discounts_follow_from_the_numbers_of_rare_ngrams():
     assert discounts([100, 50, 0, 0]) == discounts([100, 1, 50, 1]) == FALLBACK_DISCOUNTS
 
 
+def test_tokens_of_any_length_differ_by_any_of_their_bytes():
+    # The words are made up for the test.
+    words = [b"a" * at + b"b" + b"a" * (size - at) for size in range(20) for at in range(size + 1)]
+    (hashes,), owners = NgramCoder(1, 1).ngrams(pa.array([b" ".join(words), b",".join(words)]))
+    assert len(set(hashes[owners == 0][:-1])) == len(words)
+    assert (hashes[owners == 0][:-1] == hashes[owners == 1][::2]).all()
+
+
 def test_packing_keeps_keys_of_all_64_bits():
     keys = np.sort(np.random.default_rng(0).integers(2**64, size=1000, dtype=np.uint64)).repeat(2)
     assert (unpacked_keys(pa.scalar(packed_keys(keys))) == keys).all()
@@ -101,6 +109,14 @@ def test_every_trusted_word_keeps_its_own_counts_however_many_rare_or_long(spark
     assert found == pytest.approx(list(map(TextbookModel(trusted, order).perplexity, texts)), rel=1e-4)
 
 
+def test_the_unpruned_model_takes_under_ten_bytes_for_a_trusted_token(spark):
+    # The words are made up for the test. Hardly any two follow one another twice.
+    words = np.random.default_rng(0).integers(2_000, size=(400, 1_000))
+    model = fit_kneser_ney(documents(spark, enumerate(" ".join(f"w{word}" for word in text) for text in words)))
+    stored = sum(len(cell) for row in model.shards.collect() for cell in row if isinstance(cell, bytes | bytearray))
+    assert 0 < stored < 10 * words.size
+
+
 def test_without_trusted_text_the_model_is_uniform_and_no_rows_give_none(spark):
     nothing = documents(spark, [])
     model = fit_kneser_ney(nothing)
