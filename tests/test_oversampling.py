@@ -170,3 +170,11 @@ def test_a_point_is_stored_as_bytes_with_only_the_cells_in_its_reach():
     assert stored.select(["reach", "further"]).to_pydict() == {"reach": [0, 1, 4], "further": [[], [8], [8, 9]]}
     assert stored["x"].type == pa.binary() and neighbours.to_matrix(stored["x"][1:]).tolist() == x[1:]
     assert len(neighbours._settled(searched[:0], 1)) == 0
+
+
+def test_finding_cells_takes_little_memory_however_many_pivots_there_are():
+    pivots, points = np.split(np.random.default_rng(0).normal(size=(50_000, 3)), [40_000])
+    groups, crowd = neighbours._Groups(pivots), points / 100
+    nearest = [np.linalg.norm(pivots - point, axis=1).argsort()[:5] for point in crowd[::500]]
+    assert (groups.closest(crowd, 5)[1][::500] == nearest).all()
+    assert peak_bytes(lambda: groups.closest(crowd, 5)) < 16 << 20
