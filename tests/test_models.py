@@ -8,6 +8,7 @@ from pyspark.ml import classification
 from pyspark.ml.feature import VectorAssembler
 
 from riskfold import runtime
+from riskfold.functions.numeric import uniform_draw
 from riskfold.models import blocks, recipes, svm, tree_growth
 from riskfold.models.bundle import Bundle
 from riskfold.models.linear import LogisticRegression
@@ -351,3 +352,32 @@ def test_nearest_centers_are_found_in_a_small_table_and_ties_go_to_the_earlier()
     expected = np.column_stack([((x - center) ** 2).sum(axis=1) for center in x[:256]]).argmin(axis=1)
     assert np.array_equal(svm._nearest_centers(x, x[:256]), expected)
     assert peak_bytes(lambda: svm._nearest_centers(x, x[:256])) < 1 << 20
+
+
+def test_dealt_blocks_hold_every_row_in_the_order_of_its_draw(spark):
+    x, labels = noisy_linear()
+    rows = feature_frame(spark, x, label=labels, fold=np.arange(len(x)) % 2 + 1)
+    names, draw = [f"x{at}" for at in range(4)], uniform_draw("blocks", runtime.SEED, "row_id")
+
+    def contents(some):
+        for block in some:
+            table = np.column_stack([block.x[np.arange(len(block.labels))], block.labels, block.held_out])
+            yield block.fold, [table.tolist()]
+
+    with blocks.training_blocks(rows.repartition(3), names, "row_id % 7 = 0", block_rows=100) as dealt:
+        found = dealt.summarise(contents)
+    drawn = as_pandas(rows.selectExpr("*", "int(row_id % 7 = 0) AS held_out", f"{draw} AS draw"), "draw")
+    for fold, own in drawn.groupby("fold"):
+        thirds = own[[*names, "label", "held_out"]].groupby((3 * own.draw).astype(int))
+        assert sorted(found[fold]) == sorted(third.to_numpy().tolist() for _, third in thirds)
+
+
+def test_a_descent_through_many_blocks_holds_only_a_stretch_of_their_rows():
+    shape, random = _Shape((21, 11, 1), "logistic"), np.random.default_rng(0)
+    x, labels = random.normal(size=(8_000, 21)), random.integers(0, 2, 8_000)
+    state = np.array([shape.initial_weights(1), shape.initial_weights(0) / 100])
+    descent = _Descent(1, shape, state, np.array([1.0, 2.0]), 0.01, 0.9, 16, 10.0, seed=42)
+    sizes = range(8_000, 4_000, -63)
+    lanes = [(descent, blocks.Block(1, x[:size], labels[:size], np.zeros(size, bool), np.empty(0))) for size in sizes]
+    assert np.allclose(_descend(lanes)[::9], [_descend([lane])[0] for lane in lanes[::9]], rtol=1e-9, atol=1e-9)
+    assert peak_bytes(lambda: _descend(lanes)) < len(lanes) * x.nbytes / 2

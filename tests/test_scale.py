@@ -25,6 +25,7 @@ from riskfold.models.tree import DecisionTree
 from riskfold.operators import skew
 from riskfold.operators.ordering import running_sums, with_next, with_places
 from riskfold.operators.oversampling import oversample
+from riskfold.operators.scaling import Scaling
 from riskfold.operators.skew import SALT, SLICE, SLICE_ROWS_SETTING, HotGroups, slice_hot_groups
 from riskfold.plans import fitting
 from riskfold.sources.tables import read_census
@@ -215,3 +216,31 @@ def test_a_pass_holds_only_a_few_megabytes_of_a_large_partition(spark):
         rows_by_block_size = blocks.summarise(lambda some: ((block.x.nbytes, len(block.x)) for block in some))
         assert max(rows_by_block_size) < 8 << 20 and sum(rows_by_block_size.values()) == 150_000
         assert max(row["size"] for row in blocks.frame.mapInArrow(sizes, "size bigint").collect()) < 8 << 20
+
+
+def test_many_rows_give_every_core_equally_many_tasks():
+    spark = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12))
+    sizes = 0, 9_000, 1_000_000, 6_000_000, 6_000_001, 9_100_000, 29_000_000
+    assert [runtime.tasks_for(spark, size) for size in sizes] == [1, 2, 12, 12, 24, 24, 60]
+
+
+@pytest.mark.parametrize(("folds", "looked_up"), [(2, False), (5, False), (12, True)])
+def test_scaling_by_fold_is_exact_and_compiled_and_looks_nothing_up_for_few_folds(spark, folds, looked_up):
+    rows, names = wide_rows(spark, 60, folds), [f"x{at}" for at in range(30)]
+    centers, spreads = np.random.default_rng(0).uniform(1, 9, (2, len(names), folds))
+    scaled = Scaling(*(dict(zip(names, each.tolist(), strict=True)) for each in (centers, spreads))).transform(rows)
+    given = as_pandas(rows, "row_id")
+    expected = (given[names] - centers.T[given.fold - 1]) / spreads.T[given.fold - 1]
+    assert as_pandas(scaled, "row_id")[names].equals(expected)
+    code = plan_of(scaled, "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+    assert ("][fold#" in code) == looked_up
+
+
+def test_dealt_blocks_are_cached_as_the_few_tasks_that_pass_over_them(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    size = cores * runtime.MIN_TASK_ROWS
+    monkeypatch.setattr(runtime, "MAX_TASK_ROWS", runtime.MIN_TASK_ROWS // 2)
+    with training_blocks(wide_rows(spark, size), ["x0"], block_rows=500) as blocks:
+        assert blocks.partitions == blocks.cache.rdd.getNumPartitions() == cores and blocks.frame is blocks.cache
+        assert blocks.summarise(lambda some: ((block.fold, len(block.labels)) for block in some)) == {1: size}
